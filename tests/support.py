@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tidemark.shop import schemas
 
+TIME_ZONE = "America/New_York"
+
 SHOP_FILES = {
     **{f"shop_{table}": schema for table, schema in schemas.DATABASE.items()},
     **{f"prior_{table}": schemas.DATABASE[table] for table in ("users", "orders", "collections")},
@@ -87,6 +90,18 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} != {theirs}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that `result` was last run with, or else the one it would start with."""
     return result._jdf.queryExecution().executedPlan().toString()

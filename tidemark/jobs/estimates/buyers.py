@@ -75,12 +75,12 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     users, last_day = buyers.agg(F.count("*"), F.max("last_day")).first()
     recency = F.date_diff(F.lit(last_day).cast("date"), "last_day").alias("recency_days")
     buyers = buyers.select("user_id", recency, "order_count", "spend")
-    if not users:
-        return buyers.withColumn("segment", F.lit(0))
 
     logs = [F.log1p(name) for name in ("recency_days", "order_count", "spend")]
     moments = buyers.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
-    scaled = [(value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
+    scaled = [(value - mean) / spread for value, (mean, spread) in zip(logs, moments) if users and spread > 1e-12]
+    if not scaled:
+        return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     partitions = max(_MIN_PARTITIONS, math.ceil(users / _USERS_PER_PARTITION))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tidemark.functions.times import WHOLE_SECONDS, time_as_text
 from tidemark.jobs.workspace import Workspace
 from tidemark.operators.marks import mark_columns
+from tidemark.operators.schema import names_of_type
 from tidemark.shop import schemas
 from tidemark.shop.data import current_shop, order_extracts
 from tidemark.shop.tables import USERS
 from tidemark.sinks.staging import new_run_id
-from tidemark.sources.database import time_columns
 
 
 def stage_csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -25,7 +26,7 @@ def export_times_as_text(
 ) -> DataFrame:
     """Export the users for a warehouse that keeps times as text, and a missing time as the empty string."""
     users = USERS.target_rows(current_shop(spark, data_dir))
-    as_text = {name: time_as_text(F.col(name), pattern) for name in time_columns(users.schema)}
+    as_text = {name: time_as_text(F.col(name), pattern) for name in names_of_type(users.schema, TimestampNTZType)}
     return _through_staging(Workspace(spark, work_dir), "users", users.withColumns(as_text))
 
 

@@ -7,10 +7,10 @@ has that shape and needs no help. The functions here keep it in the cases that w
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.schema import named
+from tidemark.operators.schema import in_order, quoted
 
 
 def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -20,19 +20,19 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how:
     Passing the key through an expression makes it shuffle the grouped side, the smaller one, again.
     """
     column = key if isinstance(key, str) else key[0]
-    same_value = F.when(named(column).isNotNull(), named(column))
+    same_value = F.expr(f"IF({quoted(column)} IS NULL, NULL, {quoted(column)})")
     return rows.join(grouped.withColumn(column, same_value), key, how)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key `others` has. A null key matches nothing."""
-    return join_grouped(rows, others.select(named(key)).distinct(), key, "left_semi").select(_all(rows))
+    return _filter_by_keys(rows, others, key, "left_semi")
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key `others` lacks. A null key matches nothing, so such rows stay."""
-    return join_grouped(rows, others.select(named(key)).distinct(), key, "left_anti").select(_all(rows))
+    return _filter_by_keys(rows, others, key, "left_anti")
 
 
-def _all(rows: DataFrame) -> list[Column]:
-    return [named(name) for name in rows.columns]
+def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    return in_order(join_grouped(rows, in_order(others, [key]).distinct(), key, how), rows.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -34,9 +36,22 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
     return StructType(schema.fields + schema_of(**columns).fields)
 
 
+def quoted(name: str) -> str:
+    """`name` as Spark must be given it to find the column, even if it has dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column called exactly `name`, even if that has dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
+
+
+def names_of_type(schema: StructType, kind: type[DataType]) -> list[str]:
+    return [field.name for field in schema if isinstance(field.dataType, kind)]
+
+
+def in_order(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The columns called exactly `names`."""
+    return rows if rows.columns == list(names) else rows.selectExpr(*map(quoted, names))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -48,12 +63,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in present]
     if missing:
         raise ValueError(f"the rows lack the declared columns {missing}")
-    if list(present.items()) == [(field.name, field.dataType) for field in schema]:
-        return rows
-    return rows.select(*[named(field.name).cast(field.dataType).alias(field.name) for field in schema])
+    rows = in_order(rows, schema.names)
+    casts = {f.name: named(f.name).cast(f.dataType) for f in schema if f.dataType != present[f.name]}
+    return rows.withColumns(casts) if casts else rows
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -15,6 +15,8 @@ def build_session(app_name: str = "tidemark") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        # Recording the Python line of every column expression triples the time that plans take to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
@@ -27,12 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name it in `spark.checkpoint.dir`. Only a session on a single machine may leave
     it unset, and is then given a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -7,14 +7,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tidemark.functions.nulls import empty_if_null
 from tidemark.operators.marks import HighWaterMark
-from tidemark.operators.schema import conform, named, no_rows
+from tidemark.operators.schema import conform, named, names_of_type, no_rows
 from tidemark.sinks.base import LoadCounts
 from tidemark.sinks.staging import new_run_id
-from tidemark.sources.database import Database, time_columns
+from tidemark.sources.database import Database
 
 STAGING_ATTEMPTS = 3
 
@@ -108,7 +108,8 @@ class DatabaseTable:
         Counting shows that, and the table is then emptied and filled anew.
         """
         staging = self._dialect.quote(name)
-        as_text = {column: empty_if_null(named(column).cast("string")) for column in time_columns(rows.schema)}
+        times = names_of_type(rows.schema, TimestampNTZType)
+        as_text = {column: empty_if_null(named(column).cast("string")) for column in times}
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             self.database.write(rows.withColumns(as_text), name, "append")

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from tidemark.operators.schema import named
+from tidemark.operators.schema import named, names_of_type, quoted
 
 NULL_MARKER = r"\N"
 DATA_FILE_PREFIX = "part-"
@@ -41,7 +41,8 @@ _FORMAT = {
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Write `rows` to a new folder, with a marker once it is complete. An existing path is refused."""
-    writer = rows.select(*[_encoded(field) for field in rows.schema]).write
+    times = {name: named(name).cast("string") for name in names_of_type(rows.schema, TimestampNTZType)}
+    writer = rows.withColumns({**_replaced_in_text(rows.schema, rf"\A{_AMBIGUOUS_TEXT}", r"\\$1"), **times}).write
     if folder_per:
         writer = writer.partitionBy(folder_per)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(
@@ -58,21 +59,10 @@ def read_csv(
         .options(**_FORMAT, multiLine="true", mode="FAILFAST", pathGlobFilter=f"{DATA_FILE_PREFIX}*")
         .csv(list(folders))
     )
-    paths = [F.col("_metadata.file_path").alias(path_column)] if path_column else []
-    return files.select(*[_decoded(field) for field in schema], *paths)
+    if path_column:
+        files = files.withColumn(path_column, F.col("_metadata.file_path"))
+    return files.withColumns(_replaced_in_text(schema, rf"\A\\{_AMBIGUOUS_TEXT}", "$1"))
 
 
-def _encoded(field: StructField) -> Column:
-    value = named(field.name)
-    if isinstance(field.dataType, StringType):
-        value = F.regexp_replace(value, rf"\A{_AMBIGUOUS_TEXT}", r"\\$1")
-    elif isinstance(field.dataType, TimestampNTZType):
-        value = value.cast("string")
-    return value.alias(field.name)
-
-
-def _decoded(field: StructField) -> Column:
-    value = named(field.name)
-    if isinstance(field.dataType, StringType):
-        value = F.regexp_replace(value, rf"\A\\{_AMBIGUOUS_TEXT}", "$1")
-    return value.alias(field.name)
+def _replaced_in_text(schema: StructType, pattern: str, replacement: str) -> dict[str, Column]:
+    return {name: F.regexp_replace(quoted(name), pattern, replacement) for name in names_of_type(schema, StringType)}

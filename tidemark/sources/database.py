@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from tidemark.operators.marks import ChangeFilter
-from tidemark.operators.schema import named
+from tidemark.operators.schema import named, names_of_type
 from tidemark.sources.dialects import Dialect, dialect_of
 from tidemark.sources.key_ranges import balanced_split_points
 
@@ -54,7 +54,7 @@ class Database:
         With `slices`, disjoint conditions on the result's columns, each gets a connection of its own.
         """
         result = self._read(sql, slices)
-        times = time_columns(result.schema)
+        times = names_of_type(result.schema, TimestampNTZType)
         if not times:
             return result
         as_text = self.select_list(result.schema, self.dialect.time_to_text)
@@ -108,7 +108,7 @@ class Database:
 
     def select_list(self, schema: StructType, time_template: str) -> str:
         """The columns of `schema` for a SELECT, with the times among them put through a template."""
-        times, quote = time_columns(schema), self.dialect.quote
+        times, quote = names_of_type(schema, TimestampNTZType), self.dialect.quote
         return ", ".join(
             f"{time_template.format(quote(name))} AS {quote(name)}" if name in times else quote(name)
             for name in schema.names
@@ -159,10 +159,6 @@ def change_condition(changes: ChangeFilter, dialect: Dialect) -> str:
     return f"{is_new} OR {changed} {'>=' if changes.inclusive else '>'} {since}"
 
 
-def time_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
-
-
 @contextmanager
 def embedded_database(spark: SparkSession, connections: int = DEFAULT_CONNECTIONS) -> Iterator[Database]:
     """A new in-memory Derby database that is dropped on exit, for trying jobs out without a server.
