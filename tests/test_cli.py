@@ -46,6 +46,8 @@ def test_own_tables_float_money_and_draining(spark, write_config, tmp_path, caps
     main(["sync", write_config(top, rest="[options]\nmax_new_rows = 300"), "--drain"])
     total = ParquetTable.open(spark, f"{tmp_path}/warehouse/deliveries").read().count()
     assert [line["batch_rows"] for line in printed(capsys)] == [300, total - 300, 0] * 2
+    main(["compact", f"{tmp_path}/warehouse/deliveries"])
+    assert printed(capsys) == [{"files": 1, "unused_files": []}]
     assert ("total_price", "float") in ParquetTable.open(spark, f"{tmp_path}/warehouse/orders").read().dtypes
 
 

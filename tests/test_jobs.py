@@ -1,14 +1,15 @@
-"""Every job that has SQL beside it gives exactly what that SQL gives."""
+"""Every job that has SQL beside it gives exactly what that SQL gives, without cross joins or Python UDFs."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_shop import write_awkward_shop
-from tests.support import assert_same_table, run_sql, write_shop
+from tests.support import assert_same_table, physical_plan, run_sql, write_shop
 from tidemark.jobs import all_jobs, expected_sql
 
 STATED = {name: job for name, job in all_jobs().items() if expected_sql(job)}
@@ -25,8 +26,9 @@ def comparisons(request, spark, small_data, tmp_path_factory) -> Iterator[dict[t
     }
 
     def compare(name: str, shop: str) -> None:
-        job = STATED[name]
-        assert_same_table(job(spark, folders[shop]), run_sql(expected_sql(job), folders[shop]))
+        result = STATED[name](spark, folders[shop])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+        assert_same_table(result, run_sql(expected_sql(STATED[name]), folders[shop]))
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
     pool = ThreadPoolExecutor(6)

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import assert_rows, at, frame, physical_plan, settings
 from tidemark.operators import ranks
 from tidemark.operators.marks import ChangeFilter, HighWaterMark, cap_new_rows, read_mark
 from tidemark.shop.data import current_shop
@@ -30,6 +30,13 @@ def test_mark(spark, rows, mark):
     assert read_mark(frame(spark, SCHEMA, rows), "id", "changed") == mark
 
 
+@pytest.mark.parametrize("last_id", [None, -5, 9, 10])
+@pytest.mark.parametrize("last_updated", [None, at("2015-01-01"), NOON, at("2016-01-01")])
+def test_no_guess_changes_the_mark(spark, last_id, last_updated):
+    target = frame(spark, SCHEMA, [(1, NOON), (5, at("2015-01-01")), (9, None)])
+    assert read_mark(target, "id", "changed", guess=HighWaterMark(last_id, last_updated)) == HighWaterMark(9, NOON)
+
+
 def test_the_clock_stands_in_only_for_a_missing_time(spark):
     assert read_mark(frame(spark, SCHEMA, [(1, NOON)]), "id", "changed", clock_fallback=True).last_updated == NOON
     fallback = read_mark(frame(spark, SCHEMA, [(1, None)]), "id", "changed", clock_fallback=True).last_updated
@@ -52,8 +59,8 @@ def test_change_filter(spark, changes, taken):
 
 
 def test_the_mark_and_the_projection_reach_the_scan(spark, small_data):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    plan = physical_plan(ORDERS.target_rows(current_shop(spark, small_data), MARK))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(ORDERS.target_rows(current_shop(spark, small_data), MARK))
     assert "PushedFilters: [Or(GreaterThan(order_id,10),GreaterThan(updated_at,2015-06-01T12:00))]" in plan
     assert "delivery_method" not in plan
 

@@ -13,7 +13,7 @@ from tests.support import assert_rows, at, frame
 from tidemark import DatabaseTable, HighWaterMark, ParquetTable
 from tidemark.operators.schema import BIGINT, DATE, TEXT, TIME, schema_of
 from tidemark.plans.summaries import Summary
-from tidemark.sinks.parquet import BatchId
+from tidemark.sinks.versions import BatchId
 
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
 STORED = [(1, "a"), (2, "b"), (2, "c"), (None, "n")]
@@ -80,6 +80,16 @@ def test_mark_with_and_without_the_clock(spark, new_table):
     assert target.high_water_mark("id", "changed", clock_fallback=True) == HighWaterMark(9, skipped_by_daylight_saving)
 
 
+def test_the_mark_falls_back_when_its_rows_are_deleted(spark, new_table):
+    schema = schema_of(id=BIGINT, changed=TIME)
+    target = new_table(schema)
+    target.append(frame(spark, schema, [(0, at("2024-01-01")), (2, at("2024-01-03")), (3, at("2024-01-02"))]))
+    target.delete(frame(spark, "id bigint", [(2,)]), "id")
+    assert target.high_water_mark("id", "changed") == HighWaterMark(3, at("2024-01-02"))
+    target.delete(frame(spark, "id bigint", [(3,)]), "id")
+    assert target.high_water_mark("id", "changed") == HighWaterMark(0, at("2024-01-01"))
+
+
 def test_a_load_whose_tasks_fail_changes_nothing(spark, table):
     batch = spark.range(0, 4, 1, 4).withColumn("value", F.when(F.col("id") < 3, "new").otherwise(F.raise_error("lost")))
     for load in (table.append, table.overwrite, lambda rows: table.upsert(rows, "id")):
@@ -120,6 +130,17 @@ def test_a_row_that_moves_leaves_its_old_partition_empty(spark, tmp_path):
     assert folders == {"month=2024-02-01", "month=2024-03-01", "month=__HIVE_DEFAULT_PARTITION__"}
 
 
+def test_compacting_keeps_the_rows_and_tells_which_files_are_left_over(spark, table):
+    table.append(frame(spark, SCHEMA, [(7, "x")]).coalesce(1))
+    small = sorted(f"{table.path}/data/{name}" for name in data_files(table))
+    table.compact()
+    assert len(data_files(table)) == 1
+    assert_rows(table.read(), [*STORED, (7, "x")])
+    assert table.replaced_files(keep_versions=2) == []
+    assert table.replaced_files(keep_versions=1) == small
+    assert all(Path(file).exists() for file in small)
+
+
 def test_a_numbered_batch_is_taken_once_per_writer(spark, table):
     rows = frame(spark, SCHEMA, [(7, "x")])
     loads = [table.append(rows, BatchId(*batch)).added for batch in [("a", 0), ("a", 0), ("b", 0), ("a", 1), ("a", 0)]]
@@ -130,7 +151,7 @@ def test_of_two_loads_from_one_version_the_second_is_refused(spark, table):
     base = table.version()
     table.append(frame(spark, SCHEMA, [(7, "x")]))
     with pytest.raises(FileExistsError):
-        table.publish(base, [], [])
+        table.publish(base, [])
     assert table.read().count() == 5
 
 

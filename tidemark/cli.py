@@ -14,6 +14,7 @@ from tidemark.jobs import all_jobs
 from tidemark.plans.config import load_config
 from tidemark.plans.repair import DEFAULT_RANGE_WIDTH, reload_ranges
 from tidemark.session import build_session
+from tidemark.sinks.parquet import ParquetTable
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,6 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--width", type=int, default=DEFAULT_RANGE_WIDTH, help="keys per range")
     reconcile.set_defaults(command=_reconcile)
 
+    compact = commands.add_parser("compact", help="merge a Parquet table's small files and list those now unused")
+    compact.add_argument("table", help="the table's folder")
+    compact.add_argument("--keep-versions", type=int, default=2, help="recent versions whose files count as used")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of the shop's data")
@@ -66,6 +72,12 @@ def _reconcile(arguments: argparse.Namespace) -> None:
         _report(table=spec.target, reloaded_ranges=reload_ranges(sync, spec, arguments.width).count())
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    table = ParquetTable.open(_session(), arguments.table)
+    table.compact()
+    _report(files=len(table.version().files), unused_files=table.replaced_files(arguments.keep_versions))
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")

@@ -23,6 +23,9 @@ def time_literal(time: datetime | None) -> Column:
 
 def time_as_text(time: Column, pattern: str = WHOLE_SECONDS) -> Column:
     """`time` in the given date-time pattern, and the empty string for null."""
+    if pattern == WHOLE_SECONDS:
+        return empty_if_null(F.substring_index(time.cast("string"), ".", 1))
+    # Of the functions that take a pattern, only those that write a whole record leave the time zone out.
     document = F.to_json(F.struct(time.alias("time")), {"timestampNTZFormat": pattern})
     return empty_if_null(F.get_json_object(document, "$.time"))
 

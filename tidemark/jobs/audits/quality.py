@@ -115,24 +115,21 @@ def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = orders.where(F.col("checkout_id") != "")
     repeated = (
         orders.groupBy("checkout_id")
-        .agg(F.count("*").alias("orders"), F.min("order_id").alias("first_id"))
+        .agg(F.count("*").alias("orders"), F.min("order_id").alias("first_order_id"))
         .where(F.col("orders") > 1)
     )
+    # A code is known by its first order from here on. Grouping by the code itself would tie the
+    # aggregation to the join's shuffle, and a very common code could then not be split.
+    later_total = F.when(F.col("order_id") != F.col("first_order_id"), F.col("total_price"))
     return (
         join_grouped(orders, repeated, "checkout_id")
-        .groupBy("checkout_id", "user_id")
+        .groupBy("first_order_id")
         .agg(
-            F.count("*").alias("orders"),
-            F.min("order_id").alias("first_id"),
-            F.max("order_id").alias("last_id"),
-            F.sum(F.when(F.col("order_id") != F.col("first_id"), F.col("total_price"))).alias("total"),
-        )
-        .groupBy("checkout_id")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.count("user_id").alias("user_count"),
-            F.min("first_id").alias("first_order_id"),
-            F.max("last_id").alias("last_order_id"),
-            sum_or_zero("total").alias("repeated_total"),
+            F.min("checkout_id").alias("checkout_id"),
+            F.count("*").alias("order_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.max("order_id").alias("last_order_id"),
+            sum_or_zero(later_total).alias("repeated_total"),
         )
+        .select("checkout_id", "order_count", "user_count", "first_order_id", "last_order_id", "repeated_total")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from tidemark.operators.marks import HighWaterMark, mark_columns, or_clock, read_mark
+from tidemark.functions.times import time_literal
+from tidemark.operators.marks import HighWaterMark, mark_columns, read_mark
 from tidemark.operators.merge import union_all
 from tidemark.plans.spec import TableSpec
 from tidemark.plans.sync import SyncOptions, batch_beyond
@@ -36,7 +37,7 @@ def high_water_marks(spark: SparkSession, data_dir: str, clock: datetime = datet
         )
         for spec in warehouse_tables()
     )
-    return marks.withColumn("mark_time", or_clock(F.col("last_updated"), clock))
+    return marks.withColumn("mark_time", F.coalesce("last_updated", time_literal(clock)))
 
 
 def pending_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:

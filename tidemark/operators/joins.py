@@ -1,16 +1,24 @@
 """Joins that hold up when a single key owns a large share of the rows.
 
 Adaptive execution splits an oversized partition of a shuffled join over many tasks, but only if
-both sides come straight from the join's own shuffles. A join of two scans or of two earlier joins
-has that shape and needs no help. The functions here keep it in the cases that would lose it.
+both sides come straight from the join's own shuffles and the next step does not group by the same
+key. A join of two scans or of two earlier joins has that shape and needs no help. The functions here
+keep it where one side was just grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
+
+from tidemark.operators.schema import in_order, named, quoted
 
-from tidemark.operators.schema import in_order, quoted
+# This many keys of fixed width make a hash table of a few tens of megabytes.
+BROADCAST_KEYS = 1_000_000
 
 
 def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -26,13 +34,58 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how:
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key `others` has. A null key matches nothing."""
-    return _filter_by_keys(rows, others, key, "left_semi")
+    return in_order(join_grouped(rows, in_order(others, [key]).distinct(), key, "left_semi"), rows.columns)
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key `others` lacks. A null key matches nothing, so such rows stay."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+    return in_order(join_grouped(rows, in_order(others, [key]).distinct(), key, "left_anti"), rows.columns)
+
+
+def key_statistics(key: str) -> list[Column]:
+    """The aggregates that describe a `KeySet`."""
+    return [F.count("*").alias("count"), F.min(quoted(key)).alias("low"), F.max(quoted(key)).alias("high")]
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """The keys of a batch, measured so that they can be looked up cheaply in a far larger table.
+
+    Their range reaches the table's scan, which skips the row groups outside it. Up to `BROADCAST_KEYS`
+    of them are broadcast, so that the table is not shuffled. More go through a shuffled join.
+    """
+
+    batch: DataFrame
+    key: str
+    count: int
+    low: Any
+    high: Any
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> KeySet:
+        return cls(batch, key, *batch.agg(*key_statistics(key)).first())
+
+    @property
+    def is_empty(self) -> bool:
+        return self.low is None
+
+    @property
+    def is_small(self) -> bool:
+        fixed_width = isinstance(self.batch.schema[self.key].dataType, NumericType | DateType)
+        return fixed_width and self.count <= BROADCAST_KEYS
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        in_range = rows.where(named(self.key).between(self.low, self.high))
+        if self.is_small:
+            return self._broadcast_join(in_range, "left_semi")
+        return with_key_in(in_range, self.batch, self.key)
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        if self.is_small:
+            return self._broadcast_join(rows, "left_anti")
+        return without_key_in(rows, self.batch, self.key)
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
-    return in_order(join_grouped(rows, in_order(others, [key]).distinct(), key, how), rows.columns)
+    def _broadcast_join(self, rows: DataFrame, how: str) -> DataFrame:
+        return in_order(rows.join(F.broadcast(in_order(self.batch, [self.key])), self.key, how), rows.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from types import UnionType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
-def names_of_type(schema: StructType, kind: type[DataType]) -> list[str]:
+def names_of_type(schema: StructType, kind: type[DataType] | UnionType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, kind)]
 
 

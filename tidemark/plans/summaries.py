@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sinks.parquet import BatchId, ParquetTable
+from tidemark.sinks.parquet import ParquetTable
+from tidemark.sinks.versions import BatchId
 
 
 @dataclass(frozen=True)

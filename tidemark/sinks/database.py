@@ -88,6 +88,7 @@ class DatabaseTable:
         """The quoted name of a table holding `rows`, which has the target's types but times as text."""
         if not self.database.has_table(self.name):
             self.database.write(no_rows(self.database.spark, self.schema), self.name, "errorifexists")
+            self._index(self._quoted, self.key)
 
         name = f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]
         staging = self._dialect.quote(name)
@@ -95,12 +96,16 @@ class DatabaseTable:
         self.database.execute(self._dialect.create_empty_copy.format(copy=staging, columns=columns, table=self._quoted))
         try:
             self._fill(name, rows)
-            if join_key and self._dialect.needs_index_to_join:
-                self.database.execute(f"CREATE INDEX {staging} ON {staging} ({self._dialect.quote(join_key)})")
+            if join_key:
+                self._index(staging, join_key)
             yield staging
         finally:
             self.database.execute(f"DROP TABLE {staging}")
 
+    def _index(self, table: str, key: str) -> None:
+        if self._dialect.needs_indexes:
+            self.database.execute(f"CREATE INDEX {table} ON {table} ({self._dialect.quote(key)})")
+
     def _fill(self, name: str, rows: DataFrame) -> None:
         """Insert `rows` exactly once.
 

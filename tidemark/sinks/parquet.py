@@ -12,123 +12,104 @@ upsert rewrites just the files that hold one of its keys. A table must have one
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
-from tidemark.operators.joins import with_key_in, without_key_in
+from tidemark.operators.joins import KeySet, key_statistics
 from tidemark.operators.marks import HighWaterMark, read_mark
-from tidemark.operators.schema import conform, named, no_rows
+from tidemark.operators.schema import conform, names_of_type, no_rows, quoted
 from tidemark.sinks.base import LoadCounts
 from tidemark.sinks.staging import check_folder_name
+from tidemark.sinks.versions import BatchId, Version, VersionLog
 from tidemark.storage import Storage
 
-_LOAD = "load"
-
-
-class BatchId(NamedTuple):
-    """The place of a batch in its writer's sequence. A table takes each such batch only once."""
-
-    writer: str
-    number: int
+SMALL_FILE_BYTES = 32 * 2**20
 
-
-@dataclass(frozen=True)
-class Version:
-    """The table after one load. Version 0 is the table before its first.
-
-    `loaded` are the files with the rows that the load brought, and `upsert_key` is the key by which
-    these replaced others. `progress` holds the last batch number of every writer that gave one.
-    """
-
-    number: int = 0
-    files: list[str] = field(default_factory=list)
-    loaded: list[str] = field(default_factory=list)
-    upsert_key: str | None = None
-    progress: Mapping[str, int] = field(default_factory=dict)
-
-    def has(self, batch: BatchId | None) -> bool:
-        return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
+_LOAD = "load"
+_FILE = "_file"
 
 
 class _Written(NamedTuple):
     files: list[str]
     rows: int
+    peaks: Mapping[str, str]
     key_range: tuple
 
 
+_NOTHING = _Written([], 0, {}, ())
+
+
 class ParquetTable:
-    """A table at `path`, stored in one folder per value of `partition_by` if that is given."""
+    """A table at `path`, stored in one folder per value of `partition_by` if that is given.
+
+    A load that is given a `BatchId` does nothing if the table has had that batch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self._storage = Storage(spark, path)
         self._data = f"{self.path}/data"
+        self._storage = Storage(spark, path)
+        self._versions = VersionLog(self._storage, f"{self.path}/versions")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable:
         """An existing table, with the schema and layout that it was written with."""
-        storage = Storage(spark, path)
-        latest = storage.last_match(f"{path}/versions/*.json")
-        if latest is None:
+        latest = VersionLog(Storage(spark, path), f"{path}/versions").latest()
+        if not latest.number:
             raise FileNotFoundError(f"{path} holds no table")
-        layout = json.loads(storage.read_text(latest))["layout"]
-        return cls(spark, path, StructType.fromJson(layout["schema"]), layout["partition_by"])
+        return cls(spark, path, StructType.fromJson(latest.schema), latest.partition_by)
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, or else the current one."""
-        path = self._storage.last_match(f"{self.path}/versions/*.json") if number is None else self._version_path(number)
-        if path is None or number == 0:
-            return Version()
-        document = json.loads(self._storage.read_text(path))
-        layout = document.pop("layout")
-        stored = StructType.fromJson(layout["schema"]).simpleString()
-        if (stored, layout["partition_by"]) != (self.schema.simpleString(), self.partition_by):
-            raise ValueError(f"{self.path} is stored as {stored}, partitioned by {layout['partition_by']}")
-        return Version(**document)
+        version = self._versions.latest() if number is None else self._versions.get(number)
+        if version.number:
+            stored = StructType.fromJson(version.schema).simpleString()
+            if (stored, version.partition_by) != (self.schema.simpleString(), self.partition_by):
+                raise ValueError(f"{self.path} is stored as {stored}, partitioned by {version.partition_by}")
+        return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were in `version`. Later loads do not affect the result."""
         return self._read(self.version(version).files)
 
-    def read_near(self, others: DataFrame, key: str) -> DataFrame:
-        """The rows in the key range of `others`: all that a join with them can match, and far less to scan."""
-        files = self.version().files
-        rows = self._read(files)
-        return rows.where(named(key).between(*_key_range(others, key))) if files else rows
-
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a version added and the rows that it removed, read from just the files concerned.
 
-        After a delete or an overwrite, rows that were only moved to another file are in both.
+        Unless the version came from an upsert, rows that were only moved to another file are in both.
         """
         before, after = self.version(number - 1), self.version(number)
         dropped = self._read(set(before.files) - set(after.files))
         if after.upsert_key is None:
             return self._read(set(after.files) - set(before.files)), dropped
         loaded = self._read(after.loaded)
-        return loaded, with_key_in(dropped, loaded, after.upsert_key)
+        return loaded, KeySet.of(loaded, after.upsert_key).matching(dropped)
 
     def high_water_mark(self, key: str, changed: str | None = None, clock_fallback: bool = False) -> HighWaterMark:
-        files = self.version().files
-        return read_mark(self._read(files), key, changed, clock_fallback) if files else HighWaterMark()
+        """Read from the rows. The last load tells where to look, so most files are skipped."""
+        version = self.version()
+        if not version.files:
+            return HighWaterMark()
+        last_id, last_updated = version.peaks.get(key), version.peaks.get(changed)
+        guess = HighWaterMark(last_id and int(last_id), last_updated and datetime.fromisoformat(last_updated))
+        return read_mark(self._read(version.files), key, changed, clock_fallback, guess)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> LoadCounts:
         base = self.version()
         if base.has(batch):
             return LoadCounts()
         written = self._write(rows)
-        self.publish(base, base.files + written.files, written.files, batch=batch)
+        self.publish(base, base.files, written, batch=batch)
         return LoadCounts(written.rows)
 
     def upsert(self, rows: DataFrame, key: str, batch: BatchId | None = None) -> LoadCounts:
@@ -137,95 +118,120 @@ class ParquetTable:
             return LoadCounts()
         # The keys are read from the written rows, so `rows` is evaluated only once.
         written = self._write(rows, key)
-        kept, removed = self._remove(base.files, self._read(written.files), key, written.key_range)
-        self.publish(base, kept + written.files, written.files, upsert_key=key, batch=batch)
+        keys = KeySet(self._read(written.files), key, written.rows, *written.key_range)
+        kept, removed = self._remove(base.files, keys)
+        self.publish(base, kept, written, upsert_key=key, batch=batch)
         return LoadCounts(written.rows, removed)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
         base = self.version()
-        kept, removed = self._remove(base.files, keys, key, _key_range(keys, key))
-        self.publish(base, kept, [])
+        if not base.files:
+            return LoadCounts()
+        kept, removed = self._remove(base.files, KeySet.of(keys, key))
+        self.publish(base, kept)
         return LoadCounts(0, removed)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
         base = self.version()
         if not base.has(batch):
-            written = self._write(rows)
-            self.publish(base, written.files, written.files, batch=batch)
+            self.publish(base, [], self._write(rows), batch=batch)
+
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that many small loads leave. The rows stay the same."""
+        base = self.version()
+        small = {file for file in base.files if self._storage.size(f"{self._data}/{file}") < small_file_bytes}
+        if len(small) > 1:
+            merged = self._write(self._read(small).hint("rebalance"))
+            self.publish(base, [file for file in base.files if file not in small] + merged.files)
+
+    def replaced_files(self, keep_versions: int = 1) -> list[str]:
+        """The data files that the last `keep_versions` versions do without. Loads never delete them."""
+        latest = self.version().number
+        needed, replaced = set(), set()
+        for number in range(1, latest + 1):
+            (needed if number > latest - max(1, keep_versions) else replaced).update(self.version(number).files)
+        return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
 
     def publish(
         self,
         base: Version,
-        files: list[str],
-        loaded: list[str],
+        kept: list[str],
+        loaded: _Written = _NOTHING,
         upsert_key: str | None = None,
         batch: BatchId | None = None,
     ) -> None:
-        """The last step of every load: make `files` the table, unless another load has followed `base`."""
+        """The last step of every load: make `kept` and `loaded` the version that follows `base`."""
+        files = kept + loaded.files
         if base.number and files == base.files and batch is None:
             return
-        progress = {**base.progress, **dict([batch] if batch else [])}
-        version = Version(base.number + 1, files, loaded, upsert_key, progress)
-        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
-        draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
-        self._storage.write_text(draft, json.dumps({**asdict(version), "layout": layout}))
-        self._storage.rename(draft, self._version_path(version.number))
-
-    def _remove(self, files: list[str], keys: DataFrame, key: str, key_range: tuple) -> tuple[list[str], int]:
-        """The files that remain or replace `files` once `keys` are gone, and the number of rows removed."""
-        if not files or key_range[0] is None:
+        self._versions.add(
+            Version(
+                number=base.number + 1,
+                schema=self.schema.jsonValue(),
+                partition_by=self.partition_by,
+                files=files,
+                loaded=loaded.files,
+                upsert_key=upsert_key,
+                progress={**base.progress, batch.writer: batch.number} if batch else base.progress,
+                peaks={**base.peaks, **loaded.peaks},
+            )
+        )
+
+    def _remove(self, files: list[str], keys: KeySet) -> tuple[list[str], int]:
+        """The files that remain of `files` or replace them once `keys` are gone, and the rows removed."""
+        if not files or keys.is_empty:
             return files, 0
-        # The range reaches the scan, which skips the row groups outside it by their statistics.
-        stored = self._scan(files).select(named(key), F.col("_metadata.file_path").alias("_file"))
-        matches = with_key_in(stored.where(named(key).between(*key_range)), keys, key)
-        hits = {self._relative(unquote(file)): rows for file, rows in matches.groupBy("_file").count().collect()}
+        matches = keys.matching(self._scan(files).withColumn(_FILE, F.col("_metadata.file_path")))
+        hits = {self._relative(unquote(file)): rows for file, rows in matches.groupBy(_FILE).count().collect()}
         if not hits:
             return files, 0
-        rewritten = self._write(without_key_in(self._read(hits), keys, key))
-        return [file for file in files if file not in hits] + rewritten.files, sum(hits.values())
+
+        survivors = keys.others(self._scan(hits).withColumn(_FILE, F.col("_metadata.file_path")))
+        if not keys.is_small:
+            # A shuffled join mixes old rows with recent ones, and each later upsert would rewrite them all.
+            survivors = survivors.hint("rebalance", _FILE)
+        return [file for file in files if file not in hits] + self._write(survivors).files, sum(hits.values())
 
     def _write(self, rows: DataFrame, key: str | None = None) -> _Written:
-        load_id = uuid.uuid4().hex
         rows = conform(rows, self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
+        rising = names_of_type(self.schema, IntegralType | TimestampNTZType)
+        peaks = [F.expr(f"CAST(max({quoted(name)}) AS STRING) AS {quoted('peak ' + name)}") for name in rising]
         seen = Observation()
-        key_range = [F.min(named(key)).alias("low"), F.max(named(key)).alias("high")] if key else []
-        rows = rows.observe(seen, F.count("*").alias("rows"), *key_range)
+        rows = rows.observe(seen, *(key_statistics(key) if key else [F.count("*").alias("count")]), *peaks)
 
+        load_id = uuid.uuid4().hex
         if self.partition_by:
+            folders = f"{self._data}/*/{_LOAD}={load_id}"
             writer = rows.withColumn(_LOAD, F.lit(load_id)).write.partitionBy(self.partition_by, _LOAD)
             writer.mode("append").parquet(self._data)
-            folders = f"{self._data}/*/{_LOAD}={load_id}"
         else:
             folders = f"{self._data}/{_LOAD}={load_id}"
             rows.write.parquet(folders)
 
         totals = seen.get
-        files = self._storage.glob(f"{folders}/part-*") if totals["rows"] else []
-        return _Written([self._relative(file) for file in files], totals["rows"], (totals.get("low"), totals.get("high")))
+        return _Written(
+            files=[self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]],
+            rows=totals["count"],
+            peaks={name: peak for name in rising if (peak := totals[f"peak {name}"]) is not None},
+            key_range=(totals.get("low"), totals.get("high")),
+        )
 
     def _read(self, files: Iterable[str]) -> DataFrame:
-        files = sorted(files)
+        files = list(files)
         return conform(self._scan(files), self.schema) if files else no_rows(self.spark, self.schema)
 
-    def _scan(self, files: list[str]) -> DataFrame:
+    def _scan(self, files: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{file}" for file in files])
+        return reader.parquet(*[f"{self._data}/{file}" for file in sorted(files)])
 
     def _relative(self, path: str) -> str:
         return "/".join(path.split("/")[-3 if self.partition_by else -2 :])
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:012d}.json"
-
-
-def _key_range(rows: DataFrame, key: str) -> tuple:
-    return rows.agg(F.min(named(key)), F.max(named(key))).first()
-
 
 @dataclass(frozen=True)
 class ParquetWarehouse:

@@ -21,7 +21,7 @@ class Dialect:
     text_column: str = f"CAST({{0}} AS VARCHAR({TIME_TEXT_LENGTH}))"
     clock: str = "LOCALTIMESTAMP"
     create_empty_copy: str = "CREATE TABLE {copy} AS SELECT {columns} FROM {table} WHERE 1 = 0"
-    needs_index_to_join: bool = False
+    needs_indexes: bool = False
 
     def quote(self, name: str) -> str:
         """`name` as an identifier, whatever characters it holds."""
@@ -53,7 +53,7 @@ _DIALECTS = {
         text_to_time="TIMESTAMP(NULLIF({0}, ''))",
         clock="CURRENT_TIMESTAMP",
         create_empty_copy="CREATE TABLE {copy} AS SELECT {columns} FROM {table} WITH NO DATA",
-        needs_index_to_join=True,
+        needs_indexes=True,
     ),
     "mariadb": _BACKTICK_DIALECT,
     "mysql": _BACKTICK_DIALECT,

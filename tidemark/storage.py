@@ -18,6 +18,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, sorted."""
         return [status.getPath().toString() for status in self._matches(pattern)]

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.nulls import zero_if_null
-from tidemark.operators.joins import with_key_in, without_key_in
+from tidemark.operators.joins import KeySet, without_key_in
 from tidemark.operators.merge import union_all
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
 from tidemark.shop.order_lines import fact_rows, line_amounts, match_lines
 from tidemark.shop.tables import ORDER_DETAILS
-from tidemark.sinks.parquet import BatchId, ParquetWarehouse
-from tidemark.streaming.sinks import upsert_newest
+from tidemark.sinks.parquet import ParquetWarehouse
+from tidemark.sinks.versions import BatchId
+from tidemark.streaming.sinks import stored_for, upsert_newest
 
 _LINE = schema_of(order_detail_id=BIGINT, order_id=BIGINT, price=DOUBLE)
 _TERMS = schema_of(order_id=BIGINT, extract_id=BIGINT, updated_at=TIME, total_price=DOUBLE, discount=DOUBLE, vat=DOUBLE)
@@ -33,7 +34,7 @@ class OrderLineFactSink:
 
     def __call__(self, lines: DataFrame, batch: BatchId) -> None:
         self.facts.append(fact_rows(match_lines(lines, self.orders, self.stock)), batch)
-        loaded = self.facts.read_near(lines, "order_detail_id")
+        loaded = stored_for(self.facts, lines, "order_detail_id")
         self.unmatched.append(without_key_in(lines, loaded, "order_detail_id"), batch)
 
 
@@ -53,10 +54,11 @@ class LinesAwaitOrdersSink:
         records = conform(rows.where(F.col("extract_id").isNotNull()), _TERMS)
         arrived = conform(rows.where(F.col("order_detail_id").isNotNull()), _LINE)
         upsert_newest(self.terms, records, "order_id", schemas.EXTRACT_ORDER, batch)
-        terms = self.terms.read_near(rows, "order_id")
+        terms = stored_for(self.terms, rows, "order_id")
 
-        earlier = union_all(conform(table.read_near(records, "order_id"), _LINE) for table in (self.waiting, self.lines))
-        affected = arrived.unionByName(with_key_in(earlier, records, "order_id")).dropDuplicates(["order_detail_id"])
+        earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
+        reopened = KeySet.of(records, "order_id").matching(earlier)
+        affected = arrived.unionByName(reopened).dropDuplicates(["order_detail_id"])
         priced = affected.join(terms, "order_id").withColumns({**line_amounts(), "price": zero_if_null("price")})
         self.lines.upsert(priced, "order_detail_id", batch)
 

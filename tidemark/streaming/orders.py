@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import date_of
-from tidemark.operators.joins import with_key_in
 from tidemark.operators.schema import BIGINT, DATE, INT, conform, extended, schema_of
 from tidemark.shop import schemas
 from tidemark.shop.staged_orders import QUARANTINE, TYPED_RECORDS, invalid_records, judge_records, valid_records
 from tidemark.shop.tables import ORDERS
-from tidemark.sinks.parquet import BatchId, ParquetWarehouse
-from tidemark.streaming.sinks import append_unseen, upsert_newest
+from tidemark.sinks.parquet import ParquetWarehouse
+from tidemark.sinks.versions import BatchId
+from tidemark.streaming.sinks import append_unseen, stored_for, upsert_newest
 
 
 class LandingSink:
@@ -67,7 +67,7 @@ class DailyStatusSink:
         append_unseen(self.counted, arrived, "extract_id", batch)
 
         # Distinct orders cannot be added up, so the days that the batch touches are counted again.
-        touched = with_key_in(self.counted.read_near(arrived, "change_date"), arrived, "change_date")
+        touched = stored_for(self.counted, arrived, "change_date")
         counts = touched.groupBy("change_date", "order_progress_id").agg(
             F.count("*").alias("record_count"), F.count_distinct("order_id").alias("order_count")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.sinks.parquet import BatchId
+from tidemark.sinks.versions import BatchId
 
 # Takes a micro-batch. After a stop it is given the last one again, under the same id.
 Sink = Callable[[DataFrame, BatchId], None]
