@@ -14,7 +14,7 @@ from tests.support import at, write_shop
 
 TEXTS = [
     *(None, "", " ", "  padded  ", "null", "NULL", r"\N", r"\\N", "ends with \\", '"', 'a,"b"', "#lead"),
-    *("two\nlines", "cr\rand\r\ncrlf", "tab\there", 'nul\0"', "﻿bom", "dulé", "dulé", "ß🧦"),
+    *("two\nlines", "cr\rand\r\ncrlf", "tab\there", 'nul\0"', "\ufeffbom", "dulé", "dule\u0301", "ß🧦"),
     *("Sale", "sale ", "SALE", "long " * 9_000),
 ]
 
@@ -81,7 +81,9 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
 
     prior_users, users = two_states(user_ids, lambda key: [key, pick(GENDERS), pick(TEXTS), *draw.choices(TIMES, k=3)])
     prior_orders, orders = two_states(order_ids, order)
-    prior_collections, collections = two_states([*collection_ids[1:], 7, 8], lambda key: [key, pick(TEXTS), *draw.choices(TIMES, k=2)])
+    prior_collections, collections = two_states(
+        [*collection_ids[1:], 7, 8], lambda key: [key, pick(TEXTS), *draw.choices(TIMES, k=2)]
+    )
 
     line_orders = [None, 777, *order_ids]
     lines = [
@@ -95,7 +97,8 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
         version = order(pick(order_ids[:20]))
         version[2], version[8] = pick([None, 0.0, -0.0, 19.99]), pick([None, 5.0])
         delay = timedelta(hours=pick([-1, 0, 24, 168, 2000]), microseconds=pick([0, 1]))
-        extracted_at = pick([(version[-1] or TIMES[0]) + delay] * 3 + [at("2024-12-01"), at("2024-11-30 23:59:59.999999")])
+        turn_of_month = [at("2024-12-01"), at("2024-11-30 23:59:59.999999")]
+        extracted_at = pick([(version[-1] or TIMES[0]) + delay] * 3 + turn_of_month)
         extracts += [(extract_id, pick([-1, 0, 5, 6, 2**40]), extracted_at, *version)] * pick([1, 1, 1, 3])
     draw.shuffle(extracts)
 
@@ -118,7 +121,7 @@ def write_awkward_shop(folder: Path, seed: int = 1) -> str:
 
 def _staged_records(draw: random.Random) -> list[tuple]:
     def record(**bad: str) -> str:
-        spoiled = {draw.choice([n for n, name in enumerate(RECORD) if name == kind]): text for kind, text in bad.items()}
+        spoiled = {draw.choice([n for n, name in enumerate(RECORD) if name == kind]): bad[kind] for kind in bad}
         return ",".join(spoiled.get(n, draw.choice(GOOD_FIELDS[kind])) for n, kind in enumerate(RECORD))
 
     broken = [record(**{kind: text}) for kind, texts in BAD_FIELDS.items() for text in texts]

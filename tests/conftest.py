@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import TIME_ZONE
-from tidemark.session import SHARED_FOLDER_SETTING
+from tidemark.session import SHARED_FOLDER_SETTING, session_builder
 from tidemark.sources.database import Database, embedded_database
 
 
@@ -15,13 +15,12 @@ from tidemark.sources.database import Database, embedded_database
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose JVM and SQL time zone has daylight saving, so that any use of a zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Duser.timezone={TIME_ZONE}")
         .config("spark.sql.session.timeZone", TIME_ZONE)
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -16,8 +16,9 @@ FILE_NAMES = ", ".join(f'{table} = "shop_{table}"' for table in schemas.DATABASE
 def write_config(tmp_path, small_data):
     def write(top: str = "", source: str | None = None, rest: str = "") -> str:
         source = source or f'path = "{small_data}"\nfile_names = {{ {FILE_NAMES} }}'
-        text = f'staging = "{tmp_path}/staging"\n{top}\n[source]\n{source}\n[warehouse]\npath = "{tmp_path}/warehouse"\n{rest}'
-        (tmp_path / "sync.toml").write_text(text)
+        staging, warehouse = f'staging = "{tmp_path}/staging"', f'path = "{tmp_path}/warehouse"'
+        lines = [staging, top, "[source]", source, "[warehouse]", warehouse, rest]
+        (tmp_path / "sync.toml").write_text("\n".join(lines))
         return str(tmp_path / "sync.toml")
 
     return write
@@ -58,7 +59,7 @@ def test_own_tables_float_money_and_draining(spark, write_config, tmp_path, caps
         ({"top": 'money = "cents"'}, "money"),
         ({"rest": "[options]\nlookback = 3"}, "lookback"),
         ({"source": 'folder = "x"'}, "path"),
-        ({"source": 'url = "jdbc:derby:x"\noptions_from_environment = { password = "NOT_SET_IN_TESTS" }'}, "NOT_SET_IN_TESTS"),
+        ({"source": 'url = "jdbc:derby:x"\noptions_from_environment = { password = "NEVER_SET" }'}, "NEVER_SET"),
     ],
 )
 def test_bad_settings_are_named(spark, write_config, parts, complaint):

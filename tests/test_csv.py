@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_rows, at, frame
-from tidemark.operators.schema import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
+from tidemark.operators.schema import BIGINT, DOUBLE, INT, TEXT, TIME, extended, schema_of
 from tidemark.sinks.staging import StagingArea, new_run_id
 from tidemark.sources.csv_records import parse_records
 
@@ -20,7 +20,7 @@ def staging(spark, tmp_path) -> StagingArea:
 
 
 def test_every_short_mix_of_troublesome_characters_survives(spark, staging):
-    characters = '\r\n",\\N \0#﻿'
+    characters = '\r\n",\\N \0#\ufeff'
     texts = [None, 'x"' * 50_000, *("".join(mix) for size in range(5) for mix in product(characters, repeat=size))]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     written = frame(spark, "first string, number int, last string", rows)
@@ -28,7 +28,7 @@ def test_every_short_mix_of_troublesome_characters_survives(spark, staging):
     assert_rows(staging.read("texts", "1", written.schema), rows)
 
 
-@pytest.mark.parametrize("text", ["﻿mark", "#comment", "", None])
+@pytest.mark.parametrize("text", ["\ufeffmark", "#comment", "", None])
 def test_a_file_may_start_with_anything(spark, staging, text):
     written = frame(spark, "only string", [(text,)])
     staging.write(written, "texts", "1")
@@ -57,13 +57,20 @@ def test_a_run_is_staged_only_once(spark, staging):
     staging.write(frame(spark, SCHEMA, [(1, "first", None)]), "t", "7")
     with pytest.raises(AnalysisException, match="already exists"):
         staging.write(frame(spark, SCHEMA, [(2, "second", None)]), "t", "7")
+    two_runs = frame(spark, extended(SCHEMA, run=INT), [(2, "", None, 6), (3, "", None, 7)])
     with pytest.raises(FileExistsError):
-        staging.write_runs(frame(spark, "run int, id bigint, text string, time timestamp_ntz", [(6, 2, "", None), (7, 3, "", None)]), "t", "run")
+        staging.write_runs(two_runs, "t", "run")
     assert_rows(staging.read_runs("t", SCHEMA), [(1, "first", None, "7")])
 
 
 def test_only_the_data_files_of_finished_runs_are_read(staging, tmp_path):
-    files = {"1/part-0": "1,a,\\N\n", "1/_SUCCESS": "", "1/notes": "x\n", "1/_temporary/part-0": "9,z,\\N\n", "2/part-0": "2,b,\\N\n"}
+    files = {
+        "1/part-0": "1,a,\\N\n",
+        "1/_SUCCESS": "",
+        "1/notes": "x\n",
+        "1/_temporary/part-0": "9,z,\\N\n",
+        "2/part-0": "2,b,\\N\n",
+    }
     for name, text in files.items():
         (tmp_path / "t" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "t" / name).write_text(text)

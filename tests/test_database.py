@@ -60,7 +60,8 @@ def test_the_database_holds_and_compares_the_very_wall_clock_times(database):
     assert_rows(database.query('SELECT HOUR("changed") AS h FROM "t"'), [(1,), (2,), (3,), (1,), (None,)])
 
     def taken(last_updated, inclusive=False):
-        return DatabaseSource(database).extract("t", ChangeFilter(HighWaterMark(5, last_updated), "id", "changed", inclusive))
+        changes = ChangeFilter(HighWaterMark(5, last_updated), "id", "changed", inclusive)
+        return DatabaseSource(database).extract("t", changes)
 
     assert_rows(taken(skipped), rows[2:4])
     assert_rows(taken(skipped, inclusive=True), rows[1:4])

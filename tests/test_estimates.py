@@ -51,7 +51,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
 
 
 def test_distinct_buyers(spark, data):
-    exact = values(f"SELECT collection_id, count(*), count(DISTINCT user_id) FROM {PURCHASES} GROUP BY ROLLUP (1)", data)
+    sql = f"SELECT collection_id, count(*), count(DISTINCT user_id) FROM {PURCHASES} GROUP BY ROLLUP (1)"
+    exact = values(sql, data)
     estimates = rows_of(approx_distinct_buyers(spark, data))
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert all(abs(ours[2] - theirs[2]) <= max(2, 0.05 * theirs[2]) for ours, theirs in zip(estimates, exact))
@@ -98,8 +99,9 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_repeat_purchase_beats_the_order_count_and_a_constant(spark, medium_data):
     users = predict_repeat_purchase(spark, medium_data).toPandas()
-    assert area_under_curve(users.probability, users.ordered_again) > area_under_curve(users.earlier_orders, users.ordered_again)
-    assert ((users.probability - users.ordered_again) ** 2).mean() < users.ordered_again.var(ddof=0)
+    outcomes = users.ordered_again
+    assert area_under_curve(users.probability, outcomes) > area_under_curve(users.earlier_orders, outcomes)
+    assert ((users.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)
 
 
 def test_repeat_purchase_states_the_facts(spark, data):
@@ -114,7 +116,8 @@ def test_repeat_purchase_states_the_facts(spark, data):
 
 
 def test_repeat_purchase_learns_nothing_from_the_quarter_it_predicts(spark, small_data, tmp_path):
-    earlier = run_sql("SELECT order_id, user_id, added FROM shop_orders WHERE added < '2024-10-01' ORDER BY added", small_data)
+    sql = "SELECT order_id, user_id, added FROM shop_orders WHERE added < '2024-10-01' ORDER BY added"
+    earlier = run_sql(sql, small_data)
     without_future = predict_repeat_purchase(spark, write_shop(tmp_path, shop_orders=earlier.to_pylist()))
     expected = predict_repeat_purchase(spark, small_data)
     assert_rows(without_future.drop("ordered_again"), rows_of(expected.drop("ordered_again")))
@@ -123,7 +126,8 @@ def test_repeat_purchase_learns_nothing_from_the_quarter_it_predicts(spark, smal
 @pytest.mark.parametrize("days_ago", [[1], [100], [100, 30], [400, 400]])
 def test_models_cope_with_buyers_who_are_all_alike(spark, tmp_path, days_ago):
     times = [at("2024-10-01") - timedelta(days=days) for days in days_ago]
-    orders = [{"order_id": 10 * user + n, "user_id": user, "added": time} for user in range(3) for n, time in enumerate(times)]
+    purchases = [(user, time) for user in range(3) for time in times]
+    orders = [{"order_id": n, "user_id": user, "added": time} for n, (user, time) in enumerate(purchases)]
     folder = write_shop(tmp_path, shop_orders=orders)
     assert predict_repeat_purchase(spark, folder).toPandas().probability.between(0, 1).sum() == 3
     assert_rows(customer_segments(spark, folder).select("segment"), [(0,)] * 3)
@@ -150,8 +154,9 @@ def test_segments_state_the_facts(spark, awkward_data):
                round(coalesce(sum(total_price) FILTER (WHERE total_price > 0), 0), 4)
         FROM shop_orders WHERE user_id IS NOT NULL AND added IS NOT NULL GROUP BY user_id
     """
-    result = customer_segments(spark, awkward_data).selectExpr("user_id", "recency_days", "order_count", "round(spend, 4)")
-    assert_rows(result, values(facts, awkward_data))
+    result = customer_segments(spark, awkward_data)
+    stated = result.selectExpr("user_id", "recency_days", "order_count", "round(spend, 4)")
+    assert_rows(stated, values(facts, awkward_data))
 
 
 def test_cost_estimates_state_the_facts(spark, data):
@@ -167,7 +172,8 @@ def test_cost_estimates_state_the_facts(spark, data):
         SELECT collection_id, sku, avg(price) AS mean_price, any_value(known) AS known_cost,
                known_cost IS NOT NULL AND min(order_detail_id) % 5 = 0 AS held_out
         FROM sold LEFT JOIN (
-            SELECT collection_id, sku, avg(cost_price) AS known FROM shop_product_collection WHERE cost_price > 0 GROUP BY ALL
+            SELECT collection_id, sku, avg(cost_price) AS known
+            FROM shop_product_collection WHERE cost_price > 0 GROUP BY ALL
         ) USING (collection_id, sku)
         GROUP BY collection_id, sku
     """
@@ -180,7 +186,7 @@ def test_cost_estimates_beat_one_ratio_for_all(spark, medium_data):
     sold = estimate_missing_costs(spark, medium_data).toPandas()
     training, held_out = sold[sold.known_cost.notna() & ~sold.held_out], sold[sold.held_out]
     one_ratio = held_out.mean_price * (training.known_cost / training.mean_price).median()
-    errors = [(abs(guess - held_out.known_cost) / held_out.known_cost).mean() for guess in (held_out.estimated_cost, one_ratio)]
+    errors = [abs(guess / held_out.known_cost - 1).mean() for guess in (held_out.estimated_cost, one_ratio)]
     assert errors[0] < 0.5 * errors[1]
 
 
@@ -198,8 +204,8 @@ def test_a_held_out_cost_teaches_nothing(spark, tmp_path, first_line, estimate):
 
 def training_and_held_out(data_dir: str) -> tuple[dict[int, set], dict[int, int]]:
     bought = defaultdict(list)
-    sql = f"SELECT user_id, min(added), collection_id FROM {PURCHASES} AND user_id IS NOT NULL AND added IS NOT NULL GROUP BY ALL"
-    for user, _, collection in values(sql, data_dir):
+    dated = f"{PURCHASES} AND user_id IS NOT NULL AND added IS NOT NULL"
+    for user, _, collection in values(f"SELECT user_id, min(added), collection_id FROM {dated} GROUP BY ALL", data_dir):
         bought[user].append(collection)
     held_out = {user: collections.pop() for user, collections in bought.items() if len(collections) > 1}
     return {user: set(collections) for user, collections in bought.items()}, held_out
@@ -234,7 +240,8 @@ def test_suggestions_made_in_blocks_are_the_best_of_the_whole_walk(spark, monkey
     monkeypatch.setattr(recommend, "MATRIX_CELLS", 100)
     owned = np.random.default_rng(1).random((40, 20)) < 0.3
     owned[:, 0] = owned[0] = True
-    histories = frame(spark, "user bigint, items array<bigint>", [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)])
+    rows = [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)]
+    histories = frame(spark, "user bigint, items array<bigint>", rows)
 
     popularity = owned.sum(axis=0)
     scores = (owned / popularity) @ owned.T @ (owned / owned.sum(axis=1, keepdims=True)) / np.sqrt(popularity)

@@ -30,7 +30,7 @@ def comparisons(request, spark, small_data, tmp_path_factory) -> Iterator[dict[t
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
         assert_same_table(result, run_sql(expected_sql(STATED[name]), folders[shop]))
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_its_sql"]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["shop"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -14,7 +14,8 @@ from tidemark.shop.tables import ORDERS
 SCHEMA = "id bigint, changed timestamp_ntz"
 NOON = at("2015-06-01 12:00")
 MARK = HighWaterMark(10, NOON)
-SOURCE = [(0, None), (5, NOON + timedelta(microseconds=1)), (6, None), (7, at("2015-06-01 11:00")), (10, NOON), (11, None)]
+JUST_AFTER, HOUR_BEFORE = NOON + timedelta(microseconds=1), NOON - timedelta(hours=1)
+SOURCE = [(0, None), (5, JUST_AFTER), (6, None), (7, HOUR_BEFORE), (10, NOON), (11, None)]
 
 
 @pytest.mark.parametrize(
@@ -30,16 +31,9 @@ def test_mark(spark, rows, mark):
     assert read_mark(frame(spark, SCHEMA, rows), "id", "changed") == mark
 
 
-@pytest.mark.parametrize("last_id", [None, -5, 9, 10])
-@pytest.mark.parametrize("last_updated", [None, at("2015-01-01"), NOON, at("2016-01-01")])
-def test_no_guess_changes_the_mark(spark, last_id, last_updated):
-    target = frame(spark, SCHEMA, [(1, NOON), (5, at("2015-01-01")), (9, None)])
-    assert read_mark(target, "id", "changed", guess=HighWaterMark(last_id, last_updated)) == HighWaterMark(9, NOON)
-
-
 def test_the_clock_stands_in_only_for_a_missing_time(spark):
-    assert read_mark(frame(spark, SCHEMA, [(1, NOON)]), "id", "changed", clock_fallback=True).last_updated == NOON
-    fallback = read_mark(frame(spark, SCHEMA, [(1, None)]), "id", "changed", clock_fallback=True).last_updated
+    assert MARK.or_clock(spark) == MARK
+    fallback = HighWaterMark(1).or_clock(spark).last_updated
     assert abs(fallback - spark.range(1).select(F.localtimestamp()).first()[0]) < timedelta(minutes=5)
 
 

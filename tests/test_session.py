@@ -28,7 +28,8 @@ def session(master: str, setting: str | None = None) -> SimpleNamespace:
 
 
 def test_work_goes_to_the_folder_that_the_session_names():
-    assert new_folder(session("yarn", "hdfs://cluster/shared/"), "job").startswith("hdfs://cluster/shared/tidemark/job-")
+    folder = new_folder(session("yarn", "hdfs://cluster/shared/"), "job")
+    assert folder.startswith("hdfs://cluster/shared/tidemark/job-")
 
 
 def test_a_cluster_must_name_its_shared_folder():

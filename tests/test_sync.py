@@ -107,7 +107,8 @@ def test_lookback_catches_late_commits(sync, options, caught):
 def test_capped_runs_end_where_one_uncapped_run_would(sync, lookback):
     sync.run(ITEMS)
     # The first new row has the latest change time, so the mark passes all others in the first run.
-    sync.source.rows = [(0, "a", day(6)), (1, "b", day(7)), (5, "c", day(8)), (6, "d", day(20)), (7, "e", day(9)), (8, "f", None)]
+    sync.source.rows = [(0, "a", day(6)), (1, "b", day(7)), (5, "c", day(8))]
+    sync.source.rows += [(6, "d", day(20)), (7, "e", day(9)), (8, "f", None)]
     runs = replace(sync, options=SyncOptions(max_new_rows=2, lookback=lookback)).drain(ITEMS)
     assert runs[0].batch_rows == 5
     assert_rows(sync.target(ITEMS).read(), sync.source.rows)
@@ -250,7 +251,8 @@ def test_settling_gives_up_on_a_source_that_never_holds_still(spark, sync):
 def test_restating_leaves_the_fact_as_the_current_orders_would_make_it(spark, small_data, tmp_path):
     assert refresh_lines_of_changed_orders(spark, small_data, f"{tmp_path}/work").count() > 0
     prior, current = (ORDER_DETAILS.target_rows(shop(spark, small_data)) for shop in (prior_shop, current_shop))
-    expected = current.join(prior, "order_detail_id", "left_semi").union(prior.join(current, "order_detail_id", "left_anti"))
+    of_deleted_orders = prior.join(current, "order_detail_id", "left_anti")
+    expected = current.join(prior, "order_detail_id", "left_semi").union(of_deleted_orders)
     assert_rows(ParquetTable.open(spark, f"{tmp_path}/work/warehouse/order_details").read(), rows_of(expected))
 
 

@@ -90,6 +90,18 @@ def test_the_mark_falls_back_when_its_rows_are_deleted(spark, new_table):
     assert target.high_water_mark("id", "changed") == HighWaterMark(0, at("2024-01-01"))
 
 
+def test_the_mark_is_read_from_the_loads_that_hold_it_and_no_others(spark, tmp_path):
+    schema = schema_of(id=BIGINT, changed=TIME)
+    table = ParquetTable(spark, str(tmp_path), schema)
+    table.append(frame(spark, schema, [(1, at("2024-01-01"))]).coalesce(1))
+    [old_file] = table.version().files
+    table.append(frame(spark, schema, [(2, at("2024-03-10 02:30:00.5")), (3, None)]).coalesce(1))
+    table.append(frame(spark, schema, [(9, at("2024-01-02"))]))
+    table.upsert(frame(spark, schema, [(3, at("2024-01-03"))]), "id")
+    (tmp_path / "data" / old_file).write_text("made unreadable for the test")
+    assert table.high_water_mark("id", "changed") == HighWaterMark(9, at("2024-03-10 02:30:00.5"))
+
+
 def test_a_load_whose_tasks_fail_changes_nothing(spark, table):
     batch = spark.range(0, 4, 1, 4).withColumn("value", F.when(F.col("id") < 3, "new").otherwise(F.raise_error("lost")))
     for load in (table.append, table.overwrite, lambda rows: table.upsert(rows, "id")):

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from tidemark.jobs import all_jobs
 from tidemark.plans.config import load_config
 from tidemark.plans.repair import DEFAULT_RANGE_WIDTH, reload_ranges
-from tidemark.session import build_session
+from tidemark.session import session_builder
 from tidemark.sinks.parquet import ParquetTable
 
 
@@ -94,7 +94,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
 def _report(**facts: object) -> None:

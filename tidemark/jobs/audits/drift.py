@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import time_literal
@@ -46,6 +49,31 @@ def changes_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(missed, (USERS, ORDERS, COLLECTIONS)))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str, hours: Sequence[int] = (0, 1, 24, 72, 168, 720)) -> DataFrame:
+    """What each look-back would cost and gain on the orders, to choose one by.
+
+    `taken_rows` is the size of the batch, `needless_rows` those in it that the target already has as
+    they are, and `missed_rows` the inserts and updates that it would still leave out. Look-backs are
+    inclusive, and all are measured in one pass.
+    """
+    prior, current = _prior_and_current(spark, data_dir, "orders")
+    mark = prior_mark(spark, data_dir, ORDERS)
+    stored = prior.select("order_id", F.struct(*prior.columns).alias("stored"))
+    differs = ~F.col("stored").eqNullSafe(F.struct(*current.columns))
+
+    def coverage(lookback: int) -> Column:
+        taken = ORDERS.change_filter(mark.rewound(timedelta(hours=lookback)), inclusive=True).takes.eqNullSafe(True)
+        return F.struct(
+            F.lit(lookback).alias("lookback_hours"),
+            F.count_if(taken).alias("taken_rows"),
+            F.count_if(taken & ~F.col("differs")).alias("needless_rows"),
+            F.count_if(~taken & F.col("differs")).alias("missed_rows"),
+        )
+
+    compared = current.join(stored, "order_id", "left").withColumn("differs", differs)
+    return compared.agg(F.array(*map(coverage, hours)).alias("lookbacks")).select(F.inline("lookbacks"))
+
+
 def range_reconciliation(spark: SparkSession, data_dir: str, width: int = 100) -> DataFrame:
     """Per range of `width` order ids, whether source and target hold the same rows."""
     target, source = _prior_and_current(spark, data_dir, "orders")

@@ -6,16 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tidemark.functions.codes import decode, fold_code
-from tidemark.functions.money import cents
+from tidemark.functions.money import cents, prorated_discount
 from tidemark.functions.nulls import sum_or_zero, zero_if_null
 from tidemark.operators.joins import join_grouped
 from tidemark.operators.merge import union_all
 from tidemark.operators.profile import check_link, profile_columns
 from tidemark.shop.codes import GENDERS, PAYMENT_METHODS, provider_code
 from tidemark.shop.data import current_shop
-from tidemark.shop.order_lines import COST_KEY, STOCK_KEY, listed_options
+from tidemark.shop.order_lines import COST_KEY, STOCK_KEY, line_amounts, listed_options, match_lines, stock_of
 
 # Each link of the shop's schema: the referring table, the table referred to, and the columns on both sides.
 LINKS = {
@@ -36,8 +37,9 @@ def lookup_loss_and_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = current_shop(spark, data_dir)
     costs = shop.table("product_collection").groupBy(*COST_KEY).agg(F.count("*").alias("cost_rows"))
-    options = join_grouped(listed_options(shop.table("products"), shop.table("product_options")), costs, COST_KEY, "left")
-    stock = options.groupBy(*STOCK_KEY).agg(sum_or_zero("cost_rows").alias("matches"))
+    options = listed_options(shop.table("products"), shop.table("product_options"))
+    costed = join_grouped(options, costs, COST_KEY, "left")
+    stock = costed.groupBy(*STOCK_KEY).agg(sum_or_zero("cost_rows").alias("matches"))
     orders = shop.table("orders").select("order_id", F.lit(True).alias("has_order"))
     products = shop.table("products").select(F.col("id").alias("product_id"), F.lit(True).alias("has_product"))
 
@@ -80,7 +82,10 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = rows.groupBy(code.alias("raw_value")).count().where(decode(raw, labels).isNull())
         near_label = decode(fold_code(raw), {known.upper(): label for known, label in labels.items()})
         return counts.select(
-            F.lit(field_name).alias("field_name"), raw, F.col("count").alias("row_count"), near_label.alias("near_label")
+            F.lit(field_name).alias("field_name"),
+            raw,
+            F.col("count").alias("row_count"),
+            near_label.alias("near_label"),
         )
 
     genders = unmapped("gender", shop.table("users"), F.col("gender"), GENDERS)
@@ -98,17 +103,39 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     orders = shop.table("orders").select("order_id", cents("total_price").alias("total_cents"), "discount")
     difference = F.col("total_cents") - F.col("line_cents")
-    unallocated = F.when(F.col("discount") > 0, F.try_divide(difference, "total_cents") * F.col("discount"))
+    unallocated = prorated_discount(difference, "total_cents", "discount").alias("unallocated_discount")
     return (
         orders.join(lines, "order_id", "left")
         .fillna({"line_count": 0, "line_cents": 0})
         .where(difference != 0)
-        .select(
-            "order_id", "line_count", "line_cents", "total_cents", unallocated.otherwise(0.0).alias("unallocated_discount")
-        )
+        .select("order_id", "line_count", "line_cents", "total_cents", unallocated)
     )
 
 
+def float_money_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per amount of the order-line fact, how often and how far 32-bit money lands on another cent than 64-bit.
+
+    It tells what a warehouse that still stores floats has to gain from moving to doubles.
+    """
+    shop = current_shop(spark, data_dir)
+    matched = match_lines(shop.table("order_details"), shop.table("orders"), stock_of(shop))
+    exact = {"cost_price": F.col("cost_price"), "price": F.col("price"), **line_amounts()}
+    narrow = {name: amount.cast("float") for name, amount in exact.items()} | line_amounts(FloatType())
+
+    def drift(name: str) -> Column:
+        # Cents are kept as doubles, since a discount shared by a total near 0 can outgrow any integer.
+        in_cents = [F.round(zero_if_null(amounts[name].cast("double")) * 100) for amounts in (narrow, exact)]
+        cents_off = F.abs(in_cents[0] - in_cents[1])
+        return F.struct(
+            F.lit(name).alias("amount"),
+            F.count("*").alias("fact_rows"),
+            F.count_if(cents_off > 0).alias("rows_off"),
+            zero_if_null(F.max(cents_off)).alias("most_cents_off"),
+        )
+
+    return matched.agg(F.array(*map(drift, exact)).alias("amounts")).select(F.inline("amounts"))
+
+
 def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkout codes that stand on more than one order, and the total of all their orders but the first."""
     orders = current_shop(spark, data_dir).table("orders").withColumnRenamed("vendortxcode", "checkout_id")

@@ -62,7 +62,8 @@ def approx_key_split_points(spark: SparkSession, data_dir: str, ranges: int = 10
     The sketch holds the keys as integers. `percentile_approx` would round the large ones to doubles.
     """
     lines = current_shop(spark, data_dir).table("order_details")
-    summary = lines.agg(F.kll_sketch_agg_bigint("order_detail_id", KLL_SIZE).alias("sketch"), F.count("*").alias("row_count"))
+    sketch = F.kll_sketch_agg_bigint("order_detail_id", KLL_SIZE)
+    summary = lines.agg(sketch.alias("sketch"), F.count("*").alias("row_count"))
     shares = F.array(*[F.lit(split_no / ranges) for split_no in range(1, ranges)])
     keys = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", shares)).alias("index", "upper_key")
     splits = summary.where(F.col("row_count") > 0).select(keys, "row_count")

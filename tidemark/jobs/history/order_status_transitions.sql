@@ -2,7 +2,8 @@
 WITH stays AS (
     SELECT *
     FROM (SELECT DISTINCT * FROM order_extracts WHERE updated_at IS NOT NULL AND order_progress_id IS NOT NULL)
-    QUALIFY order_progress_id IS DISTINCT FROM lag(order_progress_id) OVER (PARTITION BY order_id ORDER BY updated_at, extract_id)
+    QUALIFY order_progress_id
+        IS DISTINCT FROM lag(order_progress_id) OVER (PARTITION BY order_id ORDER BY updated_at, extract_id)
 ),
 moves AS (
     SELECT order_progress_id AS from_status, lead(order_progress_id) OVER history AS to_status,

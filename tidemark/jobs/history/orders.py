@@ -45,7 +45,7 @@ def orders_as_of_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     by_month = Window.partitionBy("order_id").orderBy("month")
     periods = (
         newest_per_key(records, ["order_id", "month"], EXTRACT_ORDER)
-        .select("month", F.lead("month").over(by_month).alias("until"), F.max(F.struct(*state)).over(by_month).alias("known"))
+        .withColumns({"until": F.lead("month").over(by_month), "known": F.max(F.struct(*state)).over(by_month)})
         .groupBy("month", "until", "known.order_progress_id")
         .agg(F.count("*").alias("order_count"), F.sum("known.total_price").alias("revenue"))
     )

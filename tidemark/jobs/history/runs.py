@@ -19,7 +19,8 @@ def extract_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = (
         extracts.groupBy("order_id", "run_id")
         .agg(F.max("updated_at").alias("latest"))
-        .withColumns({"runs_before": F.count("*").over(earlier_runs), "latest_before": F.max("latest").over(earlier_runs)})
+        .withColumn("runs_before", F.count("*").over(earlier_runs))
+        .withColumn("latest_before", F.max("latest").over(earlier_runs))
     )
     order_totals = orders.groupBy("run_id").agg(
         F.count("*").alias("order_count"),

@@ -17,7 +17,8 @@ def revenue_by_partnership_and_gender(spark: SparkSession, data_dir: str) -> Dat
     Only `grouped_by` tells a subtotal from the group of users without a partner.
     """
     shop = current_shop(spark, data_dir)
-    buyers = shop.table("orders").groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("total_price").alias("spend"))
+    orders = shop.table("orders")
+    buyers = orders.groupBy("user_id").agg(F.count("*").alias("orders"), F.sum("total_price").alias("spend"))
     levels = F.array(*map(F.lit, ("both", "partnership", "gender", "total")))
     return (
         buyers.join(shop.table("users"), "user_id", "left")

@@ -49,7 +49,8 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     members = connected_components(links).toDF("product_id", "family_id")
     sizes = members.groupBy("family_id").agg((F.count("*") + 1).alias("family_size"))
-    families = products.join(members, "product_id", "left").withColumn("family_id", F.coalesce("family_id", "product_id"))
+    family_id = F.coalesce("family_id", "product_id")
+    families = products.join(members, "product_id", "left").withColumn("family_id", family_id)
     return (
         join_grouped(families, sizes, "family_id", "left")
         .fillna({"family_size": 1})

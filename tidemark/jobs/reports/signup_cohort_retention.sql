@@ -1,6 +1,7 @@
 -- The share of each month's sign-ups that orders in each later month.
 WITH members AS (
-    SELECT user_id, date_trunc('month', created)::DATE AS cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_users
+    SELECT user_id, date_trunc('month', created)::DATE AS cohort_month,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_users
     FROM shop_users
     WHERE created IS NOT NULL
 )

@@ -7,7 +7,8 @@ WITH batch AS (
        OR s.updated_at > coalesce(mark.last_updated, '-infinity')
 ),
 reasons AS (
-    SELECT *, CASE WHEN coalesce(order_id > (SELECT max(order_id) FROM prior_orders), true) THEN 'new' ELSE 'changed' END AS reason
+    SELECT *, CASE WHEN coalesce(order_id > (SELECT max(order_id) FROM prior_orders), true)
+                   THEN 'new' ELSE 'changed' END AS reason
     FROM batch
 )
 SELECT order_id, reason, order_progress_id, total_price, updated_at

@@ -36,7 +36,8 @@ def keyed_upsert(
     extracts, in_batch = order_extracts(spark, data_dir), F.col("extracted_at") >= time_literal(batch_from)
     table = Workspace(spark, work_dir).store("order_extracts", extracts.where(~in_batch))
     table.upsert(extracts.where(in_batch), "order_id")
-    return table.read().select("extract_id", "order_id", "order_progress_id", "total_price", "discountcode", "updated_at")
+    shown = ("extract_id", "order_id", "order_progress_id", "total_price", "discountcode", "updated_at")
+    return table.read().select(*shown)
 
 
 def upsert_touched_months(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

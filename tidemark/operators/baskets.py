@@ -59,7 +59,8 @@ def _count_pairs(sized: DataFrame, min_baskets: int) -> DataFrame:
     ]
     shared = asked[0].unionByName(asked[1]).join(large, ["basket", "item"], "left_semi")
     late = shared.groupBy(*pair).agg(F.count_distinct("basket").alias("late"))
-    return candidates.join(late, pair, "left").select(*pair, (F.col("together") + zero_if_null("late")).alias("together"))
+    together = F.col("together") + zero_if_null("late")
+    return candidates.join(late, pair, "left").select(*pair, together.alias("together"))
 
 
 def _pairs_within_baskets(sized: DataFrame) -> DataFrame:

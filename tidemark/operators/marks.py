@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import time_literal
@@ -23,10 +23,11 @@ class HighWaterMark:
     last_id: int | None = None
     last_updated: datetime | None = None
 
-    def reaches(self, other: HighWaterMark) -> bool:
-        """Whether neither value is behind the other mark's."""
-        pairs = zip(astuple(self), astuple(other))
-        return all(theirs is None or (ours is not None and ours >= theirs) for ours, theirs in pairs)
+    def or_clock(self, spark: SparkSession) -> HighWaterMark:
+        """The mark with the session's current time in the place of a missing change time."""
+        if self.last_updated is not None:
+            return self
+        return replace(self, last_updated=spark.range(1).select(F.localtimestamp()).first()[0])
 
     def rewound(self, lookback: timedelta) -> HighWaterMark:
         """The mark with its time set back, so that recent changes are read again."""
@@ -41,34 +42,9 @@ def mark_columns(key: str, changed: str | None = None) -> list[Column]:
     return [F.max(named(key)).alias("last_id"), last_updated.alias("last_updated")]
 
 
-def read_mark(
-    target: DataFrame,
-    key: str,
-    changed: str | None = None,
-    clock_fallback: bool = False,
-    guess: HighWaterMark = HighWaterMark(),
-) -> HighWaterMark:
-    """Fetch the mark, so that filters can use it as constants and push them down to the source.
-
-    `clock_fallback` puts the current time in the place of a missing change time.
-
-    With a `guess`, only the rows at or beyond it are read at first, which spares a scan of nearly
-    the whole target. A guess that proves too high costs that scan, and never gives a wrong mark.
-    """
-
-    def mark_of(rows: DataFrame) -> HighWaterMark:
-        return HighWaterMark(*rows.agg(*mark_columns(key, changed)).first())
-
-    if guess.last_id is None:
-        mark = mark_of(target)
-    else:
-        recent = (named(key) >= guess.last_id) | ChangeFilter(guess, key, changed, inclusive=True).is_changed
-        mark = mark_of(target.where(recent))
-        if not mark.reaches(guess):
-            mark = mark_of(target)
-    if clock_fallback and mark.last_updated is None:
-        return replace(mark, last_updated=target.sparkSession.range(1).select(F.localtimestamp()).first()[0])
-    return mark
+def read_mark(target: DataFrame, key: str, changed: str | None = None) -> HighWaterMark:
+    """Fetch the mark, so that filters can use it as constants and push them down to the source."""
+    return HighWaterMark(*target.agg(*mark_columns(key, changed)).first())
 
 
 @dataclass(frozen=True)

@@ -39,8 +39,9 @@ def exact_median(counts: DataFrame, keys: Sequence[str], column: str) -> DataFra
 
 def _ranked(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The ranks that each distinct value occupies within its group."""
-    pieces = split_groups(counts, keys, [column], find_long_groups(counts, keys)) if keys else split_table(counts, [column])
-    return with_neighbours(pieces, keys, [column], [column], weight=F.col("count")).select(
+    order = [column]
+    pieces = split_groups(counts, keys, order, find_long_groups(counts, keys)) if keys else split_table(counts, order)
+    return with_neighbours(pieces, keys, order, order, weight=F.col("count")).select(
         *keys,
         column,
         (F.col("running_total") - F.col("count") + 1).alias("first_rank"),

@@ -130,7 +130,7 @@ class Sync:
         return target.append(staged) if append else target.upsert(staged, spec.target_key)
 
 
-def batch_beyond(spec: TableSpec, source: Source, mark: HighWaterMark, options: SyncOptions = SyncOptions()) -> DataFrame:
+def batch_beyond(spec: TableSpec, source: Source, mark: HighWaterMark, options: SyncOptions) -> DataFrame:
     """The mapped rows that `options` select from `source` for a target that stands at `mark`."""
     batch = spec.target_rows(source, mark.rewound(options.lookback), options.inclusive)
     if options.max_new_rows is None:

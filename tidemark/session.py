@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "tidemark") -> SparkSession:
-    """Start a session. The master, memory and shared folder are left to `spark-submit`."""
+def session_builder() -> SparkSession.Builder:
+    """The settings that jobs run with. The master, memory and shared folder are left to `spark-submit`."""
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("tidemark")
         .config("spark.ui.enabled", "false")
-        # Recording the Python line of every column expression triples the time that plans take to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
+        # Recording the Python line of every column expression makes plans slow to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

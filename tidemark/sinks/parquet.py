@@ -13,9 +13,10 @@ upsert rewrites just the files that hold one of its keys. A table must have one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from types import MappingProxyType
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -25,7 +26,8 @@ from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from tidemark.operators.joins import KeySet, key_statistics
 from tidemark.operators.marks import HighWaterMark, read_mark
-from tidemark.operators.schema import conform, names_of_type, no_rows, quoted
+from tidemark.operators.merge import union_all
+from tidemark.operators.schema import conform, named, names_of_type, no_rows, quoted
 from tidemark.sinks.base import LoadCounts
 from tidemark.sinks.staging import check_folder_name
 from tidemark.sinks.versions import BatchId, Version, VersionLog
@@ -38,13 +40,11 @@ _FILE = "_file"
 
 
 class _Written(NamedTuple):
-    files: list[str]
-    rows: int
-    peaks: Mapping[str, str]
-    key_range: tuple
-
-
-_NOTHING = _Written([], 0, {}, ())
+    load_id: str = ""
+    files: Sequence[str] = ()
+    rows: int = 0
+    greatest: Mapping[str, int | str] = MappingProxyType({})
+    key_range: tuple = ()
 
 
 class ParquetTable:
@@ -96,20 +96,18 @@ class ParquetTable:
         return loaded, KeySet.of(loaded, after.upsert_key).matching(dropped)
 
     def high_water_mark(self, key: str, changed: str | None = None, clock_fallback: bool = False) -> HighWaterMark:
-        """Read from the rows. The last load tells where to look, so most files are skipped."""
         version = self.version()
         if not version.files:
             return HighWaterMark()
-        last_id, last_updated = version.peaks.get(key), version.peaks.get(changed)
-        guess = HighWaterMark(last_id and int(last_id), last_updated and datetime.fromisoformat(last_updated))
-        return read_mark(self._read(version.files), key, changed, clock_fallback, guess)
+        mark = self._mark_at_peaks(version, key, changed) or read_mark(self._read(version.files), key, changed)
+        return mark.or_clock(self.spark) if clock_fallback else mark
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> LoadCounts:
         base = self.version()
         if base.has(batch):
             return LoadCounts()
         written = self._write(rows)
-        self.publish(base, base.files, written, batch=batch)
+        self.publish(base, base.files, loaded=written, batch=batch)
         return LoadCounts(written.rows)
 
     def upsert(self, rows: DataFrame, key: str, batch: BatchId | None = None) -> LoadCounts:
@@ -119,23 +117,23 @@ class ParquetTable:
         # The keys are read from the written rows, so `rows` is evaluated only once.
         written = self._write(rows, key)
         keys = KeySet(self._read(written.files), key, written.rows, *written.key_range)
-        kept, removed = self._remove(base.files, keys)
-        self.publish(base, kept, written, upsert_key=key, batch=batch)
+        kept, moved, removed = self._remove(base.files, keys)
+        self.publish(base, kept, moved, written, upsert_key=key, batch=batch)
         return LoadCounts(written.rows, removed)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
         base = self.version()
         if not base.files:
             return LoadCounts()
-        kept, removed = self._remove(base.files, KeySet.of(keys, key))
-        self.publish(base, kept)
+        kept, moved, removed = self._remove(base.files, KeySet.of(keys, key))
+        self.publish(base, kept, moved)
         return LoadCounts(0, removed)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
         base = self.version()
         if not base.has(batch):
-            self.publish(base, [], self._write(rows), batch=batch)
+            self.publish(base, [], loaded=self._write(rows), batch=batch)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many small loads leave. The rows stay the same."""
@@ -143,7 +141,7 @@ class ParquetTable:
         small = {file for file in base.files if self._storage.size(f"{self._data}/{file}") < small_file_bytes}
         if len(small) > 1:
             merged = self._write(self._read(small).hint("rebalance"))
-            self.publish(base, [file for file in base.files if file not in small] + merged.files)
+            self.publish(base, [file for file in base.files if file not in small], merged)
 
     def replaced_files(self, keep_versions: int = 1) -> list[str]:
         """The data files that the last `keep_versions` versions do without. Loads never delete them."""
@@ -157,50 +155,72 @@ class ParquetTable:
         self,
         base: Version,
         kept: list[str],
-        loaded: _Written = _NOTHING,
+        moved: _Written = _Written(),
+        loaded: _Written = _Written(),
         upsert_key: str | None = None,
         batch: BatchId | None = None,
     ) -> None:
-        """The last step of every load: make `kept` and `loaded` the version that follows `base`."""
-        files = kept + loaded.files
+        """The last step of every load: the files `kept`, rewritten (`moved`) and `loaded` become the table."""
+        files = [*kept, *moved.files, *loaded.files]
         if base.number and files == base.files and batch is None:
             return
+        peaks = dict(base.peaks) if kept else {}
+        for written in (moved, loaded):
+            for name, value in written.greatest.items():
+                if name not in peaks or value >= peaks[name][0]:
+                    peaks[name] = (value, written.load_id)
         self._versions.add(
             Version(
                 number=base.number + 1,
                 schema=self.schema.jsonValue(),
                 partition_by=self.partition_by,
                 files=files,
-                loaded=loaded.files,
+                loaded=list(loaded.files),
                 upsert_key=upsert_key,
                 progress={**base.progress, batch.writer: batch.number} if batch else base.progress,
-                peaks={**base.peaks, **loaded.peaks},
+                peaks=peaks,
             )
         )
 
-    def _remove(self, files: list[str], keys: KeySet) -> tuple[list[str], int]:
-        """The files that remain of `files` or replace them once `keys` are gone, and the rows removed."""
+    def _mark_at_peaks(self, version: Version, key: str, changed: str | None) -> HighWaterMark | None:
+        """The mark as read from just the loads that wrote the greatest values, unless those rows are gone."""
+        columns = [key, changed] if changed else [key]
+        if any(name not in version.peaks for name in columns):
+            return None
+        rows = []
+        for name in columns:
+            value, load_id = version.peaks[name]
+            load = self._read(file for file in version.files if f"{_LOAD}={load_id}/" in file)
+            rows.append(load.where(named(name) == F.lit(value).cast(self.schema[name].dataType)))
+        mark = read_mark(union_all(rows), key, changed)
+        last_updated = datetime.fromisoformat(version.peaks[changed][0]) if changed else None
+        return mark if mark == HighWaterMark(version.peaks[key][0], last_updated) else None
+
+    def _remove(self, files: list[str], keys: KeySet) -> tuple[list[str], _Written, int]:
+        """The files without any of `keys`, the other rows of the rest written anew, and the rows removed."""
         if not files or keys.is_empty:
-            return files, 0
+            return files, _Written(), 0
         matches = keys.matching(self._scan(files).withColumn(_FILE, F.col("_metadata.file_path")))
         hits = {self._relative(unquote(file)): rows for file, rows in matches.groupBy(_FILE).count().collect()}
         if not hits:
-            return files, 0
+            return files, _Written(), 0
 
         survivors = keys.others(self._scan(hits).withColumn(_FILE, F.col("_metadata.file_path")))
         if not keys.is_small:
             # A shuffled join mixes old rows with recent ones, and each later upsert would rewrite them all.
             survivors = survivors.hint("rebalance", _FILE)
-        return [file for file in files if file not in hits] + self._write(survivors).files, sum(hits.values())
+        return [file for file in files if file not in hits], self._write(survivors), sum(hits.values())
 
     def _write(self, rows: DataFrame, key: str | None = None) -> _Written:
         rows = conform(rows, self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
-        rising = names_of_type(self.schema, IntegralType | TimestampNTZType)
-        peaks = [F.expr(f"CAST(max({quoted(name)}) AS STRING) AS {quoted('peak ' + name)}") for name in rising]
+        # Times are observed as text, which sorts as they do and can be stored in a version as it is.
+        maxima = {name: F.max(quoted(name)) for name in names_of_type(self.schema, IntegralType)}
+        maxima |= {name: F.max(quoted(name)).cast("string") for name in names_of_type(self.schema, TimestampNTZType)}
+        counts = key_statistics(key) if key else [F.count("*").alias("count")]
         seen = Observation()
-        rows = rows.observe(seen, *(key_statistics(key) if key else [F.count("*").alias("count")]), *peaks)
+        rows = rows.observe(seen, *counts, *[value.alias(f"max {name}") for name, value in maxima.items()])
 
         load_id = uuid.uuid4().hex
         if self.partition_by:
@@ -213,9 +233,10 @@ class ParquetTable:
 
         totals = seen.get
         return _Written(
+            load_id,
             files=[self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]],
             rows=totals["count"],
-            peaks={name: peak for name in rising if (peak := totals[f"peak {name}"]) is not None},
+            greatest={name: value for name in maxima if (value := totals[f"max {name}"]) is not None},
             key_range=(totals.get("low"), totals.get("high")),
         )
 

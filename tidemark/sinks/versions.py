@@ -27,7 +27,7 @@ class Version:
     loaded: those of them that hold the rows which this load brought.
     upsert_key: the key by which these rows replaced others, if they did.
     progress: the last batch number of every writer that gave one.
-    peaks: the greatest value of each integer and time column among recently loaded rows, as text.
+    peaks: for each integer and time column, the greatest value ever written and the last load that wrote it.
     """
 
     number: int = 0
@@ -37,7 +37,7 @@ class Version:
     loaded: list[str] = field(default_factory=list)
     upsert_key: str | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
-    peaks: Mapping[str, str] = field(default_factory=dict)
+    peaks: Mapping[str, tuple[int | str, str]] = field(default_factory=dict)
 
     def has(self, batch: BatchId | None) -> bool:
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number

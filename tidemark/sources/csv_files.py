@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from tidemark.operators.schema import named, names_of_type, quoted
+from tidemark.operators.schema import named, names_of_type
 
 NULL_MARKER = r"\N"
 DATA_FILE_PREFIX = "part-"
@@ -65,4 +65,9 @@ def read_csv(
 
 
 def _replaced_in_text(schema: StructType, pattern: str, replacement: str) -> dict[str, Column]:
-    return {name: F.regexp_replace(quoted(name), pattern, replacement) for name in names_of_type(schema, StringType)}
+    def replaced(text: Column) -> Column:
+        # Looking at the first character spares nearly every value the regular expression.
+        may_match = F.ascii(text).isin(ord("\\"), 0xFEFF)
+        return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    return {name: replaced(named(name)) for name in names_of_type(schema, StringType)}

@@ -17,6 +17,7 @@ from tidemark.sinks.versions import BatchId
 from tidemark.streaming.sinks import stored_for, upsert_newest
 
 _LINE = schema_of(order_detail_id=BIGINT, order_id=BIGINT, price=DOUBLE)
+_PRICED_LINE = extended(_LINE, extract_id=BIGINT, discount=DOUBLE, vat_value=DOUBLE)
 _TERMS = schema_of(order_id=BIGINT, extract_id=BIGINT, updated_at=TIME, total_price=DOUBLE, discount=DOUBLE, vat=DOUBLE)
 
 
@@ -48,7 +49,7 @@ class LinesAwaitOrdersSink:
     def __init__(self, warehouse: ParquetWarehouse):
         self.terms = warehouse.table("order_terms", _TERMS)
         self.waiting = warehouse.table("waiting_lines", _LINE)
-        self.lines = warehouse.table("priced_lines", extended(_LINE, extract_id=BIGINT, discount=DOUBLE, vat_value=DOUBLE))
+        self.lines = warehouse.table("priced_lines", _PRICED_LINE)
 
     def __call__(self, rows: DataFrame, batch: BatchId) -> None:
         records = conform(rows.where(F.col("extract_id").isNotNull()), _TERMS)
