@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -114,6 +116,24 @@ def test_capped_runs_end_where_one_uncapped_run_would(sync, lookback):
     assert_rows(sync.target(ITEMS).read(), sync.source.rows)
 
 
+def test_any_history_of_writes_and_capped_runs_ends_in_step(sync):
+    draw, clock, rows = random.Random(1), count(10), {row[0]: row for row in sync.source.rows}
+    for _ in range(4):
+        new_keys = [max(rows) + step for step in (1, 3, 4)]
+        for key in draw.sample([*new_keys, *draw.sample(sorted(rows), 2)], 5):
+            rows[key] = (key, f"v{draw.random()}", day(next(clock)))
+        sync.source.rows = list(rows.values())
+        replace(sync, options=SyncOptions(max_new_rows=draw.randint(1, 3))).run(ITEMS)
+    sync.run(ITEMS)
+    assert_rows(sync.target(ITEMS).read(), rows.values())
+
+
+def test_an_empty_source_still_creates_its_target(spark, sync):
+    sync.source.rows = []
+    sync.run(ITEMS)
+    assert_rows(ParquetTable.open(spark, sync.target(ITEMS).path).read(), [])
+
+
 def test_the_first_failing_table_ends_the_run(sync):
     failing = replace(ITEMS, target="failing", mapping=lambda rows: rows.withColumn("name", F.raise_error("broken")))
     last = replace(ITEMS, target="last")

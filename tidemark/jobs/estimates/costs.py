@@ -48,7 +48,7 @@ def _sold_stock(shop: Source) -> DataFrame:
         .groupBy(*STOCK_KEY)
         .agg(F.sum("price").alias("takings"), F.count("*").alias("units"), F.min("order_detail_id").alias("first_line"))
     )
-    options = listed_options(shop.table("products"), shop.table("product_options")).distinct()
+    options = listed_options(shop.table("products"), shop.table("product_options").distinct())
     prices = (
         options.join(sales, STOCK_KEY)
         .groupBy(*COST_KEY)

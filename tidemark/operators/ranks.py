@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_grouped
 from tidemark.operators.sequences import find_long_groups, split_groups, split_table, with_neighbours
 
 TOP_K_ROWS = 10_000
@@ -29,12 +30,13 @@ def nth_smallest(rows: DataFrame, column: str, n: int) -> Any:
 def exact_median(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The `median` of `column` per group, from a table with each value's `count` in each group.
 
-    The median of an even number of values is the mean of the middle two. Keys must not be null.
+    The median of an even number of values is the mean of the middle two. `keys` must not be null.
     """
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
     holds_a_middle = (2 * F.col("last_rank") >= F.col("size")) & (2 * F.col("first_rank") <= F.col("size") + 2)
-    middle = _ranked(counts, keys, column).join(sizes, list(keys)).where(holds_a_middle)
-    return middle.groupBy(*keys).agg(F.avg(column).alias("median"))
+    middle = join_grouped(_ranked(counts, keys, column), sizes, list(keys)).where(holds_a_middle)
+    # Shuffling the two rows that are left of a group frees the join to split a long one.
+    return middle.hint("rebalance").groupBy(*keys).agg(F.avg(column).alias("median"))
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

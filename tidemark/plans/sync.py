@@ -118,9 +118,12 @@ class Sync:
 
     def _run_table(self, spec: TableSpec, run_id: str) -> SyncResult:
         mark = self.mark(spec)
-        self.staging.write(batch_beyond(spec, self.source, mark, self.options), spec.target, run_id)
-        # All keys of an insert-only batch lie beyond the mark, so there is nothing to replace.
-        counts = self._load(spec, run_id, self.options.append or spec.insert_only)
+        staged_rows = self.staging.write(batch_beyond(spec, self.source, mark, self.options), spec.target, run_id)
+        counts = LoadCounts()
+        # An empty batch is loaded only to create a target that does not exist yet.
+        if staged_rows or mark.last_id is None:
+            # All keys of an insert-only batch lie beyond the mark, so there is nothing to replace.
+            counts = self._load(spec, run_id, self.options.append or spec.insert_only)
         result = SyncResult(spec.target, run_id, mark, counts.added, counts.removed)
         log.info("%s", result)
         return result

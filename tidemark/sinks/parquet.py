@@ -117,7 +117,7 @@ class ParquetTable:
         # The keys are read from the written rows, so `rows` is evaluated only once.
         written = self._write(rows, key)
         keys = KeySet(self._read(written.files), key, written.rows, *written.key_range)
-        kept, moved, removed = self._remove(base.files, keys)
+        kept, moved, removed = self._remove(base, keys)
         self.publish(base, kept, moved, written, upsert_key=key, batch=batch)
         return LoadCounts(written.rows, removed)
 
@@ -125,7 +125,7 @@ class ParquetTable:
         base = self.version()
         if not base.files:
             return LoadCounts()
-        kept, moved, removed = self._remove(base.files, KeySet.of(keys, key))
+        kept, moved, removed = self._remove(base, KeySet.of(keys, key))
         self.publish(base, kept, moved)
         return LoadCounts(0, removed)
 
@@ -196,9 +196,10 @@ class ParquetTable:
         last_updated = datetime.fromisoformat(version.peaks[changed][0]) if changed else None
         return mark if mark == HighWaterMark(version.peaks[key][0], last_updated) else None
 
-    def _remove(self, files: list[str], keys: KeySet) -> tuple[list[str], _Written, int]:
+    def _remove(self, base: Version, keys: KeySet) -> tuple[list[str], _Written, int]:
         """The files without any of `keys`, the other rows of the rest written anew, and the rows removed."""
-        if not files or keys.is_empty:
+        files, (peak, _) = base.files, base.peaks.get(keys.key, (None, None))
+        if not files or keys.is_empty or (isinstance(peak, int) and keys.low > peak):
             return files, _Written(), 0
         matches = keys.matching(self._scan(files).withColumn(_FILE, F.col("_metadata.file_path")))
         hits = {self._relative(unquote(file)): rows for file, rows in matches.groupBy(_FILE).count().collect()}

@@ -42,8 +42,9 @@ class StagingArea:
     def folder(self, table: str, run_id: str) -> str:
         return f"{self._table_folder(table)}/{check_folder_name(run_id)}"
 
-    def write(self, rows: DataFrame, table: str, run_id: str) -> None:
-        write_csv(rows, self.folder(table, run_id))
+    def write(self, rows: DataFrame, table: str, run_id: str) -> int:
+        """Stage a run's rows and give their number. A run that is already staged is refused."""
+        return write_csv(rows, self.folder(table, run_id))
 
     def read(self, table: str, run_id: str, schema: StructType) -> DataFrame:
         """The rows of one run, which must have been staged to the end."""

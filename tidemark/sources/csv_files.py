@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
@@ -39,8 +39,10 @@ _FORMAT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Write `rows` to a new folder, with a marker once it is complete. An existing path is refused."""
+def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> int:
+    """Write `rows` to a new folder, mark it as complete and give their number. An existing path is refused."""
+    seen = Observation()
+    rows = rows.observe(seen, F.count("*").alias("rows"))
     times = {name: named(name).cast("string") for name in names_of_type(rows.schema, TimestampNTZType)}
     writer = rows.withColumns({**_replaced_in_text(rows.schema, rf"\A{_AMBIGUOUS_TEXT}", r"\\$1"), **times}).write
     if folder_per:
@@ -48,6 +50,7 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> None
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(
         **_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
     ).mode("errorifexists").csv(path)
+    return seen.get["rows"]
 
 
 def read_csv(

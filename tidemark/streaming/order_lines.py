@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.nulls import zero_if_null
-from tidemark.operators.joins import KeySet, without_key_in
+from tidemark.operators.joins import KeySet, join_grouped, without_key_in
 from tidemark.operators.merge import union_all
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
@@ -60,7 +60,8 @@ class LinesAwaitOrdersSink:
         earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
         reopened = KeySet.of(records, "order_id").matching(earlier)
         affected = arrived.unionByName(reopened).dropDuplicates(["order_detail_id"])
-        priced = affected.join(terms, "order_id").withColumns({**line_amounts(), "price": zero_if_null("price")})
+        amounts = {**line_amounts(), "price": zero_if_null("price")}
+        priced = join_grouped(affected, terms, "order_id").withColumns(amounts)
         self.lines.upsert(priced, "order_detail_id", batch)
 
         self.waiting.delete(records, "order_id")

@@ -67,7 +67,7 @@ class DailyStatusSink:
         append_unseen(self.counted, arrived, "extract_id", batch)
 
         # Distinct orders cannot be added up, so the days that the batch touches are counted again.
-        touched = stored_for(self.counted, arrived, "change_date")
+        touched = stored_for(self.counted, arrived.select("change_date").distinct(), "change_date")
         counts = touched.groupBy("change_date", "order_progress_id").agg(
             F.count("*").alias("record_count"), F.count_distinct("order_id").alias("order_count")
         )
