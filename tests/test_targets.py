@@ -13,7 +13,7 @@ from tests.support import assert_rows, at, frame
 from tidemark import DatabaseTable, HighWaterMark, ParquetTable
 from tidemark.operators.schema import BIGINT, DATE, TEXT, TIME, schema_of
 from tidemark.plans.summaries import Summary
-from tidemark.sinks.versions import BatchId
+from tidemark.sinks.versions import BatchId, Change
 
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
 STORED = [(1, "a"), (2, "b"), (2, "c"), (None, "n")]
@@ -163,7 +163,7 @@ def test_of_two_loads_from_one_version_the_second_is_refused(spark, table):
     base = table.version()
     table.append(frame(spark, SCHEMA, [(7, "x")]))
     with pytest.raises(FileExistsError):
-        table.publish(base, [])
+        table.publish(base.after(Change(kept=[]), None))
     assert table.read().count() == 5
 
 

@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a ready-made job on a folder of the shop's data")
-    run.add_argument("job", choices=all_jobs(), metavar="job")
+    run.add_argument("job", help="its name, as `jobs` lists it")
     run.add_argument("data_dir")
     run.add_argument("--work-dir", help="a new folder for the tables that the job writes")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
@@ -84,7 +84,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
-    job = all_jobs()[arguments.job]
+    job = all_jobs().get(arguments.job)
+    if job is None:
+        raise SystemExit(f"there is no job {arguments.job!r}; `tidemark jobs` lists them")
     writes_tables = "work_dir" in inspect.signature(job).parameters
     result = job(_session(), arguments.data_dir, **({"work_dir": arguments.work_dir} if writes_tables else {}))
     if arguments.output:

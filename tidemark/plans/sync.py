@@ -70,11 +70,12 @@ class Sync:
     options: SyncOptions = SyncOptions()
 
     def check(self, *specs: TableSpec) -> None:
-        """Make sure that the declarations fit the source and each other. Nothing is read or written."""
+        """Make sure that the declarations fit the source, the warehouse and each other. Nothing is written."""
         if repeated := [name for name, count in Counter(spec.target for spec in specs).items() if count > 1]:
             raise SpecError(f"more than one declaration loads {repeated}")
         for spec in specs:
             spec.check(self.source)
+            self.target(spec)
 
     def run(self, *specs: TableSpec, run_id: str | None = None) -> list[SyncResult]:
         """Check all tables, then sync them in the order given.

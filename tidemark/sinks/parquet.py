@@ -13,11 +13,9 @@ upsert rewrites just the files that hold one of its keys. A table must have one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from types import MappingProxyType
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,7 +28,7 @@ from tidemark.operators.merge import union_all
 from tidemark.operators.schema import conform, named, names_of_type, no_rows, quoted
 from tidemark.sinks.base import LoadCounts
 from tidemark.sinks.staging import check_folder_name
-from tidemark.sinks.versions import BatchId, Version, VersionLog
+from tidemark.sinks.versions import BatchId, Change, Version, VersionLog, Written
 from tidemark.storage import Storage
 
 SMALL_FILE_BYTES = 32 * 2**20
@@ -39,14 +37,6 @@ _LOAD = "load"
 _FILE = "_file"
 
 
-class _Written(NamedTuple):
-    load_id: str = ""
-    files: Sequence[str] = ()
-    rows: int = 0
-    greatest: Mapping[str, int | str] = MappingProxyType({})
-    key_range: tuple = ()
-
-
 class ParquetTable:
     """A table at `path`, stored in one folder per value of `partition_by` if that is given.
 
@@ -54,6 +44,8 @@ class ParquetTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+        if partition_by is not None and partition_by not in schema.names:
+            raise ValueError(f"{path} cannot be partitioned by {partition_by!r}, which is not one of its columns")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -103,45 +95,35 @@ class ParquetTable:
         return mark.or_clock(self.spark) if clock_fallback else mark
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> LoadCounts:
-        base = self.version()
-        if base.has(batch):
-            return LoadCounts()
-        written = self._write(rows)
-        self.publish(base, base.files, loaded=written, batch=batch)
-        return LoadCounts(written.rows)
+        return self._load(lambda base: Change(base.files, loaded=self._write(rows)), batch)
 
     def upsert(self, rows: DataFrame, key: str, batch: BatchId | None = None) -> LoadCounts:
-        base = self.version()
-        if base.has(batch):
-            return LoadCounts()
-        # The keys are read from the written rows, so `rows` is evaluated only once.
-        written = self._write(rows, key)
-        keys = KeySet(self._read(written.files), key, written.rows, *written.key_range)
-        kept, moved, removed = self._remove(base, keys)
-        self.publish(base, kept, moved, written, upsert_key=key, batch=batch)
-        return LoadCounts(written.rows, removed)
+        def replace_by_key(base: Version) -> Change:
+            # The keys are read from the written rows, so `rows` is evaluated only once.
+            loaded = self._write(rows, key)
+            keys = KeySet(self._read(loaded.files), key, loaded.rows, *loaded.key_range)
+            return replace(self._remove(base, keys), loaded=loaded, upsert_key=key)
+
+        return self._load(replace_by_key, batch)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
-        base = self.version()
-        if not base.files:
-            return LoadCounts()
-        kept, moved, removed = self._remove(base, KeySet.of(keys, key))
-        self.publish(base, kept, moved)
-        return LoadCounts(0, removed)
+        return self._load(lambda base: self._remove(base, KeySet.of(keys, key)) if base.files else Change([]))
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
-        base = self.version()
-        if not base.has(batch):
-            self.publish(base, [], loaded=self._write(rows), batch=batch)
+        self._load(lambda _: Change([], loaded=self._write(rows)), batch)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many small loads leave. The rows stay the same."""
-        base = self.version()
-        small = {file for file in base.files if self._storage.size(f"{self._data}/{file}") < small_file_bytes}
-        if len(small) > 1:
+
+        def merge_small_files(base: Version) -> Change:
+            small = {file for file in base.files if self._storage.size(f"{self._data}/{file}") < small_file_bytes}
+            if len(small) < 2:
+                return Change(base.files)
             merged = self._write(self._read(small).hint("rebalance"))
-            self.publish(base, [file for file in base.files if file not in small], merged)
+            return Change([file for file in base.files if file not in small], moved=merged)
+
+        self._load(merge_small_files)
 
     def replaced_files(self, keep_versions: int = 1) -> list[str]:
         """The data files that the last `keep_versions` versions do without. Loads never delete them."""
@@ -151,36 +133,19 @@ class ParquetTable:
             (needed if number > latest - max(1, keep_versions) else replaced).update(self.version(number).files)
         return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
 
-    def publish(
-        self,
-        base: Version,
-        kept: list[str],
-        moved: _Written = _Written(),
-        loaded: _Written = _Written(),
-        upsert_key: str | None = None,
-        batch: BatchId | None = None,
-    ) -> None:
-        """The last step of every load: the files `kept`, rewritten (`moved`) and `loaded` become the table."""
-        files = [*kept, *moved.files, *loaded.files]
-        if base.number and files == base.files and batch is None:
-            return
-        peaks = dict(base.peaks) if kept else {}
-        for written in (moved, loaded):
-            for name, value in written.greatest.items():
-                if name not in peaks or value >= peaks[name][0]:
-                    peaks[name] = (value, written.load_id)
-        self._versions.add(
-            Version(
-                number=base.number + 1,
-                schema=self.schema.jsonValue(),
-                partition_by=self.partition_by,
-                files=files,
-                loaded=list(loaded.files),
-                upsert_key=upsert_key,
-                progress={**base.progress, batch.writer: batch.number} if batch else base.progress,
-                peaks=peaks,
-            )
-        )
+    def publish(self, version: Version) -> None:
+        """The last step of every load, and the only one that readers can see."""
+        self._versions.add(replace(version, schema=self.schema.jsonValue(), partition_by=self.partition_by))
+
+    def _load(self, write_files: Callable[[Version], Change], batch: BatchId | None = None) -> LoadCounts:
+        base = self.version()
+        if base.has(batch):
+            return LoadCounts()
+        change = write_files(base)
+        version = base.after(change, batch)
+        if batch or not base.number or version.files != base.files:
+            self.publish(version)
+        return LoadCounts(change.loaded.rows, change.removed_rows)
 
     def _mark_at_peaks(self, version: Version, key: str, changed: str | None) -> HighWaterMark | None:
         """The mark as read from just the loads that wrote the greatest values, unless those rows are gone."""
@@ -196,23 +161,28 @@ class ParquetTable:
         last_updated = datetime.fromisoformat(version.peaks[changed][0]) if changed else None
         return mark if mark == HighWaterMark(version.peaks[key][0], last_updated) else None
 
-    def _remove(self, base: Version, keys: KeySet) -> tuple[list[str], _Written, int]:
-        """The files without any of `keys`, the other rows of the rest written anew, and the rows removed."""
-        files, (peak, _) = base.files, base.peaks.get(keys.key, (None, None))
-        if not files or keys.is_empty or (isinstance(peak, int) and keys.low > peak):
-            return files, _Written(), 0
-        matches = keys.matching(self._scan(files).withColumn(_FILE, F.col("_metadata.file_path")))
-        hits = {self._relative(unquote(file)): rows for file, rows in matches.groupBy(_FILE).count().collect()}
+    def _remove(self, base: Version, keys: KeySet) -> Change:
+        """Write the files that hold any of `keys` anew, without the rows that have them."""
+        peak, _ = base.peaks.get(keys.key, (None, None))
+        if not base.files or keys.is_empty or (isinstance(peak, int) and keys.low > peak):
+            return Change(base.files)
+
+        def with_file(files: Iterable[str]) -> DataFrame:
+            return self._scan(files).withColumn(_FILE, F.col("_metadata.file_path"))
+
+        matches = keys.matching(with_file(base.files)).groupBy(_FILE).count()
+        hits = {self._relative(unquote(file)): rows for file, rows in matches.collect()}
         if not hits:
-            return files, _Written(), 0
+            return Change(base.files)
 
-        survivors = keys.others(self._scan(hits).withColumn(_FILE, F.col("_metadata.file_path")))
+        survivors = keys.others(with_file(hits))
         if not keys.is_small:
             # A shuffled join mixes old rows with recent ones, and each later upsert would rewrite them all.
             survivors = survivors.hint("rebalance", _FILE)
-        return [file for file in files if file not in hits], self._write(survivors), sum(hits.values())
+        kept = [file for file in base.files if file not in hits]
+        return Change(kept, moved=self._write(survivors), removed_rows=sum(hits.values()))
 
-    def _write(self, rows: DataFrame, key: str | None = None) -> _Written:
+    def _write(self, rows: DataFrame, key: str | None = None) -> Written:
         rows = conform(rows, self.schema)
         if self.partition_by:
             rows = rows.hint("rebalance", self.partition_by)
@@ -233,7 +203,7 @@ class ParquetTable:
             rows.write.parquet(folders)
 
         totals = seen.get
-        return _Written(
+        return Written(
             load_id,
             files=[self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]],
             rows=totals["count"],

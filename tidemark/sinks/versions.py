@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from tidemark.storage import Storage
@@ -18,6 +18,28 @@ class BatchId(NamedTuple):
     number: int
 
 
+@dataclass(frozen=True)
+class Written:
+    """Data files that one Spark job wrote, which are not part of the table until a version lists them."""
+
+    load_id: str = ""
+    files: list[str] = field(default_factory=list)
+    rows: int = 0
+    greatest: Mapping[str, int | str] = field(default_factory=dict)
+    key_range: tuple = ()
+
+
+@dataclass(frozen=True)
+class Change:
+    """What a load makes of a table: the files it `kept`, the old rows it `moved` and the new ones it `loaded`."""
+
+    kept: list[str]
+    moved: Written = Written()
+    loaded: Written = Written()
+    removed_rows: int = 0
+    upsert_key: str | None = None
+
+
 @dataclass(frozen=True)
 class Version:
     """A table after one load. Version 0 is the table before its first.
@@ -42,6 +64,22 @@ class Version:
     def has(self, batch: BatchId | None) -> bool:
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
 
+    def after(self, change: Change, batch: BatchId | None) -> Version:
+        peaks = dict(self.peaks) if change.kept else {}
+        for written in (change.moved, change.loaded):
+            for name, value in written.greatest.items():
+                if name not in peaks or value >= peaks[name][0]:
+                    peaks[name] = (value, written.load_id)
+        return replace(
+            self,
+            number=self.number + 1,
+            files=change.kept + change.moved.files + change.loaded.files,
+            loaded=change.loaded.files,
+            upsert_key=change.upsert_key,
+            progress={**self.progress, batch.writer: batch.number} if batch else self.progress,
+            peaks=peaks,
+        )
+
 
 class VersionLog:
     """One JSON document per version in `folder`."""

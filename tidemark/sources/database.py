@@ -116,7 +116,7 @@ class Database:
 
     def _read(self, sql: str, slices: Sequence[str]) -> DataFrame:
         options = {**_DEFAULT_OPTIONS, **self._options}
-        return self.spark.read.jdbc(self._url, f"({sql}) result", predicates=list(slices) or None, properties=options)
+        return self.spark.read.jdbc(self._url, f"({sql}) fetched", predicates=list(slices) or None, properties=options)
 
     def _connect(self) -> Any:
         java = self.spark._jvm.java

@@ -33,7 +33,7 @@ def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = No
     def deliver(rows: DataFrame, number: int) -> None:
         # The query's id lives in its checkpoint, so a new checkpoint counts its batches as a new writer.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(rows, BatchId(query_id, number))
+        sink(rows, BatchId(query_id or checkpoint, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).trigger(**trigger).start()
