@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from tidemark import Database, DatabaseSource, DatabaseTable, HighWaterMark
 from tidemark.jobs.sync.drills import TableFailingToInsert
 from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.schema import BIGINT, TEXT, TIME, schema_of
+from tidemark.shop import schemas
+from tidemark.shop.tables import ORDER_DETAILS
 from tidemark.sources.dialects import dialect_of
 
 KEYS = schema_of(id=BIGINT)
@@ -45,11 +49,38 @@ def test_connections_share_the_work_however_the_keys_are_bunched(database):
     assert all(85 <= share["count"] <= 115 for share in shares)
 
 
-def test_rows_that_arrive_after_the_ranges_are_chosen_are_read_once(database):
+def test_rows_that_arrive_during_a_read_come_once_or_wait_for_the_next(database):
     table = stored(database, KEYS, [(key,) for key in range(0, 100, 2)])
     rows = database.read_table("t", "id")
     table.append(frame(database.spark, KEYS, [(-50,), (51,), (500,)]))
-    assert_rows(rows, [(key,) for key in [*range(0, 100, 2), -50, 51, 500]])
+    assert_rows(rows, [(key,) for key in [*range(0, 100, 2), -50, 51]])
+    assert_rows(DatabaseSource(database).extract("t", ChangeFilter(HighWaterMark(98), "id")), [(500,)])
+
+
+def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
+    tables = {
+        "order_details": [(1, 10, 1, 1, 5.0), (2, 20, 2, 1, 5.0)],
+        "orders": [{"order_id": 10}, {"order_id": 20}],
+        "products": [(1, 100), (2, 200)],
+        "product_options": [(1, 1, "A"), (1, 2, "B")],
+        "product_collection": [(100, "A", 1.0), (200, "B", 2.0)],
+    }
+    for name, rows in tables.items():
+        schema = schemas.DATABASE[name]
+        DatabaseTable(database, name, schema, schema.names[0]).append(frame(database.spark, schema, rows))
+    sent = {}
+
+    def recording(lines, **lookups):
+        sent.update({name: rows.count() for name, rows in lookups.items()})
+        return ORDER_DETAILS.mapping(lines, **lookups)
+
+    batch = replace(ORDER_DETAILS, mapping=recording).target_rows(DatabaseSource(database), HighWaterMark(1))
+    assert sent == dict.fromkeys(ORDER_DETAILS.lookups, 1)
+
+    # A line that arrives now, before its order, must not be read and dropped behind the next mark.
+    late_line = frame(database.spark, schemas.ORDER_DETAILS, [(3, 30, 2, 1, 5.0), (4, 20, 2, 1, 5.0)])
+    DatabaseTable(database, "order_details", schemas.ORDER_DETAILS, "order_detail_id").append(late_line)
+    assert_rows(batch.select("order_detail_id", "sku", "cost_price"), [(2, "B", 2.0)])
 
 
 def test_the_database_holds_and_compares_the_very_wall_clock_times(database):

@@ -16,6 +16,7 @@ from tidemark import (
     DatabaseSource,
     DatabaseTable,
     DatabaseWarehouse,
+    Lookup,
     ParquetTable,
     ParquetWarehouse,
     SpecError,
@@ -151,6 +152,7 @@ def test_the_first_failing_table_ends_the_run(sync):
         {"mapping": lambda rows: rows.drop("name")},
         {"mapping": lambda rows: rows.select("nonsense")},
         {"target": "items"},
+        {"lookups": {"other": Lookup("missing", "items", "id")}, "mapping": lambda rows, other: rows},
     ],
 )
 def test_nothing_is_written_if_any_declaration_does_not_fit(sync, tmp_path, change):
@@ -166,6 +168,7 @@ def test_nothing_is_written_if_any_declaration_does_not_fit(sync, tmp_path, chan
         {"target_changed": "missing"},
         {"target_changed": "name"},
         {"target_changed": None},
+        {"lookups": {"other": Lookup("id", "unknown", "id")}},
         {"schema": schema_of(id=BIGINT, changed=TIME, tags=ArrayType(TEXT))},
     ],
 )

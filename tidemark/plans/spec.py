@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -12,13 +13,24 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StructType,
 from tidemark.operators.marks import ChangeFilter, HighWaterMark
 from tidemark.operators.schema import conform
 from tidemark.sinks.staging import check_folder_name
-from tidemark.sources.base import Source
+from tidemark.sources.base import Needed, Source
 
 
 class SpecError(ValueError):
     """A declaration that contradicts itself or its source."""
 
 
+class Lookup(NamedTuple):
+    """How a lookup table is reached: its integer column `key` matches `column` of `table`.
+
+    `table` is the source table or an earlier lookup. A database then sends just the rows that a batch needs.
+    """
+
+    key: str
+    table: str
+    column: str
+
+
 def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -32,8 +44,7 @@ class TableSpec:
     over. A table without change columns is insert-only.
 
     `mapping` turns source rows into rows that have the columns of `schema`. It is given the tables
-    named in `lookups` as keyword arguments; each is listed with an integer column to split its
-    read on.
+    named in `lookups` as keyword arguments.
     """
 
     source: str
@@ -44,7 +55,7 @@ class TableSpec:
     target_changed: str | None = None
     schema: StructType
     mapping: Callable[..., DataFrame] = unchanged
-    lookups: Mapping[str, str] = field(default_factory=dict)
+    lookups: Mapping[str, Lookup] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         check_folder_name(self.target)
@@ -55,6 +66,11 @@ class TableSpec:
         for column in self.schema:
             if not isinstance(column.dataType, AtomicType) or isinstance(column.dataType, BinaryType):
                 raise SpecError(f"{self.target}: column {column.name!r} has a type that CSV cannot hold")
+        reachable = [self.source]
+        for name, lookup in self.lookups.items():
+            if lookup.table not in reachable:
+                raise SpecError(f"{self.target}: lookup {name!r} must be reached from one of {reachable}")
+            reachable.append(name)
         self._check_mark_columns("the target", self.schema, self.target_key, self.target_changed)
 
     @property
@@ -66,6 +82,10 @@ class TableSpec:
         rows = source.table(self.source)
         self._check_mark_columns("the source", rows.schema, self.source_key, self.source_changed)
         lookups = {name: source.table(name) for name in self.lookups}
+        tables = {**lookups, self.source: rows}
+        for name, lookup in self.lookups.items():
+            if lookup.key not in lookups[name].columns or lookup.column not in tables[lookup.table].columns:
+                raise SpecError(f"{self.target}: the source lacks a column of {lookup}")
         try:
             conform(self.mapping(rows, **lookups), self.schema)
         except (AnalysisException, ValueError) as error:
@@ -77,8 +97,12 @@ class TableSpec:
 
     def target_rows(self, source: Source, mark: HighWaterMark = HighWaterMark(), inclusive: bool = False) -> DataFrame:
         """The source rows beyond `mark`, by default all of them, in the shape of the target."""
-        rows = source.extract(self.source, self.change_filter(mark, inclusive))
-        lookups = {name: source.extract(name, ChangeFilter(HighWaterMark(), key)) for name, key in self.lookups.items()}
+        selected: dict[str, ChangeFilter | Needed] = {self.source: self.change_filter(mark, inclusive)}
+        # The batch is fixed before its lookups are, so that no row is taken without what it refers to.
+        rows, lookups = source.extract(self.source, selected[self.source]), {}
+        for name, lookup in self.lookups.items():
+            selected[name] = Needed(*lookup, selected[lookup.table])
+            lookups[name] = source.lookup(name, selected[name])
         return conform(self.mapping(rows, **lookups), self.schema)
 
     def _check_mark_columns(self, side: str, schema: StructType, key: str, changed: str | None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from tidemark.functions.nulls import empty_if_null, zero_if_null
 from tidemark.operators.schema import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
-from tidemark.plans.spec import TableSpec
+from tidemark.plans.spec import Lookup, TableSpec
 from tidemark.shop import schemas
 from tidemark.shop.codes import gender_label, payment_method
 from tidemark.shop.order_lines import order_line_facts
@@ -107,10 +107,10 @@ def order_details_table(money: DataType = DOUBLE) -> TableSpec:
         ),
         mapping=partial(order_line_facts, money=money),
         lookups={
-            "orders": "order_id",
-            "products": "id",
-            "product_options": "product_id",
-            "product_collection": "collection_id",
+            "orders": Lookup("order_id", "order_details", "order_id"),
+            "products": Lookup("id", "order_details", "product_id"),
+            "product_options": Lookup("product_id", "order_details", "product_id"),
+            "product_collection": Lookup("collection_id", "products", "collection_id"),
         },
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,22 @@ from pyspark.sql import DataFrame
 from tidemark.operators.marks import ChangeFilter
 
 
+@dataclass(frozen=True)
+class Needed:
+    """The rows of a lookup table whose `key` occurs in `column` among the selected `rows` of `table`."""
+
+    key: str
+    table: str
+    column: str
+    rows: ChangeFilter | Needed
+
+
 class Source(Protocol):
     def table(self, name: str) -> DataFrame:
         """A whole table. Asking for it reads no rows, so this also serves to check its columns."""
 
     def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
         """The rows of a table that `changes` takes, read in parallel. An empty mark takes them all."""
+
+    def lookup(self, name: str, needed: Needed) -> DataFrame:
+        """At least the `needed` rows of a table. A source gives more if leaving them out gains nothing."""

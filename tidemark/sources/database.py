@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.schema import named, names_of_type
+from tidemark.sources.base import Needed
 from tidemark.sources.dialects import Dialect, dialect_of
-from tidemark.sources.key_ranges import balanced_split_points
+from tidemark.sources.key_ranges import balanced_upper_keys
 
 DEFAULT_CONNECTIONS = 10
 EVERY_ROW = "1 = 1"
@@ -66,16 +67,14 @@ class Database:
     def read_table(self, table: str, key: str, condition: str = EVERY_ROW) -> DataFrame:
         """The rows of `table` that meet `condition`, each fetched once by one of the connections.
 
-        The integer column `key` is cut into ranges of about equal row count. The outer ranges are
-        open-ended, so rows that arrive after the cuts were chosen still belong to exactly one.
+        The integer column `key` is cut into ranges of about equal row count. They end at the greatest
+        key at the time of this call, so rows that are added later wait for the next read.
         """
         key = self.dialect.quote(key)
         rows = f"SELECT * FROM {self.dialect.quote(table)} WHERE {condition}"
-        cuts = balanced_split_points(self.query, rows, key, self.connections)
-        if not cuts:
-            return self.query(rows)
-        inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
-        return self.query(rows, [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"])
+        upper_keys = balanced_upper_keys(self.query, rows, key, self.connections)
+        first = " OR ".join([*(f"{key} <= {high}" for high in upper_keys[:1]), f"{key} IS NULL"])
+        return self.query(rows, [first, *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(upper_keys))])
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Insert `rows` with Spark's JDBC writer, which commits partition by partition."""
@@ -143,6 +142,17 @@ class DatabaseSource:
     def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
         return self.database.read_table(name, changes.key, change_condition(changes, self.database.dialect))
 
+    def lookup(self, name: str, needed: Needed) -> DataFrame:
+        return self.database.read_table(name, needed.key, self._condition(needed))
+
+    def _condition(self, rows: ChangeFilter | Needed) -> str:
+        if isinstance(rows, ChangeFilter):
+            return change_condition(rows, self.database.dialect)
+        referring, quote = self._condition(rows.rows), self.database.dialect.quote
+        if referring == EVERY_ROW:
+            return EVERY_ROW
+        return f"{quote(rows.key)} IN (SELECT {quote(rows.column)} FROM {quote(rows.table)} WHERE {referring})"
+
 
 def change_condition(changes: ChangeFilter, dialect: Dialect) -> str:
     """`changes.takes` in the database's SQL."""

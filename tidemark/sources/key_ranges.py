@@ -23,8 +23,8 @@ class Band(NamedTuple):
     rows: int
 
 
-def balanced_split_points(query: Callable[[str], DataFrame], rows: str, key: str, ranges: int) -> list[int]:
-    """The greatest key of every range but the last, rising. Too few distinct keys give fewer ranges.
+def balanced_upper_keys(query: Callable[[str], DataFrame], rows: str, key: str, ranges: int) -> list[int]:
+    """The greatest key of every range, rising. Too few distinct keys give fewer ranges, and none give none.
 
     `rows` is a SELECT statement, `key` one of its columns, already quoted, and `query` runs SQL.
     """
@@ -34,25 +34,24 @@ def balanced_split_points(query: Callable[[str], DataFrame], rows: str, key: str
         counts = query(f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) banded GROUP BY band")
         return [Band(*map(int, row)) for row in counts.collect()]
 
-    if ranges == 1:
-        return []
     # Keys of each sign start as a band of their own, so that no difference of two keys overflows.
     pending = count_bands(f"CASE WHEN {key} < 0 THEN 0 ELSE 1 END", f"{key} IS NOT NULL")
     rows_per_range = sum(band.rows for band in pending) / ranges
     bands = []
     while pending:
         band = pending.pop()
-        if band.rows <= max(1, rows_per_range * TOLERANCE) or band.low == band.high:
+        if ranges == 1 or band.rows <= max(1, rows_per_range * TOLERANCE) or band.low == band.high:
             bands.append(band)
         else:
             width = (band.high - band.low) // BANDS_PER_COUNT + 1
             within = f"{key} >= {band.low} AND {key} <= {band.high}"
             pending += count_bands(f"FLOOR(({key} - ({band.low})) / {width})", within)
 
-    cuts: list[int] = []
+    bands.sort()
+    upper_keys: list[int] = []
     passed = 0
-    for band in sorted(bands)[:-1]:
+    for band in bands[:-1]:
         passed += band.rows
-        if passed >= rows_per_range * (len(cuts) + 1) and len(cuts) < ranges - 1:
-            cuts.append(band.high)
-    return cuts
+        if passed >= rows_per_range * (len(upper_keys) + 1) and len(upper_keys) < ranges - 1:
+            upper_keys.append(band.high)
+    return upper_keys + [band.high for band in bands[-1:]]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.operators.marks import ChangeFilter
+from tidemark.sources.base import Needed
 
 
 @dataclass(frozen=True)
@@ -29,3 +30,6 @@ class ParquetSource:
 
     def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
         return self.table(name).where(changes.takes)
+
+    def lookup(self, name: str, needed: Needed) -> DataFrame:
+        return self.table(name)
