@@ -57,6 +57,17 @@ def test_rows_that_arrive_during_a_read_come_once_or_wait_for_the_next(database)
     assert_rows(DatabaseSource(database).extract("t", ChangeFilter(HighWaterMark(98), "id")), [(500,)])
 
 
+def test_a_row_that_changes_during_an_extract_waits_for_the_next(database):
+    schema = schema_of(id=BIGINT, changed=TIME)
+    unchanged = [(1, at("2024-01-01")), (3, None)]
+    table = stored(database, schema, [*unchanged, (2, at("2024-01-01"))])
+    batch = DatabaseSource(database).extract("t", ChangeFilter(HighWaterMark(), "id", "changed"))
+    table.upsert(frame(database.spark, schema, [(2, at("2024-01-02"))]), "id")
+    assert_rows(batch, unchanged)
+    following = ChangeFilter(HighWaterMark(3, at("2024-01-01")), "id", "changed")
+    assert_rows(DatabaseSource(database).extract("t", following), [(2, at("2024-01-02"))])
+
+
 def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
     tables = {
         "order_details": [(1, 10, 1, 1, 5.0), (2, 20, 2, 1, 5.0)],

@@ -7,7 +7,8 @@ from tidemark.plans.sync import Sync, SyncOptions, SyncResult
 from tidemark.sinks.database import DatabaseTable, DatabaseWarehouse
 from tidemark.sinks.parquet import ParquetTable, ParquetWarehouse
 from tidemark.sinks.staging import StagingArea
-from tidemark.sources.database import Database, DatabaseSource
+from tidemark.sources.database import Database
+from tidemark.sources.database_source import DatabaseSource
 from tidemark.sources.parquet import ParquetSource
 
 __all__ = [

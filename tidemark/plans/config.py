@@ -22,7 +22,8 @@ from tidemark.sinks.database import DatabaseWarehouse
 from tidemark.sinks.parquet import ParquetWarehouse
 from tidemark.sinks.staging import StagingArea
 from tidemark.sources.base import Source
-from tidemark.sources.database import DEFAULT_CONNECTIONS, Database, DatabaseSource
+from tidemark.sources.database import DEFAULT_CONNECTIONS, Database
+from tidemark.sources.database_source import DatabaseSource
 from tidemark.sources.parquet import ParquetSource
 
 _MONEY_TYPES = {"double": DoubleType(), "float": FloatType()}

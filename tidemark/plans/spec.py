@@ -95,9 +95,12 @@ class TableSpec:
         """The source rows beyond `mark`."""
         return ChangeFilter(mark, self.source_key, self.source_changed, inclusive)
 
-    def target_rows(self, source: Source, mark: HighWaterMark = HighWaterMark(), inclusive: bool = False) -> DataFrame:
-        """The source rows beyond `mark`, by default all of them, in the shape of the target."""
-        selected: dict[str, ChangeFilter | Needed] = {self.source: self.change_filter(mark, inclusive)}
+    def target_rows(self, source: Source, mark: HighWaterMark | None = None, inclusive: bool = False) -> DataFrame:
+        """The batch that lies beyond `mark`, or else the whole source table, in the shape of the target."""
+        everything = ChangeFilter(HighWaterMark(), self.source_key)
+        selected: dict[str, ChangeFilter | Needed] = {
+            self.source: self.change_filter(mark, inclusive) if mark else everything
+        }
         # The batch is fixed before its lookups are, so that no row is taken without what it refers to.
         rows, lookups = source.extract(self.source, selected[self.source]), {}
         for name, lookup in self.lookups.items():

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
@@ -13,9 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.schema import named, names_of_type
-from tidemark.sources.base import Needed
 from tidemark.sources.dialects import Dialect, dialect_of
 from tidemark.sources.key_ranges import balanced_upper_keys
 
@@ -130,45 +127,6 @@ class Database:
         return loader.loadClass(self._options["driver"]).newInstance().connect(self._url, properties)
 
 
-@dataclass(frozen=True)
-class DatabaseSource:
-    """A source whose tables live in a database. Rows that are not wanted never leave it."""
-
-    database: Database
-
-    def table(self, name: str) -> DataFrame:
-        return self.database.query(f"SELECT * FROM {self.database.dialect.quote(name)}")
-
-    def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
-        return self.database.read_table(name, changes.key, change_condition(changes, self.database.dialect))
-
-    def lookup(self, name: str, needed: Needed) -> DataFrame:
-        return self.database.read_table(name, needed.key, self._condition(needed))
-
-    def _condition(self, rows: ChangeFilter | Needed) -> str:
-        if isinstance(rows, ChangeFilter):
-            return change_condition(rows, self.database.dialect)
-        referring, quote = self._condition(rows.rows), self.database.dialect.quote
-        if referring == EVERY_ROW:
-            return EVERY_ROW
-        return f"{quote(rows.key)} IN (SELECT {quote(rows.column)} FROM {quote(rows.table)} WHERE {referring})"
-
-
-def change_condition(changes: ChangeFilter, dialect: Dialect) -> str:
-    """`changes.takes` in the database's SQL."""
-    mark = changes.mark
-    if mark.last_id is None:
-        return EVERY_ROW
-    is_new = f"{dialect.quote(changes.key)} > {mark.last_id:d}"
-    if changes.changed is None:
-        return is_new
-    changed = dialect.quote(changes.changed)
-    if mark.last_updated is None:
-        return f"{is_new} OR {changed} IS NOT NULL"
-    since = dialect.text_to_time.format(f"'{mark.last_updated.isoformat(' ')}'")
-    return f"{is_new} OR {changed} {'>=' if changes.inclusive else '>'} {since}"
-
-
 @contextmanager
 def embedded_database(spark: SparkSession, connections: int = DEFAULT_CONNECTIONS) -> Iterator[Database]:
     """A new in-memory Derby database that is dropped on exit, for trying jobs out without a server.
