@@ -97,8 +97,12 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
 
 
-def test_repeat_purchase_beats_the_order_count_and_a_constant(spark, medium_data):
-    users = predict_repeat_purchase(spark, medium_data).toPandas()
+@pytest.mark.parametrize("sale_day", [None, "2024-06-01", "2024-08-15"])
+def test_repeat_purchase_beats_the_order_count_and_a_constant(spark, medium_data, tmp_path, sale_day):
+    orders = run_sql("SELECT order_id, user_id, added FROM shop_orders", medium_data).to_pylist()
+    if sale_day:
+        orders += [{**order, "order_id": -order["order_id"], "added": at(sale_day)} for order in orders[::2]]
+    users = predict_repeat_purchase(spark, write_shop(tmp_path, shop_orders=orders)).toPandas()
     outcomes = users.ordered_again
     assert area_under_curve(users.probability, outcomes) > area_under_curve(users.earlier_orders, outcomes)
     assert ((users.probability - outcomes) ** 2).mean() < outcomes.var(ddof=0)

@@ -261,6 +261,11 @@ def test_reloading_mends_just_the_ranges_that_differ(sync):
     assert_rows(reload_ranges(sync, ITEMS, width=10), [])
 
 
+def test_a_target_that_keeps_versions_is_never_reloaded(sync):
+    with pytest.raises(ValueError, match="old versions"):
+        reload_ranges(replace(sync, options=SyncOptions(append=True)), ITEMS)
+
+
 def test_settling_gives_up_on_a_source_that_never_holds_still(spark, sync):
     class Restless(Items):
         def extract(self, name, changes):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import statistics
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -18,6 +19,9 @@ from tidemark.shop.data import current_shop
 
 TRAINING_QUARTERS = 4
 
+# A quarter whose share of returning buyers is this many times above or below the usual one is not learned from.
+UNUSUAL_FACTOR = 1.5
+
 # Outcomes are learned as this far from 0 and 1, so that the fit is finite even if all are alike.
 _SMOOTHING = 1e-4
 
@@ -52,7 +56,8 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, as_of: date = da
     standings = materialize(standings.select("user_id", F.inline("standings")).where("earlier_orders > 0"), "standings")
 
     features = [F.log1p(name) for name in ("earlier_orders", "days_since_last", "days_since_first")]
-    log_odds = _fit_log_odds(standings.where("quarters_back > 0"), features, F.col("ordered_again"))
+    examples = _of_usual_quarters(standings.where("quarters_back > 0"))
+    log_odds = _fit_log_odds(examples, features, F.col("ordered_again"))
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
     return standings.where("quarters_back = 0").select("user_id", "earlier_orders", "ordered_again", probability)
 
@@ -98,6 +103,14 @@ def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("user_id", date_of("added").alias("day"), "total_price")
 
 
+def _of_usual_quarters(standings: DataFrame) -> DataFrame:
+    """Leave out a quarter such as one with a great sale, which says little about the next."""
+    shares = dict(standings.groupBy("quarters_back").agg(F.avg(F.col("ordered_again").cast("int"))).collect())
+    typical = statistics.median_low(shares.values() or [0])
+    usual = [quarter for quarter in shares if typical / UNUSUAL_FACTOR <= shares[quarter] <= typical * UNUSUAL_FACTOR]
+    return standings.where(F.col("quarters_back").isin(usual))
+
+
 def _fit_log_odds(examples: DataFrame, features: list[Column], outcome: Column) -> Column:
     """The log-odds of `outcome` as an expression in `features`; even odds if there are no examples."""
     if examples.isEmpty():
