@@ -11,10 +11,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SHOP_FILES, assert_same_table, physical_plan, run_sql, settings
+from tests.support import SHOP_FILES, assert_rows, assert_same_table, frame, physical_plan, rows_of, run_sql, settings
 from tidemark.jobs import all_jobs, expected_sql
-from tidemark.operators import joins, sequences
+from tidemark.operators import joins, salting, sequences
 from tidemark.operators.joins import without_key_in
+from tidemark.shop.data import current_shop
+from tidemark.shop.tables import ORDER_DETAILS
 
 AT_SCALE = {
     "spark.sql.shuffle.partitions": "32",
@@ -83,6 +85,10 @@ def split_joins(result) -> set[str]:
     return set(re.findall(r"Join\(skew=true\) \[(\w+)#", physical_plan(result)))
 
 
+def salted_joins(result) -> set[str]:
+    return set(re.findall(r"Join\S* \[(\w+)#[^]]*_salt#", physical_plan(result)))
+
+
 @pytest.mark.parametrize(
     ("name", "hot_keys"),
     [
@@ -93,11 +99,32 @@ def split_joins(result) -> set[str]:
         ("extract_run_statistics", {"order_id"}),
     ],
 )
-def test_joins_on_a_hot_key_are_split(spark, hot_shop, name, hot_keys):
+@pytest.mark.parametrize("salted", [True, False])
+def test_joins_on_a_hot_key_are_salted_or_else_split(spark, hot_shop, monkeypatch, name, hot_keys, salted):
+    if not salted:
+        monkeypatch.setattr(salting, "HOT_SHARE", 1)
     job = all_jobs()[name]
     result = job(spark, hot_shop)
     assert_same_table(result, run_sql(expected_sql(job), hot_shop))
-    assert split_joins(result) >= hot_keys
+    assert (salted_joins(result) if salted else split_joins(result)) >= hot_keys
+
+
+def test_salting_spreads_the_lines_without_adaptive_execution(spark, hot_shop):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        facts = ORDER_DETAILS.target_rows(current_shop(spark, hot_shop))
+        sizes = [row["count"] for row in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.08 * sum(sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, tmp_path, how):
+    keys = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN -1 ELSE id END AS key"
+    spark.range(1_000).selectExpr("id", keys).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    lookup = frame(spark, "key int, value string", [(7, "a"), (7, "b"), (None, "n"), (11, "c"), (12, "d")])
+    [by_key] = salting.find_hot_keys(rows, ["key"], row_id="id")
+    assert len(by_key.hashes) == 3
+    assert_rows(by_key.join(rows, lookup, how), rows_of(rows.join(lookup, "key", how)))
 
 
 def test_removing_a_hot_key_is_split_although_the_keys_were_just_made_distinct(spark, hot_shop):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -19,6 +20,8 @@ from tidemark.sinks.parquet import ParquetTable
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tidemark").setLevel(logging.INFO)
     arguments.command(arguments)
 
 

@@ -11,9 +11,10 @@ from pyspark.sql.types import FloatType
 from tidemark.functions.codes import decode, fold_code
 from tidemark.functions.money import cents, prorated_discount
 from tidemark.functions.nulls import sum_or_zero, zero_if_null
-from tidemark.operators.joins import join_grouped
+from tidemark.operators.joins import join_grouped, regrouped
 from tidemark.operators.merge import union_all
 from tidemark.operators.profile import check_link, profile_columns
+from tidemark.operators.salting import find_hot_keys
 from tidemark.shop.codes import GENDERS, PAYMENT_METHODS, provider_code
 from tidemark.shop.data import current_shop
 from tidemark.shop.order_lines import COST_KEY, STOCK_KEY, line_amounts, listed_options, match_lines, stock_of
@@ -43,7 +44,7 @@ def lookup_loss_and_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop.table("orders").select("order_id", F.lit(True).alias("has_order"))
     products = shop.table("products").select(F.col("id").alias("product_id"), F.lit(True).alias("has_product"))
 
-    lines = join_grouped(shop.table("order_details").join(orders, "order_id", "left"), stock, STOCK_KEY, "left")
+    lines = match_lines(shop.table("order_details"), orders, regrouped(stock, "product_id"), "left")
     fact_rows = F.when(F.col("has_order"), zero_if_null("matches")).otherwise(0)
     problem = (
         F.when(F.col("has_order").isNull(), "no_order")
@@ -148,8 +149,9 @@ def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     # A code is known by its first order from here on. Grouping by the code itself would tie the
     # aggregation to the join's shuffle, and a very common code could then not be split.
     later_total = F.when(F.col("order_id") != F.col("first_order_id"), F.col("total_price"))
+    [by_code] = find_hot_keys(orders, ["checkout_id"], row_id="order_id")
     return (
-        join_grouped(orders, repeated, "checkout_id")
+        by_code.join(orders, regrouped(repeated, "checkout_id"))
         .groupBy("first_order_id")
         .agg(
             F.min("checkout_id").alias("checkout_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.recommend import suggest_items
 from tidemark.shop.data import current_shop
+from tidemark.shop.order_lines import collection_sales
 
 
 def recommend_collections(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
@@ -15,12 +16,9 @@ def recommend_collections(spark: SparkSession, data_dir: str, count: int = 10) -
     The collection that a buyer of two or more came to last is held out, so that the lists can be
     measured by how often they contain it. A user's history is never longer than the list of collections.
     """
-    shop = current_shop(spark, data_dir)
     first_purchases = (
-        shop.table("order_details")
-        .join(shop.table("orders"), "order_id")
-        .join(shop.table("products").withColumnRenamed("id", "product_id"), "product_id")
-        .where(F.col("user_id").isNotNull() & F.col("added").isNotNull() & F.col("collection_id").isNotNull())
+        collection_sales(current_shop(spark, data_dir))
+        .where(F.col("user_id").isNotNull() & F.col("added").isNotNull())
         .groupBy("user_id", "collection_id")
         .agg(F.min("added").alias("first_bought"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import microseconds_between, month_of
 from tidemark.operators.merge import union_all
 from tidemark.shop.data import current_shop, order_extracts
+from tidemark.shop.order_lines import collection_sales
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted exactly.
 HLL_REGISTER_BITS = 14
@@ -26,12 +27,8 @@ JOIN_COLUMNS = (("order_details", "product_id"), ("order_details", "order_id"),
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and the estimated buyers of each collection, and of all together under a null id."""
-    shop = current_shop(spark, data_dir)
-    products = shop.table("products").withColumnRenamed("id", "product_id").dropna()
     return (
-        shop.table("order_details")
-        .join(shop.table("orders"), "order_id")
-        .join(products, "product_id")
+        collection_sales(current_shop(spark, data_dir))
         .groupBy("collection_id")
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("user_id", HLL_REGISTER_BITS).alias("sketch"))
         .rollup("collection_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.salting import find_hot_keys
 from tidemark.shop.data import order_extracts
 
 
@@ -28,10 +29,10 @@ def extract_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("order_id").alias("last_id"),
         F.max("latest").alias("last_updated"),
     )
+    [by_order_and_run] = find_hot_keys(extracts, ["order_id", "run_id"], row_id="extract_id")
+    records = extracts.groupBy("extract_id", "order_id", "run_id", "updated_at").count()
     record_totals = (
-        extracts.groupBy("extract_id", "order_id", "run_id", "updated_at")
-        .count()
-        .join(orders, ["order_id", "run_id"])
+        by_order_and_run.join(records, orders)
         .groupBy("run_id")
         .agg(
             F.sum("count").alias("delivered_rows"),

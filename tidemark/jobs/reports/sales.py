@@ -10,6 +10,7 @@ from tidemark.functions.money import included_vat
 from tidemark.functions.nulls import sum_or_zero, zero_if_null
 from tidemark.functions.times import date_of, month_of
 from tidemark.jobs.workspace import Workspace
+from tidemark.operators.salting import find_hot_keys
 from tidemark.shop.codes import gender_label, payment_method
 from tidemark.shop.data import current_shop
 from tidemark.shop.order_lines import match_lines, stock_of
@@ -23,7 +24,8 @@ def wide_order_line_export(spark: SparkSession, data_dir: str, work_dir: str | N
     stock, which are far fewer than the lines.
     """
     shop = current_shop(spark, data_dir)
-    orders = shop.table("orders").join(shop.table("users"), "user_id", "left")
+    [by_user] = find_hot_keys(shop.table("orders"), ["user_id"], row_id="order_id")
+    orders = by_user.join(shop.table("orders"), shop.table("users"), "left")
     stock = stock_of(shop).join(COLLECTIONS.target_rows(shop), "collection_id", "left")
     wide = match_lines(shop.table("order_details"), orders, stock).select(
         "order_detail_id",

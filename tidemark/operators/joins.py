@@ -1,6 +1,6 @@
-"""Joins that hold up when a single key owns a large share of the rows.
+"""Joins that adaptive execution can split when a single key owns a large share of the rows.
 
-Adaptive execution splits an oversized partition of a shuffled join over many tasks, but only if
+It splits an oversized partition of a shuffled join over many tasks, but only if
 both sides come straight from the join's own shuffles and the next step does not group by the same
 key. A join of two scans or of two earlier joins has that shape and needs no help. The functions here
 keep it where one side was just grouped.
@@ -21,15 +21,18 @@ from tidemark.operators.schema import in_order, named, quoted
 BROADCAST_KEYS = 1_000_000
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose key may be hot, to a table that was just grouped by that key.
+def regrouped(grouped: DataFrame, key: str) -> DataFrame:
+    """A table that was just grouped by `key`, made fit to be joined to one in which that key may be hot.
 
     Spark would reuse the grouping's shuffle for the join and then be unable to split the hot key.
     Passing the key through an expression makes it shuffle the grouped side, the smaller one, again.
     """
-    column = key if isinstance(key, str) else key[0]
-    same_value = F.expr(f"IF({quoted(column)} IS NULL, NULL, {quoted(column)})")
-    return rows.join(grouped.withColumn(column, same_value), key, how)
+    return grouped.withColumn(key, F.expr(f"IF({quoted(key)} IS NULL, NULL, {quoted(key)})"))
+
+
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, whose key may be hot, to a table that was just grouped by that key."""
+    return rows.join(regrouped(grouped, key if isinstance(key, str) else key[0]), key, how)
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

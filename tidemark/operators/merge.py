@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_grouped, without_key_in
@@ -36,13 +36,12 @@ def replay_upserts(batches: DataFrame, key: str, batch_column: str) -> DataFrame
     return batches.where(F.col(key).isNull()).unionByName(survivors.drop("_last_batch"))
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the last in `order`, where null sorts first.
 
-    `totals` are further aggregates over all rows of the key. This is an aggregation and not a
-    window, so a key's rows are reduced where they are read and never meet in one task.
+    This is an aggregation and not a window, so a key's rows are reduced where they are read and
+    never meet in one task.
     """
     values = [name for name in rows.columns if name not in keys]
     newest = F.max_by(F.struct(*values), F.struct(*order)).alias("_newest")
-    grouped = rows.groupBy(*keys).agg(newest, *totals)
-    return grouped.select(*keys, "_newest.*", *grouped.columns[len(keys) + 1 :])
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*")

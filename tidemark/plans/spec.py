@@ -87,7 +87,7 @@ class TableSpec:
             if lookup.key not in lookups[name].columns or lookup.column not in tables[lookup.table].columns:
                 raise SpecError(f"{self.target}: the source lacks a column of {lookup}")
         try:
-            conform(self.mapping(rows, **lookups), self.schema)
+            conform(self.mapping(rows.limit(0), **lookups), self.schema)
         except (AnalysisException, ValueError) as error:
             raise SpecError(f"{self.target}: the mapping does not give the declared schema: {error}") from error
 

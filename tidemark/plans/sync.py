@@ -87,7 +87,10 @@ class Sync:
         return [self._run_table(spec, run_id) for spec in specs]
 
     def drain(self, *specs: TableSpec) -> list[SyncResult]:
-        """Work off each table's backlog, running again and again until a run finds nothing."""
+        """Work off each table's backlog, running again and again until a run finds nothing.
+
+        On a source whose writes never pause for the length of a run, that never happens.
+        """
         self.check(*specs)
         results = []
         for spec in specs:

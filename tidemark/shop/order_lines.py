@@ -4,9 +4,8 @@ All lookups are inner joins. A line that misses one is dropped, a line that matc
 twice, and a null matches nothing.
 
 The lookups grow with the shop, so none is forced into a broadcast. The three that describe stock are
-joined among themselves first, which has the lines shuffled twice instead of four times. Both joins
-of the lines take their inputs from shuffles of their own, so that adaptive execution can split the
-partition of a best-selling product or an enormous order.
+joined among themselves first, which has the lines shuffled twice instead of four times. In both of
+those joins the lines of a best-selling product or an enormous order are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql.types import DataType
 from tidemark.functions.money import included_vat, prorated_discount
 from tidemark.functions.nulls import zero_if_null
 from tidemark.functions.times import time_literal
+from tidemark.operators.salting import find_hot_keys
 from tidemark.operators.schema import DOUBLE
 from tidemark.sources.base import Source
 
@@ -44,8 +44,16 @@ def stock_of(shop: Source) -> DataFrame:
 
 
 def match_lines(lines: DataFrame, orders: DataFrame, stock: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with all columns of their order and of their costed stock."""
-    return lines.join(orders, "order_id", how).join(stock, STOCK_KEY, how)
+    """Lines with all columns of their order and of their stock, which is given per option or per product."""
+    stock_key = [name for name in STOCK_KEY if name in stock.columns]
+    by_order, by_stock = find_hot_keys(lines, ["order_id"], stock_key, row_id="order_detail_id")
+    return by_stock.join(by_order.join(lines, orders, how), stock, how)
+
+
+def collection_sales(shop: Source) -> DataFrame:
+    """The lines that have an order and a product in a collection, with both. Options and costs play no part."""
+    products = shop.table("products").withColumnRenamed("id", "product_id").where(F.col("collection_id").isNotNull())
+    return match_lines(shop.table("order_details"), shop.table("orders"), products)
 
 
 def line_amounts(money: DataType = DOUBLE) -> dict[str, Column]:
