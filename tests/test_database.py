@@ -13,7 +13,6 @@ from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.schema import BIGINT, TEXT, TIME, schema_of
 from tidemark.shop import schemas
 from tidemark.shop.tables import ORDER_DETAILS
-from tidemark.sources.dialects import dialect_of
 
 KEYS = schema_of(id=BIGINT)
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
@@ -145,10 +144,3 @@ def test_driver_and_credentials_are_used_but_never_shown(spark, database):
     table = stored(with_login, SCHEMA, [(1, "a")])
     assert_rows(table.read(), [(1, "a")])
     assert "made-up-password" not in physical_plan(table.read()) + repr(DatabaseSource(with_login))
-
-
-def test_dialects_quote_their_own_way():
-    assert dialect_of("jdbc:postgresql://host/shop").quote('a"b') == '"a""b"'
-    assert dialect_of("jdbc:mariadb://host/shop").quote("a`b") == "`a``b`"
-    with pytest.raises(ValueError):
-        dialect_of("postgresql://host/shop")

@@ -129,8 +129,8 @@ class ParquetTable:
         """The data files that the last `keep_versions` versions do without. Loads never delete them."""
         latest = self.version().number
         needed, replaced = set(), set()
-        for number in range(1, latest + 1):
-            (needed if number > latest - max(1, keep_versions) else replaced).update(self.version(number).files)
+        for version in self._versions:
+            (needed if version.number > latest - max(1, keep_versions) else replaced).update(version.files)
         return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
 
     def publish(self, version: Version) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -92,6 +92,10 @@ class VersionLog:
         path = self._storage.last_match(f"{self._folder}/*.json")
         return self._load(path) if path else Version()
 
+    def __iter__(self) -> Iterator[Version]:
+        """The versions whose documents have not been expired, oldest first."""
+        return map(self._load, self._storage.glob(f"{self._folder}/*.json"))
+
     def get(self, number: int) -> Version:
         return self._load(self._path(number)) if number else Version()
 

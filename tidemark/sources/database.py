@@ -69,7 +69,7 @@ class Database:
         """
         key = self.dialect.quote(key)
         rows = f"SELECT * FROM {self.dialect.quote(table)} WHERE {condition}"
-        upper_keys = balanced_upper_keys(self.query, rows, key, self.connections)
+        upper_keys = balanced_upper_keys(lambda sql: self.query(sql).collect(), rows, key, self.connections)
         first = " OR ".join([*(f"{key} <= {high}" for high in upper_keys[:1]), f"{key} IS NULL"])
         return self.query(rows, [first, *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(upper_keys))])
 

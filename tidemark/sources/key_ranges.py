@@ -6,11 +6,9 @@ rows per band of keys, crowded bands are counted again in finer ones, and only t
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 BANDS_PER_COUNT = 256
 
 # A band is fine enough once it holds no more than this share of one range's rows.
@@ -23,16 +21,16 @@ class Band(NamedTuple):
     rows: int
 
 
-def balanced_upper_keys(query: Callable[[str], DataFrame], rows: str, key: str, ranges: int) -> list[int]:
+def balanced_upper_keys(fetch: Callable[[str], Iterable[Sequence]], rows: str, key: str, ranges: int) -> list[int]:
     """The greatest key of every range, rising. Too few distinct keys give fewer ranges, and none give none.
 
-    `rows` is a SELECT statement, `key` one of its columns, already quoted, and `query` runs SQL.
+    `rows` is a SELECT statement, `key` one of its columns, already quoted, and `fetch` runs SQL.
     """
 
     def count_bands(band: str, condition: str) -> list[Band]:
         keys = f"SELECT {key} AS k, {band} AS band FROM ({rows}) selected WHERE {condition}"
-        counts = query(f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) banded GROUP BY band")
-        return [Band(*map(int, row)) for row in counts.collect()]
+        counts = fetch(f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM ({keys}) banded GROUP BY band")
+        return [Band(*map(int, row)) for row in counts]
 
     # Keys of each sign start as a band of their own, so that no difference of two keys overflows.
     pending = count_bands(f"CASE WHEN {key} < 0 THEN 0 ELSE 1 END", f"{key} IS NOT NULL")
