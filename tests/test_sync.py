@@ -261,6 +261,17 @@ def test_reloading_mends_just_the_ranges_that_differ(sync):
     assert_rows(reload_ranges(sync, ITEMS, width=10), [])
 
 
+def test_reloading_leaves_the_mark_and_what_lies_beyond_it_to_the_sync(sync):
+    sync.run(ITEMS)
+    mark = sync.mark(ITEMS)
+    sync.source.rows = [(0, "silent", None), (1, "uno", day(9)), (5, "five", day(5)), (6, "six", None)]
+    reload_ranges(sync, ITEMS, width=10)
+    assert sync.mark(ITEMS) == mark
+    assert_rows(sync.target(ITEMS).read(), [(0, "silent", None), (1, "one", day(1)), (5, "five", day(5))])
+    sync.run(ITEMS)
+    assert_rows(sync.target(ITEMS).read(), sync.source.rows)
+
+
 def test_a_target_that_keeps_versions_is_never_reloaded(sync):
     with pytest.raises(ValueError, match="old versions"):
         reload_ranges(replace(sync, options=SyncOptions(append=True)), ITEMS)

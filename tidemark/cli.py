@@ -36,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--drain", action="store_true", help="repeat capped runs until each table has caught up")
     sync.set_defaults(command=_sync)
 
-    reconcile = commands.add_parser("reconcile", help="reload the key ranges that differ from the source, deletes too")
+    reconcile = commands.add_parser("reconcile", help="sync, then reload the key ranges that still differ")
     reconcile.add_argument("config", help="a TOML file")
     reconcile.add_argument("--width", type=int, default=DEFAULT_RANGE_WIDTH, help="keys per range")
     reconcile.set_defaults(command=_reconcile)
@@ -70,7 +70,7 @@ def _sync(arguments: argparse.Namespace) -> None:
 
 def _reconcile(arguments: argparse.Namespace) -> None:
     sync, tables = load_config(_session(), arguments.config)
-    sync.check(*tables)
+    sync.run(*tables)
     for spec in tables:
         _report(table=spec.target, reloaded_ranges=reload_ranges(sync, spec, arguments.width).count())
 

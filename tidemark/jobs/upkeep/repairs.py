@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.jobs.workspace import Workspace
 from tidemark.operators.compare import differing_rows
+from tidemark.operators.salting import find_hot_keys
 from tidemark.plans.repair import backfill, propagate_deletes, reload_ranges
 from tidemark.session import materialize
 from tidemark.shop.data import current_shop, prior_shop
@@ -68,7 +69,8 @@ def restate_lines(facts: Target, loaded_orders: DataFrame, orders: DataFrame) ->
     new_terms = changed.where(F.col("change_type") == "updated").select("order_id", "new.*")
     lines = facts.read().withColumnsRenamed({"discount": "old_discount", "vat_value": "old_vat_value"})
     money = facts.schema["discount"].dataType
-    restated = lines.join(materialize(new_terms, "changed-orders"), "order_id").withColumns(
+    [by_order] = find_hot_keys(lines, ["order_id"], row_id="order_detail_id")
+    restated = by_order.join(lines, materialize(new_terms, "changed-orders")).withColumns(
         {**line_amounts(money), "created": F.col("added")}
     )
     restated = materialize(restated.select(*facts.schema.names, "old_discount", "old_vat_value"), "restated-lines")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from tidemark.functions.nulls import sum_or_zero
-from tidemark.operators.schema import named
+from tidemark.operators.schema import named, names_of_type
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -18,37 +20,17 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Number columns also get `zero_count` and `negative_count`, and text columns `empty_count` and
     `max_bytes`. The table is read once and its values are counted before they are shuffled.
     """
-    # A cell has one slot per type, so that values of all columns can be grouped together unconverted.
-    slots = {data_type: f"slot_{n}" for n, data_type in enumerate(dict.fromkeys(f.dataType for f in rows.schema))}
-
-    def cells(values: Mapping[str, Column]) -> Column:
-        return F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(column.name).alias("column_name"),
-                        *[
-                            (values[column.name] if kind == column.dataType else F.lit(None)).cast(kind).alias(slot)
-                            for kind, slot in slots.items()
-                        ],
-                    )
-                    for column in rows.schema
-                ]
-            )
-        )
-
-    counted = rows.select(cells({name: named(name) for name in rows.columns})).groupBy("column_name", *slots.values())
-    # A cell that counts for nothing keeps each column in the result when the table is empty.
-    blanks = rows.sparkSession.range(1).select(cells(dict.fromkeys(rows.columns, F.lit(None))), F.lit(0).alias("count"))
-    values = counted.count().unionByName(blanks)
+    types = dict.fromkeys(column.dataType for column in rows.schema)
+    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
+    values = _count_values(rows, slots)
 
     numbers = [F.col(slot) for kind, slot in slots.items() if isinstance(kind, NumericType)]
     sign = F.coalesce(*map(F.signum, numbers), F.lit(None).cast("double"))
     text = F.col(slots[StringType()]) if StringType() in slots else F.lit(None).cast("string")
-    is_null = F.coalesce(*[F.when(F.col(slot).isNotNull(), False) for slot in slots.values()], F.lit(True))
+    is_null = reduce(and_, (F.col(slot).isNull() for slot in slots.values()))
 
-    def rows_where(condition: Column, kind: type = object) -> Column:
-        applies = F.col("column_name").isin([f.name for f in rows.schema if isinstance(f.dataType, kind)])
+    def rows_where(condition: Column, kind: type[DataType] = DataType) -> Column:
+        applies = F.col("column_name").isin(names_of_type(rows.schema, kind))
         return F.when(applies, sum_or_zero(F.when(condition, F.col("count"))))
 
     return values.groupBy("column_name").agg(
@@ -62,6 +44,23 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def _count_values(rows: DataFrame, slots: Mapping[DataType, str]) -> DataFrame:
+    """How often each `column_name` holds each value, which stands in the slot for its type.
+
+    With a slot per type, the values of all columns are grouped together without being converted.
+    """
+
+    def cell(column: StructField, value: Column) -> Column:
+        filled = [(value if kind == column.dataType else F.lit(None)).cast(kind).alias(slots[kind]) for kind in slots]
+        return F.struct(F.lit(column.name).alias("column_name"), *filled)
+
+    cells = F.array(*[cell(column, named(column.name)) for column in rows.schema])
+    counts = rows.select(F.inline(cells)).groupBy("column_name", *slots.values()).count()
+    # A null that counts for nothing keeps each column in the result when the table is empty.
+    nulls = F.array(*[cell(column, F.lit(None)) for column in rows.schema])
+    return counts.unionByName(rows.sparkSession.range(1).select(F.inline(nulls), F.lit(0).alias("count")))
+
+
 def check_link(child: DataFrame, parent: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One row that tells how well `child` refers to `parent`; `columns` maps the one's columns to the other's.
 
@@ -71,7 +70,7 @@ def check_link(child: DataFrame, parent: DataFrame, columns: Mapping[str, str])
     keys = list(columns)
     parents = parent.select(*[named(theirs).alias(ours) for ours, theirs in columns.items()])
     joined = child.groupBy(*keys).count().join(parents.distinct().withColumn("found", F.lit(True)), keys, "left")
-    has_null = F.greatest(*[named(key).isNull() for key in keys], F.lit(False))
+    has_null = reduce(or_, (named(key).isNull() for key in keys))
     is_orphan = ~has_null & F.col("found").isNull()
     return joined.agg(
         sum_or_zero("count").alias("child_rows"),
