@@ -102,6 +102,17 @@ def test_the_mark_is_read_from_the_loads_that_hold_it_and_no_others(spark, tmp_p
     assert table.high_water_mark("id", "changed") == HighWaterMark(9, at("2024-03-10 02:30:00.5"))
 
 
+@pytest.mark.parametrize(
+    ("key_type", "key"), [(TEXT, "é"), (DATE, date(1500, 1, 1)), (TIME, at("2024-03-10 02:30:00.000001"))]
+)
+def test_keys_need_not_be_integers(spark, tmp_path, key_type, key):
+    schema = schema_of(key=key_type, value=TEXT)
+    table = ParquetTable(spark, str(tmp_path), schema)
+    for value in ("old", "new"):
+        table.upsert(frame(spark, schema, [(key, value)]), "key")
+    assert_rows(table.read(), [(key, "new")])
+
+
 def test_a_load_whose_tasks_fail_changes_nothing(spark, table):
     batch = spark.range(0, 4, 1, 4).withColumn("value", F.when(F.col("id") < 3, "new").otherwise(F.raise_error("lost")))
     for load in (table.append, table.overwrite, lambda rows: table.upsert(rows, "id")):

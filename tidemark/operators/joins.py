@@ -13,8 +13,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType
 
+from tidemark.functions.times import time_literal
 from tidemark.operators.schema import in_order, named, quoted
 
 # This many keys of fixed width make a hash table of a few tens of megabytes.
@@ -74,12 +75,13 @@ class KeySet:
 
     @property
     def is_small(self) -> bool:
-        fixed_width = isinstance(self.batch.schema[self.key].dataType, NumericType | DateType)
-        return fixed_width and self.count <= BROADCAST_KEYS
+        return isinstance(self._key_type, NumericType | DateType) and self.count <= BROADCAST_KEYS
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        in_range = rows.where(named(self.key).between(self.low, self.high))
+        # As a plain constant, a wall-clock time would be read in the time zone of the Python process.
+        constant = time_literal if isinstance(self._key_type, TimestampNTZType) else F.lit
+        in_range = rows.where(named(self.key).between(constant(self.low), constant(self.high)))
         if self.is_small:
             return self._broadcast_join(in_range, "left_semi")
         return with_key_in(in_range, self.batch, self.key)
@@ -90,5 +92,9 @@ class KeySet:
             return self._broadcast_join(rows, "left_anti")
         return without_key_in(rows, self.batch, self.key)
 
+    @property
+    def _key_type(self) -> DataType:
+        return self.batch.schema[self.key].dataType
+
     def _broadcast_join(self, rows: DataFrame, how: str) -> DataFrame:
         return in_order(rows.join(F.broadcast(in_order(self.batch, [self.key])), self.key, how), rows.columns)
