@@ -77,14 +77,17 @@ class KeySet:
     def is_small(self) -> bool:
         return isinstance(self._key_type, NumericType | DateType) and self.count <= BROADCAST_KEYS
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys."""
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys, and any others that it would take a shuffle to rule out."""
         # As a plain constant, a wall-clock time would be read in the time zone of the Python process.
         constant = time_literal if isinstance(self._key_type, TimestampNTZType) else F.lit
         in_range = rows.where(named(self.key).between(constant(self.low), constant(self.high)))
-        if self.is_small:
-            return self._broadcast_join(in_range, "left_semi")
-        return with_key_in(in_range, self.batch, self.key)
+        return self._broadcast_join(in_range, "left_semi") if self.is_small else in_range
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        candidates = self.candidates(rows)
+        return candidates if self.is_small else with_key_in(candidates, self.batch, self.key)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.nulls import zero_if_null
-from tidemark.operators.joins import KeySet, join_grouped, without_key_in
+from tidemark.operators.joins import KeySet
 from tidemark.operators.merge import union_all
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
@@ -36,7 +36,7 @@ class OrderLineFactSink:
     def __call__(self, lines: DataFrame, batch: BatchId) -> None:
         self.facts.append(fact_rows(match_lines(lines, self.orders, self.stock)), batch)
         loaded = stored_for(self.facts, lines, "order_detail_id")
-        self.unmatched.append(without_key_in(lines, loaded, "order_detail_id"), batch)
+        self.unmatched.append(lines.join(loaded, "order_detail_id", "left_anti"), batch)
 
 
 class LinesAwaitOrdersSink:
@@ -59,10 +59,10 @@ class LinesAwaitOrdersSink:
 
         earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
         reopened = KeySet.of(records, "order_id").matching(earlier)
-        affected = arrived.unionByName(reopened).dropDuplicates(["order_detail_id"])
+        affected = arrived.unionByName(reopened)
         amounts = {**line_amounts(), "price": zero_if_null("price")}
-        priced = join_grouped(affected, terms, "order_id").withColumns(amounts)
+        priced = affected.join(terms, "order_id").dropDuplicates(["order_detail_id"]).withColumns(amounts)
         self.lines.upsert(priced, "order_detail_id", batch)
 
         self.waiting.delete(records, "order_id")
-        self.waiting.append(without_key_in(arrived, terms, "order_id"), batch)
+        self.waiting.append(arrived.join(terms, "order_id", "left_anti"), batch)

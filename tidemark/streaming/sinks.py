@@ -7,20 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import KeySet, without_key_in
+from tidemark.operators.joins import KeySet
 from tidemark.operators.merge import newest_per_key
 from tidemark.sinks.parquet import ParquetTable
 from tidemark.sinks.versions import BatchId
 
 
 def stored_for(table: ParquetTable, rows: DataFrame, key: str) -> DataFrame:
-    """The table's rows that share a key with `rows`. Joins start from these and not from the whole table."""
-    return KeySet.of(rows, key).matching(table.read()) if table.version().files else table.read()
+    """At least the table's rows that share a key with `rows`. Joins start from these and not from the whole table."""
+    return KeySet.of(rows, key).candidates(table.read()) if table.version().files else table.read()
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame, key: str, batch: BatchId) -> None:
     """Append one copy of each row whose key the table does not have yet, however long ago it came."""
-    table.append(without_key_in(rows.dropDuplicates([key]), stored_for(table, rows, key), key), batch)
+    table.append(rows.dropDuplicates([key]).join(stored_for(table, rows, key), key, "left_anti"), batch)
 
 
 def upsert_newest(table: ParquetTable, rows: DataFrame, key: str, order: Sequence[str], batch: BatchId) -> None:
