@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_grouped
-from tidemark.session import materialize
+from tidemark.session import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of linked ids: each `node` that is not the smallest of its component, and that `root`."""
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "components")
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges
+    with Scratch(links.sparkSession, "component-passes") as scratch:
+        edges = scratch.keep(edges.where(F.col("node") != F.col("root")).distinct())
+        while not _all_stars(edges):
+            edges = scratch.keep(_small_star(_large_star(edges)))
+        return materialize(edges, "components")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

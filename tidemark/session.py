@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.storage import Storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder() -> SparkSession.Builder:
@@ -49,6 +54,44 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer the
     true size of the result to plan later joins with.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    return _write_and_reread(rows, new_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one computation, which are removed when its `with` block ends.
+
+    They lie in a new folder of the shared folder. A result that outlives the block goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        Storage(self._spark, self._folder).remove(self._folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, for a table that is only read within the block."""
+        self._tables += 1
+        return _write_and_reread(rows, f"{self._folder}/{self._tables}")
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have each query free its shuffle files as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

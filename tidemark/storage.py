@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Storage:
-    """The Hadoop file system that holds `root`. Nothing here overwrites or deletes."""
+    """The Hadoop file system that holds `root`. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -47,5 +47,9 @@ class Storage:
         if not self._fs.rename(self._path(source), target):
             raise OSError(f"could not rename {source} to {destination}")
 
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Callers pass only what they wrote themselves in this run."""
+        self._fs.delete(self._path(path), True)
+
     def _matches(self, pattern: str) -> Sequence:
         return self._fs.globStatus(self._path(pattern)) or []
