@@ -52,14 +52,13 @@ def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document as a repeat of 20 or more words, and a digest of the words that stay."""
+    """How much is cut from each document as a repeat of 20 or more words, and a digest of the words that stay."""
     cut = substrings.remove_repeated_substrings(read_table(spark, data_dir, "documents"), window=20)
     return cut.withColumn("kept", words(F.col("text"))).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
         "n_removed",
         F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
-        "spans",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -65,10 +66,15 @@ class PieceModel:
             raise ValueError(f"{path} is not a unigram or BPE model of ordinary pieces")
         return model
 
-    @property
-    def splits_at_spaces(self) -> bool:
-        """Whether no piece reaches from one word into the next, so that words can be segmented one by one."""
-        return not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
+    def chunk_pattern(self) -> re.Pattern:
+        """The finest cut of a text that no piece reaches across, so that chunks can be segmented one by one."""
+        ordinary = [piece for piece, kind in zip(self.pieces, self.types) if kind == NORMAL]
+        if any(SPACE in piece.lstrip(SPACE) for piece in ordinary):
+            return re.compile("(?s).+")
+        letter, sign = "[A-Za-zß-öø-ÿ]", "[!#-&*,.:;?]"
+        if BYTE not in self.types or any(re.search(f"{letter}{sign}|\n", piece) for piece in ordinary):
+            return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return re.compile(f"{SPACE}*+(?:{letter}++(?={sign})|[^{SPACE}\n]+)|{SPACE}+|\n")
 
 
 class Segmenter:
@@ -77,7 +83,7 @@ class Segmenter:
     An Aho-Corasick automaton reports, by its output links, every piece that ends at a position, and each
     relaxes the best score there. For a unigram model that is all. The scores of a BPE model are merge ranks,
     whose best sum is not what the model was trained on. But its encoding is the only path on which merging
-    would leave every two neighbours as they are, so for BPE only such steps are relaxed.
+    would leave every two neighbours as they are, so for BPE such steps score 0 and all others are ruled out.
     """
 
     def __init__(self, model: PieceModel):
@@ -90,7 +96,7 @@ class Segmenter:
         self._may_follow = Cache(self._stay_apart if model.kind == BPE else lambda _: True)
         self._automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+            self._automaton.add_word(piece, (piece, len(piece), 0.0 if model.kind == BPE else score))
         self._automaton.make_automaton()
         self._letters = frozenset(piece for piece in self._ids if len(piece) == 1)
 

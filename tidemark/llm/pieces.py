@@ -5,7 +5,6 @@ Both are maps over the rows, without a shuffle. The model travels with the tasks
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -66,7 +65,7 @@ def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
 def _encoder(model: PieceModel) -> Callable[[str], np.ndarray]:
     """The library only applies the model's normalisation rules here."""
     normalize = sentencepiece.SentencePieceProcessor(model_proto=model.serialized).normalize
-    split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if model.splits_at_spaces else "(?s).+").findall
+    split = model.chunk_pattern().findall
     segmenter = Segmenter(model)
     packed = Cache(lambda word: array("i", segmenter.ids(word)).tobytes())
     return lambda text: np.frombuffer(b"".join(map(packed.__getitem__, split(normalize(text)))), np.int32)
