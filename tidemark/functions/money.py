@@ -37,8 +37,11 @@ def included_vat(price: Column | str, rate: Column | str, money: DataType = DOUB
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount as whole cents, halves rounded away from zero, so that sums of it are exact."""
-    return F.round(zero_if_null(amount) * 100).cast("bigint")
+    """An amount as whole cents, halves rounded away from zero, so that sums of it are exact.
+
+    A double counts as the decimal that it is printed as, so 1.005 is a half.
+    """
+    return (zero_if_null(amount).cast("decimal(20, 2)") * 100).cast("bigint")
 
 
 def _amount(value: Column | str, money: DataType) -> Column:

@@ -12,6 +12,6 @@ synced AS (
     SELECT * FROM batch
 )
 SELECT added::DATE AS order_date, order_progress_id, count(*) AS order_count,
-       sum(round(coalesce(total_price, 0) * 100)::BIGINT)::BIGINT AS total_cents
+       sum((coalesce(total_price, 0)::VARCHAR::DECIMAL(20, 2) * 100)::BIGINT)::BIGINT AS total_cents
 FROM synced
 GROUP BY ALL
