@@ -240,8 +240,7 @@ def test_suggestions_beat_the_best_sellers(spark, medium_data):
     assert sum(held_out[user] in lists[user] for user in held_out) > 2 * baseline
 
 
-def test_suggestions_made_in_blocks_are_the_best_of_the_whole_walk(spark, monkeypatch):
-    monkeypatch.setattr(recommend, "MATRIX_CELLS", 100)
+def test_suggestions_are_the_best_of_the_whole_walk(spark):
     owned = np.random.default_rng(1).random((40, 20)) < 0.3
     owned[:, 0] = owned[0] = True
     rows = [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)]
@@ -254,3 +253,12 @@ def test_suggestions_made_in_blocks_are_the_best_of_the_whole_walk(spark, monkey
         suggested[user].append(scores[user, item])
     for user, row in enumerate(owned):
         assert suggested[user] == pytest.approx(sorted(scores[user, ~row], reverse=True)[:3])
+
+
+def test_suggestions_from_a_large_catalogue_that_one_user_has_nearly_all_of(spark):
+    rows = [(user, [user, user + 1]) for user in range(5_000)] + [(-1, list(range(2, 5_001)))]
+    suggested = defaultdict(list)
+    for user, _, item in rows_of(recommend.suggest_items(frame(spark, "user bigint, items array<bigint>", rows), 3)):
+        suggested[user].append(item)
+    assert sorted(suggested[-1]) == [0, 1]
+    assert all(set(suggested[user][:2]) == {user - 1, user + 2} for user in range(30, 4_900))

@@ -23,7 +23,7 @@ def nth_smallest(rows: DataFrame, column: str, n: int) -> Any:
     if n <= TOP_K_ROWS:
         reached = values.orderBy(column).limit(n)
     else:
-        reached = _ranked(values.groupBy(column).count(), [], column).where(F.col("first_rank") <= n)
+        reached = ranked(values.groupBy(column).count(), [], column).where(F.col("first_rank") <= n)
     return reached.agg(F.max(column)).first()[0]
 
 
@@ -34,13 +34,13 @@ def exact_median(counts: DataFrame, keys: Sequence[str], column: str) -> DataFra
     """
     sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
     holds_a_middle = (2 * F.col("last_rank") >= F.col("size")) & (2 * F.col("first_rank") <= F.col("size") + 2)
-    middle = join_grouped(_ranked(counts, keys, column), sizes, list(keys)).where(holds_a_middle)
+    middle = join_grouped(ranked(counts, keys, column), sizes, list(keys)).where(holds_a_middle)
     # Shuffling the two rows that are left of a group frees the join to split a long one.
     return middle.hint("rebalance").groupBy(*keys).agg(F.avg(column).alias("median"))
 
 
-def _ranked(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The ranks that each distinct value occupies within its group."""
+def ranked(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """From each distinct value's `count`: the `first_rank` and `last_rank` that it occupies within its group."""
     order = [column]
     pieces = split_groups(counts, keys, order, find_long_groups(counts, keys)) if keys else split_table(counts, order)
     return with_neighbours(pieces, keys, order, order, weight=F.col("count")).select(

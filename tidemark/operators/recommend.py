@@ -4,100 +4,75 @@ An item's score is the chance of reaching it in a random walk from one of the us
 user and on to one of theirs, damped by the square root of its popularity (RP3-beta; Paudel et al.,
 2016). A user with very many items counts no more than any other.
 
-Tasks turn their users into rows of a 0/1 matrix, so learning and scoring are matrix products and no
-pairs of items are ever listed. The item-to-item matrix is broadcast in blocks of bounded size. One
-block serves up to 2,048 items, and more items take more passes.
+The model is a table of weighted links between items. Its size and the work grow with the histories
+alone, and the number of passes is fixed, however large the catalogue is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import union_all
-from tidemark.operators.schema import BIGINT, INT, no_rows, schema_of
-from tidemark.session import materialize
-
-# The most cells in any one matrix: 32 MB.
-MATRIX_CELLS = 2048 * 2048
-
-_SUGGESTIONS = schema_of(user=BIGINT, list_rank=INT, item=BIGINT)
-
-
-def suggest_items(histories: DataFrame, count: int) -> DataFrame:
-    """For rows of a `user` and their distinct `items`: the best `count` others, or all, by `list_rank`."""
-    histories = materialize(histories.select("user", "items"), "histories")
-    owners = histories.select(F.explode("items").alias("item")).groupBy("item").count()
-    catalog = owners.limit(MATRIX_CELLS + 1).toArrow().sort_by("item")
-    if catalog.num_rows > MATRIX_CELLS:
-        raise ValueError(f"cannot rank more than {MATRIX_CELLS} items")
-    if not catalog.num_rows:
-        return no_rows(histories.sparkSession, _SUGGESTIONS)
-
-    items, popularity = catalog["item"].to_numpy(), catalog["count"].to_numpy()
-    width = MATRIX_CELLS // len(items)
-    best = []
-    for start in range(0, len(items), width):
-        block = slice(start, start + width)
-        weights = _shared_users(histories, items, block) / popularity[:, None] / np.sqrt(popularity[block])
-        # Popularity decides among the items that no walk reaches.
-        weights += 1e-12 * popularity[block] / popularity.max()
-        best.append(_best_in_block(histories, items, block, weights, count))
-
-    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    return union_all(best).select("user", rank.alias("list_rank"), "item").where(F.col("list_rank") <= count)
-
-
-def _shared_users(histories: DataFrame, items: np.ndarray, block: slice) -> np.ndarray:
-    """For each item and each item of `block`, the users who have both, each weighing one over their items."""
-    matrices, shape = _user_matrices(items), (len(items), len(items[block]))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for _, owned in matrices(batches):
-            total += owned.T @ (owned[:, block] / owned.sum(axis=1, keepdims=True))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "weight": total.ravel()[cells]})
-
-    partial_sums = histories.mapInArrow(multiply, "cell bigint, weight double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    shared = np.zeros(shape)
-    shared.ravel()[sums["cell"].to_numpy()] = sums["weight"].to_numpy()
-    return shared
-
-
-def _best_in_block(histories: DataFrame, items: np.ndarray, block: slice, weights: np.ndarray, count: int) -> DataFrame:
-    matrices, model = _user_matrices(items), histories.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for users, owned in matrices(batches):
-            scores = np.where(owned[:, block] > 0, -np.inf, owned @ model.value)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            row, place = np.nonzero(np.isfinite(np.take_along_axis(scores, top, axis=1)))
-            column = top[row, place]
-            yield pa.record_batch({"user": users[row], "item": items[block][column], "score": scores[row, column]})
-
-    return histories.mapInArrow(score, "user bigint, item bigint, score double")
+from tidemark.operators.joins import join_grouped
+from tidemark.operators.ranks import ranked
+from tidemark.session import Scratch, materialize
 
 
-def _user_matrices(items: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """A function from a task's histories to chunks of users and their 0/1 matrices.
+def suggest_items(histories: DataFrame, count: int, reach: int = 20, links_per_item: int = 50) -> DataFrame:
+    """For rows of a `user` and their distinct integer `items`: the best `count` others, or all, by `list_rank`.
 
-    It is a closure, so that it travels to executors by value and they need not have this package.
+    Within a history, the walk goes from an item to the `reach` items before and after it in the order of their
+    ids, so a long history is not paired with itself. The model keeps each item's `links_per_item` strongest
+    links. Items that no walk reaches follow in the order of their popularity.
     """
-    users_per_chunk = MATRIX_CELLS // len(items)
-
-    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, users_per_chunk):
-                chunk = batch.slice(start, users_per_chunk)
-                rows = np.repeat(np.arange(chunk.num_rows), chunk["items"].value_lengths().to_numpy())
-                owned = np.zeros((chunk.num_rows, len(items)))
-                owned[rows, np.searchsorted(items, chunk["items"].flatten().to_numpy())] = 1
-                yield chunk["user"].to_numpy(), owned
-
-    return matrices
+    with Scratch(histories.sparkSession, "suggestion-model") as scratch:
+        histories = scratch.keep(histories.select("user", F.sort_array("items").alias("items")))
+        owned = histories.select("user", F.explode("items").alias("item"))
+        catalog = scratch.keep(_by_popularity(owned))
+        links = scratch.keep(_strongest_links(histories, catalog, reach, links_per_item))
+
+        reached = owned.join(links, "item").select("user", F.col("other").alias("item"), "weight")
+        # This many of the most popular items leave enough that the user does not have.
+        places = histories.select("user", F.explode(F.sequence(F.lit(1), F.size("items") + count)).alias("place"))
+        popular = places.join(catalog, "place").select("user", "item", "place")
+        candidates = (
+            reached.unionByName(popular, allowMissingColumns=True)
+            .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+            .groupBy("user", "item")
+            .agg(F.sum("weight").alias("score"), F.min("place").alias("place"), F.max("is_owned").alias("is_owned"))
+            .where(F.col("is_owned").isNull())
+        )
+        order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc_nulls_last("place"), "item")
+        listed = candidates.select("user", F.row_number().over(order).alias("list_rank"), "item")
+        return materialize(listed.where(F.col("list_rank") <= count), "suggestions")
+
+
+def _by_popularity(owned: DataFrame) -> DataFrame:
+    """Each `item` with its number of `owners` and its `place`, from 1."""
+    owners = owned.groupBy("item").agg((-F.count("*")).alias("fewer"))
+    places = ranked(owners.select(F.struct("fewer", "item").alias("entry"), F.lit(1).alias("count")), [], "entry")
+    return places.select("entry.item", (-F.col("entry.fewer")).alias("owners"), F.col("last_rank").alias("place"))
+
+
+def _strongest_links(histories: DataFrame, catalog: DataFrame, reach: int, links_per_item: int) -> DataFrame:
+    """The `weight` with which an `item` leads to an `other`."""
+
+    def near(item: Column, at: Column) -> Column:
+        first = F.greatest(at - reach, F.lit(0))
+        return F.struct(item.alias("item"), F.slice("items", first + 1, at + reach + 1 - first).alias("near"))
+
+    steps = histories.select(F.inline(F.transform("items", near))).select(
+        "item", _exact(1 / F.size("near")).alias("share"), F.explode("near").alias("other")
+    )
+    walks = steps.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.sum("share").alias("share"))
+    others = catalog.select(F.col("item").alias("other"), F.sqrt("owners").alias("damping"))
+    weighted = join_grouped(join_grouped(walks, others, "other"), catalog, "item").select(
+        "item", "other", _exact(F.col("share") / F.col("owners") / F.col("damping")).alias("weight")
+    )
+    strength = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight"), "other"))
+    return weighted.withColumn("strength", strength).where(F.col("strength") <= links_per_item).drop("strength")
+
+
+def _exact(share: Column) -> Column:
+    """A share as a decimal, whose sums do not depend on the order of their terms."""
+    return share.cast("decimal(18, 17)")
