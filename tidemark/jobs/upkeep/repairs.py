@@ -19,9 +19,10 @@ from tidemark.sinks.base import Target
 def propagate_user_deletes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Remove the users that were deleted at the source, and give them with the orders that still name them."""
     work, shop = Workspace(spark, work_dir), current_shop(spark, data_dir)
-    users = work.store("users", prior_shop(spark, data_dir).table("users"))
+    users = work.store("users", prior_shop(spark, data_dir).table("users"), "user_id")
     record = work.table("deleted_users", users.schema[:1])
     gone = propagate_deletes(users, shop.table("users"), "user_id", record)
+    users.retire_replaced_files()
     orders = shop.table("orders").groupBy("user_id").agg(F.count("*").alias("order_count"))
     return gone.select("user_id", "created", "last_updated").join(orders, "user_id", "left").fillna({"order_count": 0})
 

@@ -34,14 +34,17 @@ def keyed_upsert(
 ) -> DataFrame:
     """Store the extracts delivered before `batch_from`, upsert all later ones by order, and give the table."""
     extracts, in_batch = order_extracts(spark, data_dir), F.col("extracted_at") >= time_literal(batch_from)
-    table = Workspace(spark, work_dir).store("order_extracts", extracts.where(~in_batch))
+    table = Workspace(spark, work_dir).store("order_extracts", extracts.where(~in_batch), "order_id")
     table.upsert(extracts.where(in_batch), "order_id")
     shown = ("extract_id", "order_id", "order_progress_id", "total_price", "discountcode", "updated_at")
     return table.read().select(*shown)
 
 
 def upsert_touched_months(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Sync orders into a table stored by month, and report per month whether its files had to be rewritten."""
+    """Sync orders into a table stored by month, and report per month whether its files had to be rewritten.
+
+    The replaced files are deleted afterwards, so a month's folder holds its current rows and no others.
+    """
     work, spec = Workspace(spark, work_dir), ORDERS_BY_MONTH
     warehouse = replace(work.warehouse, partition_by={spec.target: "order_month"})
     table = warehouse.table(spec.target, spec.schema)
@@ -61,12 +64,15 @@ def upsert_touched_months(spark: SparkSession, data_dir: str, work_dir: str | No
             F.max(F.when(F.col("after"), F.col("updated_at"))).alias("last_updated"),
         )
     )
-    return files.groupBy("order_month").agg(
+    months = files.groupBy("order_month").agg(
         F.sum("rows_before").alias("rows_before"),
         F.sum("rows_after").alias("rows_after"),
         F.max("last_updated").alias("last_updated"),
         F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("rewritten"),
     )
+    report = work.store("months", months).read()
+    table.retire_replaced_files()
+    return report
 
 
 def compact_appended_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -32,11 +32,11 @@ class Workspace:
     def sync(self, source: Source, options: SyncOptions = SyncOptions()) -> Sync:
         return Sync(source, self.warehouse, self.staging, options)
 
-    def table(self, name: str, schema: StructType) -> ParquetTable:
-        return self.warehouse.table(name, schema)
+    def table(self, name: str, schema: StructType, key: str | None = None) -> ParquetTable:
+        return self.warehouse.table(name, schema, key)
 
-    def store(self, name: str, rows: DataFrame) -> ParquetTable:
-        """A new table that holds `rows`."""
-        table = self.table(name, rows.schema)
+    def store(self, name: str, rows: DataFrame, key: str | None = None) -> ParquetTable:
+        """A new table that holds `rows`, in ranges of `key` if that is given."""
+        table = self.table(name, rows.schema, key)
         table.append(rows)
         return table

@@ -3,11 +3,12 @@
 Spark cannot change rows in Parquet files, and overwriting a folder that it is reading loses the data.
 So a load only ever adds files, and then publishes a short list of the files that now make up the table:
 
-    <table>/data/[<partition column>=<value>/]load=<id>/part-*.parquet
+    <table>/data/[<partition column>=<value>/ | key_range=<number>/]load=<id>/part-*.parquet
     <table>/versions/<number>.json
 
 Readers see one list or the next and never a mix, and a load that stops early has changed nothing. An
-upsert rewrites just the files that hold one of its keys. A table must have one writer at a time.
+upsert rewrites just the files that hold one of its keys, and in a table that is stored in key ranges it opens
+no other folders than those of its keys. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
@@ -33,23 +34,40 @@ from tidemark.storage import Storage
 
 SMALL_FILE_BYTES = 32 * 2**20
 
+# With dense keys and rows of a hundred bytes, a range of this width is a few hundred megabytes.
+KEYS_PER_RANGE = 4_000_000
+
 _LOAD = "load"
+_RANGE = "key_range"
 _FILE = "_file"
 
 
 class ParquetTable:
     """A table at `path`, stored in one folder per value of `partition_by` if that is given.
 
-    A load that is given a `BatchId` does nothing if the table has had that batch.
+    `ranged_by`, an integer column and a width, stores it in one folder per range of that key instead. A table
+    that exists keeps the ranges it was made with. A load that is given a `BatchId` does nothing if the table
+    has had that batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        ranged_by: tuple[str, int] | None = None,
+    ):
+        if partition_by and ranged_by:
+            raise ValueError(f"{path} cannot have both partitions and key ranges")
         if partition_by is not None and partition_by not in schema.names:
             raise ValueError(f"{path} cannot be partitioned by {partition_by!r}, which is not one of its columns")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self.ranged_by = ranged_by
+        self._written: set[str] = set()
         self._data = f"{self.path}/data"
         self._storage = Storage(spark, path)
         self._versions = VersionLog(self._storage, f"{self.path}/versions")
@@ -69,12 +87,17 @@ class ParquetTable:
             stored = StructType.fromJson(version.schema).simpleString()
             if (stored, version.partition_by) != (self.schema.simpleString(), self.partition_by):
                 raise ValueError(f"{self.path} is stored as {stored}, partitioned by {version.partition_by}")
+            self.ranged_by = version.ranged_by and tuple(version.ranged_by)
         return version
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were in `version`. Later loads do not affect the result."""
         return self._read(self.version(version).files)
 
+    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """At least the stored rows that share a `key` with `rows`, from as few folders as the layout allows."""
+        return self._read(self._files_near(self.version(), rows, key))
+
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a version added and the rows that it removed, read from just the files concerned.
 
@@ -113,6 +136,12 @@ class ParquetTable:
         """Replace all rows. `rows` may be computed from this very table."""
         self._load(lambda _: Change([], loaded=self._write(rows)), batch)
 
+    def migrate(self, rows: DataFrame) -> None:
+        """Like `overwrite`, for a table that is stored with another schema. Readers get the old or the new one."""
+        base = self._versions.latest()
+        self.ranged_by = base.ranged_by and tuple(base.ranged_by)
+        self.publish(base.after(Change([], loaded=self._write(rows)), None))
+
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Merge the small files that many small loads leave. The rows stay the same."""
 
@@ -133,9 +162,15 @@ class ParquetTable:
             (needed if version.number > latest - max(1, keep_versions) else replaced).update(version.files)
         return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
 
+    def retire_replaced_files(self, keep_versions: int = 1) -> None:
+        """Delete those of `replaced_files` that were written through this object. Older ones are left to their owner."""
+        for path in set(self.replaced_files(keep_versions)) & {f"{self._data}/{file}" for file in self._written}:
+            self._storage.remove(path)
+
     def publish(self, version: Version) -> None:
         """The last step of every load, and the only one that readers can see."""
-        self._versions.add(replace(version, schema=self.schema.jsonValue(), partition_by=self.partition_by))
+        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "ranged_by": self.ranged_by}
+        self._versions.add(replace(version, **layout))
 
     def _load(self, write_files: Callable[[Version], Change], batch: BatchId | None = None) -> LoadCounts:
         base = self.version()
@@ -170,7 +205,10 @@ class ParquetTable:
         def with_file(files: Iterable[str]) -> DataFrame:
             return self._scan(files).withColumn(_FILE, F.col("_metadata.file_path"))
 
-        matches = keys.matching(with_file(base.files)).groupBy(_FILE).count()
+        near = self._files_near(base, keys.batch, keys.key, (keys.low, keys.high))
+        if not near:
+            return Change(base.files)
+        matches = keys.matching(with_file(near)).groupBy(_FILE).count()
         hits = {self._relative(unquote(file)): rows for file, rows in matches.collect()}
         if not hits:
             return Change(base.files)
@@ -182,10 +220,31 @@ class ParquetTable:
         kept = [file for file in base.files if file not in hits]
         return Change(kept, moved=self._write(survivors), removed_rows=sum(hits.values()))
 
+    def _files_near(self, version: Version, rows: DataFrame, key: str, bounds: tuple | None = None) -> list[str]:
+        """The files in the ranges of the keys of `rows`, whose least and greatest are `bounds` if those are known."""
+        folders = {file.partition("/")[0] for file in version.files}
+        if not self.ranged_by or self.ranged_by[0] != key or len(folders) < 2:
+            return version.files
+        numbers = {bound // self.ranged_by[1] for bound in bounds or ()}
+        if len(numbers) != 1:
+            numbers = {number for (number,) in rows.select(self._range_number()).distinct().collect()}
+        wanted = {f"{_RANGE}={number}" for number in numbers}
+        return [file for file in version.files if file.partition("/")[0] in wanted]
+
+    def _range_number(self) -> Column:
+        key, width = quoted(self.ranged_by[0]), self.ranged_by[1]
+        return F.expr(f"{key} DIV {width} - IF({key} % {width} < 0, 1, 0)")
+
+    @property
+    def _folder_column(self) -> str | None:
+        return _RANGE if self.ranged_by else self.partition_by
+
     def _write(self, rows: DataFrame, key: str | None = None) -> Written:
         rows = conform(rows, self.schema)
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
+        if self.ranged_by:
+            rows = rows.withColumn(_RANGE, self._range_number())
+        if self._folder_column:
+            rows = rows.hint("rebalance", self._folder_column)
         # Times are observed as text, which sorts as they do and can be stored in a version as it is.
         maxima = {name: F.max(quoted(name)) for name in names_of_type(self.schema, IntegralType)}
         maxima |= {name: F.max(quoted(name)).cast("string") for name in names_of_type(self.schema, TimestampNTZType)}
@@ -194,18 +253,20 @@ class ParquetTable:
         rows = rows.observe(seen, *counts, *[value.alias(f"max {name}") for name, value in maxima.items()])
 
         load_id = uuid.uuid4().hex
-        if self.partition_by:
+        if self._folder_column:
             folders = f"{self._data}/*/{_LOAD}={load_id}"
-            writer = rows.withColumn(_LOAD, F.lit(load_id)).write.partitionBy(self.partition_by, _LOAD)
+            writer = rows.withColumn(_LOAD, F.lit(load_id)).write.partitionBy(self._folder_column, _LOAD)
             writer.mode("append").parquet(self._data)
         else:
             folders = f"{self._data}/{_LOAD}={load_id}"
             rows.write.parquet(folders)
 
         totals = seen.get
+        files = [self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]]
+        self._written.update(files)
         return Written(
             load_id,
-            files=[self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]],
+            files=files,
             rows=totals["count"],
             greatest={name: value for name in maxima if (value := totals[f"max {name}"]) is not None},
             key_range=(totals.get("low"), totals.get("high")),
@@ -222,17 +283,23 @@ class ParquetTable:
         return reader.parquet(*[f"{self._data}/{file}" for file in sorted(files)])
 
     def _relative(self, path: str) -> str:
-        return "/".join(path.split("/")[-3 if self.partition_by else -2 :])
+        return "/".join(path.split("/")[-3 if self._folder_column else -2 :])
 
 
 @dataclass(frozen=True)
 class ParquetWarehouse:
-    """A folder of tables. `partition_by` names the partition column of those that have one."""
+    """A folder of tables. `partition_by` names the partition column of those that have one.
+
+    Any other that is asked for with an integer key is stored in ranges of `keys_per_range` keys.
+    """
 
     spark: SparkSession
     root: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    keys_per_range: int = KEYS_PER_RANGE
 
     def table(self, name: str, schema: StructType, key: str | None = None, run_id: str | None = None) -> ParquetTable:
         path = f"{self.root}/{check_folder_name(name)}"
-        return ParquetTable(self.spark, path, schema, self.partition_by.get(name))
+        is_ranged = name not in self.partition_by and key in names_of_type(schema, IntegralType)
+        ranged_by = (key, self.keys_per_range) if is_ranged else None
+        return ParquetTable(self.spark, path, schema, self.partition_by.get(name), ranged_by)

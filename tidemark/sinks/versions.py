@@ -44,7 +44,7 @@ class Change:
 class Version:
     """A table after one load. Version 0 is the table before its first.
 
-    schema, partition_by: how the table is laid out; the same in all its versions.
+    schema, partition_by, ranged_by: how the table is laid out. Only a migration changes the schema.
     files: the files that make up the table.
     loaded: those of them that hold the rows which this load brought.
     upsert_key: the key by which these rows replaced others, if they did.
@@ -55,6 +55,7 @@ class Version:
     number: int = 0
     schema: Mapping | None = None
     partition_by: str | None = None
+    ranged_by: tuple[str, int] | None = None
     files: list[str] = field(default_factory=list)
     loaded: list[str] = field(default_factory=list)
     upsert_key: str | None = None

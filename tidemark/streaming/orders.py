@@ -6,6 +6,7 @@ rely only on what earlier ones stored, so a sink may stop between any two of its
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -20,12 +21,14 @@ from tidemark.sinks.parquet import ParquetWarehouse
 from tidemark.sinks.versions import BatchId
 from tidemark.streaming.sinks import append_unseen, stored_for, upsert_newest
 
+DAYS_PER_FOLDER = 14
+
 
 class LandingSink:
     """Stores every extracted record exactly once in `landing`."""
 
     def __init__(self, warehouse: ParquetWarehouse):
-        self.landing = warehouse.table("order_extracts", schemas.ORDER_EXTRACTS)
+        self.landing = warehouse.table("order_extracts", schemas.ORDER_EXTRACTS, "extract_id")
 
     def __call__(self, records: DataFrame, batch: BatchId) -> None:
         append_unseen(self.landing, records, "extract_id", batch)
@@ -35,7 +38,7 @@ class CurrentOrdersSink:
     """Keeps each order's newest record in `orders`, mapped as a sync maps it, with its `extract_id`."""
 
     def __init__(self, warehouse: ParquetWarehouse):
-        self.orders = warehouse.table("current_orders", extended(ORDERS.schema, extract_id=BIGINT))
+        self.orders = warehouse.table("current_orders", extended(ORDERS.schema, extract_id=BIGINT), "order_id")
 
     def __call__(self, records: DataFrame, batch: BatchId) -> None:
         mapped = conform(ORDERS.mapping(records), self.orders.schema)
@@ -51,9 +54,11 @@ class DailyStatusSink:
 
     def __init__(self, warehouse: ParquetWarehouse, max_delay: timedelta = timedelta(hours=168)):
         self.max_delay = max_delay
-        self.set_aside = warehouse.table("uncounted_records", schemas.ORDER_EXTRACTS)
-        self.counted = warehouse.table(
-            "counted_records", schema_of(extract_id=BIGINT, order_id=BIGINT, change_date=DATE, order_progress_id=INT)
+        self.set_aside = warehouse.table("uncounted_records", schemas.ORDER_EXTRACTS, "extract_id")
+        self.counted = replace(warehouse, keys_per_range=DAYS_PER_FOLDER).table(
+            "counted_records",
+            schema_of(extract_id=BIGINT, order_id=BIGINT, change_date=DATE, day=INT, order_progress_id=INT),
+            "day",
         )
         self.counts = warehouse.table(
             "daily_status_counts",
@@ -63,11 +68,12 @@ class DailyStatusSink:
     def __call__(self, records: DataFrame, batch: BatchId) -> None:
         in_time = (F.col("extracted_at") - F.col("updated_at") <= self.max_delay).eqNullSafe(True)
         append_unseen(self.set_aside, records.where(~in_time), "extract_id", batch)
-        arrived = conform(records.where(in_time).withColumn("change_date", date_of("updated_at")), self.counted.schema)
-        append_unseen(self.counted, arrived, "extract_id", batch)
+        dated = {"change_date": date_of("updated_at"), "day": F.unix_date(date_of("updated_at"))}
+        arrived = conform(records.where(in_time).withColumns(dated), self.counted.schema)
+        append_unseen(self.counted, arrived, "extract_id", batch, near="day")
 
         # Distinct orders cannot be added up, so the days that the batch touches are counted again.
-        touched = stored_for(self.counted, arrived.select("change_date").distinct(), "change_date")
+        touched = stored_for(self.counted, arrived.select("day").distinct(), "day")
         counts = touched.groupBy("change_date", "order_progress_id").agg(
             F.count("*").alias("record_count"), F.count_distinct("order_id").alias("order_count")
         )

@@ -11,19 +11,22 @@ from tidemark.storage import Storage
 from tidemark.streaming.runner import Sink, catch_up, landed_files
 
 
-def replay(tables: Sequence[DataFrame], sink: Sink, folder: str, instalments: int = 2) -> None:
+def replay(
+    tables: Sequence[DataFrame], sink: Sink, folder: str, instalments: int = 2, max_bytes_per_batch: int = 256 << 20
+) -> None:
     """Deliver every row of `tables` to `sink` once, working in the new folder `folder`.
 
     Each table is a stream of its own, and the sink gets their rows together, with null in the columns
     that a row's table lacks. Rows land in instalments and in no particular order. The query is
-    stopped after each instalment and resumed from its checkpoint for the next.
+    stopped after each instalment and resumed from its checkpoint for the next. A micro-batch takes
+    about `max_bytes_per_batch` of each table's files.
     """
     spark = tables[0].sparkSession
     storage, stream = Storage(spark, folder), None
     for number, rows in enumerate(tables):
         dealt = rows.withColumn("instalment", (F.rand(number) * instalments).cast("int"))
         dealt.write.partitionBy("instalment").parquet(f"{folder}/{number}/pending")
-        landed = landed_files(spark, f"{folder}/{number}/landed", rows.schema)
+        landed = landed_files(spark, f"{folder}/{number}/landed", rows.schema, max_bytes_per_batch)
         stream = landed if stream is None else stream.unionByName(landed, allowMissingColumns=True)
 
     for instalment in range(instalments):

@@ -13,14 +13,19 @@ from tidemark.sinks.parquet import ParquetTable
 from tidemark.sinks.versions import BatchId
 
 
-def stored_for(table: ParquetTable, rows: DataFrame, key: str) -> DataFrame:
-    """At least the table's rows that share a key with `rows`. Joins start from these and not from the whole table."""
-    return KeySet.of(rows, key).candidates(table.read()) if table.version().files else table.read()
+def stored_for(table: ParquetTable, rows: DataFrame, key: str, near: str | None = None) -> DataFrame:
+    """At least the table's rows that share a key with `rows`. Joins start from these and not from the whole table.
 
+    If the table is stored in ranges of another column, in which rows with one key agree, `near` names it.
+    """
+    if not table.version().files:
+        return table.read()
+    return KeySet.of(rows, key).candidates(table.read_near(rows, near or key))
 
-def append_unseen(table: ParquetTable, rows: DataFrame, key: str, batch: BatchId) -> None:
+
+def append_unseen(table: ParquetTable, rows: DataFrame, key: str, batch: BatchId, near: str | None = None) -> None:
     """Append one copy of each row whose key the table does not have yet, however long ago it came."""
-    table.append(rows.dropDuplicates([key]).join(stored_for(table, rows, key), key, "left_anti"), batch)
+    table.append(rows.dropDuplicates([key]).join(stored_for(table, rows, key, near), key, "left_anti"), batch)
 
 
 def upsert_newest(table: ParquetTable, rows: DataFrame, key: str, order: Sequence[str], batch: BatchId) -> None:
