@@ -33,6 +33,7 @@ from tidemark.plans.repair import backfill, propagate_deletes, reload_ranges, se
 from tidemark.shop import schemas
 from tidemark.shop.data import current_shop, prior_shop
 from tidemark.shop.tables import ORDER_DETAILS, warehouse_tables
+from tidemark.sources.base import Source
 
 ITEMS = TableSpec(
     source="items",
@@ -50,7 +51,7 @@ def day(number: int):
 
 
 @dataclass
-class Items:
+class Items(Source):
     """A source with one table whose rows a test can change."""
 
     spark: SparkSession

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.jobs import all_jobs
 from tidemark.plans.config import load_config
-from tidemark.plans.repair import DEFAULT_RANGE_WIDTH, reload_ranges
+from tidemark.plans.repair import DEFAULT_RANGE_WIDTH, settle
 from tidemark.session import session_builder
 from tidemark.sinks.parquet import ParquetTable
 
@@ -70,9 +70,9 @@ def _sync(arguments: argparse.Namespace) -> None:
 
 def _reconcile(arguments: argparse.Namespace) -> None:
     sync, tables = load_config(_session(), arguments.config)
-    sync.run(*tables)
+    sync.check(*tables)
     for spec in tables:
-        _report(table=spec.target, reloaded_ranges=reload_ranges(sync, spec, arguments.width).count())
+        _report(table=spec.target, **asdict(settle(sync, spec, width=arguments.width)))
 
 
 def _compact(arguments: argparse.Namespace) -> None:

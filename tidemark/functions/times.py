@@ -6,7 +6,7 @@ moves the times that fall in a daylight-saving gap. These do not.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +15,13 @@ from tidemark.functions.nulls import empty_if_null
 
 WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def time_literal(time: datetime | None) -> Column:
-    """`time` as a constant that Spark can push down to a scan."""
+    """`time` as a constant that Spark can push down to a scan. One that has a zone gives an instant."""
+    if time is not None and time.tzinfo:
+        return F.lit(time.astimezone(UTC).isoformat()).cast("timestamp_ltz")
     return F.lit(None if time is None else time.isoformat()).cast("timestamp_ntz")
 
 
@@ -42,3 +46,14 @@ def month_of(time: Column | str) -> Column:
 def microseconds_between(start: Column, end: Column) -> Column:
     """The exact time from `start` to `end`, negative if `end` is the earlier."""
     return ((end - start).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+
+
+def clock_time(instant: Column | str, zone: str) -> Column:
+    """What the clocks of `zone` show at `instant`."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
+def utc_instant(time: Column) -> Column:
+    """The instant at which UTC clocks show `time`."""
+    return F.timestamp_micros(microseconds_between(time_literal(_EPOCH), time))

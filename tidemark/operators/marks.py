@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from functools import reduce
+from operator import or_
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,10 @@ from tidemark.functions.times import time_literal
 from tidemark.operators.ranks import nth_smallest
 from tidemark.operators.schema import named
 
+KeySpans = tuple[tuple[int, int], ...]
+
+LEAST_KEY = -(2**63)
+
 
 @dataclass(frozen=True)
 class HighWaterMark:
@@ -29,6 +36,12 @@ class HighWaterMark:
             return self
         return replace(self, last_updated=spark.range(1).select(F.localtimestamp()).first()[0])
 
+    def as_instant(self, zone: str) -> HighWaterMark:
+        """The mark with its time read as a clock time of `zone`. One that occurs twice means its earlier instant."""
+        if self.last_updated is None or self.last_updated.tzinfo:
+            return self
+        return replace(self, last_updated=self.last_updated.replace(tzinfo=ZoneInfo(zone), fold=0).astimezone(UTC))
+
     def rewound(self, lookback: timedelta) -> HighWaterMark:
         """The mark with its time set back, so that recent changes are read again."""
         if self.last_updated is None:
@@ -52,13 +65,15 @@ class ChangeFilter:
     """Which source rows lie beyond a mark.
 
     A table without a `changed` column is insert-only and goes by its key alone. `inclusive` also
-    takes rows stamped with exactly the mark's time.
+    takes rows stamped with exactly the mark's time. With `key_spans`, pairs of a least and a greatest
+    key, only the rows within them and those without a key are taken.
     """
 
     mark: HighWaterMark
     key: str
     changed: str | None = None
     inclusive: bool = False
+    key_spans: KeySpans | None = None
 
     @property
     def is_new(self) -> Column:
@@ -78,7 +93,10 @@ class ChangeFilter:
     @property
     def takes(self) -> Column:
         """True for new and changed rows; false or null for the others."""
-        return self.is_new | self.is_changed
+        beyond_mark, key = self.is_new | self.is_changed, named(self.key)
+        if self.key_spans is None:
+            return beyond_mark
+        return beyond_mark & reduce(or_, (key.between(*span) for span in self.key_spans), key.isNull())
 
     @property
     def reason(self) -> Column:

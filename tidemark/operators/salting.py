@@ -9,14 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.storage import Storage
-
 # A key is hot from this share of the rows on, so a table has at most a hundred.
 HOT_SHARE = 0.01
 SALTS = 64
@@ -24,16 +20,16 @@ SALTS = 64
 _SALT = "_salt"
 _TRACKED_KEYS = 4_096
 
-# Keys as common as that show just as well in this share of the rows. The joins themselves see every row.
-_COUNTED_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of the columns `on`. `row_id` is a column that tells their rows apart."""
+    """The hashes of the hot values of the columns `on`. `row_id` is a column that tells their rows apart.
+
+    Without such a column, rows are dealt out by their place in their partition.
+    """
 
     on: list[str]
-    row_id: str
+    row_id: str | None
     hashes: Sequence[int] = ()
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,17 +38,18 @@ class HotKeys:
             return rows.join(lookup, self.on, how)
         # Equal values hash alike only if their types are the same.
         is_hot = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in self.on]).isin(self.hashes)
-        salt = F.when(is_hot, F.pmod(F.hash(self.row_id), F.lit(SALTS))).otherwise(0)
+        row_id = F.col(self.row_id) if self.row_id else F.monotonically_increasing_id()
+        salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(SALTS))).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
         salted = rows.withColumn(_SALT, salt).join(lookup.withColumn(_SALT, every_salt), [*self.on, _SALT], how)
         return salted.drop(_SALT)
 
 
-def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str) -> list[HotKeys]:
+def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str | None) -> list[HotKeys]:
     """The hot values of each of `keys`, null included, from one pass with a frequent-items sketch.
 
-    The pass is saved for a table that is small enough to broadcast, and for one that is not read from
-    files, such as a database's. Their joins are left to adaptive execution.
+    The pass is saved only for a table that is known to be small enough to broadcast. As it reads `rows`
+    once more, those of a live database should be frozen first.
     """
     if not _is_large(rows):
         return [HotKeys(on, row_id) for on in keys]
@@ -60,8 +57,8 @@ def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str) -> list[HotKey
     def most_frequent(on: list[str]) -> Column:
         return F.call_function("approx_top_k", F.xxhash64(*on), F.lit(round(1 / HOT_SHARE)), F.lit(_TRACKED_KEYS))
 
-    total, *counts = rows.sample(_COUNTED_SHARE, seed=0).agg(F.count("*"), *map(most_frequent, keys)).first()
-    at_least = max(HOT_SHARE * total, SALTS * _COUNTED_SHARE)
+    total, *counts = rows.agg(F.count("*"), *map(most_frequent, keys)).first()
+    at_least = max(HOT_SHARE * total, SALTS)
     return [
         HotKeys(on, row_id, [value for value, count in frequent if count >= at_least])
         for on, frequent in zip(keys, counts)
@@ -69,7 +66,6 @@ def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str) -> list[HotKey
 
 
 def _is_large(rows: DataFrame) -> bool:
-    spark = rows.sparkSession
-    small = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sizes = (Storage(spark, path).size(path) for path in map(unquote, rows.inputFiles()))
-    return any(size_so_far > small for size_so_far in accumulate(sizes))
+    """By the optimizer's estimate, which for a source of unknown size is huge."""
+    small = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > max(small, 0)

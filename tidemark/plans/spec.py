@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StructType, TimestampNTZType
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StructType, TimestampNTZType, TimestampType
 
-from tidemark.operators.marks import ChangeFilter, HighWaterMark
-from tidemark.operators.schema import conform
+from tidemark.functions.times import clock_time
+from tidemark.operators.marks import ChangeFilter, HighWaterMark, KeySpans
+from tidemark.operators.schema import INT, conform, extended, in_order, named, names_of_type
 from tidemark.sinks.staging import check_folder_name
 from tidemark.sources.base import Needed, Source
 
@@ -23,12 +25,14 @@ class SpecError(ValueError):
 class Lookup(NamedTuple):
     """How a lookup table is reached: its integer column `key` matches `column` of `table`.
 
-    `table` is the source table or an earlier lookup. A database then sends just the rows that a batch needs.
+    `table` is the source table or an earlier lookup. A database then sends just the rows that a batch needs,
+    and of those the `columns` that are named, if any are.
     """
 
     key: str
     table: str
     column: str
+    columns: tuple[str, ...] = ()
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -44,7 +48,11 @@ class TableSpec:
     over. A table without change columns is insert-only.
 
     `mapping` turns source rows into rows that have the columns of `schema`. It is given the tables
-    named in `lookups` as keyword arguments.
+    named in `lookups` as keyword arguments. If it uses only some of the source table's columns,
+    `source_columns` names them.
+
+    A source may keep zoned times, its change column included, if `zone` names the warehouse's time
+    zone. The mapping is then given them as that zone's clock times.
     """
 
     source: str
@@ -56,6 +64,8 @@ class TableSpec:
     schema: StructType
     mapping: Callable[..., DataFrame] = unchanged
     lookups: Mapping[str, Lookup] = field(default_factory=dict)
+    source_columns: tuple[str, ...] = ()
+    zone: str | None = None
 
     def __post_init__(self) -> None:
         check_folder_name(self.target)
@@ -79,39 +89,74 @@ class TableSpec:
 
     def check(self, source: Source) -> None:
         """Make sure that the source fits this declaration, without reading a row."""
-        rows = source.table(self.source)
+        rows = self._localized(source.table(self.source))
         self._check_mark_columns("the source", rows.schema, self.source_key, self.source_changed)
-        lookups = {name: source.table(name) for name in self.lookups}
+        lookups = {name: self._localized(source.table(name)) for name in self.lookups}
         tables = {**lookups, self.source: rows}
         for name, lookup in self.lookups.items():
             if lookup.key not in lookups[name].columns or lookup.column not in tables[lookup.table].columns:
                 raise SpecError(f"{self.target}: the source lacks a column of {lookup}")
         try:
-            conform(self.mapping(rows.limit(0), **lookups), self.schema)
+            conform(self.mapping(rows.limit(0), **{name: lookups[name].limit(0) for name in lookups}), self.schema)
         except (AnalysisException, ValueError) as error:
             raise SpecError(f"{self.target}: the mapping does not give the declared schema: {error}") from error
 
-    def change_filter(self, mark: HighWaterMark, inclusive: bool = False) -> ChangeFilter:
+    def stamped(self, column: str, number: int) -> TableSpec:
+        """This declaration with one more column, which holds `number` in every row, such as that of the run."""
+
+        def mapping(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
+            return self.mapping(rows, **lookups).withColumn(column, F.lit(number))
+
+        return replace(self, schema=extended(self.schema, **{column: INT}), mapping=mapping)
+
+    def change_filter(
+        self, mark: HighWaterMark, inclusive: bool = False, key_spans: KeySpans | None = None
+    ) -> ChangeFilter:
         """The source rows beyond `mark`."""
-        return ChangeFilter(mark, self.source_key, self.source_changed, inclusive)
-
-    def target_rows(self, source: Source, mark: HighWaterMark | None = None, inclusive: bool = False) -> DataFrame:
-        """The batch that lies beyond `mark`, or else the whole source table, in the shape of the target."""
-        everything = ChangeFilter(HighWaterMark(), self.source_key)
-        selected: dict[str, ChangeFilter | Needed] = {
-            self.source: self.change_filter(mark, inclusive) if mark else everything
-        }
+        return ChangeFilter(mark, self.source_key, self.source_changed, inclusive, key_spans)
+
+    def source_mark(self, source: Source, mark: HighWaterMark) -> HighWaterMark:
+        """The target's `mark` in the source's kind of time."""
+        is_zoned = self.zone and self.source_changed in names_of_type(source.table(self.source).schema, TimestampType)
+        return mark.as_instant(self.zone) if is_zoned else mark
+
+    def target_rows(
+        self,
+        source: Source,
+        mark: HighWaterMark | None = None,
+        inclusive: bool = False,
+        key_spans: KeySpans | None = None,
+    ) -> DataFrame:
+        """The batch that lies beyond `mark`, or else the whole source table, in the shape of the target.
+
+        With `key_spans`, only rows with such keys leave the source, and only the lookup rows that they need.
+        """
+        changes = ChangeFilter(HighWaterMark(), self.source_key, key_spans=key_spans)
+        if mark:
+            changes = self.change_filter(self.source_mark(source, mark), inclusive, key_spans)
+
+        def taken(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+            rows = self._localized(in_order(rows, columns) if columns else rows)
+            # Joins look for hot keys before they run, and a live source must not be read twice for that.
+            return source.frozen(rows) if self.lookups else rows
+
         # The batch is fixed before its lookups are, so that no row is taken without what it refers to.
-        rows, lookups = source.extract(self.source, selected[self.source]), {}
+        rows, lookups = taken(source.extract(self.source, changes), self.source_columns), {}
+        selected: dict[str, ChangeFilter | Needed] = {self.source: changes}
         for name, lookup in self.lookups.items():
-            selected[name] = Needed(*lookup, selected[lookup.table])
-            lookups[name] = source.lookup(name, selected[name])
+            selected[name] = Needed(lookup.key, lookup.table, lookup.column, selected[lookup.table])
+            lookups[name] = taken(source.lookup(name, selected[name]), lookup.columns)
         return conform(self.mapping(rows, **lookups), self.schema)
 
+    def _localized(self, rows: DataFrame) -> DataFrame:
+        instants = names_of_type(rows.schema, TimestampType) if self.zone else []
+        return rows.withColumns({name: clock_time(named(name), self.zone) for name in instants}) if instants else rows
+
     def _check_mark_columns(self, side: str, schema: StructType, key: str, changed: str | None) -> None:
         types = {column.name: column.dataType for column in schema}
         # JDBC reports unsigned 64-bit keys as decimals without a fraction.
         if not (isinstance(types.get(key), IntegralType) or getattr(types.get(key), "scale", None) == 0):
             raise SpecError(f"{self.target}: {side} has no integer key column {key!r}")
         if changed is not None and not isinstance(types.get(changed), TimestampNTZType):
-            raise SpecError(f"{self.target}: {side} has no TIMESTAMP_NTZ change column {changed!r}")
+            hint = "; a zoned one needs `zone`" if isinstance(types.get(changed), TimestampType) else ""
+            raise SpecError(f"{self.target}: {side} has no TIMESTAMP_NTZ change column {changed!r}{hint}")

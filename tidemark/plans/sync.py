@@ -9,8 +9,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.marks import HighWaterMark, cap_new_rows
+from tidemark.operators.marks import LEAST_KEY, ChangeFilter, HighWaterMark, cap_new_rows
+from tidemark.operators.schema import named
 from tidemark.plans.spec import SpecError, TableSpec
+from tidemark.session import materialize
 from tidemark.sinks.base import LoadCounts, Target, Warehouse
 from tidemark.sinks.staging import StagingArea, check_folder_name, new_run_id
 from tidemark.sources.base import Source
@@ -26,6 +28,7 @@ class SyncOptions:
     lookback: read changes again from this long before the mark, to catch those that committed late.
     inclusive: also take changes stamped with exactly the mark's time.
     max_new_rows: leave new rows beyond this number to later runs. Changed rows are never held back.
+        What a run fetches then grows with this number and not with the backlog.
     clock_fallback: if the target has rows but no change time, take changes from the warehouse's
         present time on. By default every row that has a change time is taken then.
     """
@@ -86,18 +89,23 @@ class Sync:
         self.check(*specs)
         return [self._run_table(spec, run_id) for spec in specs]
 
-    def drain(self, *specs: TableSpec) -> list[SyncResult]:
+    def drain(self, *specs: TableSpec, run_column: str | None = None) -> list[SyncResult]:
         """Work off each table's backlog, running again and again until a run finds nothing.
 
         On a source whose writes never pause for the length of a run, that never happens.
+        With `run_column`, the targets have a column of that name for the number of the run, from 1.
         """
-        self.check(*specs)
+
+        def for_run(spec: TableSpec, number: int) -> TableSpec:
+            return spec.stamped(run_column, number) if run_column else spec
+
+        self.check(*(for_run(spec, 1) for spec in specs))
         results = []
         for spec in specs:
-            runs = [self._run_table(spec, new_run_id())]
+            runs = [self._run_table(for_run(spec, 1), new_run_id())]
             # A look-back always finds rows. Then it is a mark that stood still that ends the backlog.
             while runs[-1].batch_rows and (len(runs) == 1 or runs[-1].mark != runs[-2].mark):
-                runs.append(self._run_table(spec, new_run_id()))
+                runs.append(self._run_table(for_run(spec, len(runs) + 1), new_run_id()))
             results += runs
         return results
 
@@ -139,8 +147,17 @@ class Sync:
 
 def batch_beyond(spec: TableSpec, source: Source, mark: HighWaterMark, options: SyncOptions) -> DataFrame:
     """The mapped rows that `options` select from `source` for a target that stands at `mark`."""
-    batch = spec.target_rows(source, mark.rewound(options.lookback), options.inclusive)
-    if options.max_new_rows is None:
-        return batch
-    # The cap follows the mapping, or a stretch of rows that the lookups drop would stall the sync.
-    return cap_new_rows(batch, spec.target_key, mark, options.max_new_rows)
+    since, cap = spec.source_mark(source, mark).rewound(options.lookback), options.max_new_rows
+    if cap is None:
+        return spec.target_rows(source, since, options.inclusive)
+
+    # The cap counts mapped rows, or a stretch that the lookups drop would stall the sync. So the source is
+    # asked for a little more than the cap, and for twice as much again for as long as too few rows survive.
+    window, is_new = cap + cap // 4, ChangeFilter(mark, spec.target_key).is_new
+    while True:
+        last_key = source.nth_new_key(spec.source, spec.change_filter(since), window)
+        spans = None if last_key is None else ((LEAST_KEY, last_key),)
+        batch = materialize(spec.target_rows(source, since, options.inclusive, spans), "capped-batch")
+        if last_key is None or batch.where(is_new & named(spec.target_key).isNotNull()).count() >= cap:
+            return cap_new_rows(batch, spec.target_key, mark, cap)
+        window *= 2

@@ -4,8 +4,8 @@ All lookups are inner joins. A line that misses one is dropped, a line that matc
 twice, and a null matches nothing.
 
 The lookups grow with the shop, so none is forced into a broadcast. The three that describe stock are
-joined among themselves first, which has the lines shuffled twice instead of four times. In both of
-those joins the lines of a best-selling product or an enormous order are spread over many tasks.
+joined among themselves first, which has the lines shuffled twice instead of four times. The lines of a
+best-selling product or an enormous order, and the costs of a much-repeated code, are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tidemark.sources.base import Source
 
 STOCK_KEY = ["product_id", "option_id"]
 COST_KEY = ["collection_id", "sku"]
+LINE_COLUMNS = ("order_detail_id", "order_id", *STOCK_KEY, "price")
 
 # The columns of an order that its lines' amounts and date are computed from.
 ORDER_TERMS = ["total_price", "discount", "vat", "added"]
@@ -30,13 +31,15 @@ ORDER_TERMS = ["total_price", "discount", "vat", "added"]
 
 def listed_options(products: DataFrame, product_options: DataFrame) -> DataFrame:
     """The options of listed products: `product_id`, `option_id`, `sku` and `collection_id`."""
-    options = product_options.withColumnRenamed("id", "option_id")
-    return options.join(products.withColumnRenamed("id", "product_id"), "product_id")
+    options = product_options.select(F.col("id").alias("option_id"), "product_id", "sku")
+    return options.join(_collections_of(products), "product_id")
 
 
 def costed_stock(products: DataFrame, product_options: DataFrame, product_collection: DataFrame) -> DataFrame:
     """The listed options, once for each `cost_price` that their code has in their product's collection."""
-    return listed_options(products, product_options).join(product_collection, COST_KEY)
+    costs = product_collection.select(*COST_KEY, "cost_price")
+    [by_code] = find_hot_keys(costs, COST_KEY, row_id=None)
+    return by_code.join(costs, listed_options(products, product_options))
 
 
 def stock_of(shop: Source) -> DataFrame:
@@ -52,7 +55,7 @@ def match_lines(lines: DataFrame, orders: DataFrame, stock: DataFrame, how: str
 
 def collection_sales(shop: Source) -> DataFrame:
     """The lines that have an order and a product in a collection, with both. Options and costs play no part."""
-    products = shop.table("products").withColumnRenamed("id", "product_id").where(F.col("collection_id").isNotNull())
+    products = _collections_of(shop.table("products")).where(F.col("collection_id").isNotNull())
     return match_lines(shop.table("order_details"), shop.table("orders"), products)
 
 
@@ -90,5 +93,15 @@ def order_line_facts(
     product_collection: DataFrame,
     money: DataType = DOUBLE,
 ) -> DataFrame:
-    stock = costed_stock(products, product_options, product_collection)
-    return fact_rows(match_lines(lines, orders, stock), money)
+    """The fact rows of `lines`. Whatever other columns the five tables have, only those of the fact are read."""
+    return priced_lines(lines, orders, costed_stock(products, product_options, product_collection), money)
+
+
+def priced_lines(lines: DataFrame, orders: DataFrame, stock: DataFrame, money: DataType = DOUBLE) -> DataFrame:
+    """`order_line_facts` for stock that is costed already."""
+    lines = lines.select(*LINE_COLUMNS)
+    return fact_rows(match_lines(lines, orders.select("order_id", *ORDER_TERMS), stock), money)
+
+
+def _collections_of(products: DataFrame) -> DataFrame:
+    return products.select(F.col("id").alias("product_id"), "collection_id")

@@ -13,7 +13,7 @@ from tidemark.operators.schema import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
 from tidemark.plans.spec import Lookup, TableSpec
 from tidemark.shop import schemas
 from tidemark.shop.codes import gender_label, payment_method
-from tidemark.shop.order_lines import order_line_facts
+from tidemark.shop.order_lines import COST_KEY, LINE_COLUMNS, ORDER_TERMS, order_line_facts
 
 
 def map_users(users: DataFrame) -> DataFrame:
@@ -106,11 +106,12 @@ def order_details_table(money: DataType = DOUBLE) -> TableSpec:
             updated=TIME,
         ),
         mapping=partial(order_line_facts, money=money),
+        source_columns=LINE_COLUMNS,
         lookups={
-            "orders": Lookup("order_id", "order_details", "order_id"),
-            "products": Lookup("id", "order_details", "product_id"),
-            "product_options": Lookup("product_id", "order_details", "product_id"),
-            "product_collection": Lookup("collection_id", "products", "collection_id"),
+            "orders": Lookup("order_id", "order_details", "order_id", ("order_id", *ORDER_TERMS)),
+            "products": Lookup("id", "order_details", "product_id", ("id", "collection_id")),
+            "product_options": Lookup("product_id", "order_details", "product_id", ("id", "product_id", "sku")),
+            "product_collection": Lookup("collection_id", "products", "collection_id", (*COST_KEY, "cost_price")),
         },
     )
 

@@ -39,6 +39,13 @@ class DatabaseTable:
         self._dialect = database.dialect
         self._quoted = database.dialect.quote(name)
 
+    @classmethod
+    def new(cls, database: Database, name: str, schema: StructType, key: str) -> DatabaseTable:
+        """A table that must not exist yet, for a job that would otherwise change somebody's rows."""
+        if database.has_table(name):
+            raise FileExistsError(f"the database already has a table {name!r}")
+        return cls(database, name, schema, key)
+
     def read(self) -> DataFrame:
         if not self.database.has_table(self.name):
             return no_rows(self.database.spark, self.schema)
@@ -87,7 +94,7 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame, join_key: str | None = None) -> Iterator[str]:
         """The quoted name of a table holding `rows`, which has the target's types but times as text."""
         if not self.database.has_table(self.name):
-            self.database.write(no_rows(self.database.spark, self.schema), self.name, "errorifexists")
+            self.database.execute(self.database.create_statement(self.name, self.schema))
             self._index(self._quoted, self.key)
 
         name = f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]

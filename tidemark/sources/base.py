@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from tidemark.operators.marks import ChangeFilter
+from tidemark.operators.ranks import nth_smallest
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,8 @@ class Needed:
 
 
 class Source(Protocol):
+    """A source of files that stand still can inherit `nth_new_key` and `frozen`."""
+
     def table(self, name: str) -> DataFrame:
         """A whole table. Asking for it reads no rows, so this also serves to check its columns."""
 
@@ -29,3 +32,12 @@ class Source(Protocol):
 
     def lookup(self, name: str, needed: Needed) -> DataFrame:
         """At least the `needed` rows of a table. A source gives more if leaving them out gains nothing."""
+
+    def nth_new_key(self, name: str, changes: ChangeFilter, n: int) -> int | None:
+        """The `n`-th smallest key beyond the mark, found without fetching rows. None if there are fewer."""
+        new = self.table(name).where(changes.is_new).dropna(subset=[changes.key])
+        return nth_smallest(new, changes.key, n) if new.count() >= n else None
+
+    def frozen(self, rows: DataFrame) -> DataFrame:
+        """Rows of this source in a form that can be read again, with the same result and at no cost to the source."""
+        return rows

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, TimestampType
 
+from tidemark.functions.times import utc_instant
 from tidemark.operators.schema import named, names_of_type
 from tidemark.sources.dialects import Dialect, dialect_of
 from tidemark.sources.key_ranges import balanced_upper_keys
@@ -46,20 +47,26 @@ class Database:
         self._url = url
         self._options = dict(options or {})
 
+    def with_options(self, **options: str) -> Database:
+        """The same database, reached with further options."""
+        return Database(self.spark, self._url, self._options | options, self.connections, self.dialect)
+
     def query(self, sql: str, slices: Sequence[str] = ()) -> DataFrame:
         """Have the database evaluate `sql`, and give its result with the types that it reports.
 
         With `slices`, disjoint conditions on the result's columns, each gets a connection of its own.
         """
         result = self._read(sql, slices)
-        times = names_of_type(result.schema, TimestampNTZType)
-        if not times:
-            return result
-        as_text = self.select_list(result.schema, self.dialect.time_to_text)
         # Casting with `try_cast` makes nulls of the all-zero dates that some databases allow.
-        return self._read(f"SELECT {as_text} FROM ({sql}) typed", slices).withColumns(
-            {name: named(name).try_cast("timestamp_ntz") for name in times}
-        )
+        times = {name: named(name).try_cast("timestamp_ntz") for name in names_of_type(result.schema, TimestampNTZType)}
+        instants = {
+            name: utc_instant(named(name).try_cast("timestamp_ntz"))
+            for name in names_of_type(result.schema, TimestampType)
+        }
+        if not times and not instants:
+            return result
+        as_text = self.select_list(result.schema, self.dialect.time_to_text, self.dialect.instant_to_utc)
+        return self._read(f"SELECT {as_text} FROM ({sql}) typed", slices).withColumns(times | instants)
 
     def read_table(self, table: str, key: str, condition: str = EVERY_ROW) -> DataFrame:
         """The rows of `table` that meet `condition`, each fetched once by one of the connections.
@@ -80,16 +87,35 @@ class Database:
 
     def execute(self, *statements: str) -> list[int]:
         """Run `statements` in one transaction and give the number of rows that each affected."""
+        with self.transaction() as statement:
+            return [statement.executeUpdate(sql) for sql in statements]
+
+    @contextmanager
+    def transaction(self) -> Iterator[Any]:
+        """A JDBC statement whose work is committed when the block ends, and rolled back if it fails."""
         with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as statement:
-                    counts = [statement.executeUpdate(sql) for sql in statements]
+                    yield statement
                 connection.commit()
             except BaseException:
                 connection.rollback()
                 raise
-        return counts
+
+    def create_statement(self, table: str, schema: StructType) -> str:
+        """The statement that makes an empty table: Spark's choice of types, but times keep their microseconds."""
+        jvm = self.spark._jvm.org.apache.spark.sql
+        spark_dialect = jvm.jdbc.JdbcDialects.get(self._url)
+
+        def column_type(kind: DataType) -> str:
+            if isinstance(kind, TimestampNTZType):
+                return self.dialect.time_type
+            parsed = jvm.types.DataType.fromJson(kind.json())
+            return jvm.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, spark_dialect).databaseTypeDefinition()
+
+        columns = ", ".join(f"{self.dialect.quote(column.name)} {column_type(column.dataType)}" for column in schema)
+        return f"CREATE TABLE {self.dialect.quote(table)} ({columns})"
 
     def has_table(self, name: str) -> bool:
         """Whether the connection's default schema has a table called exactly `name`."""
@@ -102,13 +128,21 @@ class Database:
                     return True
         return False
 
-    def select_list(self, schema: StructType, time_template: str) -> str:
-        """The columns of `schema` for a SELECT, with the times among them put through a template."""
-        times, quote = names_of_type(schema, TimestampNTZType), self.dialect.quote
-        return ", ".join(
-            f"{time_template.format(quote(name))} AS {quote(name)}" if name in times else quote(name)
-            for name in schema.names
-        )
+    def select_list(self, schema: StructType, time_template: str, instant_to_time: str | None = None) -> str:
+        """The columns of `schema` for a SELECT, with the times among them put through a template.
+
+        With `instant_to_time`, zoned times go through that template and then through the other.
+        """
+
+        def selected(column: StructField) -> str:
+            name = self.dialect.quote(column.name)
+            if isinstance(column.dataType, TimestampNTZType):
+                return f"{time_template.format(name)} AS {name}"
+            if isinstance(column.dataType, TimestampType) and instant_to_time:
+                return f"{time_template.format(instant_to_time.format(name))} AS {name}"
+            return name
+
+        return ", ".join(map(selected, schema))
 
     def _read(self, sql: str, slices: Sequence[str]) -> DataFrame:
         options = {**_DEFAULT_OPTIONS, **self._options}
@@ -127,6 +161,13 @@ class Database:
         return loader.loadClass(self._options["driver"]).newInstance().connect(self._url, properties)
 
 
+@contextmanager
+def given_or_embedded(spark: SparkSession, database: Database | None) -> Iterator[Database]:
+    """`database`, or else an embedded one for the length of the block."""
+    with nullcontext(database) if database else embedded_database(spark) as chosen:
+        yield chosen
+
+
 @contextmanager
 def embedded_database(spark: SparkSession, connections: int = DEFAULT_CONNECTIONS) -> Iterator[Database]:
     """A new in-memory Derby database that is dropped on exit, for trying jobs out without a server.

@@ -2,6 +2,7 @@
 
 Wall-clock times cross the connection as text in both directions. JDBC's own timestamps pass through
 the JVM's time zone, which shifts them and cannot tell the two halves of a repeated hour apart.
+Zoned times cross it as the text of their time in UTC.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ class Dialect:
     time_to_text: str = f"CAST({{0}} AS CHAR({TIME_TEXT_LENGTH}))"
     text_to_time: str = "CAST(NULLIF({0}, '') AS TIMESTAMP)"
     text_column: str = f"CAST({{0}} AS VARCHAR({TIME_TEXT_LENGTH}))"
+    instant_to_utc: str = "({0} AT TIME ZONE 'UTC')"
+    utc_to_instant: str = "({0} AT TIME ZONE 'UTC')"
+    time_type: str = "TIMESTAMP(6)"
+    first_rows: str = "FETCH FIRST {0} ROWS ONLY"
     clock: str = "LOCALTIMESTAMP"
     create_empty_copy: str = "CREATE TABLE {copy} AS SELECT {columns} FROM {table} WHERE 1 = 0"
     needs_indexes: bool = False
@@ -43,6 +48,10 @@ _BACKTICK_DIALECT = Dialect(
     quote_mark="`",
     text_to_time="CAST(NULLIF({0}, '') AS DATETIME(6))",
     text_column=f"CAST({{0}} AS CHAR({TIME_TEXT_LENGTH}))",
+    instant_to_utc="CONVERT_TZ({0}, @@session.time_zone, '+00:00')",
+    utc_to_instant="CONVERT_TZ({0}, '+00:00', @@session.time_zone)",
+    time_type="DATETIME(6)",
+    first_rows="LIMIT {0}",
     clock="LOCALTIMESTAMP(6)",
 )
 
@@ -51,6 +60,10 @@ _DIALECTS = {
     "derby": Dialect(
         time_to_text=_derby_time_to_text(),
         text_to_time="TIMESTAMP(NULLIF({0}, ''))",
+        # Derby has no zoned type, so a column that is read as instants holds UTC.
+        instant_to_utc="{0}",
+        utc_to_instant="{0}",
+        time_type="TIMESTAMP",
         clock="CURRENT_TIMESTAMP",
         create_empty_copy="CREATE TABLE {copy} AS SELECT {columns} FROM {table} WITH NO DATA",
         needs_indexes=True,

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.operators.marks import ChangeFilter
-from tidemark.sources.base import Needed
+from tidemark.sources.base import Needed, Source
 
 
 @dataclass(frozen=True)
-class ParquetSource:
+class ParquetSource(Source):
     """Reads table `t` from `<folder>/t.parquet`, or from the name that `file_names` gives it.
 
     A table listed in `schemas` is read with that schema, and any other with the one in its files.

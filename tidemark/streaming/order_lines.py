@@ -10,7 +10,7 @@ from tidemark.operators.joins import KeySet
 from tidemark.operators.merge import union_all
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
-from tidemark.shop.order_lines import fact_rows, line_amounts, match_lines
+from tidemark.shop.order_lines import line_amounts, priced_lines
 from tidemark.shop.tables import ORDER_DETAILS
 from tidemark.sinks.parquet import ParquetWarehouse
 from tidemark.sinks.versions import BatchId
@@ -30,11 +30,11 @@ class OrderLineFactSink:
     def __init__(self, warehouse: ParquetWarehouse, orders: DataFrame, stock: DataFrame):
         self.orders = orders
         self.stock = stock
-        self.facts = warehouse.table(ORDER_DETAILS.target, ORDER_DETAILS.schema)
+        self.facts = warehouse.table(ORDER_DETAILS.target, ORDER_DETAILS.schema, "order_detail_id")
         self.unmatched = warehouse.table("unmatched_lines", schemas.ORDER_DETAILS)
 
     def __call__(self, lines: DataFrame, batch: BatchId) -> None:
-        self.facts.append(fact_rows(match_lines(lines, self.orders, self.stock)), batch)
+        self.facts.append(priced_lines(lines, self.orders, self.stock), batch)
         loaded = stored_for(self.facts, lines, "order_detail_id")
         self.unmatched.append(lines.join(loaded, "order_detail_id", "left_anti"), batch)
 
@@ -47,9 +47,9 @@ class LinesAwaitOrdersSink:
     """
 
     def __init__(self, warehouse: ParquetWarehouse):
-        self.terms = warehouse.table("order_terms", _TERMS)
-        self.waiting = warehouse.table("waiting_lines", _LINE)
-        self.lines = warehouse.table("priced_lines", _PRICED_LINE)
+        self.terms = warehouse.table("order_terms", _TERMS, "order_id")
+        self.waiting = warehouse.table("waiting_lines", _LINE, "order_id")
+        self.lines = warehouse.table("priced_lines", _PRICED_LINE, "order_id")
 
     def __call__(self, rows: DataFrame, batch: BatchId) -> None:
         records = conform(rows.where(F.col("extract_id").isNotNull()), _TERMS)
@@ -57,12 +57,12 @@ class LinesAwaitOrdersSink:
         upsert_newest(self.terms, records, "order_id", schemas.EXTRACT_ORDER, batch)
         terms = stored_for(self.terms, rows, "order_id")
 
-        earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
-        reopened = KeySet.of(records, "order_id").matching(earlier)
-        affected = arrived.unionByName(reopened)
+        # Orders are restated whole, so that both tables are only opened in the key ranges of the batch.
+        earlier = union_all(conform(table.read_near(rows, "order_id"), _LINE) for table in (self.waiting, self.lines))
+        affected = arrived.unionByName(KeySet.of(rows, "order_id").matching(earlier))
         amounts = {**line_amounts(), "price": zero_if_null("price")}
         priced = affected.join(terms, "order_id").dropDuplicates(["order_detail_id"]).withColumns(amounts)
-        self.lines.upsert(priced, "order_detail_id", batch)
+        self.lines.upsert(priced, "order_id", batch)
 
         self.waiting.delete(records, "order_id")
         self.waiting.append(arrived.join(terms, "order_id", "left_anti"), batch)
