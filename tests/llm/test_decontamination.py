@@ -6,7 +6,9 @@ from tests.llm.support import by_id, documents, prose
 from tidemark.llm import decontamination
 
 # The questions are made up for the test.
-QUESTION = "{0} walks {1} {2} to the market and {3} walks {4} {2} to the lake, so how much farther does {5} walk than {6}?"
+QUESTION = (
+    "{0} walks {1} {2} to the market and {3} walks {4} {2} to the lake, so how much farther does {5} walk than {6}?"
+)
 ITEM = QUESTION.format("Anna", "12", "miles", "Boris", "three", "Anna", "Boris")
 SHORT_ITEM = "which river runs through the capital"
 

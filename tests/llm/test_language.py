@@ -12,12 +12,13 @@ LABELLED = "lang string, text string"
 
 def test_clear_texts_are_named_and_unclear_ones_rejected(spark):
     rows = [(lang, prose(n, 100, letters)) for lang, letters in ALPHABETS.items() for n in range(60)]
-    dictionaries = learn_dictionaries(spark.createDataFrame([*rows, *rows[:5], (None, "x"), ("no", None), ("no", "1")], LABELLED))
+    odd = [*rows[:5], (None, "x"), ("no", None), ("no", "1")]
+    dictionaries = learn_dictionaries(spark.createDataFrame(rows + odd, LABELLED))
     assert set(dictionaries) == set(ALPHABETS)
     assert dictionaries == learn_dictionaries(spark.createDataFrame(rows[::-1], LABELLED))
 
     known = {lang: " ".join(text for own, text in rows[::7] if own == lang) for lang in ALPHABETS}
-    texts = [known["aa"], known["zz"].upper(), known["aa"][:500] + known["zz"] * 9, prose(1, 300, "ghijk"), "q", "12 + 3"]
+    texts = [known["aa"], known["zz"].upper(), known["aa"][:500] + known["zz"] * 9, prose(1, 300, "ghijk"), "q", "12"]
     found = sorted(identify_languages(documents(spark, texts), dictionaries).collect())
     expected = [("aa", False), ("zz", False), ("zz", False), ("aa", True), ("aa", True), ("und", True)]
     assert [(row.lang_pred, row.rejected) for row in found] == expected

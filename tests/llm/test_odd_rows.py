@@ -15,7 +15,8 @@ ROWS = [(0, None), (1, ""), (2, " \n\t"), (3, SHORT), (3, SHORT), (None, SHORT),
 
 def decontaminate(docs):
     items = [(1, SHORT), (1, SHORT), (None, SHORT), (2, None), (3, "")]
-    return decontamination.find_contamination(docs, docs.sparkSession.createDataFrame(items, "item_id long, text string"))
+    benchmark = docs.sparkSession.createDataFrame(items, "item_id long, text string")
+    return decontamination.find_contamination(docs, benchmark)
 
 
 # Each operator, one of its findings, and that finding for each of ROWS.
@@ -43,7 +44,8 @@ CASES = {
 @pytest.mark.parametrize("name", CASES)
 def test_odd_rows_and_clashing_columns(spark, name):
     operator, finding, expected = CASES[name]
-    docs = spark.createDataFrame([(*row, place) for place, row in enumerate(ROWS)], "doc_id long, text string, place int")
+    placed = [(*row, place) for place, row in enumerate(ROWS)]
+    docs = spark.createDataFrame(placed, "doc_id long, text string, place int")
     extra = {column: F.lit("mine") for column in [*CLASHING, finding]} | {"a.b": F.create_map(F.lit(1), F.lit(2))}
     rows = sorted(operator(docs.withColumns(extra)).collect(), key=lambda row: row.place)
     assert [row[finding] for row in rows] == expected

@@ -11,7 +11,8 @@ from tidemark.llm.jobs import load_piece_model, read_table
 from tidemark.llm.piece_models import PieceModel
 from tidemark.llm.pieces import decode_tokens, encode_texts
 
-ODD_TEXTS = ["", " ", "a  b", " " * 40 + "x\n\n y", "\0\t\r\n", "😀𝔘 漢字 ภาษาไทย", "don't.”Stop,!?\n,", "a" * 3000, "<s> <0x41>"]
+ODD_TEXTS = ["", " ", "a  b", " " * 40 + "x\n\n y", "\0\t\r\n"]
+ODD_TEXTS += ["😀𝔘 漢字 ภาษาไทย", "don't.”Stop,!?\n,", "a" * 3000, "<s> <0x41>"]
 
 
 def field(number: int, content: bytes) -> bytes:
@@ -20,7 +21,7 @@ def field(number: int, content: bytes) -> bytes:
 
 def write_unigram_model(path, pieces: list[tuple[str, float, int]]) -> None:
     """A model file with a made-up vocabulary."""
-    entries = (field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]) for text, score, kind in pieces)
+    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     path.write_bytes(b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity")))
 
 
@@ -38,8 +39,9 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, small_data):
 
 def test_a_unigram_model_gets_the_best_scoring_pieces(spark, tmp_path):
     draw = random.Random(1)
-    spellings = {*"▁abc", *("▁" * draw.randrange(2) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60))}
-    write_unigram_model(tmp_path / "m.model", [("<unk>", 0, 2), *((s, -draw.uniform(1, 9), 1) for s in sorted(spellings))])
+    spellings = {"▁" * draw.randrange(2) + "".join(draw.choices("abc", k=draw.randint(1, 4))) for _ in range(60)}
+    pieces = [(spelling, -draw.uniform(1, 9), 1) for spelling in sorted(spellings | set("▁abc"))]
+    write_unigram_model(tmp_path / "m.model", [("<unk>", 0, 2), *pieces])
     texts = [" ".join("".join(draw.sample("abcabcxy", draw.randint(1, 8))) for _ in range(5)) for _ in range(100)]
     model = PieceModel.load(tmp_path / "m.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
@@ -51,7 +53,8 @@ def test_a_unigram_model_gets_the_best_scoring_pieces(spark, tmp_path):
 def test_odd_ids_decode(spark):
     model = load_piece_model()
     word, broken = model.pieces.index("▁the"), model.pieces.index("<0xFF>")
-    rows = spark.createDataFrame([(None,), ([],), ([1, word, 2],), ([word, None, -1, 10**6],), ([broken],)], "token_ids array<int>")
+    id_lists = [None, [], [1, word, 2], [word, None, -1, 10**6], [broken]]
+    rows = spark.createDataFrame([(ids,) for ids in id_lists], "token_ids array<int>")
     assert [row.text for row in decode_tokens(rows, model).collect()] == [None, "", "the", "the" + " ⁇ " * 3, "�"]
 
 

@@ -24,7 +24,8 @@ def test_each_stage_drops_its_own_case(spark, small_data):
     docs = read_table(spark, small_data, "documents")
     english = [row.text.split() for row in docs.where("lang = 'en' AND n_chars > 1500").orderBy("doc_id").head(6)]
     # Made-up documents: the words of real ones in reverse, so that they share nothing with them.
-    first, second, third = (" ".join(reversed(words)) for words in list({" ".join(w[50:60]): w for w in english}.values())[:3])
+    distinct = list({" ".join(words[50:60]): words for words in english}.values())
+    first, second, third = (" ".join(reversed(words)) for words in distinct[:3])
     item = read_table(spark, small_data, "benchmark").first().text
     planted = [(-9, first), (-8, first), (-7, f"{first} again"), (-6, f"{second}\n{first}"), (-6, f"{second}\n{first}")]
     planted += [(-5, f"{third} {item}"), (-4, None), (-3, ""), (-2, "12 34"), (None, f"{third} " * 200)]

@@ -46,7 +46,8 @@ def test_a_planted_decision_list_is_recovered_despite_noise():
 def test_rules_hold_on_documents_that_they_were_not_learned_from(spark, medium_data):
     docs, labels = read_table(spark, medium_data, "documents"), read_table(spark, medium_data, "labels")
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 > 0"))
-    rows = apply_quality_rules(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed").collect()
+    held_out = apply_quality_rules(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    rows = held_out.where("NOT base_failed").collect()
     assert sum(row.kept == bool(row.quality) for row in rows) >= 0.95 * len(rows)
     assert {row.rejected_by for row in rows} - {None}
 

@@ -24,7 +24,10 @@ def test_payloads_come_back_whole_and_are_stored_once(spark, tmp_path):
     pages += [(6, "u", edge), (7, "u", edge), (8, "u", edge[1:]), (9, "u", edge[1:]), (1, "u", long), (1, "u", long)]
     write_archives(spark.createDataFrame([(*page, "clash") for page in pages], PAGES), str(tmp_path / "w"))
     originals = {3: 2, None: 2, 7: 6}
-    expected = {(n, "revisit" if n in originals else "response", originals.get(n), (html or "").encode()) for n, _, html in pages}
+    expected = {
+        (page, "revisit" if page in originals else "response", originals.get(page), (html or "").encode())
+        for page, _, html in pages
+    }
     assert resolved(spark, tmp_path / "w") == sorted(expected, key=str)
 
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "w").glob("part-*"))
@@ -35,7 +38,8 @@ def test_payloads_come_back_whole_and_are_stored_once(spark, tmp_path):
 def test_two_crawls_are_merged(spark, tmp_path):
     for crawl in (0, 1):
         pages = [(10 * crawl + n, "u", TRICKY.encode() + b"\xff") for n in (1, 2)]
-        write_archives(spark.createDataFrame(pages, "page_id long, url string, html binary"), str(tmp_path / f"crawl{crawl}"))
+        rows = spark.createDataFrame(pages, "page_id long, url string, html binary")
+        write_archives(rows, str(tmp_path / f"crawl{crawl}"))
     deduplicate_archives(spark, f"{tmp_path}/crawl*", str(tmp_path / "merged"))
     rows = resolved(spark, tmp_path / "merged")
     assert {row[0]: row[2] for row in rows} == {1: None, 2: 1, 11: 1, 12: 1}

@@ -65,7 +65,7 @@ def with_findings(
 
 
 def stowed(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, with the whole row but its text in the struct `others`, where no finding replaces a column."""
+    """`doc_id` and `text`, with the rest of the row in the struct `others`, where no finding replaces a column."""
     return docs.select("doc_id", "text", F.struct(*(named(c) for c in docs.columns if c != "text")).alias("others"))
 
 

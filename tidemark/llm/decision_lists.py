@@ -1,4 +1,4 @@
-"""Decision lists learned by sequential covering, with the grow-and-prune steps of IREP (Fürnkranz and Widmer, 1994)."""
+"""Decision lists learned by sequential covering, growing and pruning as IREP does (Fürnkranz and Widmer, 1994)."""
 
 from __future__ import annotations
 

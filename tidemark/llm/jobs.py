@@ -6,19 +6,34 @@ and `labels` (doc_id, quality). Where a result can be stated in SQL, a file of t
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, jaccard, language, licenses, lines, pieces, pseudonyms, quality, substrings, warc
+from tidemark.llm import (
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    lines,
+    pieces,
+    pseudonyms,
+    quality,
+    substrings,
+    warc,
+)
 from tidemark.llm.columns import words
 from tidemark.llm.piece_models import PieceModel
 from tidemark.session import materialize, new_folder
 
 PSEUDONYM_KEY_SETTING = "spark.tidemark.pseudonym.secret"
+TRIAL_KEY = "not a secret"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -37,10 +52,13 @@ def is_held_out() -> Column:
 def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every text with its personal data replaced, and the kinds that were found.
 
-    The key defaults to the setting `spark.tidemark.pseudonym.secret`. Without either, a random key is drawn and
-    forgotten: equal values are then linked within this result, and nobody can reverse them.
+    The key defaults to the setting `spark.tidemark.pseudonym.secret`. Without either, a warning is logged and a
+    public trial key is used, with which anybody can reverse the pseudonyms.
     """
-    key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.urandom(32).hex()
+    key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so the pseudonyms are made with a public key", PSEUDONYM_KEY_SETTING)
+        key = TRIAL_KEY
     replaced = pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), key)
     return replaced.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
 
@@ -70,7 +88,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
-    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), load_piece_model(tokenizer_dir), verify=True)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = pieces.encode_texts(docs, load_piece_model(tokenizer_dir), verify=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 

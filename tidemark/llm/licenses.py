@@ -49,7 +49,8 @@ def scan_licenses(
     templates = (
         docs.sparkSession.range(0, 1, numPartitions=1)
         .select(F.posexplode(listed.cast("array<struct<license string, family string, text string>>")))
-        .select(F.col("pos").alias("notice"), "col.license", "col.family", _shingles(F.col("col.text")).alias("shingles"))
+        .select(F.col("pos").alias("notice"), "col.*", _shingles(F.col("col.text")).alias("shingles"))
+        .drop("text")
     )
     index = _band_keys(templates, F.size("shingles") - WINDOW + 1, 1, bands).select(
         "band_key", "notice", (F.size("shingles") + WINDOW).alias("reach"), _window().alias("notice_window")
@@ -79,7 +80,8 @@ def scan_licenses(
         every = F.coalesce(found["matches"], F.array())
 
         def outdone(match: Column) -> Column:
-            return F.exists(every, lambda o: (o["family"] == match["family"]) & (o["containment"] > match["containment"]))
+            relatives = F.filter(every, lambda other: other["family"] == match["family"])
+            return F.array_max(relatives["containment"]) > match["containment"]
 
         best = F.filter(every, lambda match: ~outdone(match))
         return {"licenses": best["license"], "license_matches": best}
@@ -101,7 +103,7 @@ def _window() -> Column:
 
 
 def _band_keys(rows: DataFrame, starts: Column, stride: int, bands: int) -> DataFrame:
-    """A row with a `band_key` for each band of each window. Windows start `at` a multiple of `stride` below `starts`."""
+    """A row with a `band_key` for each band of each window. They start `at` multiples of `stride` below `starts`."""
     count = F.when(F.size("shingles") > 1, F.greatest(starts, F.lit(1))).otherwise(0)
     members = [f"member_{offset}" for offset in range(WINDOW)]
     windows = rows.withColumn("at", F.explode(positions(count, stride))).withColumns(

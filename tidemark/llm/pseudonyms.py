@@ -154,7 +154,7 @@ def _iban_remainder(value: Column) -> Column:
     compact = F.replace(value, F.lit(" "), F.lit(""))
     rotated = F.concat(F.substring(compact, 5, 64), F.substring(compact, 1, 4))
     numbers = F.transform(words(rotated, "."), lambda char: F.conv(char, 36, 10).cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number < 10, 10).otherwise(100) + number) % 97)
+    return F.aggregate(numbers, F.lit(0), lambda rest, n: (rest * F.when(n < 10, 10).otherwise(100) + n) % 97)
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
