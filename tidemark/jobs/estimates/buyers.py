@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import statistics
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -17,11 +16,6 @@ from tidemark.functions.times import date_of
 from tidemark.session import materialize
 from tidemark.shop.data import current_shop
 
-TRAINING_QUARTERS = 4
-
-# A quarter whose share of returning buyers is this many times above or below the usual one is not learned from.
-UNUSUAL_FACTOR = 1.5
-
 # Outcomes are learned as this far from 0 and 1, so that the fit is finite even if all are alike.
 _SMOOTHING = 1e-4
 
@@ -31,12 +25,14 @@ _MIN_PARTITIONS = 8
 _SEED = 7
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 1)) -> DataFrame:
+def predict_repeat_purchase(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 10, 1), training_quarters: int = 4
+) -> DataFrame:
     """Each earlier buyer's `probability` of ordering in the quarter from `as_of`, next to whether they did.
 
-    A logistic regression learns from the four quarters before: it sees how many orders a user had at
-    the start of each, and how old the latest and the first were, and whether another followed. Nothing
-    from `as_of` on reaches the model.
+    A logistic regression learns from every buyer in each of the `training_quarters` quarters before: it
+    sees how many orders a user had at the start of each and on how many days, how old the latest and the
+    first were, and whether another followed. Nothing from `as_of` on reaches the model.
     """
     day = F.col("day")
 
@@ -45,19 +41,19 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, as_of: date = da
         earlier = F.when(day < start, day)
         return F.struct(
             F.lit(quarters_back).alias("quarters_back"),
-            F.count(earlier).alias("earlier_orders"),
+            F.sum(F.when(day < start, F.col("count")).otherwise(0)).alias("earlier_orders"),
+            F.count(earlier).alias("active_days"),
             F.date_diff(start, F.max(earlier)).alias("days_since_last"),
             F.date_diff(start, F.min(earlier)).alias("days_since_first"),
             F.bool_or((day >= start) & (day < F.add_months(start, 3))).alias("ordered_again"),
         )
 
-    per_user = _dated_orders(spark, data_dir).groupBy("user_id")
-    standings = per_user.agg(F.array(*map(standing, range(TRAINING_QUARTERS + 1))).alias("standings"))
+    per_user = _dated_orders(spark, data_dir).groupBy("user_id", "day").count().groupBy("user_id")
+    standings = per_user.agg(F.array(*map(standing, range(training_quarters + 1))).alias("standings"))
     standings = materialize(standings.select("user_id", F.inline("standings")).where("earlier_orders > 0"), "standings")
 
-    features = [F.log1p(name) for name in ("earlier_orders", "days_since_last", "days_since_first")]
-    examples = _of_usual_quarters(standings.where("quarters_back > 0"))
-    log_odds = _fit_log_odds(examples, features, F.col("ordered_again"))
+    features = [F.log1p(name) for name in ("earlier_orders", "active_days", "days_since_last", "days_since_first")]
+    log_odds = _fit_log_odds(standings.where("quarters_back > 0"), features, F.col("ordered_again"))
     probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
     return standings.where("quarters_back = 0").select("user_id", "earlier_orders", "ordered_again", probability)
 
@@ -103,21 +99,21 @@ def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("user_id", date_of("added").alias("day"), "total_price")
 
 
-def _of_usual_quarters(standings: DataFrame) -> DataFrame:
-    """Leave out a quarter such as one with a great sale, which says little about the next."""
-    shares = dict(standings.groupBy("quarters_back").agg(F.avg(F.col("ordered_again").cast("int"))).collect())
-    typical = statistics.median_low(shares.values() or [0])
-    usual = [quarter for quarter in shares if typical / UNUSUAL_FACTOR <= shares[quarter] <= typical * UNUSUAL_FACTOR]
-    return standings.where(F.col("quarters_back").isin(usual))
-
-
 def _fit_log_odds(examples: DataFrame, features: list[Column], outcome: Column) -> Column:
-    """The log-odds of `outcome` as an expression in `features`; even odds if there are no examples."""
-    if examples.isEmpty():
+    """The log-odds of `outcome` as an expression in `features`; even odds if there are no examples.
+
+    Each quarter gets weights of its own, all in one fit, and the median of their predictions counts. So a
+    quarter with a great sale is learned from like any other, but is outvoted.
+    """
+    quarters = sorted(quarter for (quarter,) in examples.select("quarters_back").distinct().collect())
+    if not quarters:
         return F.lit(0.0)
+    terms = [*features, F.lit(1.0)]
+    per_quarter = [F.when(F.col("quarters_back") == back, term).otherwise(0.0) for back in quarters for term in terms]
     label = F.when(outcome, 1 - _SMOOTHING).otherwise(_SMOOTHING)
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-9).fit(training)
+    training = examples.select(array_to_vector(F.array(*per_quarter)).alias("features"), label.alias("label"))
+    model = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=1e-4, tol=1e-9).fit(training)
     # Rounding hides the order in which partitions were summed, so that reruns agree to the last digit.
-    weights = [round(float(weight), 7) for weight in model.coefficients]
-    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(round(model.intercept, 7)))
+    weights = model.coefficients.toArray().round(7).reshape(len(quarters), len(terms)).tolist()
+    votes = F.sort_array(F.array(*(sum(weight * term for weight, term in zip(own, terms)) for own in weights)))
+    return (votes[(len(quarters) - 1) // 2] + votes[len(quarters) // 2]) / 2
