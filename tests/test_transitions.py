@@ -77,7 +77,8 @@ def test_a_zoned_mark_in_a_repeated_hour_loses_nothing(spark, tmp_path, database
     for number, events in enumerate([first, second]):
         rows = frame(spark, EVENTS.schema, events)
         if kind == "files":
-            rows.withColumn("changed", utc_instant(F.col("changed"))).write.parquet(f"{tmp_path}/{number}/events.parquet")
+            zoned = rows.withColumn("changed", utc_instant(F.col("changed")))
+            zoned.write.parquet(f"{tmp_path}/{number}/events.parquet")
             source = ParquetSource(spark, f"{tmp_path}/{number}")
         else:
             DatabaseTable(database, "events", EVENTS.schema, "id").overwrite(rows)

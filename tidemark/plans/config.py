@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Iterable, Mapping
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import timedelta
 from importlib import import_module
 from pathlib import Path
@@ -41,14 +41,15 @@ class Config(NamedTuple):
 def load_config(spark: SparkSession, path: str) -> Config:
     """Read and check all settings. Nothing is written, and no connection is opened."""
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    _check_names("the file", settings, ["source", "warehouse", "staging"], ["tables", "money", "options"])
+    _check_names("the file", settings, ["source", "warehouse", "staging"], ["tables", "money", "zone", "options"])
     sync = Sync(
         _source(spark, settings["source"]),
         _warehouse(spark, settings["warehouse"]),
         StagingArea(spark, settings["staging"]),
         _options(settings.get("options", {})),
     )
-    return Config(sync, _tables(settings.get("tables"), settings.get("money", "double")))
+    tables = _tables(settings.get("tables"), settings.get("money", "double"))
+    return Config(sync, [replace(spec, zone=spec.zone or settings.get("zone")) for spec in tables])
 
 
 def _source(spark: SparkSession, section: Mapping[str, Any]) -> Source:

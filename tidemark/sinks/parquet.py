@@ -162,10 +162,12 @@ class ParquetTable:
             (needed if version.number > latest - max(1, keep_versions) else replaced).update(version.files)
         return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
 
-    def retire_replaced_files(self, keep_versions: int = 1) -> None:
-        """Delete those of `replaced_files` that were written through this object. Older ones are left to their owner."""
-        for path in set(self.replaced_files(keep_versions)) & {f"{self._data}/{file}" for file in self._written}:
+    def retire_replaced_files(self, keep_versions: int = 1) -> list[str]:
+        """Delete the `replaced_files` that were written through this object, and give the others that still exist."""
+        replaced = self.replaced_files(keep_versions)
+        for path in {f"{self._data}/{file}" for file in self._written}.intersection(replaced):
             self._storage.remove(path)
+        return [path for path in replaced if self._storage.exists(path)]
 
     def publish(self, version: Version) -> None:
         """The last step of every load, and the only one that readers can see."""

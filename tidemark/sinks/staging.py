@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.schema import TEXT, extended, no_rows
+from tidemark.operators.schema import no_rows
 from tidemark.sources.csv_files import FINISHED_MARKER, read_csv, write_csv
 from tidemark.storage import Storage
 
@@ -38,13 +38,17 @@ class StagingArea:
         self.spark = spark
         self.root = root.rstrip("/")
         self._storage = Storage(spark, root)
+        self._written: set[str] = set()
+        self._own_replaced: set[str] = set()
 
     def folder(self, table: str, run_id: str) -> str:
         return f"{self._table_folder(table)}/{check_folder_name(run_id)}"
 
     def write(self, rows: DataFrame, table: str, run_id: str) -> int:
         """Stage a run's rows and give their number. A run that is already staged is refused."""
-        return write_csv(rows, self.folder(table, run_id))
+        count = write_csv(rows, self.folder(table, run_id))
+        self._written.add(self.folder(table, run_id))
+        return count
 
     def read(self, table: str, run_id: str, schema: StructType) -> DataFrame:
         """The rows of one run, which must have been staged to the end."""
@@ -65,6 +69,33 @@ class StagingArea:
         for folder, destination in zip(written, destinations):
             self._storage.write_text(f"{folder}/{FINISHED_MARKER}", "")
             self._storage.rename(folder, destination)
+        self._written.update(destinations)
+
+    def replace_runs(self, rows: DataFrame, table: str, run_column: str) -> None:
+        """Put `rows` in the place of the staged runs that they belong to. After a stop, call `finish_replacing`."""
+        replacing = f"{self._table_folder(table)}/_replacing-{new_run_id()}"
+        write_csv(rows.hint("rebalance", run_column), replacing, folder_per=run_column)
+        self.finish_replacing(table)
+
+    def finish_replacing(self, table: str) -> None:
+        """Swap in the replacements that were written to the end. The folders that they replace are set aside."""
+        for marker in self._storage.glob(f"{self._table_folder(table)}/_replacing-*/{FINISHED_MARKER}"):
+            for folder in self._storage.glob(f"{marker.rpartition('/')[0]}/*=*"):
+                destination = self.folder(table, folder.rpartition("=")[2])
+                if not self._storage.exists(f"{folder}/{FINISHED_MARKER}"):
+                    self._storage.write_text(f"{folder}/{FINISHED_MARKER}", "")
+                if self._storage.exists(destination):
+                    aside = f"{self._table_folder(table)}/_replaced-{new_run_id()}"
+                    self._storage.rename(destination, aside)
+                    if destination in self._written:
+                        self._own_replaced.add(aside)
+                self._storage.rename(folder, destination)
+
+    def retire_replaced_runs(self, table: str) -> list[str]:
+        """Delete the set-aside runs that were staged through this object, and give the others, left to their owner."""
+        while self._own_replaced:
+            self._storage.remove(self._own_replaced.pop())
+        return self._storage.glob(f"{self._table_folder(table)}/_replaced-*")
 
     def finished_runs(self, table: str) -> list[str]:
         markers = self._storage.glob(f"{self._table_folder(table)}/[^_]*/{FINISHED_MARKER}")
@@ -74,7 +105,7 @@ class StagingArea:
         """The rows of all finished runs, each with the name of its folder as `run_id`."""
         folders = [self.folder(table, run_id) for run_id in self.finished_runs(table)]
         if not folders:
-            return no_rows(self.spark, extended(schema, run_id=TEXT))
+            return no_rows(self.spark, schema).withColumn("run_id", F.lit(""))
         rows = read_csv(self.spark, folders, schema, path_column="run_id")
         return rows.withColumn("run_id", F.split_part("run_id", F.lit("/"), F.lit(-2)))
 
