@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import with_findings
 from tidemark.operators.joins import join_grouped
 
 CRLF = "\r\n"
@@ -75,13 +74,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, captured_a
     revisits = (
         join_grouped(headers, originals.where(F.col("captures") > 1), "digest")
         .where(F.col("record_id") != F.col("original.record_id"))
-        .select(F.col("record_id").alias("key"), "original")
+        .select("record_id", "original")
         .distinct()
     )
-    resolved = with_findings(captures, F.col("record_id"), revisits, lambda found: {"original": found["original"]})
-    records = resolved.select("record_id", _record(date).alias("value")).dropDuplicates(["record_id"])
+    # Dropping repeated rows and the join share one shuffle of the payloads, by a key that no two records have.
+    records = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
     options = {"lineSep": CRLF * 2, "compression": "gzip", "maxRecordsPerFile": ARCHIVE_RECORDS}
-    records.select(F.col("value").cast("string")).write.options(**options).format("text").save(path)
+    records.select(_record(date).cast("string")).write.options(**options).format("text").save(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
