@@ -2,7 +2,7 @@
 
 Copies of a text are collapsed first. Distinct texts that share a PartEnum signature form a bucket, and
 candidates from buckets are verified on their shingle sets. A bucket is never expanded into all its pairs.
-Its members are compared with one pivot, which connects even a huge family of near copies. After that only
+Each text is compared with one pivot, which connects even a huge family of near copies. After that only
 pairs from different components can change the result, and an overlap bound rules out most of those.
 """
 
@@ -25,7 +25,7 @@ from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_grouped, with_key_in
 from tidemark.session import Scratch, materialize
 
-# Buckets get another pivot, up to so many in all, while one has so many members outside its largest component.
+# Texts try another pivot, up to so many in all, while a bucket has so many members outside its largest component.
 PIVOTS, CROWD = 3, 128
 
 # Signatures are handed back for this many texts at a time.
@@ -112,19 +112,18 @@ class _Join:
         buckets = self.keep(self._buckets())
         sets = self.keep(self._sets(buckets))
         components = buckets.select("node", F.col("node").alias("root")).limit(0)
-        for _ in range(PIVOTS):
-            # The member with the most shared signatures is the closest to a family's common text.
-            pivots = buckets.groupBy("signature").agg(F.max(F.struct("hits", "node"))["node"].alias("pivot"))
-            others = join_grouped(buckets, pivots, "signature").where(F.col("node") != F.col("pivot"))
-            others = self.keep(others.select("signature", "node", "hits", "pivot"))
-            components = connected_components(components.union(self._links(others.select("node", "pivot"), sets)))
-            buckets = self.keep(_undecided(_with_component(others.drop("pivot"), components)))
-            outsiders = buckets.agg(F.max("outsiders")).first()[0]
+        # The member with the most shared signatures is the closest to a family's common text, and so the first pivot.
+        members = buckets.withColumns({"component": F.col("node"), "rank": F.col("hits")})
+        for attempt in range(PIVOTS):
+            components = connected_components(components.union(self._links(_pairs_with_pivots(members), sets)))
+            members = self.keep(_undecided(_with_component(members.select("signature", "node"), components)))
+            outsiders = members.agg(F.max("outsiders")).first()[0]
             if outsiders is None:
                 return components
             if outsiders <= CROWD:
                 break
-        return connected_components(components.union(self._links(self._remaining_pairs(buckets, sets), sets)))
+            members = members.withColumn("rank", F.struct("inside", F.xxhash64("node", F.lit(attempt))))
+        return connected_components(components.union(self._links(self._remaining_pairs(members, sets), sets)))
 
     def _buckets(self) -> DataFrame:
         """`signature` and `node` of the texts that may have a partner, with their number of shared signatures.
@@ -185,7 +184,7 @@ class _Join:
         repeated = features.groupBy("shingle").count().where(F.col("count") > 1)
         bounds = join_grouped(features, repeated, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
         possible = bounds.where(self._reaches(F.col("shared"), F.col("size") + F.col("shared")))
-        members = self.keep(buckets.join(possible, "node"))
+        members = self.keep(buckets.select("signature", "node", "component", "inside").join(possible, "node"))
 
         close = members.where(self._reaches(F.col("shared"), 2 * F.col("size"))).alias("a")
         meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
@@ -207,13 +206,23 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
+def _pairs_with_pivots(members: DataFrame) -> DataFrame:
+    """At most one pair per text: with the best of its buckets' pivots that lies in another component."""
+    pivots = members.groupBy("signature").agg(F.max(F.struct("rank", "node", "component")).alias("pivot"))
+    apart = join_grouped(members, pivots, "signature").where(F.col("component") != F.col("pivot.component"))
+    return apart.groupBy("node").agg(F.max("pivot")["node"].alias("other"))
+
+
 def _undecided(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with whether they are `inside` the largest of them."""
     spread = (
         members.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders"))
+        .agg(
+            F.max(F.struct("count", "component")).alias("largest"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
         .where(F.col("outsiders") > 0)
     )
     joined = join_grouped(members, spread, "signature")
