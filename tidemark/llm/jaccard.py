@@ -3,7 +3,8 @@
 Copies of a text are collapsed first. Distinct texts that share a PartEnum signature form a bucket, and
 candidates from buckets are verified on their shingle sets. A bucket is never expanded into all its pairs.
 Each text is compared with one pivot, which connects even a huge family of near copies. After that only
-pairs from different components can change the result, and an overlap bound rules out most of those.
+pairs from different components can change the result. Interchangeable texts are collapsed once more, an
+overlap bound rules out most of the pairs that are left, and the rest are verified.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ from tidemark.session import Scratch, materialize
 # Texts try another pivot, up to so many in all, while a bucket has so many members outside its largest component.
 PIVOTS, CROWD = 3, 128
 
+# How many of its preceding signatures a text carries into a bucket, to recognise partners that it has met.
+LOOK_BACK = 8
+
+# The 64-bit words of the bitmap that bounds the overlap of two texts.
+BITMAP_WORDS = 8
+
 # Signatures are handed back for this many texts at a time.
 BATCH_TEXTS = 1000
 
@@ -123,7 +130,7 @@ class _Join:
             if outsiders <= CROWD:
                 break
             members = members.withColumn("rank", F.struct("inside", F.xxhash64("node", F.lit(attempt))))
-        return connected_components(components.union(self._links(self._remaining_pairs(members, sets), sets)))
+        return connected_components(components.union(self._remaining_links(members, sets)))
 
     def _buckets(self) -> DataFrame:
         """`signature` and `node` of the texts that may have a partner, with their number of shared signatures.
@@ -171,29 +178,71 @@ class _Join:
         common = F.size(F.array_intersect("shingles", "others"))
         return both.where(self._reaches(common, F.size("shingles") + F.size("others"))).select("node", "other")
 
-    def _remaining_pairs(self, buckets: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of a bucket that lie in different components and could still be similar.
-
-        A pair has no more in common than either text shares with all these texts together. So one of the two
-        must be *close*: share enough to match a text of its own size. Texts that only have a passage in common
-        are not, and never meet. Nor do two members of the bucket's largest component.
+    def _remaining_links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """Links that connect whatever similar pairs are left in different components of a bucket."""
+        variants = self.keep(self._variants(members, sets))
+        linked = self.keep(self._links(self._variant_pairs(members, variants), sets))
+        # All texts of a variant match whatever its first one matches, and each other if the variant is close.
+        matched = linked.select(F.explode(F.array("node", "other")).alias("variant"))
+        joined = with_key_in(variants, matched, "variant").unionByName(variants.where("close"))
+        return linked.union(joined.select("node", "variant"))
+
+    def _variants(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        """The texts that could still have a partner, each with its `variant`, the first text that is like it.
+
+        A shingle that no other of these texts has can be in no intersection. So texts of one `size` with the
+        same `shared` shingles are interchangeable, as are the copies that differ by another word in one place.
+        A text is `close` if it shares enough to match one of its own size; of a similar pair, at least one is.
+        Texts that only have a passage in common are not.
         """
-        features = with_key_in(sets, buckets, "node").select(
+        features = with_key_in(sets, members, "node").select(
             "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
         repeated = features.groupBy("shingle").count().where(F.col("count") > 1)
-        bounds = join_grouped(features, repeated, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
-        possible = bounds.where(self._reaches(F.col("shared"), F.col("size") + F.col("shared")))
-        members = self.keep(buckets.select("signature", "node", "component", "inside").join(possible, "node"))
+        cores = (
+            join_grouped(features, repeated, "shingle")
+            .groupBy("node", "size")
+            .agg(F.count("*").alias("shared"), F.bit_xor("shingle").alias("core"), _bitmap().alias("bitmap"))
+            .where(self._reaches(F.col("shared"), F.col("size") + F.col("shared")))
+        )
+        cores, likeness = self.keep(cores), ["core", "shared", "size"]
+        firsts = cores.groupBy(*likeness).agg(F.min("node").alias("variant"))
+        close = self._reaches(F.col("shared"), 2 * F.col("size"))
+        return join_grouped(cores, firsts, likeness).withColumn("close", close).drop("core")
+
+    def _variant_pairs(self, members: DataFrame, variants: DataFrame) -> DataFrame:
+        """The pairs of variants that share a bucket, are not known to be connected, and could be similar."""
+        placed = members.select("signature", "node", "component", "inside").join(variants, "node")
+        entries = placed.groupBy("variant", "signature", "size", "shared", "bitmap", "close").agg(
+            F.min("component").alias("lowest"), F.max("component").alias("highest"), F.min("inside").alias("inside")
+        )
+        own = Window.partitionBy("variant")
+        is_connected = F.min("lowest").over(own) == F.max("highest").over(own)
+        entries = entries.withColumns(
+            {
+                "component": F.when(is_connected, F.col("lowest")).otherwise(-1 - F.col("variant")),
+                "inside": is_connected & F.col("inside"),
+                "before": F.collect_list("signature").over(own.orderBy("signature").rowsBetween(-LOOK_BACK, -1)),
+            }
+        )
+        entries = self.keep(entries.drop("lowest", "highest"))
+
+        words = [[F.col(f"{side}.bitmap")[word] for side in "ab"] for word in range(BITMAP_WORDS)]
+        differences = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in words)
+        by_bitmap = F.floor((F.col("a.shared") + F.col("b.shared") - differences) / 2)
+        most_in_common = F.least("a.shared", "b.shared", by_bitmap)
 
-        close = members.where(self._reaches(F.col("shared"), 2 * F.col("size"))).alias("a")
+        # Two members of a bucket's largest component never meet, and a pair that met in an earlier bucket is skipped.
         meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-        partners = members.withColumn("inside", F.explode(meets)).alias("b")
         return (
-            close.join(partners, ["signature", "inside"])
+            entries.where("close")
+            .alias("a")
+            .join(entries.withColumn("inside", F.explode(meets)).alias("b"), ["signature", "inside"])
             .where(F.col("a.component") != F.col("b.component"))
-            .where(self._reaches(F.least("a.shared", "b.shared"), F.col("a.size") + F.col("b.size")))
-            .select("a.node", F.col("b.node").alias("other"))
+            .where(~F.col("b.close") | (F.col("a.variant") < F.col("b.variant")))
+            .where(self._reaches(most_in_common, F.col("a.size") + F.col("b.size")))
+            .where(~F.arrays_overlap("a.before", "b.before"))
+            .select("a.variant", F.col("b.variant").alias("other"))
         )
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
@@ -202,6 +251,15 @@ class _Join:
         return common.cast("long") * (above + below) >= sizes.cast("long") * above
 
 
+def _bitmap() -> Column:
+    """An aggregate in which each `shingle` flips one bit. Two sets differ in at least as many members as bits.
+
+    This is the bitmap filter of Sandes, Teodoro and Melo (2017).
+    """
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(BITMAP_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    return F.array(*(F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
