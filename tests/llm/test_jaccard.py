@@ -43,12 +43,14 @@ def test_sets_at_the_threshold_share_as_many_signatures_as_promised(threshold, p
         assert any(len(set(a) & set(b)) >= max(m, n) and min(m, n) >= 1 for m, a in one for n, b in other)
 
 
-@pytest.mark.parametrize(("width", "threshold", "crowd"), [(4, "0.85", 128), (2, "0.7", 1)])
-def test_equals_brute_force_on_families_chains_and_boilerplate(spark, monkeypatch, width, threshold, crowd):
-    monkeypatch.setattr(jaccard, "CROWD", crowd)
+@pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (2, "0.7"), (5, "0.8")])
+def test_equals_brute_force_on_families_chains_and_boilerplate(spark, width, threshold):
     draw = random.Random(width)
     texts = [edited(prose(family, 70), draw.randrange(9), draw, 3) for family in range(3) for _ in range(50)]
     texts += [f"{prose(9, 60)} {prose(seed, draw.randrange(1, 25))}" for seed in range(100, 160)]
+    words = prose(10, 40).split()
+    for at in (0, 5, 6, 20):
+        texts += [" ".join([*words[:at], *[f"v{n}"] * (1 + n % 3), *words[at + 1 :]]) for n in range(6)]
     texts += ["one", "ONE", "one two", "one two three", "", "", prose(20, 100)]
     for _ in range(30):
         texts.append(edited(texts[-1], 2, draw))

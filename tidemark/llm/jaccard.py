@@ -26,9 +26,6 @@ from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_grouped, with_key_in
 from tidemark.session import Scratch, materialize
 
-# Texts try another pivot, up to so many in all, while a bucket has so many members outside its largest component.
-PIVOTS, CROWD = 3, 128
-
 # How many of its preceding signatures a text carries into a bucket, to recognise partners that it has met.
 LOOK_BACK = 8
 
@@ -118,18 +115,10 @@ class _Join:
         """The `root` of each `node` that is linked to a smaller one."""
         buckets = self.keep(self._buckets())
         sets = self.keep(self._sets(buckets))
-        components = buckets.select("node", F.col("node").alias("root")).limit(0)
-        # The member with the most shared signatures is the closest to a family's common text, and so the first pivot.
-        members = buckets.withColumns({"component": F.col("node"), "rank": F.col("hits")})
-        for attempt in range(PIVOTS):
-            components = connected_components(components.union(self._links(_pairs_with_pivots(members), sets)))
-            members = self.keep(_undecided(_with_component(members.select("signature", "node"), components)))
-            outsiders = members.agg(F.max("outsiders")).first()[0]
-            if outsiders is None:
-                return components
-            if outsiders <= CROWD:
-                break
-            members = members.withColumn("rank", F.struct("inside", F.xxhash64("node", F.lit(attempt))))
+        components = connected_components(self._links(_pairs_with_pivots(buckets), sets))
+        members = self.keep(_undecided(_with_component(buckets.drop("hits"), components)))
+        if members.isEmpty():
+            return components
         return connected_components(components.union(self._remaining_links(members, sets)))
 
     def _buckets(self) -> DataFrame:
@@ -264,11 +253,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    """At most one pair per text: with the best of its buckets' pivots that lies in another component."""
-    pivots = members.groupBy("signature").agg(F.max(F.struct("rank", "node", "component")).alias("pivot"))
-    apart = join_grouped(members, pivots, "signature").where(F.col("component") != F.col("pivot.component"))
-    return apart.groupBy("node").agg(F.max("pivot")["node"].alias("other"))
+def _pairs_with_pivots(buckets: DataFrame) -> DataFrame:
+    """At most one pair per text, with the best pivot of its buckets.
+
+    That is the member with the most shared signatures, which is the closest to a family's common text.
+    """
+    pivots = buckets.groupBy("signature").agg(F.max(F.struct("hits", "node")).alias("pivot"))
+    others = join_grouped(buckets, pivots, "signature").where(F.col("node") != F.col("pivot.node"))
+    return others.groupBy("node").agg(F.max("pivot")["node"].alias("other"))
 
 
 def _undecided(members: DataFrame) -> DataFrame:
@@ -277,11 +269,9 @@ def _undecided(members: DataFrame) -> DataFrame:
         members.groupBy("signature", "component")
         .count()
         .groupBy("signature")
-        .agg(
-            F.max(F.struct("count", "component")).alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where(F.col("outsiders") > 0)
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
+        .drop("components")
     )
     joined = join_grouped(members, spread, "signature")
     return joined.withColumn("inside", F.col("component") == F.col("largest.component")).drop("largest")
