@@ -105,7 +105,7 @@ class StagingArea:
         """The rows of all finished runs, each with the name of its folder as `run_id`."""
         folders = [self.folder(table, run_id) for run_id in self.finished_runs(table)]
         if not folders:
-            return no_rows(self.spark, schema).withColumn("run_id", F.lit(""))
+            return no_rows(self.spark, schema).withColumn("run_id", F.lit(None).cast("string"))
         rows = read_csv(self.spark, folders, schema, path_column="run_id")
         return rows.withColumn("run_id", F.split_part("run_id", F.lit("/"), F.lit(-2)))
 
