@@ -61,10 +61,11 @@ def remove_common_blocks(
         )
         deletions = materialize(deletions, "line-deletions")
 
+    # Deletions grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     return with_findings(
         docs,
         _document_key(),
-        deletions,
+        deletions.hint("shuffle_hash"),
         lambda found: {
             "text": F.when(found.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), found["lines"])),
             "removed_lines": F.coalesce(found["lines"], F.array()),
