@@ -36,6 +36,21 @@ def test_key_ranges_cover_any_keys_and_none_is_crowded(bunches, ranges):
     assert all(size <= (1 + TOLERANCE) * len(keys) / ranges + most_repeats for size in sizes)
 
 
+def test_crowded_bands_of_one_level_are_counted_in_one_statement():
+    keys, statements = [bunch * 10**6 + n for bunch in range(20) for n in range(1000)], []
+    with duckdb.connect() as connection:
+        connection.execute("CREATE TABLE t AS SELECT unnest(?::BIGINT[]) AS id", [keys])
+
+        def fetch(sql):
+            statements.append(sql)
+            return connection.sql(sql).fetchall()
+
+        upper_keys = balanced_upper_keys(fetch, "SELECT * FROM t", "id", 10)
+
+    assert upper_keys == keys[1999::2000]
+    assert len(statements) == 3
+
+
 def test_an_upsert_in_standard_sql_keeps_times_and_nulls():
     database, schema = Database(None, "jdbc:standard:"), schema_of(id=BIGINT, changed=TIME)
     table, dialect = DatabaseTable(database, "a table", schema, "id"), database.dialect

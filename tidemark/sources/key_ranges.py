@@ -1,15 +1,18 @@
 """Cutting a database table into key ranges that hold about the same number of rows.
 
 Ranges of equal width leave most connections idle when keys are bunched. So the database counts its
-rows per band of keys, crowded bands are counted again in finer ones, and only those counts leave it.
+rows per band of keys, crowded bands are counted again together in finer ones, and only those counts leave it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-BANDS_PER_COUNT = 256
+# A crowded band is cut into this many, and one statement makes up to this many cuts.
+BANDS_PER_CUT = 256
+CUTS_PER_COUNT = 32
 
 # A band is fine enough once it holds no more than this share of one range's rows.
 TOLERANCE = 0.1
@@ -36,14 +39,14 @@ def balanced_upper_keys(fetch: Callable[[str], Iterable[Sequence]], rows: str, k
     pending = count_bands(f"CASE WHEN {key} < 0 THEN 0 ELSE 1 END", f"{key} IS NOT NULL")
     rows_per_range = sum(band.rows for band in pending) / ranges
     bands = []
+
+    def is_crowded(band: Band) -> bool:
+        return ranges > 1 and band.rows > max(1, rows_per_range * TOLERANCE) and band.low < band.high
+
     while pending:
-        band = pending.pop()
-        if ranges == 1 or band.rows <= max(1, rows_per_range * TOLERANCE) or band.low == band.high:
-            bands.append(band)
-        else:
-            width = (band.high - band.low) // BANDS_PER_COUNT + 1
-            within = f"{key} >= {band.low} AND {key} <= {band.high}"
-            pending += count_bands(f"FLOOR(({key} - ({band.low})) / {width})", within)
+        bands += [band for band in pending if not is_crowded(band)]
+        crowded = batched(sorted(filter(is_crowded, pending)), CUTS_PER_COUNT)
+        pending = [finer for some in crowded for finer in count_bands(*_finer_bands(key, some))]
 
     bands.sort()
     upper_keys: list[int] = []
@@ -53,3 +56,17 @@ def balanced_upper_keys(fetch: Callable[[str], Iterable[Sequence]], rows: str, k
         if passed >= rows_per_range * (len(upper_keys) + 1) and len(upper_keys) < ranges - 1:
             upper_keys.append(band.high)
     return upper_keys + [band.high for band in bands[-1:]]
+
+
+def _finer_bands(key: str, bands: Sequence[Band]) -> tuple[str, str]:
+    """SQL for the number of a key's finer band, and for whether it lies in one of `bands`, which are in rising order."""
+    cases, within = [], []
+    for place, band in enumerate(bands):
+        width = (band.high - band.low) // BANDS_PER_CUT + 1
+        # A database that divides in floating point can round the last keys up into one more band.
+        first = place * (BANDS_PER_CUT + 1)
+        cases.append(f"WHEN {key} <= {band.high} THEN {first} + FLOOR(({key} - ({band.low})) / {width})")
+        within.append(f"({key} >= {band.low} AND {key} <= {band.high})")
+    # The outer bounds let a database use its index on the key even if it cannot do so for alternatives.
+    span = f"{key} >= {bands[0].low} AND {key} <= {bands[-1].high}"
+    return f"CASE {' '.join(cases)} ELSE -1 END", f"{span} AND ({' OR '.join(within)})"
