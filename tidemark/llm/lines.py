@@ -22,17 +22,13 @@ from tidemark.operators.joins import join_grouped
 from tidemark.session import Scratch, materialize
 
 
-def remove_common_blocks(
-    docs: DataFrame, rare_documents: int = 100, min_overlap_chars: int = 200, min_block_chars: int = 40
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Delete from `text` the blocks of lines that align with an earlier document.
 
     Adds `removed_lines`, their numbers from 0, and `aligned_with`, the ids of the documents that they were found in.
 
-    Lines end at `\\n` and are compared without the white space around them. A document overlaps the first
-    holder of each of its rare lines, those that at most `rare_documents` documents have. Frequent lines
-    count once they add up to `min_overlap_chars` characters for one holder: a shared footer makes no overlap,
-    but a long passage or a copy does, however often it occurs. An aligned block is deleted if it has
+    Lines end at `\\n` and are compared without the white space around them. A document is aligned with the
+    first holder of each of its lines, however many documents have it. An aligned block is deleted if it has
     `min_block_chars` characters. All alignments are made on the input, so the first occurrence always stays.
 
     Null and empty texts and rows without an id are left as they are. Repeated rows are one document and get
@@ -41,7 +37,7 @@ def remove_common_blocks(
     with Scratch(docs.sparkSession, "line-alignment") as scratch:
         outlines = scratch.keep(_outlines(docs))
         pairs = (
-            _overlapping_pairs(outlines, rare_documents, min_overlap_chars)
+            _overlapping_pairs(outlines)
             .join(outlines, "key")
             .join(outlines.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
         )
@@ -117,7 +113,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(["key"])
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_overlap_chars: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     """The `key` of a document and that of an `earlier` one to align it with."""
     lines = outlines.select("key", F.inline(F.array_distinct(F.arrays_zip("hashes", "lengths"))))
     lines = lines.where(F.col("lengths") > 0)
@@ -125,10 +121,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_documents: int, min_overlap_cha
     return (
         join_grouped(lines, holders.where(F.col("documents") > 1), "hashes")
         .where(F.col("key") != F.col("earlier"))
-        .groupBy("key", "earlier")
-        .agg(((F.min("documents") <= rare_documents) | (F.sum("lengths") >= min_overlap_chars)).alias("overlaps"))
-        .where("overlaps")
-        .drop("overlaps")
+        .select("key", "earlier")
+        .distinct()
     )
 
 
