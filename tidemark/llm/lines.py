@@ -1,9 +1,9 @@
 """Line deduplication by pairwise alignment.
 
-Shared lines lead from a document to the earlier ones that it overlaps. Each such pair is aligned with
-patience diff, and the blocks of lines that they have in common are deleted from the later document.
-A line leads only to the first document that has it, so the pairs are no more than the lines, however
-large a group of copies is. Only line hashes are shuffled until the deletions are applied.
+Shared lines and runs of lines lead from a document to the earlier ones that it overlaps. Each such pair is aligned
+with patience diff, and the blocks of lines that they have in common are deleted from the later document.
+A line or run leads only to the first document that has it, so the pairs are at most three for each line, however
+large a group of copies is. Only hashes are shuffled until the deletions are applied.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from tidemark.llm.columns import let, positions, with_findings
 from tidemark.operators.joins import join_grouped
 from tidemark.session import Scratch, materialize
 
+# The base of the polynomial hash of a run, and its inverse modulo 2 ** 64.
+RUN_BASE = 0x9E3779B97F4A7C15
+RUN_BASE_INVERSE = pow(RUN_BASE, -1, 2**64)
+
 
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
     """Delete from `text` the blocks of lines that align with an earlier document.
@@ -28,8 +33,11 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFram
     Adds `removed_lines`, their numbers from 0, and `aligned_with`, the ids of the documents that they were found in.
 
     Lines end at `\\n` and are compared without the white space around them. A document is aligned with the
-    first holder of each of its lines, however many documents have it. An aligned block is deleted if it has
-    `min_block_chars` characters. All alignments are made on the input, so the first occurrence always stays.
+    first holder of each of its lines, and of the shortest runs of `min_block_chars` characters that start or end
+    at each, however many documents have them. So every line of a shared block of that size leads to a document
+    that has it in such a block. An aligned block is deleted if it has `min_block_chars` characters. An alignment
+    keeps the order of lines and uses each once, so of two blocks that changed places it deletes one.
+    All alignments are made on the input, so the first occurrence always stays.
 
     Null and empty texts and rows without an id are left as they are. Repeated rows are one document and get
     the same result. Different texts under one id are ordered by their hash.
@@ -37,7 +45,7 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFram
     with Scratch(docs.sparkSession, "line-alignment") as scratch:
         outlines = scratch.keep(_outlines(docs))
         pairs = (
-            _overlapping_pairs(outlines)
+            _overlapping_pairs(outlines, min_block_chars)
             .join(outlines, "key")
             .join(outlines.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
         )
@@ -113,19 +121,42 @@ def _outlines(docs: DataFrame) -> DataFrame:
     ).dropDuplicates(["key"])
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
     """The `key` of a document and that of an `earlier` one to align it with."""
-    lines = outlines.select("key", F.inline(F.array_distinct(F.arrays_zip("hashes", "lengths"))))
-    lines = lines.where(F.col("lengths") > 0)
-    holders = lines.groupBy("hashes").agg(F.min("key").alias("earlier"), F.count("*").alias("documents"))
+
+    @F.arrow_udf("array<long>")
+    def run_hashes(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        found = [_runs(*(column.values.to_numpy() for column in row), min_chars) for row in zip(hashes, lengths)]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    runs = outlines.select("key", F.explode(run_hashes("hashes", "lengths")).alias("run"))
+    holders = runs.groupBy("run").agg(F.min("key").alias("earlier"), F.count("*").alias("documents"))
     return (
-        join_grouped(lines, holders.where(F.col("documents") > 1), "hashes")
+        join_grouped(runs, holders.where(F.col("documents") > 1), "run")
         .where(F.col("key") != F.col("earlier"))
         .select("key", "earlier")
         .distinct()
     )
 
 
+def _runs(hashes: np.ndarray, lengths: np.ndarray, min_chars: int) -> np.ndarray:
+    """The distinct hashes of the lines that are not blank, and of the shortest runs of `min_chars` from and to a line.
+
+    Runs are hashed from prefix sums, so that long stretches of blank lines cost no more than other lines.
+    """
+    count, lines = len(hashes), np.arange(len(hashes))
+    chars = np.concatenate(([0], np.cumsum(lengths)))
+    starts = np.concatenate((lines, np.searchsorted(chars, chars[1:] - min_chars, "right") - 1))
+    ends = np.concatenate((np.searchsorted(chars, chars[:-1] + min_chars), lines + 1))
+    inside = (starts >= 0) & (starts < ends) & (ends <= count)
+    starts, ends = starts[inside], ends[inside]
+
+    powers, inverses = (np.cumprod(np.full(count, base, np.uint64)) for base in (RUN_BASE, RUN_BASE_INVERSE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * powers)))
+    runs = (sums[ends] - sums[starts]) * inverses[starts]
+    return np.unique(np.concatenate((hashes[lengths > 0], runs.view(np.int64))))
+
+
 def _lines_of_blocks(hashes: list[int], lengths: list[int], earlier: list[int], min_chars: int) -> list[int]:
     """The lines of `hashes` in blocks that are consecutive in both documents and long enough."""
     removed = []
