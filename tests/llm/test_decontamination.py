@@ -28,7 +28,28 @@ def test_copies_and_consistent_variants_are_found(spark, monkeypatch, broadcast_
     ]
     texts = [f"{prose(n, 30)} {passage} {prose(-n, 30)}" for n, passage in enumerate(passages)]
     leaks = by_id(decontamination.find_contamination(documents(spark, texts), benchmark), "leaks")
-    expected = [[(1, 1.0, 0)], [(1, 1.0, 0)], [(1, 1.0, 8)], [(2, 1.0, 0)], [], [], []]
+    expected = [[(1, 1.0, 0)], [(1, 1.0, 0)], [(1, 1.0, 8)], [(2, 1.0, 0)], [], [], [(3, 1.0, 0)]]
+    assert [list(map(tuple, leaks[n])) for n in range(len(texts))] == expected
+
+
+def test_items_that_are_mostly_numbers_names_and_units_are_found(spark):
+    # The questions are made up for the test.
+    race = "{} drives {} miles in 2 hours, Mary drives 90 miles in 3 hours. Who is faster?"
+    train = "A train travels {} km in 2 hours and {} minutes. Find its speed."
+    items = [race.format("John", 60), train.format(120, 30), "2 3 5 7 11 13 17 19 23 29", "Add 2 and 3", "?!", None]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    cases = [
+        *((item, [(n, 1.0, 0)]) for n, item in enumerate(items[:4])),
+        (items[1].title(), [(1, 1.0, 0)]),
+        (race.format("Omar", 75), [(0, 1.0, 2)]),
+        (train.format(300, 45), [(1, 1.0, 2)]),
+        ("2 3 5 7 11 13 17 19 21 22", []),
+        ("Add 4 and 5", []),
+    ]
+    texts = [f"{prose(n, 30)} {passage} {prose(-n, 30)}" for n, (passage, _) in enumerate(cases)]
+    texts += [items[0].split(" ", 2)[2], items[0].rsplit(" ", 3)[0]]
+    leaks = by_id(decontamination.find_contamination(documents(spark, texts), benchmark), "leaks")
+    expected = [found for _, found in cases] + [[(0, 15 / 17, 0)], [(0, 14 / 17, 0)]]
     assert [list(map(tuple, leaks[n])) for n in range(len(texts))] == expected
 
 

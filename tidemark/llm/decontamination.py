@@ -1,8 +1,8 @@
 """Benchmark decontamination by template matching, in Spark's built-in functions alone.
 
 Numbers, names and units are replaced with typed placeholders, so a question and its re-parameterised
-copy have the same template. Windows of the templates are hash-joined. Windows that lie at the same offset
-from an item form an alignment, which counts if it fills the item's slots consistently.
+copy have the same template. Windows of the templates and of the literal tokens are hash-joined. A hit aligns
+the whole item with the document, and what matches there counts if it fills the item's slots consistently.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ UNIT_WORDS = """
     second minute hour day week month year cent dollar euro yen rupee percent degree % $ € £ ¥ °
 """.split()
 
+# Placeholders alone match too much, so a passage with other slot values needs this many ordinary words.
+ORDINARY_WORDS = 4
+
 # An index of up to this many windows, each of fixed width, is broadcast. A larger one is joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -40,8 +43,9 @@ def find_contamination(
     `benchmark` has `item_id` and `text`. An item is found if consistent alignments cover `min_tokens` of its
     tokens, or all of a shorter one. Case and punctuation are ignored, but for telling names by their capital.
     An alignment is consistent if it renames slot values one to one, up to the share `max_conflicts` of its slots:
-    Ann may become Bea throughout, but not Bea in one place and Cy in another. A window needs four ordinary
-    words, as placeholders alone match too much; so an item without such a window, or null, is never found.
+    Ann may become Bea throughout, but not Bea in one place and Cy in another. Only passages of `window`
+    tokens count, or the whole of a shorter item. A verbatim passage always does, so every item that has a token is
+    found where it is copied, however short it is. A passage with other slot values needs four ordinary words.
 
     A null or empty text is clean. A row's result depends on its text alone, whatever its id. Repeated items count once.
     """
@@ -55,16 +59,18 @@ def find_contamination(
 
         windows = _templates(docs, row_key().alias("key")).withColumn("width", F.explode(F.lit([*widths] or [window])))
         hits = _windows(windows, window).join(lookup.drop("width"), "window")
-        cells = hits.select(
-            "key",
-            "item",
-            (F.col("at") - F.col("item_at")).alias("offset"),
-            "item_at",
-            F.posexplode(F.slice("tokens", F.col("at") + 1, F.col("width"))),
+        offset = F.col("at") - F.col("item_at")
+        passage = F.slice("tokens", F.greatest(offset, F.lit(0)) + 1, F.col("length") + F.least(offset, F.lit(0)))
+        alignments = (
+            hits.select("key", "item", offset.alias("offset"), "item_at", "verbatim", passage.alias("passage"))
+            .groupBy("key", "item", "offset")
+            .agg(
+                F.first("passage").alias("passage"),
+                F.collect_set(F.when(F.col("verbatim"), F.col("item_at"))).alias("verbatim_starts"),
+            )
+            .join(items, "item")
         )
-        cell = F.struct((F.col("item_at") + F.col("pos")).alias("at"), F.lower("col").alias("value"))
-        alignments = cells.groupBy("key", "item", "offset").agg(F.collect_set(cell).alias("cells")).join(items, "item")
-        leaks = materialize(_leaks(alignments, min_tokens, max_conflicts), "leaks")
+        leaks = materialize(_leaks(_extended(alignments, window), min_tokens, max_conflicts), "leaks")
 
     return with_findings(
         docs,
@@ -87,49 +93,100 @@ def canonical(token: Column) -> Column:
 
 
 def _templates(rows: DataFrame, *carried: Column | str) -> DataFrame:
-    """The `tokens` of each text, and the hashes of its `template`."""
+    """The `tokens` of each text, and the hashes of its `template` and of its `literal` tokens in lower case."""
     tokenized = rows.select(*carried, words(F.col("text"), TOKEN).alias("tokens"))
-    return tokenized.withColumn("template", F.transform("tokens", lambda token: F.xxhash64(canonical(token))))
+    return tokenized.select(
+        "*",
+        F.transform("tokens", lambda token: F.xxhash64(canonical(token))).alias("template"),
+        F.transform("tokens", lambda token: F.xxhash64(F.lower(token))).alias("literal"),
+    )
 
 
 def _is_slot(hashed: Column) -> Column:
     return hashed.isin(*(F.xxhash64(F.lit(placeholder)) for placeholder in (NUMBER, NAME, UNIT)))
 
 
+def _ordinary_words(template: Column) -> Column:
+    return F.size(F.filter(template, lambda hashed: ~_is_slot(hashed)))
+
+
 def _windows(templates: DataFrame, window: int) -> DataFrame:
-    """A row for each run of `width` tokens, with the hash of its template as `window`."""
+    """Two rows for each run of `width` tokens: the hash of its template as `window`, and the one that `is_literal`."""
+
+    def hashed(column: str) -> Column:
+        members = [F.when(F.col("width") > n, F.col(column)[F.col("at") + n]) for n in range(window)]
+        return F.xxhash64(F.lit(column), *members)
+
     starts = templates.withColumn("at", F.explode(positions(F.size("template") - F.col("width") + 1)))
-    members = [F.when(F.col("width") > n, F.col("template")[F.col("at") + n]) for n in range(window)]
-    return starts.withColumn("window", F.xxhash64(*members))
+    both = starts.select("*", F.posexplode(F.array(hashed("template"), hashed("literal"))).alias("form", "window"))
+    return both.withColumn("is_literal", F.col("form") == 1)
 
 
 def _index(items: DataFrame, window: int) -> DataFrame:
-    """The windows of the items. An item shorter than a window is one narrower window."""
-    windows = _windows(items.withColumn("width", F.least(F.size("template"), F.lit(window))), window)
-    ordinary = F.filter(F.slice("template", F.col("at") + 1, F.col("width")), lambda hashed: ~_is_slot(hashed))
-    return windows.where(F.size(ordinary) >= 4).select("window", "width", "item", F.col("at").alias("item_at"))
+    """The windows of the items. An item shorter than a window is one narrower window.
+
+    Every window is indexed verbatim. Its template adds something only if it has both slots and ordinary words.
+    """
+    sized = items.withColumn("length", F.size("template")).where(F.col("length") > 0)
+    windows = _windows(sized.withColumn("width", F.least("length", F.lit(window))), window)
+    ordinary = _ordinary_words(F.slice("template", F.col("at") + 1, F.col("width")))
+    return windows.where(F.col("is_literal") | ordinary.between(1, F.col("width") - 1)).select(
+        "window", "width", "item", "length", F.col("at").alias("item_at"), F.col("is_literal").alias("verbatim")
+    )
+
+
+def _extended(alignments: DataFrame, window: int) -> DataFrame:
+    """Add the item's positions that are `copied` verbatim, and those in passages that have `matched` its template."""
+    length = F.size("tokens")
+    width = F.least(length, F.lit(window))
+
+    def differs(at: Column) -> Column:
+        token = _aligned_token(at)
+        same = (F.xxhash64(F.lower(token)) == F.col("literal")[at]) | (
+            F.xxhash64(canonical(token)) == F.col("template")[at]
+        )
+        return token.isNull() | ~same
+
+    def between(before: Column, after: Column) -> Column:
+        size = after - before - 1
+        counts = (size >= width) & (_ordinary_words(F.slice("template", before + 2, size)) >= ORDINARY_WORDS)
+        return F.transform(positions(F.when(counts, size)), lambda n: before + 1 + n)
+
+    def passages(breaks: Column) -> Column:
+        return F.flatten(F.zip_with(F.array_prepend(breaks, -1), F.array_append(breaks, length), between))
+
+    copied = F.flatten(F.transform("verbatim_starts", lambda at: F.sequence(at, at + width - 1)))
+    return alignments.withColumns(
+        {"copied": F.array_distinct(copied), "matched": let(F.filter(positions(length), differs), passages)}
+    )
+
+
+def _aligned_token(at: Column) -> Column:
+    """The document's token that faces position `at` of the item, or null beyond the ends of the document."""
+    return F.get("passage", at + F.least("offset", F.lit(0)))
 
 
 def _leaks(alignments: DataFrame, min_tokens: int, max_conflicts: float) -> DataFrame:
-    """Per document `key`, the items that its consistent alignments cover well enough."""
+    """Per document `key`, the items that its verbatim passages and consistent alignments cover well enough."""
 
-    def filling(cell: Column) -> Column:
-        return F.struct(cell["at"], F.lower(F.col("tokens")[cell["at"]]).alias("old"), cell["value"].alias("new"))
+    def filling(at: Column) -> Column:
+        return F.struct(F.lower(F.col("tokens")[at]).alias("old"), F.lower(_aligned_token(at)).alias("new"))
 
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
     slots = F.col("slots")
-    renamings = distinct(F.arrays_zip(slots["old"], slots["new"]))
-    conflicts = renamings - F.least(distinct(slots["old"]), distinct(slots["new"]))
-    is_slot = F.filter("cells", lambda cell: _is_slot(F.col("template")[cell["at"]]))
+    conflicts = distinct(slots) - F.least(distinct(slots["old"]), distinct(slots["new"]))
+    consistent = conflicts <= max_conflicts * F.size(slots)
+    is_slot = F.filter("matched", lambda at: _is_slot(F.col("template")[at]))
+    cells = F.when(consistent, F.array_union("copied", "matched")).otherwise(F.col("copied"))
+    changed = F.when(consistent, F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"]))).otherwise(0)
     covered = (
         alignments.withColumn("slots", F.transform(is_slot, filling))
-        .where(conflicts <= max_conflicts * F.size(slots))
         .groupBy("key", "item", "item_id", F.size("tokens").alias("length"))
         .agg(
-            distinct(F.flatten(F.collect_set(F.sort_array("cells.at")))).alias("covered"),
-            F.max(F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"]))).alias("changed_slots"),
+            distinct(F.flatten(F.collect_set(F.sort_array(cells)))).alias("covered"),
+            F.max(changed).alias("changed_slots"),
         )
         .where(F.col("covered") >= F.least("length", F.lit(min_tokens)))
     )
