@@ -255,6 +255,21 @@ def test_suggestions_are_the_best_of_the_whole_walk(spark):
         assert suggested[user] == pytest.approx(sorted(scores[user, ~row], reverse=True)[:3])
 
 
+def test_long_histories_and_weak_links_count_in_full(spark):
+    owned = np.random.default_rng(2).random((30, 120)) < 0.5
+    owned[0] = True
+    rows = [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)]
+    histories = frame(spark, "user bigint, items array<bigint>", rows)
+
+    popularity = owned.sum(axis=0)
+    scores = (owned / popularity) @ owned.T @ (owned / owned.sum(axis=1, keepdims=True)) / np.sqrt(popularity)
+    suggested = defaultdict(list)
+    for user, _, item in rows_of(recommend.suggest_items(histories, 120)):
+        suggested[user].append(scores[user, item])
+    for user, row in enumerate(owned):
+        assert suggested[user] == pytest.approx(sorted(scores[user, ~row], reverse=True))
+
+
 def test_suggestions_from_a_large_catalogue_that_one_user_has_nearly_all_of(spark):
     rows = [(user, [user, user + 1]) for user in range(5_000)] + [(-1, list(range(2, 5_001)))]
     suggested = defaultdict(list)

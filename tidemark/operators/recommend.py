@@ -4,8 +4,8 @@ An item's score is the chance of reaching it in a random walk from one of the us
 user and on to one of theirs, damped by the square root of its popularity (RP3-beta; Paudel et al.,
 2016). A user with very many items counts no more than any other.
 
-The model is a table of weighted links between items. Its size and the work grow with the histories
-alone, and the number of passes is fixed, however large the catalogue is.
+The model is a table of weighted links, one for every two items that share a history. So the work grows with
+the square of a history's length, which the catalogue bounds. The number of passes is fixed.
 """
 
 from __future__ import annotations
@@ -17,19 +17,20 @@ from tidemark.operators.joins import join_grouped
 from tidemark.operators.ranks import ranked
 from tidemark.session import Scratch, materialize
 
+# Weights are whole multiples of one in this many, so their sums are fast and do not depend on the order of their terms.
+WEIGHT_UNITS = 1e14
 
-def suggest_items(histories: DataFrame, count: int, reach: int = 20, links_per_item: int = 50) -> DataFrame:
+
+def suggest_items(histories: DataFrame, count: int) -> DataFrame:
     """For rows of a `user` and their distinct integer `items`: the best `count` others, or all, by `list_rank`.
 
-    Within a history, the walk goes from an item to the `reach` items before and after it in the order of their
-    ids, so a long history is not paired with itself. The model keeps each item's `links_per_item` strongest
-    links. Items that no walk reaches follow in the order of their popularity.
+    Every walk counts. Items that no walk reaches follow in the order of their popularity.
     """
     with Scratch(histories.sparkSession, "suggestion-model") as scratch:
-        histories = scratch.keep(histories.select("user", F.sort_array("items").alias("items")))
+        histories = scratch.keep(histories.select("user", "items"))
         owned = histories.select("user", F.explode("items").alias("item"))
         catalog = scratch.keep(_by_popularity(owned))
-        links = scratch.keep(_strongest_links(histories, catalog, reach, links_per_item))
+        links = scratch.keep(_links(histories, catalog))
 
         reached = owned.join(links, "item").select("user", F.col("other").alias("item"), "weight")
         # This many of the most popular items leave enough that the user does not have.
@@ -54,23 +55,19 @@ def _by_popularity(owned: DataFrame) -> DataFrame:
     return places.select("entry.item", (-F.col("entry.fewer")).alias("owners"), F.col("last_rank").alias("place"))
 
 
-def _strongest_links(histories: DataFrame, catalog: DataFrame, reach: int, links_per_item: int) -> DataFrame:
+def _links(histories: DataFrame, catalog: DataFrame) -> DataFrame:
     """The `weight` with which an `item` leads to an `other`."""
-
-    def near(item: Column, at: Column) -> Column:
-        first = F.greatest(at - reach, F.lit(0))
-        return F.struct(item.alias("item"), F.slice("items", first + 1, at + reach + 1 - first).alias("near"))
-
-    steps = histories.select(F.inline(F.transform("items", near))).select(
-        "item", _exact(1 / F.size("near")).alias("share"), F.explode("near").alias("other")
-    )
+    shares = histories.select("user", "items", _exact(F.try_divide(F.lit(1), F.size("items"))).alias("share"))
+    # Dealing out the starts spreads the pairs of a long history over many tasks.
+    tasks = histories.sparkSession.sparkContext.defaultParallelism
+    starts = shares.withColumn("item", F.explode("items")).repartition(tasks, "user", "item")
+    steps = starts.select("item", "share", F.explode("items").alias("other"))
     walks = steps.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.sum("share").alias("share"))
     others = catalog.select(F.col("item").alias("other"), F.sqrt("owners").alias("damping"))
-    weighted = join_grouped(join_grouped(walks, others, "other"), catalog, "item").select(
-        "item", "other", _exact(F.col("share") / F.col("owners") / F.col("damping")).alias("weight")
+    weight = F.col("share").cast("double") / F.col("owners") / F.col("damping")
+    return join_grouped(join_grouped(walks, others, "other"), catalog, "item").select(
+        "item", "other", F.ceil(weight * WEIGHT_UNITS).alias("weight")
     )
-    strength = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("weight"), "other"))
-    return weighted.withColumn("strength", strength).where(F.col("strength") <= links_per_item).drop("strength")
 
 
 def _exact(share: Column) -> Column:
