@@ -40,6 +40,9 @@ ALPHABETS = [
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
+# Scrambling is quadratic in the length, so a longer secret is cut into chunks. The last one takes the remainder.
+SECRET_CHUNK = 512
+
 _STARTS = r"(?<![\p{L}\p{N}_])"
 _ENDS = r"(?![\p{L}\p{N}_]|[.\-/]\d)"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
@@ -164,7 +167,12 @@ def _email(value: Column, cipher: Cipher) -> Column:
 
 def _secret(value: Column, cipher: Cipher) -> Column:
     """The name or the issuer's prefix stays."""
-    return _between(value, f"{_SECRET_NAME}|{_KEY_PREFIX}", "", lambda secret: _scrambled(secret, cipher, ALPHABETS))
+
+    def in_chunks(secret: Column) -> Column:
+        chunks = words(secret, rf".{{1,{2 * SECRET_CHUNK - 1}}}+$|.{{{SECRET_CHUNK}}}")
+        return F.array_join(F.transform(chunks, lambda chunk: _scrambled(chunk, cipher, ALPHABETS)), "")
+
+    return _between(value, f"{_SECRET_NAME}|{_KEY_PREFIX}", "", in_chunks)
 
 
 def _iban(value: Column, cipher: Cipher) -> Column:
@@ -235,10 +243,10 @@ def _date(value: Column, cipher: Cipher) -> Column:
     return let(F.datediff(by_format(parsed), first), permuted)
 
 
-# Where two patterns match at one place, the first wins. Every repetition is bounded, so scanning is linear.
+# Where two patterns match at one place, the first wins. Repetitions are bounded or possessive, so scanning is linear.
 KINDS = [
     Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind("secret", rf"{_SECRET_NAME}[\w/+@-]{{8,512}}|{_KEY_PREFIX}[\w-]{{16,512}}", _secret),
+    Kind("secret", rf"{_SECRET_NAME}[\w/+@-](?:\.*+[\w/+@-]){{7,}}+|{_KEY_PREFIX}[\w-](?:\.*+[\w-]){{15,}}+", _secret),
     Kind("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_ENDS}", _iban),
     Kind("card", rf"(?<!\d\.)(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_ENDS}", _card),
     Kind("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_ENDS}", _ssn),
