@@ -1,6 +1,6 @@
 """Each operator applied to the whole of its table, in a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text, lang), `pages` (page_id, url, html), `benchmark` (item_id, text)
+The tables are `documents` (doc_id, text, lang, source), `pages` (page_id, url, html), `benchmark` (item_id, text)
 and `labels` (doc_id, quality). Where a result can be stated in SQL, a file of the job's name does so for DuckDB.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tidemark.llm import (
     language,
     licenses,
     lines,
+    mixing,
     pieces,
     pseudonyms,
     quality,
@@ -26,6 +28,7 @@ from tidemark.llm import (
 )
 from tidemark.llm.columns import words
 from tidemark.llm.piece_models import PieceModel
+from tidemark.operators.ranks import ranked
 from tidemark.session import materialize, new_folder
 
 PSEUDONYM_KEY_SETTING = "spark.tidemark.pseudonym.secret"
@@ -41,7 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The SentencePiece model in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
-    return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the folder that holds {PIECE_MODEL_FILE}, or name it in TOKENIZER_DIR")
+    return PieceModel.load(os.path.join(folder, PIECE_MODEL_FILE))
 
 
 def is_held_out() -> Column:
@@ -126,3 +132,16 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     identified = language.identify_languages(docs, language.learn_dictionaries(docs.where(~is_held_out())))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str, weights: Sequence[float] = (3, 1, 2)) -> DataFrame:
+    """The words that each document gives to a mix of 150% of the corpus in which none comes more than twice.
+
+    The sources, in the order of their names and with null last, take the `weights` in turn.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    names = docs.select(F.struct(F.col("source").isNull(), "source").alias("name"), F.lit(1).alias("count")).distinct()
+    weight = F.lit(list(weights))[(F.col("first_rank") - 1) % len(weights)].alias("weight")
+    plan = mixing.plan_mix(docs, ranked(names, [], "name").select("name.source", weight), budget=1.5, max_rate=2)
+    last_copies = mixing.mix_sources(docs, plan, keep_left_out=True).where(F.col("copy") == F.col("copies"))
+    return last_copies.select("doc_id", "size", "source_size", "target", (F.col("copy") * F.col("size")).alias("taken"))
