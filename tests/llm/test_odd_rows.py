@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import CLASHING, documents, prose
 from tidemark.llm import decontamination, jaccard, language, licenses, lines, pieces, pseudonyms, quality, substrings
 from tidemark.llm.jobs import load_piece_model
+from tidemark.llm.periodic_runs import collapse_periodic_runs
 
 SHORT, LONG = prose(1, 60), "\n".join(prose(seed, 20) for seed in range(100, 1100)) + " the same" * 11_000
 ROWS = [(0, None), (1, ""), (2, " \n\t"), (3, SHORT), (3, SHORT), (None, SHORT), (None, None), (4, LONG), (4, "other")]
@@ -30,6 +31,7 @@ CASES = {
         "round_trip",
         [None, True, True, True, True, True, None, True, True],
     ),
+    "periodic_runs": (collapse_periodic_runs, "n_dropped", [0] * 7 + [21_998, 0]),
     "lines": (lines.remove_common_blocks, "removed_lines", [[]] * 9),
     "jaccard": (jaccard.near_duplicate_groups, "component_id", [0, 1, 2, 3, 3, 3, None, 4, 4]),
     "quality": (lambda docs: quality.apply_quality_rules(docs, []), "kept", [False] * 3 + [True] * 3 + [False] * 3),
