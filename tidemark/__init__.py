@@ -2,7 +2,7 @@
 
 from tidemark.operators.marks import HighWaterMark
 from tidemark.operators.schema import schema_of
-from tidemark.plans.spec import Lookup, SpecError, TableSpec
+from tidemark.plans.spec import Lookup, Match, SpecError, TableSpec
 from tidemark.plans.sync import Sync, SyncOptions, SyncResult
 from tidemark.sinks.database import DatabaseTable, DatabaseWarehouse
 from tidemark.sinks.parquet import ParquetTable, ParquetWarehouse
@@ -18,6 +18,7 @@ __all__ = [
     "DatabaseWarehouse",
     "HighWaterMark",
     "Lookup",
+    "Match",
     "ParquetSource",
     "ParquetTable",
     "ParquetWarehouse",

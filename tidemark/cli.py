@@ -41,10 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.add_argument("--width", type=int, default=DEFAULT_RANGE_WIDTH, help="keys per range")
     reconcile.set_defaults(command=_reconcile)
 
-    compact = commands.add_parser("compact", help="merge a Parquet table's small files and list those now unused")
-    compact.add_argument("table", help="the table's folder")
-    compact.add_argument("--keep-versions", type=int, default=2, help="recent versions whose files count as used")
-    compact.set_defaults(command=_compact)
+    unused = commands.add_parser("unused", help="list the folders that a Parquet table no longer needs")
+    unused.add_argument("table", help="the table's folder")
+    unused.set_defaults(command=_list_unused)
 
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
@@ -75,10 +74,9 @@ def _reconcile(arguments: argparse.Namespace) -> None:
         _report(table=spec.target, **asdict(settle(sync, spec, width=arguments.width)))
 
 
-def _compact(arguments: argparse.Namespace) -> None:
-    table = ParquetTable.open(_session(), arguments.table)
-    table.compact()
-    _report(files=len(table.version().files), unused_files=table.replaced_files(arguments.keep_versions))
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for folder in ParquetTable.open(_session(), arguments.table).unused_folders():
+        print(folder)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

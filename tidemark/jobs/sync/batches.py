@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from tidemark.functions.times import time_literal
+from tidemark.jobs.workspace import Workspace
 from tidemark.operators.marks import HighWaterMark, mark_columns, read_mark
 from tidemark.operators.merge import union_all
+from tidemark.operators.schema import BIGINT, DOUBLE, TEXT, schema_of
+from tidemark.plans.extracts import write_extract
 from tidemark.plans.spec import TableSpec
 from tidemark.plans.sync import SyncOptions, batch_beyond
 from tidemark.shop.data import current_shop, prior_shop
@@ -23,9 +26,28 @@ from tidemark.shop.tables import (
     order_details_table,
     warehouse_tables,
 )
+from tidemark.sinks.staging import new_run_id
 
 BATCH_ROWS = 1000
 
+# The columns in which the five tables of an extract are shown together, and their names where a table has others.
+_EXTRACTED = schema_of(
+    order_detail_id=BIGINT,
+    order_id=BIGINT,
+    product_id=BIGINT,
+    option_id=BIGINT,
+    collection_id=BIGINT,
+    sku=TEXT,
+    amount=DOUBLE,
+)
+_SHOWN_AS = {
+    "order_details": {"price": "amount"},
+    "orders": {"total_price": "amount"},
+    "products": {"id": "product_id"},
+    "product_options": {"id": "option_id"},
+    "product_collection": {"cost_price": "amount"},
+}
+
 
 def high_water_marks(spark: SparkSession, data_dir: str, clock: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """How far each table had got: its greatest key and latest change time, and `clock` where it has none."""
@@ -92,6 +114,24 @@ def bounded_batch_order_details(spark: SparkSession, data_dir: str, max_new_rows
     return batch.select("order_detail_id", "order_id", "sku", "collection_id", "cost_price", "price")
 
 
+def extract_lines_with_lookups(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Extract the new order lines with just the orders, products, options and costs that they refer to.
+
+    The five tables are written to `extract`, and the batch's fact rows are staged from them alone. Gives their rows.
+    """
+    work, shop, spec = Workspace(spark, work_dir), current_shop(spark, data_dir), ORDER_DETAILS
+    lines = shop.extract(spec.source, spec.change_filter(prior_mark(spark, data_dir, spec)))
+    extract = write_extract(spec, shop, lines, f"{work.path}/extract")
+    work.staging.write(spec.target_rows(extract), spec.target, new_run_id())
+
+    def shown(name: str) -> DataFrame:
+        rows = extract.table(name).withColumnsRenamed(_SHOWN_AS[name])
+        absent = {c.name: F.lit(None).cast(c.dataType) for c in _EXTRACTED if c.name not in rows.columns}
+        return rows.withColumns(absent).select(F.lit(shop.file_names[name]).alias("table_name"), *_EXTRACTED.names)
+
+    return union_all(map(shown, _SHOWN_AS))
+
+
 def order_details_float_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of the order-line fact in 32-bit arithmetic, for a warehouse that stores them so."""
     facts = order_details_table(FloatType()).target_rows(current_shop(spark, data_dir))

@@ -105,7 +105,7 @@ def sync_with_lookback(
     `taken` tells which orders the run loaded, whether or not they differed.
     """
     work = Workspace(spark, work_dir)
-    work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"))
+    work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"), RAW_ORDERS.target_key)
     sync = work.sync(current_shop(spark, data_dir), SyncOptions(lookback=lookback, inclusive=True))
     orders = _with_last_run(sync, RAW_ORDERS, sync.run(RAW_ORDERS))
     taken = (F.col("loaded_in_run") > 0).alias("taken")
@@ -120,7 +120,7 @@ def drain_backlog_in_batches(
     The cap defaults to a quarter of the backlog. `loaded_in_run` is 0 for orders that no run took.
     """
     work, shop = Workspace(spark, work_dir), current_shop(spark, data_dir)
-    work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"))
+    work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"), RAW_ORDERS.target_key)
     if max_new_rows is None:
         is_new = RAW_ORDERS.change_filter(work.sync(shop).mark(RAW_ORDERS)).is_new
         max_new_rows = max(1, math.ceil(shop.table("orders").where(is_new).count() / 4))

@@ -53,7 +53,7 @@ def reload_out_of_step_ranges(
     ends up equal to the source.
     """
     work = Workspace(spark, work_dir)
-    work.store(ORDERS.target, ORDERS.target_rows(prior_shop(spark, data_dir)))
+    work.store(ORDERS.target, ORDERS.target_rows(prior_shop(spark, data_dir)), ORDERS.target_key)
     sync = work.sync(current_shop(spark, data_dir))
     sync.run(ORDERS)
     reload_ranges(sync, ORDERS, width)

@@ -47,7 +47,7 @@ def upsert_touched_months(spark: SparkSession, data_dir: str, work_dir: str | No
     """
     work, spec = Workspace(spark, work_dir), ORDERS_BY_MONTH
     warehouse = replace(work.warehouse, partition_by={spec.target: "order_month"})
-    table = warehouse.table(spec.target, spec.schema)
+    table = warehouse.table(spec.target, spec.schema, spec.target_key)
     table.append(spec.target_rows(prior_shop(spark, data_dir)))
     before = table.read()
     Sync(current_shop(spark, data_dir), warehouse, work.staging).run(spec)
@@ -90,7 +90,7 @@ def compact_appended_orders(spark: SparkSession, data_dir: str, work_dir: str |
 def daily_summary_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep orders and cents per day and status correct through a sync, from its batch and the rows it replaced."""
     work = Workspace(spark, work_dir)
-    orders = work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"))
+    orders = work.store(RAW_ORDERS.target, prior_shop(spark, data_dir).table("orders"), RAW_ORDERS.target_key)
     totals = work.table("daily_orders", daily_totals(orders.read()).schema)
     summary = Summary(orders, totals, daily_totals, _DAILY_KEYS, count="order_count")
     summary.refresh()

@@ -13,9 +13,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, TimestampNTZType
 
 from tidemark.functions.times import time_literal
+from tidemark.operators.narrowing import covering_spans, in_spans, is_large
 from tidemark.operators.schema import in_order, named, quoted
 
 # This many keys of fixed width make a hash table of a few tens of megabytes.
@@ -55,8 +56,8 @@ def key_statistics(key: str) -> list[Column]:
 class KeySet:
     """The keys of a batch, measured so that they can be looked up cheaply in a far larger table.
 
-    Their range reaches the table's scan, which skips the row groups outside it. Up to `BROADCAST_KEYS`
-    of them are broadcast, so that the table is not shuffled. More go through a shuffled join.
+    Their range, or for a large table the spans that cover them, reaches the scan, which skips the other row groups.
+    Up to `BROADCAST_KEYS` of them are broadcast, so that the table is not shuffled. More go through a shuffled join.
     """
 
     batch: DataFrame
@@ -82,6 +83,8 @@ class KeySet:
         # As a plain constant, a wall-clock time would be read in the time zone of the Python process.
         constant = time_literal if isinstance(self._key_type, TimestampNTZType) else F.lit
         in_range = rows.where(named(self.key).between(constant(self.low), constant(self.high)))
+        if isinstance(self._key_type, IntegralType) and is_large(rows):
+            in_range = rows.where(in_spans(self.key, covering_spans(self.batch, self.key)))
         return self._broadcast_join(in_range, "left_semi") if self.is_small else in_range
 
     def matching(self, rows: DataFrame) -> DataFrame:

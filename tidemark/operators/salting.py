@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.narrowing import is_large
+
 # A key is hot from this share of the rows on, so a table has at most a hundred.
 HOT_SHARE = 0.01
 SALTS = 64
@@ -51,7 +53,7 @@ def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str | None) -> list
     The pass is saved only for a table that is known to be small enough to broadcast. As it reads `rows`
     once more, those of a live database should be frozen first.
     """
-    if not _is_large(rows):
+    if not is_large(rows):
         return [HotKeys(on, row_id) for on in keys]
 
     def most_frequent(on: list[str]) -> Column:
@@ -63,9 +65,3 @@ def find_hot_keys(rows: DataFrame, *keys: list[str], row_id: str | None) -> list
         HotKeys(on, row_id, [value for value, count in frequent if count >= at_least])
         for on, frequent in zip(keys, counts)
     ]
-
-
-def _is_large(rows: DataFrame) -> bool:
-    """By the optimizer's estimate, which for a source of unknown size is huge."""
-    small = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > max(small, 0)

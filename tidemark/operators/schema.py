@@ -45,6 +45,11 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def types_of(schema: StructType) -> dict[str, str]:
+    """What two schemas must agree in to describe the same table: names and types, in any order."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def names_of_type(schema: StructType, kind: type[DataType]) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, kind)]
 

@@ -24,6 +24,7 @@ from tidemark.sinks.staging import StagingArea
 from tidemark.sources.base import Source
 from tidemark.sources.database import DEFAULT_CONNECTIONS, Database
 from tidemark.sources.database_source import DatabaseSource
+from tidemark.sources.dialects import dialect_of
 from tidemark.sources.parquet import ParquetSource
 
 _MONEY_TYPES = {"double": DoubleType(), "float": FloatType()}
@@ -55,25 +56,31 @@ def load_config(spark: SparkSession, path: str) -> Config:
 def _source(spark: SparkSession, section: Mapping[str, Any]) -> Source:
     if "url" in section:
         return DatabaseSource(_database(spark, "[source]", section))
-    _check_names("[source]", section, ["path"], ["file_names"])
-    return ParquetSource(spark, section["path"], section.get("file_names", {}))
+    _check_names("[source]", section, ["path"], ["file_names", "change_dates"])
+    return ParquetSource(spark, section["path"], **_besides_path(section))
 
 
 def _warehouse(spark: SparkSession, section: Mapping[str, Any]) -> Warehouse:
     if "url" in section:
         return DatabaseWarehouse(_database(spark, "[warehouse]", section))
-    _check_names("[warehouse]", section, ["path"], ["partition_by"])
-    return ParquetWarehouse(spark, section["path"], section.get("partition_by", {}))
+    _check_names("[warehouse]", section, ["path"], ["partition_by", "rows_per_range"])
+    return ParquetWarehouse(spark, section["path"], **_besides_path(section))
+
+
+def _besides_path(section: Mapping[str, Any]) -> dict[str, Any]:
+    return {name: value for name, value in section.items() if name != "path"}
 
 
 def _database(spark: SparkSession, place: str, section: Mapping[str, Any]) -> Database:
-    _check_names(place, section, ["url"], ["connections", "options", "options_from_environment"])
+    _check_names(place, section, ["url"], ["connections", "options", "options_from_environment", "load_files"])
     options = {name: str(value) for name, value in section.get("options", {}).items()}
     for name, variable in section.get("options_from_environment", {}).items():
         if variable not in os.environ:
             raise ConfigError(f"{place} takes {name!r} from the environment variable {variable}, which is not set")
         options[name] = os.environ[variable]
-    return Database(spark, section["url"], options, section.get("connections", DEFAULT_CONNECTIONS))
+    dialect = dialect_of(section["url"])
+    dialect = replace(dialect, load_files=section.get("load_files", dialect.load_files))
+    return Database(spark, section["url"], options, section.get("connections", DEFAULT_CONNECTIONS), dialect)
 
 
 def _options(section: Mapping[str, Any]) -> SyncOptions:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import KeySet, with_key_in, without_key_in
 from tidemark.operators.marks import ChangeFilter, read_mark
 from tidemark.operators.schema import BIGINT, conform, extended, named
-from tidemark.plans.spec import TableSpec
+from tidemark.plans.spec import SpecError, TableSpec
 from tidemark.plans.sync import Sync, batch_beyond
 from tidemark.sinks.staging import new_run_id
 
@@ -34,6 +34,10 @@ class Placeholders:
     reference: str
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.parent.limits or self.child.limits:
+            raise SpecError("tables with limits cannot be synced with placeholders")
+
     def run(self, sync: Sync) -> None:
         """A stop at any point leaves every loaded child with its parent, and running again finishes the job."""
         sync.check(self.parent, self.child)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -12,27 +13,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StructType, TimestampNTZType, TimestampType
 
 from tidemark.functions.times import clock_time
+from tidemark.operators.joins import with_key_in
 from tidemark.operators.marks import ChangeFilter, HighWaterMark, KeySpans
+from tidemark.operators.narrowing import is_large, might_match
 from tidemark.operators.schema import INT, conform, extended, in_order, named, names_of_type
+from tidemark.plans.limits import Limit
+from tidemark.session import materialize
 from tidemark.sinks.staging import check_folder_name
 from tidemark.sources.base import Needed, Source
 
+# Stores rows and reads them back. `Scratch.keep` does so for the length of a run.
+Keep = Callable[[DataFrame], DataFrame]
+keep_for_good: Keep = partial(materialize, purpose="extract")
+
 
 class SpecError(ValueError):
     """A declaration that contradicts itself or its source."""
 
 
+class Match(NamedTuple):
+    """A lookup table's column `key` equals `column` of `table`, which is the source table or an earlier lookup."""
+
+    key: str
+    table: str
+    column: str
+
+
 class Lookup(NamedTuple):
-    """How a lookup table is reached: its integer column `key` matches `column` of `table`.
+    """How a lookup table is reached: by a `Match` on its integer column `key`, and by those in `also`.
 
-    `table` is the source table or an earlier lookup. A database then sends just the rows that a batch needs,
-    and of those the `columns` that are named, if any are.
+    Only about the rows that a batch needs are then joined, and of those the `columns` that are named, if any are.
+    `scattered` says that a batch's keys lie all over the table, and not together as those of recent rows do.
     """
 
     key: str
     table: str
     column: str
     columns: tuple[str, ...] = ()
+    also: tuple[Match, ...] = ()
+    scattered: bool = False
+
+    @property
+    def matches(self) -> list[Match]:
+        return [Match(self.key, self.table, self.column), *self.also]
+
+    def keys_in(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """For each table that leads here, `table` first, its matched columns under their names in the lookup."""
+        return [
+            tables[name].select(*(named(m.column).alias(m.key) for m in self.matches if m.table == name))
+            for name in dict.fromkeys(match.table for match in self.matches)
+        ]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -53,6 +83,8 @@ class TableSpec:
 
     A source may keep zoned times, its change column included, if `zone` names the warehouse's time
     zone. The mapping is then given them as that zone's clock times.
+
+    A mapped row that breaks one of `limits` does not fail the load. It is held aside and tried again in later runs.
     """
 
     source: str
@@ -66,6 +98,7 @@ class TableSpec:
     lookups: Mapping[str, Lookup] = field(default_factory=dict)
     source_columns: tuple[str, ...] = ()
     zone: str | None = None
+    limits: tuple[Limit, ...] = ()
 
     def __post_init__(self) -> None:
         check_folder_name(self.target)
@@ -76,9 +109,11 @@ class TableSpec:
         for column in self.schema:
             if not isinstance(column.dataType, AtomicType) or isinstance(column.dataType, BinaryType):
                 raise SpecError(f"{self.target}: column {column.name!r} has a type that CSV cannot hold")
+        if unknown := [limit.column for limit in self.limits if limit.column not in self.schema.names]:
+            raise SpecError(f"{self.target}: the limits name the unknown columns {unknown}")
         reachable = [self.source]
         for name, lookup in self.lookups.items():
-            if lookup.table not in reachable:
+            if any(match.table not in reachable for match in lookup.matches):
                 raise SpecError(f"{self.target}: lookup {name!r} must be reached from one of {reachable}")
             reachable.append(name)
         self._check_mark_columns("the target", self.schema, self.target_key, self.target_changed)
@@ -94,8 +129,9 @@ class TableSpec:
         lookups = {name: self._localized(source.table(name)) for name in self.lookups}
         tables = {**lookups, self.source: rows}
         for name, lookup in self.lookups.items():
-            if lookup.key not in lookups[name].columns or lookup.column not in tables[lookup.table].columns:
-                raise SpecError(f"{self.target}: the source lacks a column of {lookup}")
+            for match in lookup.matches:
+                if match.key not in lookups[name].columns or match.column not in tables[match.table].columns:
+                    raise SpecError(f"{self.target}: the source lacks a column of {match}")
         try:
             conform(self.mapping(rows.limit(0), **{name: lookups[name].limit(0) for name in lookups}), self.schema)
         except (AnalysisException, ValueError) as error:
@@ -126,6 +162,7 @@ class TableSpec:
         mark: HighWaterMark | None = None,
         inclusive: bool = False,
         key_spans: KeySpans | None = None,
+        keep: Keep = keep_for_good,
     ) -> DataFrame:
         """The batch that lies beyond `mark`, or else the whole source table, in the shape of the target.
 
@@ -134,19 +171,34 @@ class TableSpec:
         changes = ChangeFilter(HighWaterMark(), self.source_key, key_spans=key_spans)
         if mark:
             changes = self.change_filter(self.source_mark(source, mark), inclusive, key_spans)
+        is_whole = changes.mark.last_id is None and key_spans is None
+        return self._mapped(source, source.extract(self.source, changes), keep, is_whole)
+
+    def rows_with_keys(self, source: Source, keys: DataFrame, keep: Keep = keep_for_good) -> DataFrame:
+        """The rows, in the shape of the target, whose target key `keys` has, wherever the mark stands."""
+        keys = keys.select(named(self.target_key).alias(self.source_key))
+        near = might_match(source.lookup(self.source, Needed(self.source_key, keys)), keys)
+        return self._mapped(source, with_key_in(near, keys, self.source_key), keep)
+
+    def _mapped(self, source: Source, rows: DataFrame, keep: Keep, is_whole: bool = False) -> DataFrame:
+        """`rows` of the source table in the shape of the target. All its rows need about all rows of the lookups."""
 
-        def taken(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-            rows = self._localized(in_order(rows, columns) if columns else rows)
-            # Joins look for hot keys before they run, and a live source must not be read twice for that.
-            return source.frozen(rows) if self.lookups else rows
+        def taken(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+            return self._localized(in_order(table, columns) if columns else table)
 
         # The batch is fixed before its lookups are, so that no row is taken without what it refers to.
-        rows, lookups = taken(source.extract(self.source, changes), self.source_columns), {}
-        selected: dict[str, ChangeFilter | Needed] = {self.source: changes}
+        fixed = unchanged if source.stands_still or not self.lookups else keep
+        tables = {self.source: (rows := fixed(taken(rows, self.source_columns)))}
         for name, lookup in self.lookups.items():
-            selected[name] = Needed(lookup.key, lookup.table, lookup.column, selected[lookup.table])
-            lookups[name] = taken(source.lookup(name, selected[name]), lookup.columns)
-        return conform(self.mapping(rows, **lookups), self.schema)
+            if is_whole:
+                every_row = ChangeFilter(HighWaterMark(), lookup.key)
+                tables[name] = fixed(taken(source.extract(name, every_row), lookup.columns))
+                continue
+            wanted = lookup.keys_in(tables)
+            near = taken(source.lookup(name, Needed(lookup.key, wanted[0], lookup.scattered)), lookup.columns)
+            # What is left of a large table is stored, so that it is scanned once and joined by its true size.
+            tables[name] = keep(reduce(might_match, wanted, near)) if is_large(near) else fixed(near)
+        return conform(self.mapping(rows, **{name: tables[name] for name in self.lookups}), self.schema)
 
     def _localized(self, rows: DataFrame) -> DataFrame:
         instants = names_of_type(rows.schema, TimestampType) if self.zone else []

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from tidemark.operators.marks import LEAST_KEY, ChangeFilter, HighWaterMark, cap_new_rows
 from tidemark.operators.schema import named
-from tidemark.plans.spec import SpecError, TableSpec
-from tidemark.session import materialize
-from tidemark.sinks.base import LoadCounts, Target, Warehouse
+from tidemark.plans.holding import Holding, held_schema
+from tidemark.plans.spec import Keep, SpecError, TableSpec, keep_for_good
+from tidemark.session import Scratch
+from tidemark.sinks.base import Layout, LoadCounts, Target, Warehouse
+from tidemark.sinks.database import DatabaseTable
 from tidemark.sinks.staging import StagingArea, check_folder_name, new_run_id
 from tidemark.sources.base import Source
 
@@ -31,6 +33,7 @@ class SyncOptions:
         What a run fetches then grows with this number and not with the backlog.
     clock_fallback: if the target has rows but no change time, take changes from the warehouse's
         present time on. By default every row that has a change time is taken then.
+    bulk_load: have a SQL warehouse read the staged files with its own loader, and send it no rows.
     """
 
     append: bool = False
@@ -38,6 +41,7 @@ class SyncOptions:
     inclusive: bool = False
     max_new_rows: int | None = None
     clock_fallback: bool = False
+    bulk_load: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback < timedelta(0):
@@ -50,13 +54,14 @@ class SyncOptions:
 
 @dataclass(frozen=True)
 class SyncResult:
-    """One table's part of a run. `mark` is where the target stood before it."""
+    """One table's part of a run. `mark` is where the target stood before it, and `held_rows` broke its limits."""
 
     table: str
     run_id: str
     mark: HighWaterMark
     batch_rows: int
     replaced_rows: int
+    held_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -64,13 +69,15 @@ class Sync:
     """Copies new and changed rows from a source to a warehouse.
 
     It keeps no state of its own. Each run starts from the mark of the target, and a load is atomic,
-    so a run that stopped anywhere is finished by simply running again.
+    so a run that stopped anywhere is finished by simply running again. Rows that break a table's limits wait
+    in `<table>_held`, in the same warehouse unless `hold_in` names another.
     """
 
     source: Source
     warehouse: Warehouse
     staging: StagingArea
     options: SyncOptions = SyncOptions()
+    hold_in: Warehouse | None = None
 
     def check(self, *specs: TableSpec) -> None:
         """Make sure that the declarations fit the source, the warehouse and each other. Nothing is written."""
@@ -78,7 +85,26 @@ class Sync:
             raise SpecError(f"more than one declaration loads {repeated}")
         for spec in specs:
             spec.check(self.source)
-            self.target(spec)
+            target, written = self.target(spec), self.written_layout(spec)
+            if written and (missing := [name for name in spec.schema.names if name not in written.schema.names]):
+                raise SpecError(f"{spec.target}: the target lacks {missing}; `evolve` adds and fills them")
+            if self.options.bulk_load and not (isinstance(target, DatabaseTable) and target.has_loader):
+                raise SpecError(f"{spec.target}: bulk_load needs a database whose dialect has `load_files`")
+            if self.options.append and spec.limits:
+                raise SpecError(f"{spec.target}: held rows are read again, which append could store twice")
+
+    def written_layout(self, spec: TableSpec) -> Layout | None:
+        """How the target is stored. Another key than the declared one is refused, as an upsert would lose rows by it.
+
+        A table that has no record of its key is taken to have the declared one if no value of that repeats.
+        """
+        target, key = self.target(spec), spec.target_key
+        written = target.written_layout()
+        if written and (written.key not in (None, key) or key not in written.schema.names):
+            raise SpecError(f"{spec.target}: the key cannot change from {written.key!r} to {key!r}")
+        if written and written.key is None and not self._appends(spec) and target.has_repeats(key):
+            raise SpecError(f"{spec.target}: the key cannot change to {key!r}, whose values repeat in the target")
+        return written
 
     def run(self, *specs: TableSpec, run_id: str | None = None) -> list[SyncResult]:
         """Check all tables, then sync them in the order given.
@@ -103,8 +129,7 @@ class Sync:
         results = []
         for spec in specs:
             runs = [self._run_table(for_run(spec, 1), new_run_id())]
-            # A look-back always finds rows. Then it is a mark that stood still that ends the backlog.
-            while runs[-1].batch_rows and (len(runs) == 1 or runs[-1].mark != runs[-2].mark):
+            while _got_further(runs):
                 runs.append(self._run_table(for_run(spec, len(runs) + 1), new_run_id()))
             results += runs
         return results
@@ -112,12 +137,17 @@ class Sync:
     def target(self, spec: TableSpec, run_id: str | None = None) -> Target:
         return self.warehouse.table(spec.target, spec.schema, spec.target_key, run_id)
 
+    def held(self, spec: TableSpec, run_id: str | None = None) -> Target:
+        """The rows that the last run rejected, whole and uncut, each with `held_reason` and `held_since`."""
+        warehouse = self.hold_in or self.warehouse
+        return warehouse.table(f"{spec.target}_held", held_schema(spec), spec.target_key, run_id)
+
     def mark(self, spec: TableSpec) -> HighWaterMark:
         clock_fallback = self.options.clock_fallback and not spec.insert_only
         return self.target(spec).high_water_mark(spec.target_key, spec.target_changed, clock_fallback)
 
     def pending(self, spec: TableSpec) -> DataFrame:
-        """A dry run: the rows that the next run would load."""
+        """A dry run: the rows beyond the mark that the next run would take."""
         return batch_beyond(spec, self.source, self.mark(spec), self.options)
 
     def staged(self, spec: TableSpec, run_id: str) -> DataFrame:
@@ -130,26 +160,58 @@ class Sync:
 
     def _run_table(self, spec: TableSpec, run_id: str) -> SyncResult:
         mark = self.mark(spec)
-        staged_rows = self.staging.write(batch_beyond(spec, self.source, mark, self.options), spec.target, run_id)
-        counts = LoadCounts()
-        # An empty batch is loaded only to create a target that does not exist yet.
-        if staged_rows or mark.last_id is None:
-            # All keys of an insert-only batch lie beyond the mark, so there is nothing to replace.
-            counts = self._load(spec, run_id, self.options.append or spec.insert_only)
-        result = SyncResult(spec.target, run_id, mark, counts.added, counts.removed)
+        with Scratch(self.staging.spark, "batch") as scratch:
+            if spec.limits:
+                result = self._run_within_limits(spec, run_id, mark, scratch.keep)
+            else:
+                batch = batch_beyond(spec, self.source, mark, self.options, scratch.keep)
+                result = self._stage_and_load(spec, run_id, mark, batch)
         log.info("%s", result)
         return result
 
+    def _run_within_limits(self, spec: TableSpec, run_id: str, mark: HighWaterMark, keep: Keep) -> SyncResult:
+        holding, options = Holding(spec, self.held(spec, run_id), self.source, keep), self.options
+        if options.max_new_rows:
+            # Held rows do not count towards the cap, or a stretch of them would stall the sync.
+            options = replace(options, max_new_rows=options.max_new_rows + holding.count_beyond(mark))
+        accepted, rejected = holding.sift(batch_beyond(spec, self.source, mark, options, keep), run_id)
+        result = self._stage_and_load(spec, run_id, mark, accepted)
+        holding.release_all_but(rejected)
+        return replace(result, held_rows=rejected.count())
+
+    def _stage_and_load(self, spec: TableSpec, run_id: str, mark: HighWaterMark, batch: DataFrame) -> SyncResult:
+        staged_rows, counts = self.staging.write(batch, spec.target, run_id, self.options.bulk_load), LoadCounts()
+        # An empty batch is loaded only to create a target that does not exist yet.
+        if staged_rows or mark.last_id is None:
+            counts = self._load(spec, run_id, self._appends(spec))
+        return SyncResult(spec.target, run_id, mark, counts.added, counts.removed)
+
+    def _appends(self, spec: TableSpec) -> bool:
+        """The keys of an insert-only batch lie beyond the mark, so it replaces nothing unless some were held."""
+        return self.options.append or (spec.insert_only and not spec.limits)
+
     def _load(self, spec: TableSpec, run_id: str, append: bool) -> LoadCounts:
-        staged, target = self.staged(spec, run_id), self.target(spec, run_id)
+        files = self.staging.loader_files(spec.target, run_id) if self.options.bulk_load else None
+        staged, target = files or self.staged(spec, run_id), self.target(spec, run_id)
         return target.append(staged) if append else target.upsert(staged, spec.target_key)
 
 
-def batch_beyond(spec: TableSpec, source: Source, mark: HighWaterMark, options: SyncOptions) -> DataFrame:
+def _got_further(runs: list[SyncResult]) -> bool:
+    """A look-back always finds rows. Then it is a mark that stood still that ends the backlog."""
+    if len(runs) == 1:
+        return bool(runs[0].batch_rows or runs[0].held_rows)
+    before, last = runs[-2:]
+    stood_still = before.batch_rows > 0 and last.mark == before.mark
+    return last.held_rows > before.held_rows or (last.batch_rows > 0 and not stood_still)
+
+
+def batch_beyond(
+    spec: TableSpec, source: Source, mark: HighWaterMark, options: SyncOptions, keep: Keep = keep_for_good
+) -> DataFrame:
     """The mapped rows that `options` select from `source` for a target that stands at `mark`."""
     since, cap = spec.source_mark(source, mark).rewound(options.lookback), options.max_new_rows
     if cap is None:
-        return spec.target_rows(source, since, options.inclusive)
+        return spec.target_rows(source, since, options.inclusive, keep=keep)
 
     # The cap counts mapped rows, or a stretch that the lookups drop would stall the sync. So the source is
     # asked for a little more than the cap, and for twice as much again for as long as too few rows survive.
@@ -157,7 +219,7 @@ def batch_beyond(spec: TableSpec, source: Source, mark: HighWaterMark, options:
     while True:
         last_key = source.nth_new_key(spec.source, spec.change_filter(since), window)
         spans = None if last_key is None else ((LEAST_KEY, last_key),)
-        batch = materialize(spec.target_rows(source, since, options.inclusive, spans), "capped-batch")
+        batch = keep(spec.target_rows(source, since, options.inclusive, spans, keep))
         if last_key is None or batch.where(is_new & named(spec.target_key).isNotNull()).count() >= cap:
             return cap_new_rows(batch, spec.target_key, mark, cap)
         window *= 2

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Has each query free its shuffle files as it ends, and not at some later garbage collection.
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,6 +22,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(SHUFFLE_CLEANUP_SETTING, "true")
         # Recording the Python line of every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -61,9 +62,12 @@ class Scratch:
     """The intermediate tables of one computation, which are removed when its `with` block ends.
 
     They lie in a new folder of the shared folder. A result that outlives the block goes through `materialize`.
+    The shuffles of many steps would add up, so a session that was built without a choice is set to free them.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         self._spark = spark
         self._folder = new_folder(spark, purpose)
         self._tables = 0
@@ -81,17 +85,5 @@ class Scratch:
 
 
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    with _shuffles_released(rows.sparkSession):
-        rows.write.parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have each query free its shuffle files as it ends, and not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

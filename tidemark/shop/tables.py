@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from tidemark.functions.nulls import empty_if_null, zero_if_null
 from tidemark.operators.schema import BIGINT, DOUBLE, INT, TEXT, TIME, schema_of
-from tidemark.plans.spec import Lookup, TableSpec
+from tidemark.plans.spec import Lookup, Match, TableSpec
 from tidemark.shop import schemas
 from tidemark.shop.codes import gender_label, payment_method
 from tidemark.shop.order_lines import COST_KEY, LINE_COLUMNS, ORDER_TERMS, order_line_facts
@@ -109,9 +109,23 @@ def order_details_table(money: DataType = DOUBLE) -> TableSpec:
         source_columns=LINE_COLUMNS,
         lookups={
             "orders": Lookup("order_id", "order_details", "order_id", ("order_id", *ORDER_TERMS)),
-            "products": Lookup("id", "order_details", "product_id", ("id", "collection_id")),
-            "product_options": Lookup("product_id", "order_details", "product_id", ("id", "product_id", "sku")),
-            "product_collection": Lookup("collection_id", "products", "collection_id", (*COST_KEY, "cost_price")),
+            "products": Lookup("id", "order_details", "product_id", ("id", "collection_id"), scattered=True),
+            "product_options": Lookup(
+                "product_id",
+                "order_details",
+                "product_id",
+                columns=("id", "product_id", "sku"),
+                also=(Match("id", "order_details", "option_id"),),
+                scattered=True,
+            ),
+            "product_collection": Lookup(
+                "collection_id",
+                "products",
+                "collection_id",
+                columns=(*COST_KEY, "cost_price"),
+                also=(Match("sku", "product_options", "sku"),),
+                scattered=True,
+            ),
         },
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,13 @@ class LoadCounts(NamedTuple):
     removed: int = 0
 
 
+class Layout(NamedTuple):
+    """The columns that a table was written with, and its key if it has a record of one."""
+
+    schema: StructType
+    key: str | None
+
+
 class Target(Protocol):
     """A table that loads wholly or not at all, so that its mark never reflects half a batch.
 
@@ -25,6 +33,12 @@ class Target(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def written_layout(self) -> Layout | None:
+        """How the table is stored, which may differ from how it was asked for. None if it does not exist."""
+
+    def has_repeats(self, column: str) -> bool:
+        """Whether two stored rows have the same value, other than null."""
+
     def high_water_mark(self, key: str, changed: str | None = None, clock_fallback: bool = False) -> HighWaterMark: ...
 
     def append(self, rows: DataFrame) -> LoadCounts:
@@ -36,6 +50,12 @@ class Target(Protocol):
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
         """Remove the stored rows whose key is among `keys`."""
 
+    def migrate(self, added: DataFrame | None, defaults: Mapping[str, str]) -> None:
+        """Give the stored table `schema`, which only adds and widens columns. No reader sees one half filled.
+
+        `added` has the key, no value of it twice, and the new columns. Their nulls become the texts in `defaults`.
+        """
+
 
 class Warehouse(Protocol):
     def table(self, name: str, schema: StructType, key: str, run_id: str | None = None) -> Target: ...

@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from tidemark.functions.nulls import empty_if_null
 from tidemark.operators.marks import HighWaterMark
-from tidemark.operators.schema import conform, named, names_of_type, no_rows
-from tidemark.sinks.base import LoadCounts
-from tidemark.sinks.staging import new_run_id
+from tidemark.operators.schema import BIGINT, conform, extended, named, names_of_type, no_rows
+from tidemark.sinks.base import Layout, LoadCounts
+from tidemark.sinks.staging import LoaderFiles, new_run_id
 from tidemark.sources.database import Database
-
-STAGING_ATTEMPTS = 3
+from tidemark.sources.dialects import TIME_TEXT_LENGTH
 
 # The shortest limit on the length of a name among the common databases.
 _NAME_LENGTH = 63
 
+_PARTITION, _ATTEMPT = "_partition", "_attempt"
+
+# An added column has this in front of its name until it is filled.
+_UNFILLED = "_unfilled_"
+
+
+class _Staged(NamedTuple):
+    """A staging `table`, and what to select from to get each of its `rows` once."""
+
+    table: str
+    rows: str
+
 
 class DatabaseTable:
     """A table that is loaded through a staging table.
 
-    Executors fill the staging table in parallel. One transaction then moves its rows to the target,
-    so a load that fails at any point has changed nothing. `key` is the integer column that reads
-    are split on, and `run_id` goes into the staging table's name.
+    Executors fill the staging table in parallel, or the database's own loader does if a load is given files. One
+    transaction then moves its rows to the target, so a load that fails at any point has changed nothing. `key` is
+    the integer column that reads are split on, and `run_id` goes into the staging table's name.
     """
 
     def __init__(self, database: Database, name: str, schema: StructType, key: str, run_id: str | None = None):
@@ -46,11 +61,27 @@ class DatabaseTable:
             raise FileExistsError(f"the database already has a table {name!r}")
         return cls(database, name, schema, key)
 
+    @property
+    def has_loader(self) -> bool:
+        return self._dialect.load_files is not None
+
     def read(self) -> DataFrame:
         if not self.database.has_table(self.name):
             return no_rows(self.database.spark, self.schema)
         return conform(self.database.read_table(self.name, self.key), self.schema)
 
+    def written_layout(self) -> Layout | None:
+        """The key is the column of the index that the table was made with, or else its primary key."""
+        if not self.database.has_table(self.name):
+            return None
+        schema = StructType([column for column in self._columns() if not column.name.startswith(_UNFILLED)])
+        return Layout(schema, self.database.key_of(self.name, _index_name(self.name)))
+
+    def has_repeats(self, column: str) -> bool:
+        column = self._dialect.quote(column)
+        repeats = f"SELECT COUNT({column}) - COUNT(DISTINCT {column}) AS n FROM {self._quoted}"
+        return self.database.query(repeats).first()[0] > 0
+
     def high_water_mark(self, key: str, changed: str | None = None, clock_fallback: bool = False) -> HighWaterMark:
         """The database computes the mark, and one row leaves it."""
         if not self.database.has_table(self.name):
@@ -64,22 +95,41 @@ class DatabaseTable:
         last_id, *last_updated = self.database.query(f"SELECT {', '.join(columns)} FROM {self._quoted}").first()
         return HighWaterMark(None if last_id is None else int(last_id), *last_updated)
 
-    def append(self, rows: DataFrame) -> LoadCounts:
-        with self._staged(conform(rows, self.schema)) as staging:
-            return LoadCounts(*self.database.execute(self.insert_statement(staging)))
+    def append(self, rows: DataFrame | LoaderFiles) -> LoadCounts:
+        with self._staged(rows, self.schema) as staged:
+            return LoadCounts(*self.database.execute(self.insert_statement(staged.rows)))
 
-    def upsert(self, rows: DataFrame, key: str) -> LoadCounts:
-        with self._staged(conform(rows, self.schema), key) as staging:
-            removed, added = self.database.execute(self.delete_statement(staging, key), self.insert_statement(staging))
+    def upsert(self, rows: DataFrame | LoaderFiles, key: str) -> LoadCounts:
+        with self._staged(rows, self.schema, key) as staged:
+            statements = self.delete_statement(staged.table, key), self.insert_statement(staged.rows)
+            removed, added = self.database.execute(*statements)
         return LoadCounts(added, removed)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
-        with self._staged(keys.select(named(key)), key) as staging:
-            return LoadCounts(0, *self.database.execute(self.delete_statement(staging, key)))
+        with self._staged(keys, StructType([self.schema[key]]), key) as staged:
+            return LoadCounts(0, *self.database.execute(self.delete_statement(staged.table, key)))
+
+    def overwrite(self, rows: DataFrame | LoaderFiles) -> None:
+        with self._staged(rows, self.schema) as staged:
+            self.database.execute(f"DELETE FROM {self._quoted}", self.insert_statement(staged.rows))
+
+    def migrate(self, added: DataFrame | None, defaults: Mapping[str, str]) -> None:
+        """Alter the table in place, in one transaction. Only the values of the new columns are sent.
 
-    def overwrite(self, rows: DataFrame) -> None:
-        with self._staged(conform(rows, self.schema)) as staging:
-            self.database.execute(f"DELETE FROM {self._quoted}", self.insert_statement(staging))
+        Where a database commits each alteration by itself, a new column still gets its name only once it is filled.
+        """
+        stored, type_of = self._columns(), self.database.column_type
+        widened = [c for c in self.schema if c.name in stored.names and c.dataType != stored[c.name].dataType]
+        statements = [
+            step.format(table=self._quoted, column=self._dialect.quote(column.name), type=type_of(column.dataType))
+            for column in widened
+            for step in self._dialect.widen_column
+        ]
+        with nullcontext() if added is None else self._staged_with_own_types(added) as staged:
+            self.database.execute(*statements, *(self._adding(added, staged, stored, defaults) if staged else []))
+        # A database that widens a column by replacing it drops the column's index.
+        if self.written_layout().key is None and self.schema[self.key] in widened:
+            self._index(self.name, self.key)
 
     def delete_statement(self, staging: str, key: str) -> str:
         key = self._dialect.quote(key)
@@ -90,46 +140,110 @@ class DatabaseTable:
         values = self.database.select_list(self.schema, self._dialect.text_to_time)
         return f"INSERT INTO {self._quoted} ({columns}) SELECT {values} FROM {staging}"
 
+    def _columns(self) -> StructType:
+        return self.database.query(f"SELECT * FROM {self._quoted}").schema
+
+    def _adding(self, added: DataFrame, staged: _Staged, stored: StructType, defaults: Mapping[str, str]) -> list[str]:
+        """The statements that add the columns of `added` under other names, fill them, and give them their own."""
+        quote, table = self._dialect.quote, self._quoted
+        columns = {column: quote(_UNFILLED + column.name) for column in added.schema if column.name != self.key}
+        own_row = f"FROM {staged.rows} WHERE staged.{quote(self.key)} = {table}.{quote(self.key)}"
+        values = (
+            f"{name} = (SELECT {self.database.select_list(StructType([column]), self._dialect.text_to_time)} {own_row})"
+            for column, name in columns.items()
+        )
+        return [
+            *(
+                f"ALTER TABLE {table} ADD COLUMN {name} {self.database.column_type(column.dataType)}"
+                for column, name in columns.items()
+                if _UNFILLED + column.name not in stored.names
+            ),
+            f"UPDATE {table} SET {', '.join(values)}",
+            *(
+                f"UPDATE {table} SET {name} = {self._dialect.text(defaults[column.name])} WHERE {name} IS NULL"
+                for column, name in columns.items()
+                if column.name in defaults
+            ),
+            *(
+                self._dialect.rename_column.format(table=table, old=name, new=quote(column.name))
+                for column, name in columns.items()
+            ),
+        ]
+
     @contextmanager
-    def _staged(self, rows: DataFrame, join_key: str | None = None) -> Iterator[str]:
-        """The quoted name of a table holding `rows`, which has the target's types but times as text."""
+    def _staged(self, rows: DataFrame | LoaderFiles, schema: StructType, key: str | None = None) -> Iterator[_Staged]:
+        """A table holding `rows`, which has the target's types but times as text."""
         if not self.database.has_table(self.name):
             self.database.execute(self.database.create_statement(self.name, self.schema))
-            self._index(self._quoted, self.key)
+            self._index(self.name, self.key)
+        columns = [self.database.select_list(schema, self._dialect.text_column)]
+        if isinstance(rows, DataFrame):
+            rows = conform(rows, schema)
+            columns += [f"CAST(0 AS DECIMAL(19)) AS {self._dialect.quote(tag)}" for tag in (_PARTITION, _ATTEMPT)]
+        copy = self._dialect.quote(self._staging_name)
+        create = self._dialect.create_empty_copy.format(copy=copy, columns=", ".join(columns), table=self._quoted)
+        yield from self._filled(create, rows, key)
 
-        name = f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]
-        staging = self._dialect.quote(name)
-        columns = self.database.select_list(rows.schema, self._dialect.text_column)
-        self.database.execute(self._dialect.create_empty_copy.format(copy=staging, columns=columns, table=self._quoted))
+    @contextmanager
+    def _staged_with_own_types(self, rows: DataFrame) -> Iterator[_Staged]:
+        tagged = extended(rows.schema, **{_PARTITION: BIGINT, _ATTEMPT: BIGINT})
+        create = self.database.create_statement(self._staging_name, tagged, f"VARCHAR({TIME_TEXT_LENGTH})")
+        yield from self._filled(create, rows, self.key)
+
+    def _filled(self, create: str, rows: DataFrame | LoaderFiles, key: str | None) -> Iterator[_Staged]:
+        name, table = self._staging_name, self._dialect.quote(self._staging_name)
+        self.database.execute(create)
         try:
-            self._fill(name, rows)
-            if join_key:
-                self._index(staging, join_key)
-            yield staging
+            if isinstance(rows, DataFrame):
+                once = f"(SELECT * FROM {table} WHERE {self._insert(name, rows)}) staged"
+            else:
+                self.database.execute(*self._dialect.load_statements(name, rows.prefix, rows.paths))
+                once = table
+            if key:
+                self._index(name, key)
+            yield _Staged(table, once)
         finally:
-            self.database.execute(f"DROP TABLE {staging}")
+            self.database.execute(f"DROP TABLE {table}")
+
+    def _insert(self, name: str, rows: DataFrame) -> str:
+        """Insert `rows`, and give the condition that selects each exactly once.
+
+        A task commits twice if its executor is lost just afterwards, or if a speculative copy runs. So rows are
+        tagged with their partition and attempt, and of each partition one whole attempt counts. The condition also
+        keeps out an attempt that commits later still.
+        """
+
+        @F.arrow_udf(BIGINT)
+        def attempt_of(partitions: pa.Array) -> pa.Array:
+            return pa.repeat(TaskContext.get().taskAttemptId(), len(partitions))
+
+        times = names_of_type(rows.schema, TimestampNTZType)
+        as_text = rows.withColumns({column: empty_if_null(named(column).cast("string")) for column in times})
+        tasks = as_text.coalesce(self.database.connections).withColumn(_PARTITION, F.spark_partition_id())
+        self.database.write(tasks.withColumn(_ATTEMPT, attempt_of.asNondeterministic()(_PARTITION)), name, "append")
+
+        table, partition, attempt = map(self._dialect.quote, (name, _PARTITION, _ATTEMPT))
+        counts = f"SELECT COUNT(*) AS n, {attempt}, {partition} FROM {table} GROUP BY {partition}, {attempt}"
+        commits = sorted(self.database.query(counts).collect())
+        # Without transactions a failed attempt leaves some of its rows, so the one with the most counts.
+        whole = {number: str(int(task)) for _, task, number in commits}
+        condition = f"{attempt} IN ({', '.join(whole.values()) or -1})"
+        if len(commits) > len(whole):
+            self.database.execute(f"DELETE FROM {table} WHERE NOT ({condition})")
+        return condition
 
     def _index(self, table: str, key: str) -> None:
         if self._dialect.needs_indexes:
-            self.database.execute(f"CREATE INDEX {table} ON {table} ({self._dialect.quote(key)})")
+            index, table, key = map(self._dialect.quote, (_index_name(table), table, key))
+            self.database.execute(f"CREATE INDEX {index} ON {table} ({key})")
 
-    def _fill(self, name: str, rows: DataFrame) -> None:
-        """Insert `rows` exactly once.
+    @property
+    def _staging_name(self) -> str:
+        return f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]
 
-        A task whose executor is lost just after it committed runs again and inserts its rows twice.
-        Counting shows that, and the table is then emptied and filled anew.
-        """
-        staging = self._dialect.quote(name)
-        times = names_of_type(rows.schema, TimestampNTZType)
-        as_text = {column: empty_if_null(named(column).cast("string")) for column in times}
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            self.database.write(rows.withColumns(as_text), name, "append")
-            found = self.database.query(f"SELECT COUNT(*) AS n FROM {staging}").first()[0]
-            if found == expected:
-                return
-            self.database.execute(f"DELETE FROM {staging}")
-        raise RuntimeError(f"staging table {staging} received {found} rows instead of {expected}")
+
+def _index_name(table: str) -> str:
+    return f"key_of_{table}"[:_NAME_LENGTH]
 
 
 @dataclass(frozen=True)

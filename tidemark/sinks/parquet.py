@@ -1,53 +1,68 @@
 """Warehouse tables kept as Parquet files.
 
-Spark cannot change rows in Parquet files, and overwriting a folder that it is reading loses the data.
-So a load only ever adds files, and then publishes a short list of the files that now make up the table:
+Spark cannot change rows in Parquet files, and overwriting a folder that it is reading loses the data. So a load
+writes a folder of its own, with one piece for each task, and then publishes which folders make up the table:
 
-    <table>/data/[<partition column>=<value>/ | key_range=<number>/]load=<id>/part-*.parquet
+    <table>/data/[<partition column>=<value>/]_load=<id>/_piece=<number>/part-*.parquet
     <table>/versions/<number>.json
 
-Readers see one list or the next and never a mix, and a load that stops early has changed nothing. An
-upsert rewrites just the files that hold one of its keys, and in a table that is stored in key ranges it opens
-no other folders than those of its keys. A table must have one writer at a time.
+Readers see one version or the next and never a mix, and a load that stops early has changed nothing. All else is
+left to Spark: it finds the files, prunes replaced pieces as partitions, and skips row groups by their statistics.
+A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
-from urllib.parse import unquote
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from tidemark.operators.joins import KeySet, key_statistics
-from tidemark.operators.marks import HighWaterMark, read_mark
-from tidemark.operators.merge import union_all
-from tidemark.operators.schema import conform, named, names_of_type, no_rows, quoted
-from tidemark.sinks.base import LoadCounts
+from tidemark.operators.marks import HighWaterMark
+from tidemark.operators.schema import TEXT, conform, extended, named, no_rows, types_of
+from tidemark.sinks.base import Layout, LoadCounts
 from tidemark.sinks.staging import check_folder_name
-from tidemark.sinks.versions import BatchId, Change, Version, VersionLog, Written
+from tidemark.sinks.versions import BatchId, Version, Versions
+from tidemark.sources.footers import greatest_values
 from tidemark.storage import Storage
 
-SMALL_FILE_BYTES = 32 * 2**20
+# With rows of some tens of bytes, a range of this many is one file of about a hundred megabytes.
+ROWS_PER_RANGE = 2_000_000
 
-# With dense keys and rows of a hundred bytes, a range of this width is a few hundred megabytes.
-KEYS_PER_RANGE = 4_000_000
+# A load may come in this many times more pieces than it needs ranges before it is worth writing again.
+SPARE_PIECES = 16
 
-_LOAD = "load"
-_RANGE = "key_range"
-_FILE = "_file"
+_LOAD, _PIECE = "_load", "_piece"
+_PIECE_NAME = f"concat({_LOAD}, '/', {_PIECE})"
+
+
+class _Load(NamedTuple):
+    """What one Spark job wrote. It is not part of the table until a version names it."""
+
+    id: str
+    pieces: int
+    rows: int
+    key_range: tuple
+
+    @property
+    def folder(self) -> dict[str, int]:
+        return {self.id: self.pieces}
 
 
 class ParquetTable:
     """A table at `path`, stored in one folder per value of `partition_by` if that is given.
 
-    `ranged_by`, an integer column and a width, stores it in one folder per range of that key instead. A table
-    that exists keeps the ranges it was made with. A load that is given a `BatchId` does nothing if the table
-    has had that batch.
+    With a `key`, files are sorted by it, and a load of more than `rows_per_range` rows is stored in key ranges of
+    about that many, however dense or sparse the keys are. An upsert rewrites only the pieces that hold one of its
+    keys. A table keeps the first key that it was loaded with. A load that is given a `BatchId` does nothing if the
+    table has had that batch.
     """
 
     def __init__(
@@ -56,252 +71,246 @@ class ParquetTable:
         path: str,
         schema: StructType,
         partition_by: str | None = None,
-        ranged_by: tuple[str, int] | None = None,
+        key: str | None = None,
+        rows_per_range: int = ROWS_PER_RANGE,
     ):
-        if partition_by and ranged_by:
-            raise ValueError(f"{path} cannot have both partitions and key ranges")
-        if partition_by is not None and partition_by not in schema.names:
-            raise ValueError(f"{path} cannot be partitioned by {partition_by!r}, which is not one of its columns")
+        if unknown := {partition_by, key} - {None, *schema.names}:
+            raise ValueError(f"{path} cannot be stored by {unknown.pop()!r}, which is not one of its columns")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
-        self.ranged_by = ranged_by
-        self._written: set[str] = set()
+        self.key = key
+        self.rows_per_range = rows_per_range
+        # All files have their columns in the order of the first, since statistics are found by position.
+        self._file_schema = schema
+        self._own_loads: set[str] = set()
         self._data = f"{self.path}/data"
         self._storage = Storage(spark, path)
-        self._versions = VersionLog(self._storage, f"{self.path}/versions")
+        self._versions = Versions(self._storage, f"{self.path}/versions")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> ParquetTable:
         """An existing table, with the schema and layout that it was written with."""
-        latest = VersionLog(Storage(spark, path), f"{path}/versions").latest()
+        latest = Versions(Storage(spark, path), f"{path}/versions").latest()
         if not latest.number:
             raise FileNotFoundError(f"{path} holds no table")
-        return cls(spark, path, StructType.fromJson(latest.schema), latest.partition_by)
+        return cls(spark, path, StructType.fromJson(latest.schema), latest.partition_by, latest.key)
+
+    def written_layout(self) -> Layout | None:
+        latest = self._versions.latest()
+        return Layout(StructType.fromJson(latest.schema), latest.key) if latest.number else None
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with that number, or else the current one."""
-        version = self._versions.latest() if number is None else self._versions.get(number)
+    def version(self) -> Version:
+        """The current version, which must have the layout that this table was asked for with."""
+        version = self._latest()
         if version.number:
-            stored = StructType.fromJson(version.schema).simpleString()
-            if (stored, version.partition_by) != (self.schema.simpleString(), self.partition_by):
-                raise ValueError(f"{self.path} is stored as {stored}, partitioned by {version.partition_by}")
-            self.ranged_by = version.ranged_by and tuple(version.ranged_by)
+            self._file_schema = StructType.fromJson(version.schema)
+        if types_of(self._file_schema) != types_of(self.schema):
+            raise ValueError(f"{self.path} is stored as {self._file_schema.simpleString()}")
         return version
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as they are now, or were in `version`. Later loads do not affect the result."""
-        return self._read(self.version(version).files)
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later loads do not affect the result."""
+        return self._read(self.version())
 
-    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
-        """At least the stored rows that share a `key` with `rows`, from as few folders as the layout allows."""
-        return self._read(self._files_near(self.version(), rows, key))
+    def has_repeats(self, column: str) -> bool:
+        values = ParquetTable.open(self.spark, self.path).read().select(named(column).alias("value")).dropna()
+        return not values.groupBy("value").count().where("count > 1").isEmpty()
 
     def changes(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that a version added and the rows that it removed, read from just the files concerned.
+        """The rows that a version added and the rows that it removed, read from just the pieces concerned.
 
-        Unless the version came from an upsert, rows that were only moved to another file are in both.
+        Unless the version came from an upsert, rows that were only moved to another piece are in both.
         """
-        before, after = self.version(number - 1), self.version(number)
-        dropped = self._read(set(before.files) - set(after.files))
-        if after.upsert_key is None:
-            return self._read(set(after.files) - set(before.files)), dropped
-        loaded = self._read(after.loaded)
-        return loaded, KeySet.of(loaded, after.upsert_key).matching(dropped)
+        before, after = self._versions.get(number - 1), self._versions.get(number)
+        dropped = self._read(before, ~_is_among(_LOAD, after.loads) | _is_among(_PIECE_NAME, after.replaced))
+        if not after.upserted:
+            return self._read(after, ~_is_among(_LOAD, before.loads)), dropped
+        load, key = after.upserted
+        loaded = self._read(after, F.col(_LOAD) == load)
+        return loaded, KeySet.of(loaded, key).matching(dropped)
 
     def high_water_mark(self, key: str, changed: str | None = None, clock_fallback: bool = False) -> HighWaterMark:
+        """An aggregate that Spark answers from the footers of the files."""
         version = self.version()
-        if not version.files:
+        if not version.loads:
             return HighWaterMark()
-        mark = self._mark_at_peaks(version, key, changed) or read_mark(self._read(version.files), key, changed)
+        scan, columns = partial(self._scan, version), [key, changed] if changed else [key]
+        mark = HighWaterMark(*greatest_values(self.spark, self._file_schema, scan, [_LOAD, _PIECE], columns))
         return mark.or_clock(self.spark) if clock_fallback else mark
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> LoadCounts:
-        return self._load(lambda base: Change(base.files, loaded=self._write(rows)), batch)
+        def add(base: Version) -> tuple[Version, LoadCounts]:
+            loaded = self._write(rows)
+            return base.changed(loaded.folder), LoadCounts(loaded.rows)
+
+        return self._commit(add, batch)
 
     def upsert(self, rows: DataFrame, key: str, batch: BatchId | None = None) -> LoadCounts:
-        def replace_by_key(base: Version) -> Change:
+        def replace_by_key(base: Version) -> tuple[Version, LoadCounts]:
+            self.key = self.key or key
             # The keys are read from the written rows, so `rows` is evaluated only once.
-            loaded = self._write(rows, key)
-            keys = KeySet(self._read(loaded.files), key, loaded.rows, *loaded.key_range)
-            return replace(self._remove(base, keys), loaded=loaded, upsert_key=key)
+            loaded, removed = self._write(rows, key), 0
+            if base.loads:
+                base, removed = self._without(base, KeySet(self._rows_of(loaded), key, loaded.rows, *loaded.key_range))
+            return replace(base.changed(loaded.folder), upserted=(loaded.id, key)), LoadCounts(loaded.rows, removed)
 
-        return self._load(replace_by_key, batch)
+        return self._commit(replace_by_key, batch)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
-        return self._load(lambda base: self._remove(base, KeySet.of(keys, key)) if base.files else Change([]))
+        def remove(base: Version) -> tuple[Version, LoadCounts]:
+            version, removed = self._without(base, KeySet.of(keys, key)) if base.loads else (base, 0)
+            return version, LoadCounts(0, removed)
+
+        return self._commit(remove, None)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows. `rows` may be computed from this very table."""
-        self._load(lambda _: Change([], loaded=self._write(rows)), batch)
-
-    def migrate(self, rows: DataFrame) -> None:
-        """Like `overwrite`, for a table that is stored with another schema. Readers get the old or the new one."""
-        base = self._versions.latest()
-        self.ranged_by = base.ranged_by and tuple(base.ranged_by)
-        self.publish(base.after(Change([], loaded=self._write(rows)), None))
-
-    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that many small loads leave. The rows stay the same."""
-
-        def merge_small_files(base: Version) -> Change:
-            small = {file for file in base.files if self._storage.size(f"{self._data}/{file}") < small_file_bytes}
-            if len(small) < 2:
-                return Change(base.files)
-            merged = self._write(self._read(small).hint("rebalance"))
-            return Change([file for file in base.files if file not in small], moved=merged)
-
-        self._load(merge_small_files)
-
-    def replaced_files(self, keep_versions: int = 1) -> list[str]:
-        """The data files that the last `keep_versions` versions do without. Loads never delete them."""
-        latest = self.version().number
-        needed, replaced = set(), set()
-        for version in self._versions:
-            (needed if version.number > latest - max(1, keep_versions) else replaced).update(version.files)
-        return [f"{self._data}/{file}" for file in sorted(replaced - needed)]
-
-    def retire_replaced_files(self, keep_versions: int = 1) -> list[str]:
-        """Delete the `replaced_files` that were written through this object, and give the others that still exist."""
-        replaced = self.replaced_files(keep_versions)
-        for path in {f"{self._data}/{file}" for file in self._written}.intersection(replaced):
-            self._storage.remove(path)
-        return [path for path in replaced if self._storage.exists(path)]
+        self._commit(lambda base: (self._holding_only(base, rows), LoadCounts()), batch)
+
+    def migrate(self, added: DataFrame | None, defaults: Mapping[str, str]) -> None:
+        base, rows = self._latest(), ParquetTable.open(self.spark, self.path).read()
+        self._file_schema = self.schema
+        if added is not None:
+            rows = rows.join(added, self.key, "left")
+        filled = rows.withColumns({name: F.coalesce(named(name), F.lit(text)) for name, text in defaults.items()})
+        self.publish(replace(self._holding_only(base, filled), number=base.number + 1, upserted=None))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of loads that stopped. Loads never delete them, as they may have readers."""
+        version = self.version()
+        loads = [path for path in self._storage.glob(self._folders("*")) if _load_of(path) not in version.loads]
+        pieces = (self._folders(*piece.split("/")) for piece in version.replaced)
+        return sorted(loads + [path for pattern in pieces for path in self._storage.glob(pattern)])
+
+    def retire_replaced_files(self) -> list[str]:
+        """Delete the `unused_folders` that were written through this object, and give the others."""
+        unused = self.unused_folders()
+        for path in unused:
+            if _load_of(path) in self._own_loads:
+                self._storage.remove(path)
+        return [path for path in unused if _load_of(path) not in self._own_loads]
 
     def publish(self, version: Version) -> None:
         """The last step of every load, and the only one that readers can see."""
-        layout = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by, "ranged_by": self.ranged_by}
+        layout = {"schema": self._file_schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
         self._versions.add(replace(version, **layout))
 
-    def _load(self, write_files: Callable[[Version], Change], batch: BatchId | None = None) -> LoadCounts:
+    def _latest(self) -> Version:
+        version = self._versions.latest()
+        self.key = self.key or version.key
+        if version.number and (version.key or self.key, version.partition_by) != (self.key, self.partition_by):
+            raise ValueError(f"{self.path} is stored with key {version.key!r}, partitioned by {version.partition_by!r}")
+        return version
+
+    def _commit(self, change: Callable[[Version], tuple[Version, LoadCounts]], batch: BatchId | None) -> LoadCounts:
         base = self.version()
         if base.has(batch):
             return LoadCounts()
-        change = write_files(base)
-        version = base.after(change, batch)
-        if batch or not base.number or version.files != base.files:
+        progress = {**base.progress, batch.writer: batch.number} if batch else base.progress
+        version, counts = change(replace(base, number=base.number + 1, upserted=None, progress=progress))
+        if batch or not base.number or (version.loads, version.replaced) != (base.loads, base.replaced):
             self.publish(version)
-        return LoadCounts(change.loaded.rows, change.removed_rows)
-
-    def _mark_at_peaks(self, version: Version, key: str, changed: str | None) -> HighWaterMark | None:
-        """The mark as read from just the loads that wrote the greatest values, unless those rows are gone."""
-        columns = [key, changed] if changed else [key]
-        if any(name not in version.peaks for name in columns):
-            return None
-        rows = []
-        for name in columns:
-            value, load_id = version.peaks[name]
-            load = self._read(file for file in version.files if f"{_LOAD}={load_id}/" in file)
-            rows.append(load.where(named(name) == F.lit(value).cast(self.schema[name].dataType)))
-        mark = read_mark(union_all(rows), key, changed)
-        last_updated = datetime.fromisoformat(version.peaks[changed][0]) if changed else None
-        return mark if mark == HighWaterMark(version.peaks[key][0], last_updated) else None
-
-    def _remove(self, base: Version, keys: KeySet) -> Change:
-        """Write the files that hold any of `keys` anew, without the rows that have them."""
-        peak, _ = base.peaks.get(keys.key, (None, None))
-        if not base.files or keys.is_empty or (isinstance(peak, int) and keys.low > peak):
-            return Change(base.files)
-
-        def with_file(files: Iterable[str]) -> DataFrame:
-            return self._scan(files).withColumn(_FILE, F.col("_metadata.file_path"))
-
-        near = self._files_near(base, keys.batch, keys.key, (keys.low, keys.high))
-        if not near:
-            return Change(base.files)
-        matches = keys.matching(with_file(near)).groupBy(_FILE).count()
-        hits = {self._relative(unquote(file)): rows for file, rows in matches.collect()}
+        return counts
+
+    def _holding_only(self, base: Version, rows: DataFrame) -> Version:
+        return replace(base, loads={}).changed(self._write(rows).folder)
+
+    def _without(self, base: Version, keys: KeySet) -> tuple[Version, int]:
+        """Write the pieces that hold any of `keys` anew, without the rows that have them, and count those rows."""
+        if keys.is_empty:
+            return base, 0
+        stored = self._scan(base)
+        hits = dict(keys.matching(stored).groupBy(F.expr(_PIECE_NAME)).count().collect())
         if not hits:
-            return Change(base.files)
-
-        survivors = keys.others(with_file(hits))
-        if not keys.is_small:
-            # A shuffled join mixes old rows with recent ones, and each later upsert would rewrite them all.
-            survivors = survivors.hint("rebalance", _FILE)
-        kept = [file for file in base.files if file not in hits]
-        return Change(kept, moved=self._write(survivors), removed_rows=sum(hits.values()))
-
-    def _files_near(self, version: Version, rows: DataFrame, key: str, bounds: tuple | None = None) -> list[str]:
-        """The files in the ranges of the keys of `rows`, whose least and greatest are `bounds` if those are known."""
-        folders = {file.partition("/")[0] for file in version.files}
-        if not self.ranged_by or self.ranged_by[0] != key or len(folders) < 2:
-            return version.files
-        numbers = {bound // self.ranged_by[1] for bound in bounds or ()}
-        if len(numbers) != 1:
-            numbers = {number for (number,) in rows.select(self._range_number()).distinct().collect()}
-        wanted = {f"{_RANGE}={number}" for number in numbers}
-        return [file for file in version.files if file.partition("/")[0] in wanted]
-
-    def _range_number(self) -> Column:
-        key, width = quoted(self.ranged_by[0]), self.ranged_by[1]
-        return F.expr(f"{key} DIV {width} - IF({key} % {width} < 0, 1, 0)")
+            return base, 0
+        # Broadcast keys leave the other rows in their order, while a shuffled join scatters them.
+        moved = self._write(keys.others(stored.where(_is_among(_PIECE_NAME, hits))), in_ranges=keys.is_small)
+        return base.changed(moved.folder, hits), sum(hits.values())
 
-    @property
-    def _folder_column(self) -> str | None:
-        return _RANGE if self.ranged_by else self.partition_by
-
-    def _write(self, rows: DataFrame, key: str | None = None) -> Written:
-        rows = conform(rows, self.schema)
-        if self.ranged_by:
-            rows = rows.withColumn(_RANGE, self._range_number())
-        if self._folder_column:
-            rows = rows.hint("rebalance", self._folder_column)
-        # Times are observed as text, which sorts as they do and can be stored in a version as it is.
-        maxima = {name: F.max(quoted(name)) for name in names_of_type(self.schema, IntegralType)}
-        maxima |= {name: F.max(quoted(name)).cast("string") for name in names_of_type(self.schema, TimestampNTZType)}
-        counts = key_statistics(key) if key else [F.count("*").alias("count")]
-        seen = Observation()
-        rows = rows.observe(seen, *counts, *[value.alias(f"max {name}") for name, value in maxima.items()])
-
-        load_id = uuid.uuid4().hex
-        if self._folder_column:
-            folders = f"{self._data}/*/{_LOAD}={load_id}"
-            writer = rows.withColumn(_LOAD, F.lit(load_id)).write.partitionBy(self._folder_column, _LOAD)
-            writer.mode("append").parquet(self._data)
-        else:
-            folders = f"{self._data}/{_LOAD}={load_id}"
-            rows.write.parquet(folders)
-
-        totals = seen.get
-        files = [self._relative(file) for file in self._storage.glob(f"{folders}/part-*") if totals["count"]]
-        self._written.update(files)
-        return Written(
-            load_id,
-            files=files,
-            rows=totals["count"],
-            greatest={name: value for name in maxima if (value := totals[f"max {name}"]) is not None},
-            key_range=(totals.get("low"), totals.get("high")),
-        )
-
-    def _read(self, files: Iterable[str]) -> DataFrame:
-        files = list(files)
-        return conform(self._scan(files), self.schema) if files else no_rows(self.spark, self.schema)
-
-    def _scan(self, files: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
+    def _write(self, rows: DataFrame, measured: str | None = None, in_ranges: bool = False) -> _Load:
+        """Write `rows` as they come, without a shuffle, and sort them into ranges only if that leaves them scattered.
+
+        Extracts come in key ranges already. For other rows the first copy takes the place of the second
+        evaluation that a range partitioning needs for its sample, and gives their exact number.
+        """
+        draft = self._write_pieces(rows, measured)
+        if not self.key or self.partition_by:
+            return draft
+        ranges = math.ceil(draft.rows / self.rows_per_range)
+        if draft.pieces <= ranges * SPARE_PIECES and (ranges <= 1 or in_ranges or self._is_in_ranges(draft)):
+            return draft
+        # The rows of a hot key are told apart by their place in their file, so that they can fill several ranges.
+        order = named(self.key), F.col("_metadata.row_index")
+        load = self._write_pieces(self._scan(Version(loads=draft.folder)).repartitionByRange(ranges, *order), measured)
+        self._storage.remove(self._folders(draft.id))
+        return load
+
+    def _is_in_ranges(self, load: _Load) -> bool:
+        """Whether no piece reaches into the keys of another or is far too large."""
+        pieces = self._scan(Version(loads=load.folder)).groupBy(_PIECE).agg(*key_statistics(self.key))
+        lows, highs = (F.sort_array(F.collect_list(bound)) for bound in ("low", "high"))
+        overlaps = F.zip_with(F.slice(lows, 2, load.pieces), highs, lambda following, high: following < high)
+        apart = F.size(F.filter(overlaps, lambda overlap: overlap)) == 0
+        return pieces.agg(apart & (F.max("count") <= 2 * self.rows_per_range)).first()[0]
+
+    def _write_pieces(self, rows: DataFrame, measured: str | None) -> _Load:
+        load_id, seen = uuid.uuid4().hex, Observation()
+        self._own_loads.add(load_id)
+        rows, piece = conform(rows, self._file_schema), F.spark_partition_id()
+        folders, path = {_PIECE: piece}, self._folders(load_id)
         if self.partition_by:
-            reader = reader.option("basePath", self._data)
-        return reader.parquet(*[f"{self._data}/{file}" for file in sorted(files)])
+            rows, value = rows.hint("rebalance", self.partition_by), named(self.partition_by)
+            piece = F.concat_ws("-", piece, F.hex(F.xxhash64(value)))
+            folders, path = {self.partition_by: value, _LOAD: F.lit(load_id), _PIECE: piece}, self._data
+
+        rows = rows.observe(seen, *(key_statistics(measured) if measured else [F.count("*").alias("count")]))
+        rows = rows.withColumns(folders).sortWithinPartitions(*map(named, filter(None, [*folders, self.key])))
+        rows.write.partitionBy(*folders).mode("append").parquet(path)
+        totals, pieces = seen.get, self._storage.count_matches(self._folders(load_id, "*"))
+        if not pieces and not self.partition_by:
+            self._storage.remove(path)
+        return _Load(load_id, pieces, totals["count"], (totals.get("low"), totals.get("high")))
+
+    def _rows_of(self, load: _Load) -> DataFrame:
+        return self._read(Version().changed(load.folder))
+
+    def _read(self, version: Version, pieces: Column | None = None) -> DataFrame:
+        if not version.loads:
+            return no_rows(self.spark, self.schema)
+        rows = self._scan(version)
+        return conform(rows if pieces is None else rows.where(pieces), self.schema)
+
+    def _scan(self, version: Version, spark: SparkSession | None = None, schema: StructType | None = None) -> DataFrame:
+        """The rows with their load and piece."""
+        reader = (spark or self.spark).read.schema(extended(schema or self.schema, **{_LOAD: TEXT, _PIECE: TEXT}))
+        rows = reader.option("basePath", self._data).parquet(*map(self._folders, version.loads))
+        return rows.where(~_is_among(_PIECE_NAME, version.replaced)) if version.replaced else rows
 
-    def _relative(self, path: str) -> str:
-        return "/".join(path.split("/")[-3 if self._folder_column else -2 :])
+    def _folders(self, load: str, piece: str | None = None) -> str:
+        """The pattern of the folders of a load, or of one of its pieces."""
+        folders = f"{self._data}/{'*/' if self.partition_by else ''}{_LOAD}={load}"
+        return f"{folders}/{_PIECE}={piece}" if piece else folders
+
+
+def _is_among(expression: str, names: Collection[str]) -> Column:
+    return F.expr(f"{expression} IN ({', '.join(map(repr, names))})") if names else F.lit(False)
+
+
+def _load_of(path: str) -> str:
+    return path.rpartition(f"{_LOAD}=")[2].partition("/")[0]
 
 
 @dataclass(frozen=True)
 class ParquetWarehouse:
-    """A folder of tables. `partition_by` names the partition column of those that have one.
-
-    Any other that is asked for with an integer key is stored in ranges of `keys_per_range` keys.
-    """
+    """A folder of tables. `partition_by` names the partition column of those that have one."""
 
     spark: SparkSession
     root: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    keys_per_range: int = KEYS_PER_RANGE
+    rows_per_range: int = ROWS_PER_RANGE
 
     def table(self, name: str, schema: StructType, key: str | None = None, run_id: str | None = None) -> ParquetTable:
         path = f"{self.root}/{check_folder_name(name)}"
-        is_ranged = name not in self.partition_by and key in names_of_type(schema, IntegralType)
-        ranged_by = (key, self.keys_per_range) if is_ranged else None
-        return ParquetTable(self.spark, path, schema, self.partition_by.get(name), ranged_by)
+        return ParquetTable(self.spark, path, schema, self.partition_by.get(name), key, self.rows_per_range)

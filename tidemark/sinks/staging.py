@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.merge import union_all
 from tidemark.operators.schema import no_rows
-from tidemark.sources.csv_files import FINISHED_MARKER, read_csv, write_csv
+from tidemark.sources.csv_files import (
+    DATA_FILE_PREFIX,
+    FINISHED_MARKER,
+    LOADER_FILES,
+    read_csv,
+    write_csv,
+    write_loader_csv,
+)
 from tidemark.storage import Storage
 
 # Spark skips folders that start with `_` or `.`, and gives other punctuation a meaning in paths.
@@ -29,6 +39,13 @@ def check_folder_name(name: str) -> str:
     return name
 
 
+class LoaderFiles(NamedTuple):
+    """The `paths` of a run's data files. They start with `prefix`, and no marker or leftover of a failed task does."""
+
+    prefix: str
+    paths: Sequence[str]
+
+
 class StagingArea:
     """One folder per table and run, `<root>/<table>/<run id>`, written once and kept after the load."""
 
@@ -44,18 +61,20 @@ class StagingArea:
     def folder(self, table: str, run_id: str) -> str:
         return f"{self._table_folder(table)}/{check_folder_name(run_id)}"
 
-    def write(self, rows: DataFrame, table: str, run_id: str) -> int:
+    def write(self, rows: DataFrame, table: str, run_id: str, for_loader: bool = False) -> int:
         """Stage a run's rows and give their number. A run that is already staged is refused."""
-        count = write_csv(rows, self.folder(table, run_id))
+        count = (write_loader_csv if for_loader else write_csv)(rows, self.folder(table, run_id))
         self._written.add(self.folder(table, run_id))
         return count
 
     def read(self, table: str, run_id: str, schema: StructType) -> DataFrame:
         """The rows of one run, which must have been staged to the end."""
-        folder = self.folder(table, run_id)
-        if not self._storage.exists(f"{folder}/{FINISHED_MARKER}"):
-            raise FileNotFoundError(f"{folder} holds no finished run")
-        return read_csv(self.spark, [folder], schema)
+        return self._read([self._finished(table, run_id)], schema)
+
+    def loader_files(self, table: str, run_id: str) -> LoaderFiles | None:
+        """The files of a finished run, if it was staged for a database's loader."""
+        paths = self._storage.glob(f"{self._finished(table, run_id)}/{LOADER_FILES}")
+        return LoaderFiles(f"{paths[0].rpartition('/')[0]}/{DATA_FILE_PREFIX}", paths) if paths else None
 
     def write_runs(self, rows: DataFrame, table: str, run_column: str) -> None:
         """Stage the rows of many runs in one pass. If any of them is already staged, none is added."""
@@ -106,8 +125,20 @@ class StagingArea:
         folders = [self.folder(table, run_id) for run_id in self.finished_runs(table)]
         if not folders:
             return no_rows(self.spark, schema).withColumn("run_id", F.lit(None).cast("string"))
-        rows = read_csv(self.spark, folders, schema, path_column="run_id")
+        rows = self._read(folders, schema, path_column="run_id")
         return rows.withColumn("run_id", F.split_part("run_id", F.lit("/"), F.lit(-2)))
 
+    def _finished(self, table: str, run_id: str) -> str:
+        folder = self.folder(table, run_id)
+        if not self._storage.exists(f"{folder}/{FINISHED_MARKER}"):
+            raise FileNotFoundError(f"{folder} holds no finished run")
+        return folder
+
+    def _read(self, folders: Sequence[str], schema: StructType, path_column: str | None = None) -> DataFrame:
+        by_form: dict[bool, list[str]] = {}
+        for folder in folders:
+            by_form.setdefault(self._storage.count_matches(f"{folder}/{LOADER_FILES}") > 0, []).append(folder)
+        return union_all(read_csv(self.spark, own, schema, path_column, form) for form, own in by_form.items())
+
     def _table_folder(self, table: str) -> str:
         return f"{self.root}/{check_folder_name(table)}"

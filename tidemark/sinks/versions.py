@@ -1,10 +1,11 @@
-"""The numbered lists of files that say what a Parquet table consists of."""
+"""The small document whose appearance makes a load part of a Parquet table."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -18,72 +19,38 @@ class BatchId(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Written:
-    """Data files that one Spark job wrote, which are not part of the table until a version lists them."""
-
-    load_id: str = ""
-    files: list[str] = field(default_factory=list)
-    rows: int = 0
-    greatest: Mapping[str, int | str] = field(default_factory=dict)
-    key_range: tuple = ()
-
-
-@dataclass(frozen=True)
-class Change:
-    """What a load makes of a table: the files it `kept`, the old rows it `moved` and the new ones it `loaded`."""
-
-    kept: list[str]
-    moved: Written = Written()
-    loaded: Written = Written()
-    removed_rows: int = 0
-    upsert_key: str | None = None
-
-
 @dataclass(frozen=True)
 class Version:
-    """A table after one load. Version 0 is the table before its first.
+    """A table after one load. Version 0 is the table before its first. Files are not listed, but left to Spark to find.
 
-    schema, partition_by, ranged_by: how the table is laid out. Only a migration changes the schema.
-    files: the files that make up the table.
-    loaded: those of them that hold the rows which this load brought.
-    upsert_key: the key by which these rows replaced others, if they did.
+    loads: the folders that hold the table, with the number of pieces that each was written with.
+    replaced: those of their pieces, as `<load>/<piece>`, that have since been written anew.
+    upserted: if this version came from an upsert, the load that holds its batch and the key that it went by.
     progress: the last batch number of every writer that gave one.
-    peaks: for each integer and time column, the greatest value ever written and the last load that wrote it.
     """
 
     number: int = 0
     schema: Mapping | None = None
+    key: str | None = None
     partition_by: str | None = None
-    ranged_by: tuple[str, int] | None = None
-    files: list[str] = field(default_factory=list)
-    loaded: list[str] = field(default_factory=list)
-    upsert_key: str | None = None
+    loads: Mapping[str, int] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    upserted: tuple[str, str] | None = None
     progress: Mapping[str, int] = field(default_factory=dict)
-    peaks: Mapping[str, tuple[int | str, str]] = field(default_factory=dict)
 
     def has(self, batch: BatchId | None) -> bool:
         return batch is not None and self.progress.get(batch.writer, -1) >= batch.number
 
-    def after(self, change: Change, batch: BatchId | None) -> Version:
-        peaks = dict(self.peaks) if change.kept else {}
-        for written in (change.moved, change.loaded):
-            for name, value in written.greatest.items():
-                if name not in peaks or value >= peaks[name][0]:
-                    peaks[name] = (value, written.load_id)
-        return replace(
-            self,
-            number=self.number + 1,
-            files=change.kept + change.moved.files + change.loaded.files,
-            loaded=change.loaded.files,
-            upsert_key=change.upsert_key,
-            progress={**self.progress, batch.writer: batch.number} if batch else self.progress,
-            peaks=peaks,
-        )
-
-
-class VersionLog:
-    """One JSON document per version in `folder`."""
+    def changed(self, added: Mapping[str, int], replaced: Iterable[str] = ()) -> Version:
+        """This version with further loads and without some pieces. A load that has no piece left is forgotten."""
+        load_of = {piece: piece.partition("/")[0] for piece in (*self.replaced, *replaced)}
+        gone = Counter(load_of.values())
+        loads = {load: pieces for load, pieces in {**self.loads, **added}.items() if pieces > gone[load]}
+        return replace(self, loads=loads, replaced=[piece for piece, load in load_of.items() if load in loads])
+
+
+class Versions:
+    """One JSON document per version in `folder`. They are numbered because a rename must not overwrite."""
 
     def __init__(self, storage: Storage, folder: str):
         self._storage = storage
@@ -93,10 +60,6 @@ class VersionLog:
         path = self._storage.last_match(f"{self._folder}/*.json")
         return self._load(path) if path else Version()
 
-    def __iter__(self) -> Iterator[Version]:
-        """The versions whose documents have not been expired, oldest first."""
-        return map(self._load, self._storage.glob(f"{self._folder}/*.json"))
-
     def get(self, number: int) -> Version:
         return self._load(self._path(number)) if number else Version()
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 
 from tidemark.operators.marks import ChangeFilter
+from tidemark.operators.narrowing import covering_spans, in_spans
 from tidemark.operators.ranks import nth_smallest
 
 
-@dataclass(frozen=True)
-class Needed:
-    """The rows of a lookup table whose `key` occurs in `column` among the selected `rows` of `table`."""
+class Needed(NamedTuple):
+    """The rows of a table whose integer `key` is among the values that `batch` has in a column of that name.
+
+    `scattered` says that these lie all over the table, so that spans of keys would leave nothing out.
+    """
 
     key: str
-    table: str
-    column: str
-    rows: ChangeFilter | Needed
+    batch: DataFrame
+    scattered: bool = False
 
 
 class Source(Protocol):
-    """A source of files that stand still can inherit `nth_new_key` and `frozen`."""
+    """A source of files can inherit all but `table` and `extract`.
+
+    Rows of a source that does not stand still are stored before they are used more than once.
+    """
+
+    stands_still: ClassVar[bool] = True
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Asking for it reads no rows, so this also serves to check its columns."""
@@ -32,12 +38,10 @@ class Source(Protocol):
 
     def lookup(self, name: str, needed: Needed) -> DataFrame:
         """At least the `needed` rows of a table. A source gives more if leaving them out gains nothing."""
+        rows = self.table(name)
+        return rows if needed.scattered else rows.where(in_spans(needed.key, covering_spans(needed.batch, needed.key)))
 
     def nth_new_key(self, name: str, changes: ChangeFilter, n: int) -> int | None:
         """The `n`-th smallest key beyond the mark, found without fetching rows. None if there are fewer."""
         new = self.table(name).where(changes.is_new).dropna(subset=[changes.key])
         return nth_smallest(new, changes.key, n) if new.count() >= n else None
-
-    def frozen(self, rows: DataFrame) -> DataFrame:
-        """Rows of this source in a form that can be read again, with the same result and at no cost to the source."""
-        return rows

@@ -4,20 +4,24 @@ Fields are quoted as in RFC 4180 and bound by position. Null is written as `\\N`
 as `""`. Two kinds of text get one more backslash in front, which reading takes off again: text that
 could pass for the null marker, and text that starts with a byte order mark, which a reader would
 drop at the start of a file.
+
+Files for a database's own loader need no such marks: all text is quoted, and null is a field with nothing in it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tidemark.operators.schema import named, names_of_type
 
 NULL_MARKER = r"\N"
 DATA_FILE_PREFIX = "part-"
+LOADER_FILES = f"{DATA_FILE_PREFIX}*.txt"
 FINISHED_MARKER = "_SUCCESS"
 
 # Files with line breaks inside fields cannot be split, so this bounds the work of a reading task.
@@ -47,24 +51,50 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None) -> int:
     writer = rows.withColumns({**_replaced_in_text(rows.schema, rf"\A{_AMBIGUOUS_TEXT}", r"\\$1"), **times}).write
     if folder_per:
         writer = writer.partitionBy(folder_per)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").options(
-        **_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
-    ).mode("errorifexists").csv(path)
+    _to_new_folder(writer).options(**_FORMAT).csv(path)
+    return seen.get["rows"]
+
+
+def write_loader_csv(rows: DataFrame, path: str) -> int:
+    """Like `write_csv`, in the form that bulk loaders read. Spark's CSV writer cannot quote text but not nulls."""
+
+    def field(column: StructField) -> Column:
+        value = named(column.name)
+        if isinstance(column.dataType, StringType):
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        elif isinstance(column.dataType, TimestampType):
+            value = F.date_format(value, _FORMAT["timestampFormat"])
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    seen = Observation()
+    records = rows.observe(seen, F.count("*").alias("rows")).select(F.concat_ws(",", *map(field, rows.schema)))
+    _to_new_folder(records.write).text(path, lineSep=_FORMAT["lineSep"])
     return seen.get["rows"]
 
 
 def read_csv(
-    spark: SparkSession, folders: Sequence[str], schema: StructType, path_column: str | None = None
+    spark: SparkSession,
+    folders: Sequence[str],
+    schema: StructType,
+    path_column: str | None = None,
+    for_loader: bool = False,
 ) -> DataFrame:
     """Read the data files of `folders`. A record that does not fit `schema` fails the job."""
+    # Spark reads an empty field as its null marker, and an empty text as null too unless there is another marker.
+    options = _FORMAT | {"nullValue": uuid.uuid4().hex} if for_loader else _FORMAT
     files = (
         spark.read.schema(schema)
-        .options(**_FORMAT, multiLine="true", mode="FAILFAST", pathGlobFilter=f"{DATA_FILE_PREFIX}*")
+        .options(**options, multiLine="true", mode="FAILFAST", pathGlobFilter=f"{DATA_FILE_PREFIX}*")
         .csv(list(folders))
     )
     if path_column:
         files = files.withColumn(path_column, F.col("_metadata.file_path"))
-    return files.withColumns(_replaced_in_text(schema, rf"\A\\{_AMBIGUOUS_TEXT}", "$1"))
+    return files if for_loader else files.withColumns(_replaced_in_text(schema, rf"\A\\{_AMBIGUOUS_TEXT}", "$1"))
+
+
+def _to_new_folder(writer: DataFrameWriter) -> DataFrameWriter:
+    marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.option("maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists")
 
 
 def _replaced_in_text(schema: StructType, pattern: str, replacement: str) -> dict[str, Column]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, nullcontext
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,9 @@ from tidemark.sources.key_ranges import balanced_upper_keys
 DEFAULT_CONNECTIONS = 10
 EVERY_ROW = "1 = 1"
 
+# The longest list of constants that all common databases accept.
+KEYS_PER_STATEMENT = 1_000
+
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
 
@@ -80,6 +84,18 @@ class Database:
         first = " OR ".join([*(f"{key} <= {high}" for high in upper_keys[:1]), f"{key} IS NULL"])
         return self.query(rows, [first, *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(upper_keys))])
 
+    def read_keys(self, table: str, key: str, values: Sequence[int]) -> DataFrame:
+        """The rows of `table` whose `key` is one of the distinct, sorted `values`, in lists that connections share."""
+        key, size = self.dialect.quote(key), min(KEYS_PER_STATEMENT, math.ceil(len(values) / self.connections))
+
+        def listed(some: Sequence[int]) -> str:
+            if some[-1] - some[0] == len(some) - 1:
+                return f"{key} BETWEEN {some[0]:d} AND {some[-1]:d}"
+            return f"{key} IN ({', '.join(f'{value:d}' for value in some)})"
+
+        slices = list(map(listed, batched(values, size))) if values else ["1 = 0"]
+        return self.query(f"SELECT * FROM {self.dialect.quote(table)}", slices).coalesce(self.connections)
+
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Insert `rows` with Spark's JDBC writer, which commits partition by partition."""
         options = {**_DEFAULT_OPTIONS, **self._options, "numPartitions": str(self.connections)}
@@ -103,30 +119,35 @@ class Database:
                 connection.rollback()
                 raise
 
-    def create_statement(self, table: str, schema: StructType) -> str:
-        """The statement that makes an empty table: Spark's choice of types, but times keep their microseconds."""
+    def column_type(self, kind: DataType, time_type: str | None = None) -> str:
+        """Spark's choice of a type in this database, but times keep their microseconds or become `time_type`."""
+        if isinstance(kind, TimestampNTZType):
+            return time_type or self.dialect.time_type
         jvm = self.spark._jvm.org.apache.spark.sql
-        spark_dialect = jvm.jdbc.JdbcDialects.get(self._url)
-
-        def column_type(kind: DataType) -> str:
-            if isinstance(kind, TimestampNTZType):
-                return self.dialect.time_type
-            parsed = jvm.types.DataType.fromJson(kind.json())
-            return jvm.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, spark_dialect).databaseTypeDefinition()
+        parsed, spark_dialect = jvm.types.DataType.fromJson(kind.json()), jvm.jdbc.JdbcDialects.get(self._url)
+        return jvm.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, spark_dialect).databaseTypeDefinition()
 
-        columns = ", ".join(f"{self.dialect.quote(column.name)} {column_type(column.dataType)}" for column in schema)
+    def create_statement(self, table: str, schema: StructType, time_type: str | None = None) -> str:
+        """The statement that makes an empty table."""
+        columns = ", ".join(f"{self.dialect.quote(c.name)} {self.column_type(c.dataType, time_type)}" for c in schema)
         return f"CREATE TABLE {self.dialect.quote(table)} ({columns})"
 
+    def key_of(self, table: str, index: str) -> str | None:
+        """The column of the table's index called `index`, or else that of its primary key if that has just one."""
+        with closing(self._connect()) as connection:
+            place, metadata = (connection.getCatalog(), connection.getSchema(), table), connection.getMetaData()
+            indexed = _records(metadata.getIndexInfo(*place, False, True), "INDEX_NAME", "COLUMN_NAME")
+            columns = [column for name, column in indexed if name == index]
+            columns = columns or [column for (column,) in _records(metadata.getPrimaryKeys(*place), "COLUMN_NAME")]
+        return columns[0] if len(columns) == 1 else None
+
     def has_table(self, name: str) -> bool:
         """Whether the connection's default schema has a table called exactly `name`."""
         # The name is matched as a LIKE pattern, in which `_` stands for any character.
         pattern = name.replace("\\", "_")
         with closing(self._connect()) as connection:
             tables = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
-            while tables.next():
-                if tables.getString("TABLE_NAME") == name:
-                    return True
-        return False
+            return (name,) in _records(tables, "TABLE_NAME")
 
     def select_list(self, schema: StructType, time_template: str, instant_to_time: str | None = None) -> str:
         """The columns of `schema` for a SELECT, with the times among them put through a template.
@@ -161,6 +182,12 @@ class Database:
         return loader.loadClass(self._options["driver"]).newInstance().connect(self._url, properties)
 
 
+def _records(result: Any, *columns: str) -> list[tuple[str, ...]]:
+    """Some text columns of a JDBC result set."""
+    with closing(result):
+        return [tuple(map(result.getString, columns)) for _ in iter(result.next, False)]
+
+
 @contextmanager
 def given_or_embedded(spark: SparkSession, database: Database | None) -> Iterator[Database]:
     """`database`, or else an embedded one for the length of the block."""

@@ -7,6 +7,7 @@ Zoned times cross it as the text of their time in UTC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 TIME_TEXT_LENGTH = len("2000-01-01 00:00:00.000000")
@@ -14,7 +15,12 @@ TIME_TEXT_LENGTH = len("2000-01-01 00:00:00.000000")
 
 @dataclass(frozen=True)
 class Dialect:
-    """SQL templates, by default in standard SQL. `{0}` stands for an expression."""
+    """SQL templates, by default in standard SQL. `{0}` stands for an expression.
+
+    `load_files` has the database's own loader read CSV files, as `write_loader_csv` writes them, into `{table}`,
+    whose name as a text is `{table_name}`. With `{path}` it is run for each file. With `{prefix}`, the start that
+    the paths of just these files have in common, it is run once. The database must be able to reach the files.
+    """
 
     quote_mark: str = '"'
     time_to_text: str = f"CAST({{0}} AS CHAR({TIME_TEXT_LENGTH}))"
@@ -26,13 +32,32 @@ class Dialect:
     first_rows: str = "FETCH FIRST {0} ROWS ONLY"
     clock: str = "LOCALTIMESTAMP"
     create_empty_copy: str = "CREATE TABLE {copy} AS SELECT {columns} FROM {table} WHERE 1 = 0"
+    widen_column: tuple[str, ...] = ("ALTER TABLE {table} ALTER COLUMN {column} SET DATA TYPE {type}",)
+    rename_column: str = "ALTER TABLE {table} RENAME COLUMN {old} TO {new}"
+    load_files: str | None = None
     needs_indexes: bool = False
+    backslash_escapes: bool = False
 
     def quote(self, name: str) -> str:
         """`name` as an identifier, whatever characters it holds."""
         mark = self.quote_mark
         return mark + name.replace(mark, mark * 2) + mark
 
+    def text(self, value: str) -> str:
+        """`value` as a constant, whatever characters it holds."""
+        escaped = value.replace("\\", "\\\\") if self.backslash_escapes else value
+        return "'" + escaped.replace("'", "''") + "'"
+
+    def load_statements(self, table: str, prefix: str, paths: Sequence[str]) -> list[str]:
+        if self.load_files is None:
+            raise ValueError("this dialect has no statement that loads files")
+        names = {"table": self.quote(table), "table_name": self.text(table), "prefix": self._path(prefix)}
+        return list(dict.fromkeys(self.load_files.format(**names, path=self._path(path)) for path in paths))
+
+    def _path(self, path: str) -> str:
+        """Hadoop's names for a local file and an object in S3, as a database knows them."""
+        return self.text(path.removeprefix("file:").replace("s3a://", "s3://", 1))
+
 
 def _derby_time_to_text() -> str:
     """Derby's casts go through the JVM's time zone too, but its field functions do not."""
@@ -53,6 +78,9 @@ _BACKTICK_DIALECT = Dialect(
     time_type="DATETIME(6)",
     first_rows="LIMIT {0}",
     clock="LOCALTIMESTAMP(6)",
+    widen_column=("ALTER TABLE {table} MODIFY COLUMN {column} {type}",),
+    needs_indexes=True,
+    backslash_escapes=True,
 )
 
 # By the word that follows `jdbc:` in a URL. Any other database is spoken to in standard SQL.
@@ -66,10 +94,20 @@ _DIALECTS = {
         time_type="TIMESTAMP",
         clock="CURRENT_TIMESTAMP",
         create_empty_copy="CREATE TABLE {copy} AS SELECT {columns} FROM {table} WITH NO DATA",
+        # Derby cannot change a column's type, so the column is replaced.
+        widen_column=(
+            'ALTER TABLE {table} ADD COLUMN "_widened" {type}',
+            'UPDATE {table} SET "_widened" = {column}',
+            "ALTER TABLE {table} DROP COLUMN {column} RESTRICT",
+            'RENAME COLUMN {table}."_widened" TO {column}',
+        ),
+        rename_column="RENAME COLUMN {table}.{old} TO {new}",
+        load_files="CALL SYSCS_UTIL.SYSCS_IMPORT_TABLE(NULL, {table_name}, {path}, ',', '\"', 'UTF-8', 0)",
         needs_indexes=True,
     ),
     "mariadb": _BACKTICK_DIALECT,
     "mysql": _BACKTICK_DIALECT,
+    "postgresql": Dialect(load_files="COPY {table} FROM {path} (FORMAT csv, ENCODING 'UTF8')", needs_indexes=True),
 }
 
 

@@ -1,35 +1,74 @@
-"""A source whose tables are Parquet files, such as a dump of a database."""
+"""A source whose tables are Parquet files, such as a dump of a database.
+
+Spark skips row groups by their keys but not by wall-clock times, so "new or changed" alone would read every row.
+The extract therefore first finds out, cheaply, where such rows can lie.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.functions.times import date_of
 from tidemark.operators.marks import ChangeFilter
-from tidemark.sources.base import Needed, Source
+from tidemark.operators.narrowing import covering_spans, in_spans, is_large
+from tidemark.operators.schema import DATE, extended, named
+from tidemark.sources.base import Source
 
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
     """Reads table `t` from `<folder>/t.parquet`, or from the name that `file_names` gives it.
 
-    A table listed in `schemas` is read with that schema, and any other with the one in its files.
+    A table listed in `schemas` is read with that schema, and any other with the one in its files. For a table that
+    has a folder for each date of its change time, as `write_by_change_date` makes them, `change_dates` names the
+    partition column. A run then reads only the folders that hold rows beyond its mark.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
     schemas: Mapping[str, StructType] = field(default_factory=dict)
+    change_dates: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
+        reader = self.spark.read
+        if name in self.schemas:
+            folders = {self.change_dates.get(name)} - {None, *self.schemas[name].names}
+            reader = reader.schema(extended(self.schemas[name], **dict.fromkeys(folders, DATE)))
         return reader.parquet(f"{self.folder}/{self.file_names.get(name, name)}.parquet")
 
     def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
-        return self.table(name).where(changes.takes)
+        rows = self.table(name)
+        taken = rows.where(changes.takes)
+        if changes.changed is None or changes.mark.last_id is None:
+            return taken
+        if name in self.change_dates:
+            return taken.where(_in_folders_beyond_mark(rows, named(self.change_dates[name]).cast(DATE), changes))
+        if not is_large(rows):
+            return taken
+        # A pass over the key and the change time spares all other columns the stretches in which nothing changed.
+        return taken.where(in_spans(changes.key, covering_spans(taken, changes.key)) | named(changes.key).isNull())
+
+
+def write_by_change_date(rows: DataFrame, path: str, changed: str, column: str = "change_date") -> None:
+    """Dump `rows` into the new folder `path`, with a folder for each date of the time `changed` and one for null."""
+    rows.withColumn(column, date_of(named(changed))).hint("rebalance", column).write.partitionBy(column).parquet(path)
 
-    def lookup(self, name: str, needed: Needed) -> DataFrame:
-        return self.table(name)
+
+def _in_folders_beyond_mark(rows: DataFrame, day: Column, changes: ChangeFilter) -> Column:
+    """The days from the mark's on, and those earlier or undated folders that hold a new key.
+
+    A new row can have any change time or none. The search for such rows is answered by the files' key statistics.
+    """
+    since = changes.mark.last_updated
+    recent = day.isNotNull()
+    if since:
+        # In the zone that a dump was dated in, an instant may fall on the day before.
+        recent &= day >= since.date() - timedelta(days=1 if since.tzinfo else 0)
+    late = [date for (date,) in rows.where(~recent & changes.is_new).select(day).distinct().collect()]
+    return recent | day.isin([date for date in late if date]) | (day.isNull() & (None in late))

@@ -30,6 +30,9 @@ class Storage:
         statuses = self._matches(pattern)
         return statuses[-1].getPath().toString() if statuses else None
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.nulls import zero_if_null
 from tidemark.operators.joins import KeySet
 from tidemark.operators.merge import union_all
+from tidemark.operators.narrowing import covering_spans, in_spans, is_large, might_match
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
-from tidemark.shop.order_lines import line_amounts, priced_lines
+from tidemark.shop.order_lines import STOCK_KEY, line_amounts, priced_lines
 from tidemark.shop.tables import ORDER_DETAILS
 from tidemark.sinks.parquet import ParquetWarehouse
 from tidemark.sinks.versions import BatchId
@@ -24,7 +25,8 @@ _TERMS = schema_of(order_id=BIGINT, extract_id=BIGINT, updated_at=TIME, total_pr
 class OrderLineFactSink:
     """Appends each line's fact rows to `facts`, or the line itself to `unmatched` if it has none.
 
-    `orders` and the costed `stock` stand still. No mark applies, so a late line is loaded too.
+    `orders` and the costed `stock` stand still, and of each only about the rows that a micro-batch refers to are
+    joined to it. No mark applies, so a late line is loaded too.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, orders: DataFrame, stock: DataFrame):
@@ -34,7 +36,12 @@ class OrderLineFactSink:
         self.unmatched = warehouse.table("unmatched_lines", schemas.ORDER_DETAILS)
 
     def __call__(self, lines: DataFrame, batch: BatchId) -> None:
-        self.facts.append(priced_lines(lines, self.orders, self.stock), batch)
+        orders = self.orders.where(in_spans("order_id", covering_spans(lines, "order_id")))
+        orders, stock = (
+            might_match(table, lines.select(*key)) if is_large(table) else table
+            for table, key in ((orders, ["order_id"]), (self.stock, STOCK_KEY))
+        )
+        self.facts.append(priced_lines(lines, orders, stock), batch)
         loaded = stored_for(self.facts, lines, "order_detail_id")
         self.unmatched.append(lines.join(loaded, "order_detail_id", "left_anti"), batch)
 
@@ -57,8 +64,8 @@ class LinesAwaitOrdersSink:
         upsert_newest(self.terms, records, "order_id", schemas.EXTRACT_ORDER, batch)
         terms = stored_for(self.terms, rows, "order_id")
 
-        # Orders are restated whole, so that both tables are only opened in the key ranges of the batch.
-        earlier = union_all(conform(table.read_near(rows, "order_id"), _LINE) for table in (self.waiting, self.lines))
+        # Orders are restated whole, so that both tables are only read in the key ranges of the batch.
+        earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
         affected = arrived.unionByName(KeySet.of(rows, "order_id").matching(earlier))
         amounts = {**line_amounts(), "price": zero_if_null("price")}
         priced = affected.join(terms, "order_id").dropDuplicates(["order_detail_id"]).withColumns(amounts)

@@ -18,9 +18,10 @@ def stored_for(table: ParquetTable, rows: DataFrame, key: str, near: str | None
 
     If the table is stored in ranges of another column, in which rows with one key agree, `near` names it.
     """
-    if not table.version().files:
-        return table.read()
-    return KeySet.of(rows, key).candidates(table.read_near(rows, near or key))
+    stored = table.read()
+    for column in filter(None, [near, key]) if table.version().loads else ():
+        stored = KeySet.of(rows, column).candidates(stored)
+    return stored
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame, key: str, batch: BatchId, near: str | None = None) -> None:
