@@ -16,7 +16,7 @@ from tidemark.functions.times import date_of
 from tidemark.session import materialize
 from tidemark.shop.data import current_shop
 
-# Outcomes are learned as this far from 0 and 1, so that the fit is finite even if all are alike.
+# Outcomes are learned as this far from 0 and 1, so that the fit is finite even if the features tell them apart.
 _SMOOTHING = 1e-4
 
 # Clustering is seeded per partition, so their number is fixed by the data and not by the cluster.
@@ -100,14 +100,17 @@ def _dated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_log_odds(examples: DataFrame, features: list[Column], outcome: Column) -> Column:
-    """The log-odds of `outcome` as an expression in `features`; even odds if there are no examples.
+    """The log-odds of `outcome` as an expression in `features`.
 
     Each quarter gets weights of its own, all in one fit, and the median of their predictions counts. So a
-    quarter with a great sale is learned from like any other, but is outvoted.
+    quarter with a great sale is learned from like any other, but is outvoted. Unless both outcomes occur there is
+    nothing to fit, and the odds are those of the examples with one more of either outcome.
     """
-    quarters = sorted(quarter for (quarter,) in examples.select("quarters_back").distinct().collect())
-    if not quarters:
-        return F.lit(0.0)
+    quarters, positives, negatives = examples.agg(
+        F.sort_array(F.collect_set("quarters_back")), F.count_if(outcome), F.count_if(~outcome)
+    ).first()
+    if not (positives and negatives):
+        return F.lit(math.log((positives + 1) / (negatives + 1)))
     terms = [*features, F.lit(1.0)]
     per_quarter = [F.when(F.col("quarters_back") == back, term).otherwise(0.0) for back in quarters for term in terms]
     label = F.when(outcome, 1 - _SMOOTHING).otherwise(_SMOOTHING)
