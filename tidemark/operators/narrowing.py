@@ -67,7 +67,7 @@ def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     so it is broadcast, and the other rows are dropped where they are read. Too many keys only let more rows pass.
     """
     # Equal values hash alike only if their types are the same.
-    hashed = F.xxhash64(*(named(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    hashed = F.xxhash64(*(named(name).try_cast(rows.schema[name].dataType.simpleString()) for name in keys.columns))
     word = F.shiftrightunsigned(hashed, 64 - BLOOM_WORD_BITS)
     places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
     single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from tidemark.operators.schema import BIGINT, named, names_of_type, schema_of
+from tidemark.session import session_with
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -42,7 +43,7 @@ def greatest_values(
     times = names_of_type(schema, TimestampNTZType)
     as_stored = schema_of(**{column.name: BIGINT if column.name in times else column.dataType for column in schema})
     try:
-        values = _from_footers(scan(_with_pushdown(spark), as_stored), folders, columns)
+        values = _from_footers(scan(session_with(spark, _PUSHDOWN), as_stored), folders, columns)
     except Py4JJavaError as error:
         # One row group holds only nulls, beside others that have values.
         if "No min/max found" not in str(error):
@@ -69,11 +70,3 @@ def _from_footers(files: DataFrame, folders: Sequence[str], columns: Sequence[st
 
 def _maxima(files: DataFrame, columns: Sequence[str]) -> list:
     return list(files.agg(*(F.max(named(name)) for name in columns)).collect()[0])
-
-
-def _with_pushdown(spark: SparkSession) -> SparkSession:
-    """A session of its own, so that no other query is affected."""
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | _PUSHDOWN).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
