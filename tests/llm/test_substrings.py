@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import documents, prose
+from tests.support import settings
 from tidemark.llm.substrings import greedy_factors, remove_repeated_substrings
 
 
@@ -48,3 +49,13 @@ def test_a_passage_in_many_documents_stays_once_and_the_layout_stays(spark):
 def test_a_repeat_across_the_end_of_a_factor_is_found():
     reference, first_seen = list("abc|bcd|"), {tuple("abc"): 0, tuple("bcd"): 4}
     assert list(greedy_factors(reference + list("abcd"), 8, first_seen, 3)) == [(8, 3, 0), (9, 3, 4)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_copies_of_a_row_in_two_files_are_one_document(spark, tmp_path, broadcast_bytes):
+    text = prose(1, 60)
+    for _ in range(2):
+        documents(spark, [(1, text), (2, f"own {text}")]).coalesce(1).write.mode("append").parquet(str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        rows = remove_repeated_substrings(spark.read.parquet(str(tmp_path))).select("doc_id", "text").collect()
+    assert sorted(map(tuple, rows)) == [(1, text), (1, text), (2, "own "), (2, "own ")]

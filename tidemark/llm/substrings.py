@@ -13,7 +13,6 @@ that all occurrences of a window lie in one block:
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -25,7 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import WORD, with_fields, with_findings
+from tidemark.llm.columns import with_fields, with_findings
+from tidemark.llm.spans import merged_spans, without_words
 from tidemark.llm.word_hashes import run_hashes
 from tidemark.session import Scratch, materialize
 
@@ -57,7 +57,8 @@ def remove_repeated_substrings(
     one block per distinct window, and copies of a phrase are combined before they are shuffled.
 
     Null texts, texts shorter than a window and rows without an id are left as they are. Repeated rows are one
-    document and get the same result. Different texts under one id are ordered by their hash.
+    document and get the same result. Different texts under one id are ordered by their hash. A text of any
+    length is processed whole, in memory that is linear in it.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -177,11 +178,15 @@ def _parse_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     def rows() -> Iterator[tuple]:
         phrases = (phrase for batch in batches for phrase in zip(*(column.to_pylist() for column in batch.columns)))
         for _, block in groupby(phrases, itemgetter(0)):
-            reference, origins, first_seen = [], [], {}
+            reference, origins, first_seen, parsed = [], [], {}, None
             for _, doc_id, version, start, length, source_doc_id, source_start, words in block:
                 if words is None:
                     yield doc_id, version, start, length, source_doc_id, source_start
                     continue
+                # The copies of a repeated row may come from several tasks, and must not be parsed against each other.
+                if parsed == (doc_id, version, start):
+                    continue
+                parsed = doc_id, version, start
                 begin, known = len(reference), len(first_seen)
                 reference += words.split()
                 origins += [(doc_id, start - begin)] * length
@@ -199,16 +204,5 @@ def _parse_blocks(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _cut_spans(text: str | None, factors: list[dict] | None) -> tuple[str | None, int, list[tuple]]:
-    """Merge sorted factors into spans, and cut each span with the white space after it."""
-    if not factors:
-        return text, 0, []
-    spans: list[list[int]] = []
-    for start, length, *source in map(dict.values, factors):
-        if spans and start <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], start + length)
-        else:
-            spans.append([start, start + length, *source])
-    offsets = [*(word.start() for word in re.finditer(WORD, text)), len(text)]
-    edges = [0, *(offsets[edge] for span in spans for edge in span[:2]), len(text)]
-    kept = "".join(text[low:high] for low, high in zip(edges[::2], edges[1::2]))
-    return kept, sum(end - start for start, end, *_ in spans), list(map(tuple, spans))
+    spans = merged_spans((start, start + length, *source) for start, length, *source in map(dict.values, factors or ()))
+    return without_words(text, spans), sum(end - start for start, end, *_ in spans), spans
