@@ -24,6 +24,7 @@ from tidemark.llm.partenum import PartEnum
 from tidemark.llm.word_hashes import run_hashes
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_grouped, with_key_in
+from tidemark.operators.narrowing import might_match
 from tidemark.session import Scratch, materialize
 
 # How many of its preceding signatures a text carries into a bucket, to recognise partners that it has met.
@@ -45,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
 
     A text that is null or has no word is linked with nothing and is its own component. Rows are grouped by
     their text alone, so repeated rows and rows without an id join the group of their text. A group without
-    any id has a null `component_id`.
+    any id has a null `component_id`. A text of any length counts whole, and its set takes eight bytes for each word.
     """
     return with_findings(
         docs,
@@ -70,6 +71,28 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.union(docs.where(~text_or_empty().rlike(WORD)))
 
 
+def similar_pairs(
+    scratch: Scratch, texts: DataFrame, pairs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Those of the given `pairs` of keys whose `texts`, rows with a `key` and a `text`, are linked."""
+    one, other = pairs.columns
+    ratio, either = Fraction(str(threshold)), F.explode(F.array(one, other)).alias("key")
+    sets = might_match(texts, pairs.select(either)).select("key", _shingles(shingle_words))
+    sets = scratch.keep(sets.withColumn("size", F.size("shingles")))
+
+    def with_both(some: DataFrame, values: DataFrame) -> DataFrame:
+        once = values.dropDuplicates(["key"])
+        return join_grouped(join_grouped(some, once.toDF(one, "a"), one), once.toDF(other, "b"), other)
+
+    # Only sets of about one size can be similar, so a long text is never sent along to its many short partners.
+    sized = with_both(pairs, sets.select("key", "size"))
+    close = scratch.keep(sized.where(_reaches(ratio, F.least("a", "b"), F.col("a") + F.col("b"))).select(one, other))
+    wanted = might_match(sets.drop("size"), close.select(either))
+    common = F.size(F.array_intersect("a", "b"))
+    is_linked = (common > 0) & _reaches(ratio, common, F.size("a") + F.size("b"))
+    return with_both(close, wanted).where(is_linked).select(one, other)
+
+
 def _text_key() -> Column:
     return F.unhex(F.md5(text_or_empty()))
 
@@ -151,13 +174,7 @@ class _Join:
         return ranked.where(F.col("rank") >= F.col("needed")).select("signature", "node", "hits")
 
     def _sets(self, buckets: DataFrame) -> DataFrame:
-        width = self.width
-
-        @F.arrow_udf("array<long>")
-        def shingles(texts: pa.Array) -> pa.Array:
-            return pa.array([features.view(np.int64) for features in _shingle_sets(texts, width)], pa.list_(pa.int64()))
-
-        return with_key_in(self.texts, buckets, "node").select("node", shingles("text").alias("shingles"))
+        return with_key_in(self.texts, buckets, "node").select("node", _shingles(self.width))
 
     def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs of nodes that are similar enough."""
@@ -235,9 +252,21 @@ class _Join:
         )
 
     def _reaches(self, common: Column, sizes: Column) -> Column:
-        """Whether two sets with `sizes` members between them and `common` in common are similar, in integers."""
-        above, below = self.threshold.numerator, self.threshold.denominator
-        return common.cast("long") * (above + below) >= sizes.cast("long") * above
+        return _reaches(self.threshold, common, sizes)
+
+
+def _reaches(threshold: Fraction, common: Column, sizes: Column) -> Column:
+    """Whether two sets with `sizes` members between them and `common` in common are similar, in integers."""
+    above, below = threshold.numerator, threshold.denominator
+    return common.cast("long") * (above + below) >= sizes.cast("long") * above
+
+
+def _shingles(width: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([features.view(np.int64) for features in _shingle_sets(texts, width)], pa.list_(pa.int64()))
+
+    return shingles("text").alias("shingles")
 
 
 def _bitmap() -> Column:

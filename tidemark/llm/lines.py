@@ -3,31 +3,39 @@
 Shared lines and runs of lines lead from a document to the earlier ones that it overlaps. Each such pair is aligned
 with patience diff, and the blocks of lines that they have in common are deleted from the later document.
 A line or run leads only to the first document that has it, so the pairs are at most three for each line, however
-large a group of copies is. Only hashes are shuffled until the deletions are applied.
+large a group of copies is. The longer document of a pair is its *host*, which is sent and indexed once for many
+pairs, so that a pair costs only as much as its shorter document. Only hashes are shuffled for all this.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidemark.llm.columns import let, positions, with_findings
+from tidemark.llm.jaccard import similar_pairs
 from tidemark.operators.joins import join_grouped
+from tidemark.operators.schema import INT, extended
 from tidemark.session import Scratch, materialize
 
 # The base of the polynomial hash of a run, and its inverse modulo 2 ** 64.
 RUN_BASE = 0x9E3779B97F4A7C15
 RUN_BASE_INVERSE = pow(RUN_BASE, -1, 2**64)
 
+# A host is sent once for guests with this many lines between them, or with as many as it has itself.
+GUEST_LINES = 20_000
 
-def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFrame:
+
+def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, near_copy: float | None = None) -> DataFrame:
     """Delete from `text` the blocks of lines that align with an earlier document.
 
     Adds `removed_lines`, their numbers from 0, and `aligned_with`, the ids of the documents that they were found in.
@@ -39,28 +47,24 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFram
     keeps the order of lines and uses each once, so of two blocks that changed places it deletes one.
     All alignments are made on the input, so the first occurrence always stays.
 
+    Of a near copy this leaves the edited lines, in which nothing recognises the copy any more. So with `near_copy`,
+    a document loses all its lines if it has that Jaccard similarity, on five words, to one that it is aligned with.
+
     Null and empty texts and rows without an id are left as they are. Repeated rows are one document and get
-    the same result. Different texts under one id are ordered by their hash.
+    the same result. Different texts under one id are ordered by their hash. A text of any length is aligned whole,
+    in memory that is linear in its lines.
     """
     with Scratch(docs.sparkSession, "line-alignment") as scratch:
         outlines = scratch.keep(_outlines(docs))
-        pairs = (
-            _overlapping_pairs(outlines, min_block_chars)
-            .join(outlines, "key")
-            .join(outlines.select(F.col("key").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
-        )
-
-        @F.arrow_udf("array<int>")
-        def common_lines(hashes: pa.Array, lengths: pa.Array, earlier_hashes: pa.Array) -> pa.Array:
-            removed = [
-                _lines_of_blocks(*(column.values.to_pylist() for column in pair), min_block_chars)
-                for pair in zip(hashes, lengths, earlier_hashes)
-            ]
-            return pa.array(removed, pa.list_(pa.int32()))
-
-        aligned = pairs.select("key", "earlier", F.explode(common_lines("hashes", "lengths", "earlier_hashes")))
-        deletions = aligned.groupBy("key").agg(
-            F.sort_array(F.collect_set("col")).alias("lines"),
+        pairs = scratch.keep(_overlapping_pairs(outlines, min_block_chars))
+        blocks = _aligned(pairs, outlines, min_block_chars)
+        if near_copy is not None:
+            blocks, texts = scratch.keep(blocks), docs.select(_document_key().alias("key"), "text")
+            copies = similar_pairs(scratch, texts, blocks.select("key", "earlier"), threshold=near_copy)
+            blocks = blocks.union(copies.join(outlines, "key").select("key", "earlier", positions(F.size("hashes"))))
+        removed = blocks.withColumn("line", F.explode("lines"))
+        deletions = removed.groupBy("key").agg(
+            F.sort_array(F.collect_set("line")).alias("lines"),
             F.sort_array(F.collect_set("earlier.doc_id")).alias("sources"),
         )
         deletions = materialize(deletions, "line-deletions")
@@ -78,12 +82,16 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40) -> DataFram
     )
 
 
-def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
+def patience_matches(
+    left: Sequence[int], right: Sequence[int], places: Mapping[int, list[int]] | None = None
+) -> list[tuple[int, int]]:
     """The positions in `left` and `right` that patience diff aligns, in rising order.
 
     Equal heads and tails are matched first. Then the longest chain of lines that occur once on each side
-    anchors the rest, and the gaps between anchors are aligned in the same way.
+    anchors the rest, and the gaps between anchors are aligned in the same way. Given the `places` of each line in
+    `right`, the time follows the length of `left` alone.
     """
+    places = places or _places(right)
     matches, gaps = [], [(0, len(left), 0, len(right))]
     while gaps:
         low, high, other_low, other_high = gaps.pop()
@@ -93,8 +101,9 @@ def patience_matches(left: Sequence[int], right: Sequence[int]) -> list[tuple[in
         while low < high and other_low < other_high and left[high - 1] == right[other_high - 1]:
             high, other_high = high - 1, other_high - 1
             matches.append((high, other_high))
-        here, there = _unique_lines(left, low, high), _unique_lines(right, other_low, other_high)
-        anchors = _longest_chain([(at, there[line]) for line, at in here.items() if line in there])
+        unique = _unique_lines(left, low, high).items()
+        facing = ((at, _only_place(places.get(line, []), other_low, other_high)) for line, at in unique)
+        anchors = _longest_chain([pair for pair in facing if pair[1] is not None])
         for at, other_at in anchors:
             gaps.append((low, at, other_low, other_at))
             low, other_low = at + 1, other_at + 1
@@ -122,23 +131,55 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """The `key` of a document and that of an `earlier` one to align it with."""
+    """The documents to align, as `host` and `guest`, each with its number of `lines` and its `key`."""
 
     @F.arrow_udf("array<long>")
     def run_hashes(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
         found = [_runs(*(column.values.to_numpy() for column in row), min_chars) for row in zip(hashes, lengths)]
         return pa.array(found, pa.list_(pa.int64()))
 
-    runs = outlines.select("key", F.explode(run_hashes("hashes", "lengths")).alias("run"))
-    holders = runs.groupBy("run").agg(F.min("key").alias("earlier"), F.count("*").alias("documents"))
+    holder = F.struct("key", F.size("hashes").alias("lines")).alias("holder")
+    runs = outlines.select(holder, F.explode(run_hashes("hashes", "lengths")).alias("run"))
+    holders = runs.groupBy("run").agg(F.min("holder").alias("first"), F.count("*").alias("documents"))
+    by_length = [F.struct(f"{name}.lines", f"{name}.key") for name in ("holder", "first")]
     return (
         join_grouped(runs, holders.where(F.col("documents") > 1), "run")
-        .where(F.col("key") != F.col("earlier"))
-        .select("key", "earlier")
+        .where(F.col("holder") != F.col("first"))
+        .select(F.greatest(*by_length).alias("host"), F.least(*by_length).alias("guest"))
         .distinct()
     )
 
 
+def _aligned(pairs: DataFrame, outlines: DataFrame, min_chars: int) -> DataFrame:
+    """The `lines` of the document `key` that lie in common blocks with an `earlier` one."""
+    sends = F.ceil(F.sum("guest.lines") / F.greatest(F.max("host.lines"), F.lit(GUEST_LINES)))
+    hosts = pairs.groupBy(F.col("host.key").alias("host")).agg(sends.alias("sends"))
+    guests = join_grouped(pairs.select(F.col("host.key").alias("host"), "guest.key"), hosts, "host")
+    every_salt, own_salt = F.explode(positions(F.col("sends"))).alias("salt"), F.pmod(F.xxhash64("key"), "sends")
+    members = hosts.select("host", F.col("host").alias("key"), every_salt).union(guests.select("host", "key", own_salt))
+    groups = members.join(outlines, "key").withColumn("is_guest", F.col("key") != F.col("host"))
+    in_order = groups.repartition("host", "salt").sortWithinPartitions("host", "salt", "is_guest")
+    pair = F.greatest("key", "host").alias("key"), F.least("key", "host").alias("earlier")
+    rows = in_order.select(*pair, "is_guest", (F.col("key") > F.col("host")).alias("is_later"), "hashes", "lengths")
+    aligned = rows.mapInArrow(partial(_align_groups, min_chars), extended(rows.schema[:2], lines=ArrayType(INT)))
+    return aligned.where(F.size("lines") > 0)
+
+
+def _align_groups(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each host comes just before its guests."""
+    host, places = [], {}
+    for batch in batches:
+        removed = []
+        for is_guest, is_later, hashes, lengths in zip(*batch.columns[2:]):
+            own, matches = hashes.values.to_numpy().tolist(), []
+            if is_guest.as_py():
+                matches = _in_long_blocks(patience_matches(own, host, places), lengths.values.to_numpy(), min_chars)
+            else:
+                host, places = own, _places(own)
+            removed.append([match[0 if is_later.as_py() else 1] for match in matches])
+        yield batch.select([0, 1]).append_column("lines", pa.array(removed, pa.list_(pa.int32())))
+
+
 def _runs(hashes: np.ndarray, lengths: np.ndarray, min_chars: int) -> np.ndarray:
     """The distinct hashes of the lines that are not blank, and of the shortest runs of `min_chars` from and to a line.
 
@@ -157,15 +198,26 @@ def _runs(hashes: np.ndarray, lengths: np.ndarray, min_chars: int) -> np.ndarray
     return np.unique(np.concatenate((hashes[lengths > 0], runs.view(np.int64))))
 
 
-def _lines_of_blocks(hashes: list[int], lengths: list[int], earlier: list[int], min_chars: int) -> list[int]:
-    """The lines of `hashes` in blocks that are consecutive in both documents and long enough."""
-    removed = []
-    ranked = enumerate(patience_matches(hashes, earlier))
-    for _, block in groupby(ranked, lambda match: (match[1][0] - match[0], match[1][1] - match[0])):
-        lines = [at for _, (at, _) in block]
-        if sum(lengths[at] for at in lines) >= min_chars:
-            removed += lines
-    return removed
+def _in_long_blocks(matches: list[tuple[int, int]], lengths: np.ndarray, min_chars: int) -> list[tuple[int, int]]:
+    """The matches in blocks that are consecutive in both documents and long enough, by the left one's `lengths`."""
+    kept = []
+    for _, ranked in groupby(enumerate(matches), lambda match: (match[1][0] - match[0], match[1][1] - match[0])):
+        block = [match for _, match in ranked]
+        if lengths[block[0][0] : block[-1][0] + 1].sum() >= min_chars:
+            kept += block
+    return kept
+
+
+def _places(lines: Sequence[int]) -> dict[int, list[int]]:
+    places = defaultdict(list)
+    for at, line in enumerate(lines):
+        places[line].append(at)
+    return places
+
+
+def _only_place(places: list[int], low: int, high: int) -> int | None:
+    first = bisect_left(places, low)
+    return places[first] if bisect_left(places, high) == first + 1 else None
 
 
 def _unique_lines(lines: Sequence[int], low: int, high: int) -> dict[int, int]:
