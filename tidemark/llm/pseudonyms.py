@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,33 +20,32 @@ from tidemark.llm.feistel import permute
 
 Cipher = Callable[[Column, Column], Column]
 
-# The first code point and the size of each alphabet within which characters are exchanged: digits, basic Latin,
-# the accented Latin-1 letters, Cyrillic, hiragana, katakana, CJK ideographs and Hangul syllables.
+# The first code point and the size of the alphabets within which characters are exchanged: digits, hexadecimal
+# letters, basic Latin, and the whole blocks of CJK ideographs and of Hangul syllables.
 DIGITS = [(0x30, 10)]
-ALPHABETS = [
-    *DIGITS,
-    (0x41, 26),
-    (0x61, 26),
-    (0xC0, 23),
-    (0xE0, 23),
-    (0x410, 32),
-    (0x430, 32),
-    (0x3041, 86),
-    (0x30A1, 90),
-    (0x4E00, 20_902),
-    (0xAC00, 11_172),
-]
+HEX_DIGITS = [*DIGITS, (0x41, 6), (0x61, 6)]
+ALPHABETS = [*DIGITS, (0x41, 26), (0x61, 26), (0x4E00, 20_864), (0xAC00, 11_136)]
+
+# Any other letter, mark or number is exchanged with those of its class in its block of this many code points.
+BLOCK = 128
+CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{Ll}", r"[\p{Lo}\p{Lm}]", r"\p{M}", r"\p{N}"]
 
 # Dates are permuted among the 73,049 days of 1900 to 2099, as two symbols.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
+# The 221 days of a common year that cannot be read month first, as dd/MM.
+_DAY_FIRST = [f"{day:%d/%m}" for day in (date(2001, 1, 1) + timedelta(n) for n in range(365)) if day.day > 12]
+
 # Scrambling is quadratic in the length, so a longer secret is cut into chunks. The last one takes the remainder.
 SECRET_CHUNK = 512
 
-_STARTS = r"(?<![\p{L}\p{N}_])"
+_SIGNS = r"\p{L}\p{M}\p{N}"
+_STARTS = rf"(?<![{_SIGNS}_])"
+_HEX_GROUP = r"\p{XDigit}{1,4}+"
 _ENDS = r"(?![\p{L}\p{N}_]|[.\-/]\d)"
-_SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_ASSIGNED = r"""["']? ?[=:] ?"""
+_PASSWORD_NAME, _TOKEN_NAME = f"(?i:password|passwd){_ASSIGNED}", f"(?i:secret|token|api[_-]?key){_ASSIGNED}"
 _KEY_PREFIX = r"(?:AKIA|ASIA|gh[pos]_|sk-|xox[bp]-)"
 
 
@@ -65,7 +65,11 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     check digit or the 30th of February, is left as it is. With `reverse`, pseudonyms made with the same key are
     turned back. The key is part of the query plan, so keep event logs as secret as the key.
 
-    A null text stays null and has no findings. Each row is treated on its own, whatever its id.
+    Letters of every script are exchanged within their script, by the Unicode tables of the JVM, so keep its version
+    for as long as pseudonyms outside ASCII must stay linked. A secret reaches to its closing quote or to white space.
+
+    A null text stays null and has no findings, and a text of any length is scanned in linear time. Each row is
+    treated on its own, whatever its id.
     """
     if not key:
         raise ValueError("the key must not be empty")
@@ -99,40 +103,48 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     return with_fields(docs, record)
 
 
-def _scrambled(value: Column, cipher: Cipher, alphabets: list[tuple[int, int]]) -> Column:
+def _scrambled(value: Column, cipher: Cipher, alphabets: list[tuple[int, int]], any_script: bool = False) -> Column:
     """`value` with its characters permuted within their alphabets. Other characters stay and have no influence."""
 
-    def alphabet(char: Column) -> Column:
+    def place_of(char: Column) -> Column:
         code = F.ascii(char)
-        return F.coalesce(
-            *(
-                F.when(code.between(first, first + size - 1), F.array(code - first, F.lit(size)))
-                for first, size in alphabets
-            ),
-            F.array(F.lit(0), F.lit(1)),
-        )
+        listed = (F.when(code.between(low, low + size - 1), _place(code - low, size)) for low, size in alphabets)
+        others = [F.when((code >= BLOCK) & char.rlike(f"[{_SIGNS}]"), _place_in_block(char))] if any_script else []
+        return F.coalesce(*listed, *others, _place(F.lit(0), 1))
 
     def scrambled(chars: Column, places: Column) -> Column:
-        members = F.filter(places, lambda place: place[1] > 1)
-        permuted = cipher(F.transform(members, lambda place: place[0]), F.transform(members, lambda place: place[1]))
+        members = F.filter(places, lambda place: place["size"] > 1)
 
         def rebuilt(symbols: Column) -> Column:
             def character(char: Column, at: Column) -> Column:
-                rank = F.size(F.filter(F.slice(places, 1, at), lambda place: place[1] > 1))
-                code = F.ascii(char) - places[at][0] + F.get(symbols, rank)
-                return F.when(places[at][1] > 1, _character(code)).otherwise(char)
+                own, symbol = places[at], F.get(symbols, F.size(F.array_remove(F.slice(places["size"], 1, at), 1)))
+                in_range = _character(F.ascii(char) - own["index"] + symbol)
+                return F.when(own["size"] == 1, char).otherwise(F.coalesce(own["alphabet"][symbol], in_range))
 
             return F.array_join(F.transform(chars, character), "")
 
-        return let(permuted, rebuilt)
+        return let(cipher(members["index"], members["size"]), rebuilt)
 
     return let(
-        words(value, "(?s)."), lambda chars: let(F.transform(chars, alphabet), lambda places: scrambled(chars, places))
+        words(value, "(?s)."), lambda chars: let(F.transform(chars, place_of), lambda places: scrambled(chars, places))
     )
 
 
+def _place(index: Column, size: Column | int, alphabet: Column | None = None) -> Column:
+    """Where a character stands in its alphabet, which is spelled out unless it is a range of code points."""
+    listed = F.lit(alphabet).cast("array<string>")
+    return F.struct(index.cast("int").alias("index"), F.lit(size).alias("size"), listed.alias("alphabet"))
+
+
+def _place_in_block(char: Column) -> Column:
+    first = F.ascii(char) - F.ascii(char) % BLOCK
+    block = F.array_join(F.transform(F.sequence(first, first + BLOCK - 1), _character), "")
+    alphabet = F.coalesce(*(F.when(char.rlike(own), words(block, own)) for own in CLASSES))
+    return let(alphabet, lambda members: _place(F.array_position(members, char) - 1, F.size(members), members))
+
+
 def _character(code: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
 
 def _between(value: Column, head: str, tail: str, middle: Callable[[Column], Column]) -> Column:
@@ -162,7 +174,7 @@ def _iban_remainder(value: Column) -> Column:
 
 def _email(value: Column, cipher: Cipher) -> Column:
     """The top-level domain stays."""
-    return _between(value, "", r"\.\p{L}+", lambda address: _scrambled(address, cipher, ALPHABETS))
+    return _between(value, "", r"\.[^.]+", lambda address: _scrambled(address, cipher, ALPHABETS, any_script=True))
 
 
 def _secret(value: Column, cipher: Cipher) -> Column:
@@ -170,9 +182,15 @@ def _secret(value: Column, cipher: Cipher) -> Column:
 
     def in_chunks(secret: Column) -> Column:
         chunks = words(secret, rf".{{1,{2 * SECRET_CHUNK - 1}}}+$|.{{{SECRET_CHUNK}}}")
-        return F.array_join(F.transform(chunks, lambda chunk: _scrambled(chunk, cipher, ALPHABETS)), "")
+        return F.concat_ws("", F.transform(chunks, lambda chunk: _scrambled(chunk, cipher, ALPHABETS, any_script=True)))
+
+    return _between(value, f"{_PASSWORD_NAME}|{_TOKEN_NAME}|{_KEY_PREFIX}", "", in_chunks)
 
-    return _between(value, f"{_SECRET_NAME}|{_KEY_PREFIX}", "", in_chunks)
+
+def _secret_value(least: int) -> str:
+    """The pattern of at least `least` characters, with a letter or digit early on, in quotes or up to white space."""
+    in_quotes = (rf"{quote}(?:[^{quote}\\\v]++|\\\V){{1,200}}+{quote}" for quote in "\"'")
+    return rf"(?=\S{{0,16}}[{_SIGNS}])(?:{'|'.join(in_quotes)}|[^\s\v]{{{least},}}+)"
 
 
 def _iban(value: Column, cipher: Cipher) -> Column:
@@ -220,6 +238,31 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(cipher(octets, F.lit([256] * 4)).cast("array<string>"), "."))
 
 
+def _ipv6(value: Column, cipher: Cipher) -> Column:
+    """Digits stay digits, since a name like `add::face` is told from an address by having none."""
+    has_room = ~value.contains("::") | (F.regexp_count(value, F.lit(_HEX_GROUP)) < 8)
+    return F.when(has_room & value.rlike(r"\d"), _scrambled(value, cipher, HEX_DIGITS))
+
+
+def _day_first_date(value: Column, cipher: Cipher) -> Column:
+    """A date that can only be dd/MM/yyyy becomes another such date, and the 29th of February that of another year."""
+    day, years = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("int") - 1900
+    days = F.split(F.lit(" ".join(_DAY_FIRST)), " ")
+    number, leap = F.array_position(days, day) - 1, F.floor(years / 4) - 1
+
+    def on_common_day(new: Column) -> Column:
+        return F.concat_ws("/", days[new[0]], 1900 + new[1])
+
+    def on_leap_day(new: Column) -> Column:
+        return F.concat_ws("/", day, 1904 + 4 * (7 * new[0] + new[1]))
+
+    moved = F.when(number >= 0, let(cipher(F.array(number, years), F.lit([len(_DAY_FIRST), 200])), on_common_day)).when(
+        (day == "29/02") & (years % 4 == 0) & (leap >= 0),
+        let(cipher(F.array(F.floor(leap / 7), leap % 7), F.lit([7, 7])), on_leap_day),
+    )
+    return F.when(years.between(0, 199), moved)
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
     """A day has the same pseudonym in every format."""
     first, (high, low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
@@ -245,16 +288,30 @@ def _date(value: Column, cipher: Cipher) -> Column:
 
 # Where two patterns match at one place, the first wins. Repetitions are bounded or possessive, so scanning is linear.
 KINDS = [
-    Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind("secret", rf"{_SECRET_NAME}[\w/+@-](?:\.*+[\w/+@-]){{7,}}+|{_KEY_PREFIX}[\w-](?:\.*+[\w-]){{15,}}+", _secret),
+    Kind(
+        "email",
+        rf"[{_SIGNS}_][{_SIGNS}._%+'-]{{0,63}}+@(?:[{_SIGNS}-]{{1,63}}+\.){{1,8}}[\p{{L}}\p{{M}}]{{2,24}}",
+        _email,
+    ),
+    Kind(
+        "secret",
+        rf"{_PASSWORD_NAME}{_secret_value(4)}|{_TOKEN_NAME}{_secret_value(8)}|{_KEY_PREFIX}[\w-](?:\.*+[\w-]){{15,}}+",
+        _secret,
+    ),
     Kind("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}}(?: \d{{1,3}})?){_ENDS}", _iban),
     Kind("card", rf"(?<!\d\.)(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_ENDS}", _card),
     Kind("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_ENDS}", _ssn),
+    Kind("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}(?!\d)", _day_first_date),
     Kind("date", r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)", _date),
     Kind("ipv4", rf"(?<!\d\.)(?:(?:0|[1-9]\d?\d?)\.){{3}}(?:0|[1-9]\d?\d?){_ENDS}", _ipv4),
+    Kind(
+        "ipv6",
+        rf"{_HEX_GROUP}(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}}){_ENDS}",
+        _ipv6,
+    ),
     Kind(
         "phone",
-        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+        r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         rf"|\+\d{{1,3}}(?: ?\(\d{{1,4}}\))?(?:[ .-]?\d){{6,12}}){_ENDS}",
         _phone,
     ),
