@@ -6,16 +6,21 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """Wording that declares `license`. The licenses of one `family` have notices that resemble each other."""
+    """Wording that declares `license`. The licenses of one `family` have notices that resemble each other.
+
+    `required` is a part of the wording that a match must have in full, such as the version.
+    """
 
     license: str
     family: str
     text: str
+    required: str = ""
 
 
 # Each GNU license with its name and published versions, and each Creative Commons license with its elements.
 _GNU = [
-    ("GPL", "GNU General Public License", ["2", "3"]),
+    ("GPL", "GNU General Public License", ["1", "2", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
     ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
     ("AGPL", "GNU Affero General Public License", ["3"]),
 ]
@@ -29,7 +34,21 @@ _CREATIVE_COMMONS = {
 }
 
 # The licenses' own standard wording, and the usual one-line declarations. Names are SPDX identifiers.
-NOTICES = [
+_BSD_OPENING = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met"
+)
+_BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution"
+)
+_BSD_ENDORSEMENT = (
+    "nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission"
+)
+_WORDED = [
     Notice("MIT", "MIT", "under the MIT License"),
     Notice(
         "MIT",
@@ -39,20 +58,13 @@ NOTICES = [
     ),
     Notice("Apache-2.0", "Apache", "under the Apache License, Version 2.0"),
     Notice("Apache-2.0", "Apache", "under the Apache 2.0 License"),
+    Notice("Apache-2.0", "Apache", "Apache License Version 2.0, January 2004", "Version 2.0"),
     Notice("MPL-2.0", "MPL", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Notice("EPL-2.0", "EPL", "under the terms of the Eclipse Public License 2.0"),
-    Notice(
-        "BSD-2-Clause",
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
-    Notice(
-        "BSD-3-Clause",
-        "BSD-3-Clause",
-        "nor the names of its contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission",
-    ),
+    Notice("BSD-2-Clause", "BSD", _BSD_OPENING),
+    Notice("BSD-2-Clause", "BSD", f"{_BSD_OPENING}: {_BSD_CONDITIONS}"),
+    Notice("BSD-3-Clause", "BSD", _BSD_ENDORSEMENT),
+    Notice("BSD-3-Clause", "BSD", f"{_BSD_OPENING}: {_BSD_CONDITIONS}. Neither the name of {_BSD_ENDORSEMENT}"),
     Notice(
         "ISC",
         "ISC",
@@ -63,12 +75,13 @@ NOTICES = [
     Notice("CC0-1.0", "CC0", "CC0 1.0 Universal"),
     Notice("LicenseRef-All-Rights-Reserved", "Reserved", "All rights reserved"),
     *(
-        Notice(f"{short}-{float(version)}", "GNU", wording.format(name=name, version=version))
+        Notice(f"{short}-{float(version)}", "GNU", *wording)
         for short, name, versions in _GNU
         for version in versions
         for wording in (
-            "{name}, version {version}",
-            "{name} as published by the Free Software Foundation, either version {version} of the License",
+            (f"{short}v{version}", ""),
+            (f"{name}, version {version}", f"version {version}"),
+            (f"{name} as published by the Free Software Foundation, either version {version}", f"version {version}"),
         )
     ),
     *(
@@ -78,3 +91,9 @@ NOTICES = [
         for wording in (f"CC {short} {version}", f"Creative Commons {name} {version}")
     ),
 ]
+
+# A license can also be declared by its SPDX tag.
+NOTICES = _WORDED + [
+    Notice(license, family, f"SPDX-License-Identifier: {license}", f"Identifier: {license}")
+    for license, family in dict.fromkeys(notice[:2] for notice in _WORDED)
+]

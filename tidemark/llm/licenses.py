@@ -1,8 +1,8 @@
 """License scanning by MinHash retrieval and exact containment, in Spark's built-in functions alone.
 
-Texts become shingles of two words, and overlapping windows of shingles get MinHash band keys. A window
-that shares a key with a window of a notice is a candidate. It is a match if the text around it contains
-enough of that notice's shingles. Only the surroundings of candidates are ever shuffled.
+Texts become shingles of two words, and overlapping windows of shingles get MinHash band keys. A window that
+shares a key with a window of a notice tells where that notice would start. It is a match if the text there
+contains enough of the notice's shingles. Only texts that have such a candidate are ever shuffled.
 """
 
 from __future__ import annotations
@@ -10,19 +10,26 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import let, positions, row_key, with_findings, words
 from tidemark.llm.license_notices import NOTICES, Notice
+from tidemark.operators.narrowing import might_match
+from tidemark.session import Scratch, materialize
+
+# Letters and digits make words of their own, and so does the "v" of "GPLv3".
+WORD = r"[al]?gpl(?=v)|\p{L}+|\p{N}+"
 
 # Windows have 4 shingles; a text has one at every second shingle and a notice at every one. Where a text keeps
 # five consecutive words of a notice, or all of a shorter one, two windows thus have a similarity of 0.5 or more.
 WINDOW, STRIDE, LEAST_SIMILARITY = 4, 2, 0.5
 BAND_ROWS = 2
 
-# The notices are broadcast, and this bounds their index to some tens of megabytes.
-MAX_NOTICE_CHARS = 200_000
+# An index of up to this many band keys, each a row of fixed width, is broadcast. A larger one is joined by a shuffle.
+BROADCAST_BANDS = 500_000
+
+_MEMBERS = [f"member_{offset}" for offset in range(WINDOW)]
 
 
 def bands_needed(similarity: float, rows: int, probability: float) -> int:
@@ -31,62 +38,47 @@ def bands_needed(similarity: float, rows: int, probability: float) -> int:
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Sequence[Notice] = NOTICES, containment: float = 0.8, retrieval: float = 0.999
+    docs: DataFrame,
+    notices: DataFrame | Sequence[Notice] = NOTICES,
+    containment: float = 0.8,
+    retrieval: float = 0.999,
 ) -> DataFrame:
     """Add `licenses`, the sorted names of those that a text declares, and `license_matches` with the evidence.
 
-    A notice matches where a stretch of the text holds the share `containment` of its shingles; case and
-    punctuation are ignored. Such a stretch is retrieved with a probability of at least `retrieval`. Of the
-    licenses of one family only those with the highest containment are reported, so that a notice of version 3
-    is not also taken for version 2. Notices need three words, and may have `MAX_NOTICE_CHARS` characters in all.
+    `notices` may be a table of any size, such as full license texts, with the fields of `Notice` as columns. Each
+    needs three words. It matches where a stretch of about its length holds the share `containment` of its shingles;
+    case and punctuation are ignored. Such a stretch is retrieved with a probability of at least `retrieval`.
+    Where matches of one family overlap, only those count that have the most shingles, less those they miss. So a
+    notice of version 3 is not also taken for version 2, while a second notice elsewhere in the text is reported.
 
-    A null or empty text has no license. A row's result depends on its text alone, whatever its id.
+    A null or empty text has no license, and a long one takes eight bytes of memory for each word. A row's result
+    depends on its text alone, whatever its id. Repeated notices count once.
     """
-    if sum(len(notice.text) for notice in notices) > MAX_NOTICE_CHARS:
-        raise ValueError(f"the notices have more than {MAX_NOTICE_CHARS} characters; scan for them in several runs")
     bands = bands_needed(LEAST_SIMILARITY, BAND_ROWS, retrieval)
-    listed = F.array(*(F.struct(*(F.lit(v).alias(f) for f, v in notice._asdict().items())) for notice in notices))
-    templates = (
-        docs.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.posexplode(listed.cast("array<struct<license string, family string, text string>>")))
-        .select(F.col("pos").alias("notice"), "col.*", _shingles(F.col("col.text")).alias("shingles"))
-        .drop("text")
-    )
-    index = _band_keys(templates, F.size("shingles") - WINDOW + 1, 1, bands).select(
-        "band_key", "notice", (F.size("shingles") + WINDOW).alias("reach"), _window().alias("notice_window")
-    )
-
-    texts = docs.select(row_key().alias("key"), _shingles(F.col("text")).alias("shingles"))
-    # The stretch reaches a notice's length to both sides. It is aligned, so that neighbouring candidates share it.
-    start = F.greatest(F.lit(0), F.col("at") - F.col("at") % F.col("reach") - F.col("reach"))
-    stretches = (
-        _band_keys(texts, F.size("shingles") - 1, STRIDE, bands)
-        .join(F.broadcast(index), "band_key")
-        .where(F.size(F.array_intersect(_window(), "notice_window")) >= 2)
-        .select("key", "notice", F.slice("shingles", start + 1, 3 * F.col("reach")).alias("stretch"))
-        .distinct()
-    )
-    share = F.size(F.array_intersect("shingles", "stretch")) / F.size(F.array_distinct("shingles"))
-    matches = (
-        stretches.join(F.broadcast(templates), "notice")
-        .groupBy("key", "family", "license")
-        .agg(F.max(share).alias("containment"))
-        .where(F.col("containment") >= containment)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("license", "family", "containment"))).alias("matches"))
-    )
+    with Scratch(docs.sparkSession, "license-index") as scratch:
+        templates = scratch.keep(_templates(docs.sparkSession, notices))
+        is_small = (templates.agg(F.sum("length")).first()[0] or 0) * bands <= BROADCAST_BANDS
+        texts = docs.select(row_key().alias("key"), "text")
+        candidates = scratch.keep(_candidates(texts, templates, bands, is_small))
+        stretches = _stretches(texts, candidates).join(F.broadcast(templates) if is_small else templates, "notice")
+        matches = materialize(_best_per_place(_verified(stretches, containment)), "license-matches")
 
     def columns(found: Column) -> dict[str, Column]:
         every = F.coalesce(found["matches"], F.array())
+        return {"licenses": F.array_distinct(every["license"]), "license_matches": every}
 
-        def outdone(match: Column) -> Column:
-            relatives = F.filter(every, lambda other: other["family"] == match["family"])
-            return F.array_max(relatives["containment"]) > match["containment"]
+    return with_findings(docs, row_key(), matches, columns)
 
-        best = F.filter(every, lambda match: ~outdone(match))
-        return {"licenses": best["license"], "license_matches": best}
 
-    return with_findings(docs, row_key(), matches, columns)
+def _templates(spark: SparkSession, notices: DataFrame | Sequence[Notice]) -> DataFrame:
+    if not isinstance(notices, DataFrame):
+        listed = F.explode(F.lit(list(map(list, notices))).cast("array<array<string>>")).alias("fields")
+        fields = (F.col("fields")[place].alias(name) for place, name in enumerate(Notice._fields))
+        notices = spark.range(0, 1, numPartitions=1).select(listed).select(*fields)
+    required = F.col("required") if "required" in notices.columns else F.lit("")
+    shingled = notices.select("license", "family", _shingles(F.col("text")), _shingles(required).alias("required"))
+    numbered = shingled.withColumns({"notice": F.xxhash64(*shingled.columns), "length": F.size("shingles")})
+    return numbered.where(F.col("length") > 1).distinct()
 
 
 def _shingles(text: Column) -> Column:
@@ -95,24 +87,75 @@ def _shingles(text: Column) -> Column:
     def pairs(tokens: Column) -> Column:
         return F.transform(positions(F.size(tokens) - 1), lambda at: F.xxhash64(tokens[at], tokens[at + 1]))
 
-    return let(words(F.lower(text), r"[\p{L}\p{N}]+"), pairs)
-
-
-def _window() -> Column:
-    return F.slice("shingles", F.col("at") + 1, WINDOW)
+    return let(words(F.lower(text), WORD), pairs).alias("shingles")
 
 
 def _band_keys(rows: DataFrame, starts: Column, stride: int, bands: int) -> DataFrame:
     """A row with a `band_key` for each band of each window. They start `at` multiples of `stride` below `starts`."""
     count = F.when(F.size("shingles") > 1, F.greatest(starts, F.lit(1))).otherwise(0)
-    members = [f"member_{offset}" for offset in range(WINDOW)]
     windows = rows.withColumn("at", F.explode(positions(count, stride))).withColumns(
         {
             member: F.col("shingles")[F.least(F.col("at") + offset, F.size("shingles") - 1)]
-            for offset, member in enumerate(members)
+            for offset, member in enumerate(_MEMBERS)
         }
     )
-    banded = windows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+    banded = windows.drop("shingles").withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
     seeds = [F.xxhash64(F.col("band") * BAND_ROWS + row) for row in range(BAND_ROWS)]
-    minima = [F.least(*(F.xxhash64(F.col(member).bitwiseXOR(seed)) for member in members)) for seed in seeds]
+    minima = [F.least(*(F.xxhash64(F.col(member).bitwiseXOR(seed)) for member in _MEMBERS)) for seed in seeds]
     return banded.withColumn("band_key", F.xxhash64(*minima))
+
+
+def _candidates(texts: DataFrame, templates: DataFrame, bands: int, is_small: bool) -> DataFrame:
+    """For each text's `key`, the `places` at which a notice may stand: its number, and a `start` and `size`."""
+    index = _band_keys(templates, F.col("length") - WINDOW + 1, 1, bands).select(
+        "band_key", "notice", "length", F.col("at").alias("notice_at"), F.array(*_MEMBERS).alias("notice_window")
+    )
+    windows = _band_keys(texts.select("key", _shingles(F.col("text"))), F.size("shingles") - 1, STRIDE, bands)
+    if is_small:
+        hits = windows.join(F.broadcast(index), "band_key")
+    else:
+        hits = might_match(windows, index.select("band_key")).join(index, "band_key")
+
+    shared = F.array_intersect(F.array(*_MEMBERS), "notice_window")
+    shift = F.array_position(F.array(*_MEMBERS), shared[0]) - F.array_position("notice_window", shared[0])
+    aligned = hits.where(F.size(shared) >= 2).withColumn("start", F.col("at") - F.col("notice_at") + shift)
+    # The stretch leaves room for added and missing words. Its start is rounded, so that a long notice has few.
+    room, step = F.floor(F.col("length") / 4), F.floor(F.col("length") / 16) + 1
+    start = F.greatest(F.col("start") - F.pmod("start", step) - room, F.lit(0))
+    place = F.struct("notice", start.alias("start"), (F.col("length") + 2 * room + step).alias("size"))
+    return aligned.groupBy("key").agg(F.collect_set(place).alias("places"))
+
+
+def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The shingles at each place. Candidates grow with the corpus, so they are never broadcast."""
+    wanted = might_match(texts, candidates.select("key")).join(candidates.hint("shuffle_hash"), "key")
+    places = wanted.select("key", _shingles(F.col("text")), "places").select("key", "shingles", F.inline("places"))
+    return places.select("key", "notice", "start", F.slice("shingles", F.col("start") + 1, "size").alias("stretch"))
+
+
+def _verified(stretches: DataFrame, containment: float) -> DataFrame:
+    """The matches, each with the `first` and `last` shingle of the text that it has in common with its notice."""
+    found, size = F.size("common"), F.size(F.array_distinct("shingles"))
+    first, last = (F.col("start") + F.array_position("stretch", F.element_at("common", end)) for end in (1, -1))
+    return (
+        stretches.where(F.size(F.array_except("required", "stretch")) == 0)
+        .withColumn("common", F.array_intersect("stretch", "shingles"))
+        .withColumns({"containment": found / size, "score": found - (size - found)})
+        .where((found > 0) & (F.col("containment") >= containment))
+        .select("key", "family", "license", "containment", "score", first.alias("first"), last.alias("last"))
+    )
+
+
+def _best_per_place(matches: DataFrame) -> DataFrame:
+    """Per `key`, the `matches` that no other of their family beats at their middle, one for each license."""
+    rivals = Window.partitionBy("key", "family", "at")
+    covering = matches.withColumn("at", F.explode(F.sequence("first", "last")))
+    is_middle = F.col("at") == F.floor((F.col("first") + F.col("last")) / 2)
+    return (
+        covering.withColumn("best", F.max("score").over(rivals))
+        .where(is_middle & (F.col("score") == F.col("best")))
+        .groupBy("key", "license", "family")
+        .agg(F.max("containment").alias("containment"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("license", "family", "containment"))).alias("matches"))
+    )
