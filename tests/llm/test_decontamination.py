@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+from itertools import groupby
+
 import pytest
 
 from tests.llm.support import by_id, documents, prose
@@ -56,3 +59,65 @@ def test_items_that_are_mostly_numbers_names_and_units_are_found(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert by_id(decontamination.find_contamination(documents(spark, [ITEM]), benchmark), "contaminated") == {0: False}
+
+
+def test_scripts_without_spaces_and_trivial_items(spark):
+    # The questions are made up for the test.
+    chinese, thai = "小明有{}个苹果他吃了其中的三个请问还剩下多少个", "แม่น้ำสายใดที่ยาวที่สุดในประเทศไทยและไหลผ่านจังหวัดใดบ้าง"
+    benchmark = spark.createDataFrame(list(enumerate([chinese.format(8), thai, "Yes"])), "item_id long, text string")
+    texts = [f"老师说{chinese.format(n)}大家想一想" for n in (8, 15)] + [f"ถามว่า{thai}ครับ", thai[:20], "Yes, we have some."]
+    rows = sorted(decontamination.find_contamination(documents(spark, texts), benchmark).collect())
+    expected = [[(0, 1.0, 0)], [(0, 1.0, 1)], [(1, 1.0, 0)], [], [(2, 1.0, 0)]]
+    assert [list(map(tuple, row.leaks)) for row in rows] == expected
+    assert [row.contaminated for row in rows] == [True, True, True, False, False]
+
+
+def slot_of(token: str) -> str | None:
+    return "number" if token.isdigit() else "unit" if token in ("km", "kg") else "name" if token.istitle() else None
+
+
+def covered_by_brute_force(item: list[str], text: list[str]) -> int:
+    """The item's tokens in verbatim or consistently renamed passages, with the text shifted by every offset."""
+
+    def passages(facing: dict[int, str], same) -> list[list[int]]:
+        stretches = [list(own) for equal, own in groupby(facing, lambda at: same(item[at], facing[at])) if equal]
+        return [stretch for stretch in stretches if len(stretch) >= 8]
+
+    def literally(one: str, other: str) -> bool:
+        return one.lower() == other.lower()
+
+    def by_template(one: str, other: str) -> bool:
+        return literally(one, other) or slot_of(one) == slot_of(other) is not None
+
+    covered = set()
+    for offset in range(-len(item), len(text)):
+        facing = {at: text[at + offset] for at in range(len(item)) if 0 <= at + offset < len(text)}
+        covered.update(*passages(facing, literally))
+        worded = [own for own in passages(facing, by_template) if sum(not slot_of(item[at]) for at in own) >= 4]
+        slots = [(item[at], facing[at]) for own in worded for at in own if slot_of(item[at])]
+        conflicts = len(set(slots)) - min(len({old for old, _ in slots}), len({new for _, new in slots}))
+        if conflicts <= 0.2 * len(slots):
+            covered.update(*worded)
+    return len(covered)
+
+
+def test_equals_brute_force_on_renamed_edited_and_cut_items(spark):
+    draw, values = random.Random(1), {"number": ["3", "14", "15"], "unit": ["km", "kg"], "name": ["Ann", "Bo", "Cy"]}
+    tokens = [*prose(1, 25).split(), *sum(values.values(), [])]
+    items = [draw.choices(tokens, k=draw.randint(14, 30)) for _ in range(12)]
+
+    def variant(item: list[str]) -> list[str]:
+        renamed = {old: new for own in values.values() for old, new in zip(own, draw.sample(own, len(own)))}
+        muddle, edits = draw.choice([0, 0, 0.7]), draw.choice([0, 0.04, 0.1])
+        copy = [draw.choice(values[slot_of(t)]) if slot_of(t) and draw.random() < muddle else t for t in item]
+        return ["other" if draw.random() < edits else renamed.get(t, t) for t in copy][draw.choice([0, 0, 5]) :]
+
+    texts = [draw.choices(tokens, k=draw.randrange(9)) + variant(draw.choice(items)) for _ in range(200)]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    leaks = by_id(decontamination.find_contamination(documents(spark, list(map(" ".join, texts))), benchmark), "leaks")
+    for number, text in enumerate(texts):
+        spellings = ((item, [token.lower() for token in item]) for item in items)
+        covered = [max(covered_by_brute_force(own, text) for own in both) for both in spellings]
+        expected = [(n, count / len(items[n])) for n, count in enumerate(covered) if count >= 13]
+        assert [leak[:2] for leak in leaks[number]] == expected
+    assert 60 < sum(map(bool, leaks.values())) < 180

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import let, positions, row_key, with_findings, words
 from tidemark.session import Scratch, materialize
 
-# A number with its separators, a word, or a sign that is a unit. Other punctuation is ignored.
-TOKEN = r"[\p{L}\p{M}]+|\p{N}(?:[.,]?\p{N}){0,30}|[%$€£¥°]"
+# Scripts without spaces, in which each letter is a token: kana and ideographs, and Thai, Lao, Myanmar and Khmer.
+# Two of the former or four of the latter count as a word.
+_SYLLABIC = r"\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
+
+# A word, such a letter, a number with its separators, or a sign that is a unit. Other punctuation is ignored.
+TOKEN = rf"[[\p{{L}}\p{{M}}]&&[^{_SYLLABIC}{_UNSPACED}]]+|\p{{N}}(?:[.,]?\p{{N}}){{0,30}}|[\p{{L}}\p{{M}}%$€£¥°]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words, and units of length, mass, volume, time and money. A unit may also end in "s".
@@ -36,7 +41,12 @@ BROADCAST_WINDOWS = 1_000_000
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13, max_conflicts: float = 0.2
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_tokens: int = 13,
+    max_conflicts: float = 0.2,
+    trivial_words: int = 3,
 ) -> DataFrame:
     """Add `contaminated`, and `leaks`: the `item_id`, `coverage` and `changed_slots` of each item found in a text.
 
@@ -46,8 +56,10 @@ def find_contamination(
     Ann may become Bea throughout, but not Bea in one place and Cy in another. Only passages of `window`
     tokens count, or the whole of a shorter item. A verbatim passage always does, so every item that has a token is
     found where it is copied, however short it is. A passage with other slot values needs four ordinary words.
+    An item of up to `trivial_words`, such as "Yes", is listed but does not make a text `contaminated`.
 
-    A null or empty text is clean. A row's result depends on its text alone, whatever its id. Repeated items count once.
+    A null or empty text is clean, and a long one takes memory in proportion to its tokens. A row's result depends on
+    its text alone, whatever its id. Repeated items count once.
     """
     # An item is also indexed in lower case, where nothing is a name, for copies that lost their capitals.
     spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
@@ -72,12 +84,11 @@ def find_contamination(
         )
         leaks = materialize(_leaks(_extended(alignments, window), min_tokens, max_conflicts), "leaks")
 
-    return with_findings(
-        docs,
-        row_key(),
-        leaks,
-        lambda found: {"contaminated": found.isNotNull(), "leaks": F.coalesce(found["leaks"], F.array())},
-    )
+    def columns(found: Column) -> dict[str, Column]:
+        contaminated = F.coalesce(found["longest"] > trivial_words, F.lit(False))
+        return {"contaminated": contaminated, "leaks": F.coalesce(found["leaks"], F.array())}
+
+    return with_findings(docs, row_key(), leaks, columns)
 
 
 def canonical(token: Column) -> Column:
@@ -166,8 +177,18 @@ def _aligned_token(at: Column) -> Column:
     return F.get("passage", at + F.least("offset", F.lit(0)))
 
 
+def _words_in(tokens: Column) -> Column:
+    def share(token: Column) -> Column:
+        return F.when(token.rlike(f"[{_SYLLABIC}]"), 0.5).when(token.rlike(f"[{_UNSPACED}]"), 0.25).otherwise(1.0)
+
+    return F.aggregate(tokens, F.lit(0.0), lambda total, token: total + share(token))
+
+
 def _leaks(alignments: DataFrame, min_tokens: int, max_conflicts: float) -> DataFrame:
-    """Per document `key`, the items that its verbatim passages and consistent alignments cover well enough."""
+    """Per document `key`, the items that its verbatim passages and consistent alignments cover well enough.
+
+    `longest` is the number of words of the longest of them.
+    """
 
     def filling(at: Column) -> Column:
         return F.struct(F.lower(F.col("tokens")[at]).alias("old"), F.lower(_aligned_token(at)).alias("new"))
@@ -183,16 +204,20 @@ def _leaks(alignments: DataFrame, min_tokens: int, max_conflicts: float) -> Data
     changed = F.when(consistent, F.size(F.filter(slots, lambda slot: slot["old"] != slot["new"]))).otherwise(0)
     covered = (
         alignments.withColumn("slots", F.transform(is_slot, filling))
-        .groupBy("key", "item", "item_id", F.size("tokens").alias("length"))
+        .groupBy("key", "item", "item_id", "tokens")
         .agg(
-            distinct(F.flatten(F.collect_set(F.sort_array(cells)))).alias("covered"),
+            F.array_distinct(F.flatten(F.collect_set(F.sort_array(cells)))).alias("covered"),
             F.max(changed).alias("changed_slots"),
         )
-        .where(F.col("covered") >= F.least("length", F.lit(min_tokens)))
+        .withColumn("words", _words_in(F.col("tokens")))
+        .where(_words_in(F.transform("covered", lambda at: F.col("tokens")[at])) >= F.least("words", F.lit(min_tokens)))
     )
     best = covered.groupBy("key", "item_id").agg(
-        F.max(F.col("covered") / F.col("length")).alias("coverage"), F.max("changed_slots").alias("changed_slots")
+        F.max(F.size("covered") / F.size("tokens")).alias("coverage"),
+        F.max("changed_slots").alias("changed_slots"),
+        F.max("words").alias("words"),
     )
     return best.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("item_id", "coverage", "changed_slots"))).alias("leaks")
+        F.sort_array(F.collect_list(F.struct("item_id", "coverage", "changed_slots"))).alias("leaks"),
+        F.max("words").alias("longest"),
     )
