@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import gzip
+import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.support import settings
+from tidemark.llm import warc
 from tidemark.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 
 PAGES = "page_id long, url string, html string, digest string"
@@ -56,3 +60,31 @@ def test_a_truncated_archive_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 99\r\n\r\nshort")
     with pytest.raises(PySparkException, match="cut.warc is not a sound"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def test_equals_brute_force_on_payloads_full_of_line_ends(spark, tmp_path):
+    draw = random.Random(1)
+    payloads = [bytes(draw.choices(b"\r\r\n\n\xffa", k=draw.choice([0, 99, 100, 30_000]))) for _ in range(60)]
+    pages = {page: draw.choice(payloads) for page in draw.sample(range(10_000), 300)}
+    rows = spark.createDataFrame([(*page, "u") for page in pages.items()], "page_id long, html binary, url string")
+    write_archives(rows, str(tmp_path / "w"))
+    expected = []
+    for page, own in pages.items():
+        first = min(other for other in pages if pages[other] == own) if len(own) >= 100 else page
+        expected.append((page, "response", None, own) if first == page else (page, "revisit", first, own))
+    assert resolved(spark, tmp_path / "w") == sorted(expected, key=str)
+
+    whole = b"".join(file.read_bytes() for file in (tmp_path / "w").glob("part-*"))
+    for name, content in {"plain.warc": gzip.decompress(whole), "zipped.warc": whole}.items():
+        (tmp_path / name).write_bytes(content)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+            assert resolved(spark, tmp_path / name) == sorted(expected, key=str)
+
+
+def test_memory_does_not_grow_with_the_archive():
+    record = [b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 100000", b"x" * 100_000]
+    tracemalloc.start()
+    count = sum(1 for _ in warc._rows("200 megabytes", (piece for _ in range(2_000) for piece in record), True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 2_000 and peak < 2_000_000

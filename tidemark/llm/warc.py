@@ -10,8 +10,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -19,14 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_grouped
+from tidemark.operators.schema import no_rows
+from tidemark.session import session_with
 
 CRLF = "\r\n"
 PAGE_ID_FIELD = "Tidemark-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# An archive is read as one value, so it is closed after this many records.
+# One task reads an archive, so it is closed after this many records.
 ARCHIVE_RECORDS = 20_000
 
+# A record can only be found from the one before it, so no file is split, however large.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 # The reader hands back rows when it has this many, or this much payload.
 BATCH_ROWS, BATCH_BYTES = 5000, 16 << 20
 
@@ -88,12 +95,14 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     Besides the headers there are `stored_bytes` and `stored_digest`, measured on the payload in the record, and
     that `payload` unless `payloads` is false. A truncated or malformed archive raises an error that names it.
+    Archives are streamed, so memory follows the largest record and not the size of an archive.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            for row in _rows(name.as_py(), content.as_py(), payloads):
+        pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["piece"]))
+        for name, own in groupby(pieces, itemgetter(0)):
+            for row in _rows(name, (piece.as_py() for _, piece in own), payloads):
                 rows.append(row)
                 held += len(row[-1] or b"")
                 if len(rows) >= BATCH_ROWS or held >= BATCH_BYTES:
@@ -103,7 +112,10 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
             yield pa.record_batch(list(zip(*rows)), _RECORD)
 
     types = {pa.string(): "string", pa.int64(): "long", pa.binary(): "binary"}
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    # Spark's text reader cuts a file at its empty lines and keeps all other bytes. The union returns to `spark`.
+    cut = session_with(spark, _WHOLE_FILES).read.text(path, lineSep=CRLF * 2)
+    files = cut.select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
+    files = no_rows(spark, files.schema).union(files)
     records = files.mapInArrow(parse, ", ".join(f"{field.name} {types[field.type]}" for field in _RECORD))
     return records if payloads else records.drop("payload")
 
@@ -183,9 +195,25 @@ def _record(date: Column) -> Column:
     return F.concat(_lines("WARC/1.1", fields), http, stored)
 
 
-def _rows(name: str, content: bytes, payloads: bool) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that arrives in pieces, with the empty lines between them put back."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self._pieces = ((CRLF * 2).encode() + piece if number else piece for number, piece in enumerate(pieces))
+        self._current = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (count := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(piece)
+        return count
+
+
+def _rows(name: str, pieces: Iterable[bytes], payloads: bool) -> Iterator[tuple]:
+    stream = io.BufferedReader(_Rejoined(pieces), 1 << 16)
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
     try:
         for fields, block in _records(stream):
