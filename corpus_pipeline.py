@@ -3,6 +3,7 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All
 but the last give documents with the same columns. Null and empty texts go at the first stage, and of repeated
 rows one is left after the third. Other columns are carried along, whatever their names, and no rows give no rows.
+Every stage takes a text whole, however long, in memory that is linear in its length.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from tidemark.llm.columns import WORD, restored, stowed
 from tidemark.llm.jobs import load_piece_model, read_table
 from tidemark.session import Scratch, materialize
 
+# The Jaccard similarity, on shingles of five words, from which two documents are near duplicates.
+SIMILARITY = 0.8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that no language clearly compresses best. The languages are learned from `lang`.
@@ -28,9 +32,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and drop the documents that this leaves without a word.
 
-    `n_chars` follows the shortened texts. Null and empty texts, and rows without an id, pass unchanged.
+    A near copy of the earlier document goes whole, since the next stage could not recognise its remains. `n_chars`,
+    if there is such a column, follows the shortened texts. Null and empty texts, and rows without an id, pass.
     """
-    aligned = lines.remove_common_blocks(stowed(docs))
+    aligned = lines.remove_common_blocks(stowed(docs), near_copy=SIMILARITY)
     shortened = F.size("removed_lines") > 0
     left = aligned.where(~shortened | F.col("text").rlike(WORD))
     n_chars = F.when(shortened, F.length("text")).otherwise(F.col("others.n_chars"))
@@ -42,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Of repeated rows one stays. Texts without a word are linked with nothing and pass.
     """
-    return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
