@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import re
+
 import duckdb
 import pytest
 
+from tests.support import physical_plan
 from tidemark.jobs import expected_sql
 from tidemark.llm import jobs
 
@@ -19,11 +22,26 @@ def test_job_equals_its_sql(spark, small_data, job):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.pseudonymized_documents, jobs.declared_licenses, jobs.benchmark_leaks, jobs.quality_verdicts]
+    "job",
+    [
+        jobs.pseudonymized_documents,
+        jobs.declared_licenses,
+        jobs.benchmark_leaks,
+        jobs.quality_verdicts,
+        jobs.mixed_sources,
+    ],
 )
-def test_built_in_functions_suffice(spark, small_data, job):
-    plan = job(spark, small_data)._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop", "ExistingRDD"))
+def test_built_in_functions_suffice_for_every_step(spark, small_data, monkeypatch, job):
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write
+
+    def recording(rows):
+        plans.append(physical_plan(rows))
+        return writer.fget(rows)
+
+    monkeypatch.setattr(frames, "write", property(recording))
+    plans.append(physical_plan(job(spark, small_data)))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|ExistingRDD", "".join(plans))
 
 
 def test_languages_of_held_out_documents(spark, medium_data):

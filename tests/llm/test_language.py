@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import random
+import re
+
 import pytest
 
 from tests.llm.support import documents, prose
+from tidemark.llm import language
 from tidemark.llm.language import identify_languages, learn_dictionaries
 
 # Two made-up languages.
@@ -35,3 +39,17 @@ def test_the_sample_is_bounded(spark):
 def test_without_labels_nothing_is_determined(spark):
     dictionaries = learn_dictionaries(spark.createDataFrame([], LABELLED))
     assert identify_languages(documents(spark, ["words"]), dictionaries).first().lang_pred == "und"
+
+
+def test_equals_compressing_every_text_with_every_dictionary(spark):
+    draw = random.Random(1)
+    vocabularies = {lang: prose(n, 300).split() for n, lang in enumerate(["aa", "bb", "cc"])}
+    dictionaries = {lang: " ".join(words).encode() for lang, words in vocabularies.items()}
+    pools = [draw.choices([*vocabularies.values(), ["Ünknown", "4,2!", "\n"]], k=3) for _ in range(100)]
+    texts = [" ".join(draw.choice(draw.choice(pool)) for _ in range(draw.randint(5, 200))) for pool in pools]
+    for text, row in zip(texts, sorted(identify_languages(documents(spark, texts), dictionaries).collect())):
+        letters = re.sub("[0-9,!]", "", text.lower().replace("\n", " ")).encode()
+        sizes = [(len(language._compressor(own).compress(letters)), lang) for lang, own in dictionaries.items()]
+        (smallest, best), (second, _), _ = sorted(sizes)
+        assert (row.lang_pred, row.margin) == (best, pytest.approx(1 - smallest / second))
+        assert row.rejected == (row.margin < 0.02)

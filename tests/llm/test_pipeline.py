@@ -2,10 +2,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import CLASHING
+from tests.llm.support import CLASHING, documents, prose
 from tidemark.llm.jobs import load_piece_model, read_table
 from tidemark.llm.pieces import decode_tokens
 from tidemark.session import materialize
@@ -54,3 +55,24 @@ def test_a_run_gives_tokens_of_distinct_texts(spark, small_data):
     rows = decode_tokens(corpus_pipeline.run(spark, small_data), load_piece_model()).collect()
     assert len({row.text for row in rows}) == len(rows) > 0.7 * read_table(spark, small_data, "documents").count()
     assert all(len(row.text) == row.n_chars for row in rows)
+
+
+def test_near_copies_of_many_lines_do_not_get_past_the_line_stage(spark, small_data):
+    original = [prose(n, 80) for n in range(10)]
+    copies = [[f"{line} edit{n}" if at < n else line for at, line in enumerate(original)] for n in (0, 1, 4, 7, 9, 10)]
+    docs = documents(spark, ["\n".join(lines) for lines in [*copies, [original[0], prose(99, 700)]]])
+    for name in ("lines", "near_duplicates"):
+        docs = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, small_data), name)
+    assert sorted(map(tuple, docs.collect())) == [(0, "\n".join(original)), (6, prose(99, 700))]
+
+
+@pytest.mark.parametrize("name", ["lines", "near_duplicates", "decontamination", "tokens"])
+def test_a_stage_alone_passes_odd_rows(spark, small_data, name):
+    long = "\n".join(prose(seed, 20) for seed in range(1_000))
+    rows = [(0, None), (1, ""), (2, " \n"), (None, None), (None, prose(-1, 9, "xyz")), (3, long), *[(4, "twice")] * 2]
+    docs = documents(spark, rows).withColumns({column: F.lit("mine") for column in CLASHING})
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, small_data).collect()
+    expected = rows[:-1] if name == "near_duplicates" else rows
+    assert Counter(row.doc_id for row in kept) == Counter(doc_id for doc_id, _ in expected)
+    assert name == "tokens" or Counter((row.doc_id, row.text) for row in kept) == Counter(expected)
+    assert all(row[column] == "mine" for row in kept for column in CLASHING)

@@ -66,7 +66,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     runner-up is no dictionary at all. A text is `rejected` if that is below `min_margin`, and still names its
     best language. `score` maps the margin to 0..1, with `min_margin` at 0.5. Of tied languages the first by
     name is given. A text that is null or has no letter, like any text without dictionaries, is a rejected
-    `und` with score 0. Each row is judged on its own, whatever its id.
+    `und` with score 0. Each row is judged on its own, whatever its id. A text of any length is compressed
+    whole, piece by piece, once for each language.
     """
     if min_margin <= 0:
         raise ValueError("min_margin must be positive")

@@ -28,7 +28,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
     With `verify` the ids are decoded again, and `round_trip` tells whether that gave the text back. It does
     unless the model's normalisation changed it, or it has the character that pieces use for a space.
     An empty text has no tokens; a null text has null ids, 0 tokens and a null `round_trip`.
-    Each row is encoded on its own, whatever its id.
+    Each row is encoded on its own, whatever its id, in time and memory that are linear in its length.
     """
 
     @F.arrow_udf("token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify)

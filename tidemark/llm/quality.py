@@ -74,7 +74,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 2
 def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the columns of `with_statistics`, `kept`, and `rejected_by`: `base`, or the first rule that holds.
 
-    Null and empty texts fail the base checks. Each row is judged on its own, whatever its id.
+    Null and empty texts fail the base checks. Each row is judged on its own, whatever its id. A text of any
+    length counts whole, in memory that is linear in its words.
     """
     reason = F.when(F.col("base_failed"), "base").otherwise(first_rule(rules, _ratios()))
     return with_statistics(docs).withColumn("rejected_by", reason).withColumn("kept", F.col("rejected_by").isNull())
