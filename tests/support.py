@@ -7,11 +7,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from typing import Any
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +110,36 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_of(rows: DataFrame) -> set[Path]:
+    """The files that `rows` come from."""
+    return {Path(unquote(urlparse(url).path)) for (url,) in rows.select(F.input_file_name()).distinct().collect()}
+
+
+def spoil_rows(file: Path) -> None:
+    """Overwrite all of a Parquet file but its footer, so that reading any row of it fails."""
+    content = file.read_bytes()
+    footer = int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def metric_total(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run `result`, and add up a metric over the steps of its plan whose description contains `node_name`."""
+
+    def steps(step: Any) -> Iterator[Any]:
+        yield step
+        if step.nodeName() == "AdaptiveSparkPlan":
+            yield from steps(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            yield from steps(step.plan())
+        for number in range(step.children().size()):
+            yield from steps(step.children().apply(number))
+
+    result.collect()
+    named = [step for step in steps(result._jdf.queryExecution().executedPlan()) if node_name in step.simpleString(99)]
+    return sum(step.metrics().apply(metric).value() for step in named if step.metrics().contains(metric))
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-8)

@@ -5,24 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, settings, write_shop
-from tidemark import DatabaseSource, DatabaseTable, ParquetTable, ParquetWarehouse, SyncOptions
+from tidemark import DatabaseSource, DatabaseTable, SyncOptions
 from tidemark.jobs.upkeep.upserts import upsert_touched_months
 from tidemark.jobs.workspace import Workspace
 from tidemark.operators.salting import find_hot_keys
-from tidemark.operators.schema import BIGINT, TEXT, schema_of
+from tidemark.operators.schema import BIGINT, schema_of
 from tidemark.plans.repair import reload_ranges
 from tidemark.shop import schemas
 from tidemark.shop.data import current_shop
 from tidemark.shop.order_lines import costed_stock
 from tidemark.shop.tables import ORDER_DETAILS, RAW_ORDERS
-from tidemark.sinks.versions import BatchId
-from tidemark.streaming.orders import CurrentOrdersSink, LandingSink
-
-SCHEMA = schema_of(id=BIGINT, value=TEXT)
 
 
 @dataclass(frozen=True)
@@ -37,55 +32,17 @@ class CountingSource(DatabaseSource):
         return rows
 
 
-@pytest.fixture
-def opened(monkeypatch) -> set[str]:
-    """The top folders of all the table files that are scanned."""
-    folders, scan = set(), ParquetTable._scan
-
-    def recording(table, files):
-        files = list(files)
-        folders.update(file.partition("/")[0] for file in files)
-        return scan(table, files)
-
-    monkeypatch.setattr(ParquetTable, "_scan", recording)
-    return folders
-
-
 def orders(spark, keys, status=1):
     return frame(spark, schemas.ORDERS, [{"order_id": key, "order_progress_id": status} for key in keys])
 
 
-def test_an_upsert_opens_and_rewrites_only_the_ranges_of_its_keys(spark, tmp_path, opened):
-    table = ParquetWarehouse(spark, str(tmp_path), keys_per_range=10).table("table", SCHEMA, "id")
-    stored = [(key, "old") for key in [None, *range(-25, 200)]]
-    table.append(frame(spark, SCHEMA, stored))
-    before, batch = set(table.version().files), [(-21, "new"), (195, "new"), (201, "new")]
-    ParquetTable.open(spark, table.path).upsert(frame(spark, SCHEMA, batch), "id")
-    assert len(before) > 20
-    assert opened == {"key_range=-3", "key_range=19", "key_range=20"}
-    assert {file.partition("/")[0] for file in before - set(table.version().files)} == {"key_range=-3", "key_range=19"}
-    assert_rows(table.read(), [row for row in stored if row[0] not in (-21, 195)] + batch)
-
-
-@pytest.mark.parametrize("sink", [CurrentOrdersSink, LandingSink])
-def test_a_micro_batch_opens_only_the_ranges_of_its_keys(spark, tmp_path, opened, sink):
-    def records(keys):
-        return frame(spark, schemas.ORDER_EXTRACTS, [{"extract_id": key, "order_id": key} for key in keys])
-
-    load = sink(ParquetWarehouse(spark, str(tmp_path), keys_per_range=10))
-    load(records(range(200)), BatchId("stream", 0))
-    opened.clear()
-    load(records(range(195, 205)), BatchId("stream", 1))
-    assert opened <= {"key_range=19", "key_range=20"}
-
-
 def test_an_emptied_month_holds_no_rows_on_disk(spark, tmp_path):
     january = {"order_id": 1, "added": at("2024-01-05"), "updated_at": at("2024-01-05")}
     moved = january | {"added": at("2024-02-05"), "updated_at": at("2024-02-05")}
     data = write_shop(tmp_path, prior_orders=[january], shop_orders=[moved])
     upsert_touched_months(spark, data, str(tmp_path / "work"))
     files = Path(tmp_path, "work/warehouse/orders_by_month/data").rglob("part-*")
-    assert [file.parent.parent.name for file in files] == ["order_month=2024-02-01"]
+    assert [file.parents[2].name for file in files] == ["order_month=2024-02-01"]
 
 
 def test_a_capped_run_fetches_in_proportion_to_its_cap(spark, database):

@@ -47,8 +47,10 @@ def test_own_tables_float_money_and_draining(spark, write_config, tmp_path, caps
     main(["sync", write_config(top, rest="[options]\nmax_new_rows = 300"), "--drain"])
     total = ParquetTable.open(spark, f"{tmp_path}/warehouse/deliveries").read().count()
     assert [line["batch_rows"] for line in printed(capsys)] == [300, total - 300, 0] * 2
-    main(["compact", f"{tmp_path}/warehouse/deliveries"])
-    assert printed(capsys) == [{"files": 1, "unused_files": []}]
+    deliveries = ParquetTable.open(spark, f"{tmp_path}/warehouse/deliveries")
+    deliveries.overwrite(deliveries.read())
+    main(["unused", deliveries.path])
+    assert len(capsys.readouterr().out.splitlines()) == 2
     assert ("total_price", "float") in ParquetTable.open(spark, f"{tmp_path}/warehouse/orders").read().dtypes
 
 
@@ -67,6 +69,19 @@ def test_bad_settings_are_named(spark, write_config, parts, complaint):
         load_config(spark, write_config(**parts))
 
 
+def test_dated_sources_and_loader_statements_are_settings(spark, tmp_path):
+    (tmp_path / "sync.toml").write_text(f"""
+        staging = "{tmp_path}"
+        source = {{ path = "dump", change_dates = {{ orders = "day" }} }}
+        warehouse = {{ url = "jdbc:other://host/shop", load_files = "COPY {{table}} FROM {{prefix}} CSV" }}
+        options = {{ bulk_load = true }}
+    """)
+    sync = load_config(spark, str(tmp_path / "sync.toml")).sync
+    assert sync.source.change_dates == {"orders": "day"} and sync.options.bulk_load
+    statements = sync.warehouse.database.dialect.load_statements("t", "s3a://it's/part-", ["first", "second"])
+    assert statements == ["""COPY "t" FROM 's3://it''s/part-' CSV"""]
+
+
 def test_jobs_can_be_listed_and_run(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert "sync_all_tables\n    Bring all four" in capsys.readouterr().out

@@ -13,6 +13,8 @@ from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.schema import BIGINT, TEXT, TIME, schema_of
 from tidemark.shop import schemas
 from tidemark.shop.tables import ORDER_DETAILS
+from tidemark.sources import database_source
+from tidemark.sources.base import Needed
 
 KEYS = schema_of(id=BIGINT)
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
@@ -67,7 +69,7 @@ def test_a_row_that_changes_during_an_extract_waits_for_the_next(database):
     assert_rows(DatabaseSource(database).extract("t", following), [(2, at("2024-01-02"))])
 
 
-def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
+def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database, monkeypatch):
     tables = {
         "order_details": [(1, 10, 1, 1, 5.0), (2, 20, 2, 1, 5.0)],
         "orders": [{"order_id": 10}, {"order_id": 20}],
@@ -78,7 +80,8 @@ def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
     for name, rows in tables.items():
         schema = schemas.DATABASE[name]
         DatabaseTable(database, name, schema, schema.names[0]).append(frame(database.spark, schema, rows))
-    sent = {}
+    sent, statements, read = {}, [], database._read
+    monkeypatch.setattr(database, "_read", lambda *parts: statements.append(str(parts)) or read(*parts))
 
     def recording(lines, **lookups):
         sent.update({name: rows.count() for name, rows in lookups.items()})
@@ -86,6 +89,7 @@ def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
 
     batch = replace(ORDER_DETAILS, mapping=recording).target_rows(DatabaseSource(database), HighWaterMark(1))
     assert sent == dict.fromkeys(ORDER_DETAILS.lookups, 1)
+    assert all(sum(f'FROM "{name}"' in statement for name in tables) == 1 for statement in statements)
 
     # A line that arrives now, before its order, must not be read and dropped behind the next mark.
     late_line = frame(database.spark, schemas.ORDER_DETAILS, [(3, 30, 2, 1, 5.0), (4, 20, 2, 1, 5.0)])
@@ -93,6 +97,19 @@ def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database):
     assert_rows(batch.select("order_detail_id", "sku", "cost_price"), [(2, "B", 2.0)])
 
 
+@pytest.mark.parametrize("listed_keys", [database_source.LISTED_KEYS, 100])
+def test_a_lookup_is_sent_its_keys_or_else_their_spans(database, monkeypatch, listed_keys):
+    monkeypatch.setattr(database_source, "LISTED_KEYS", listed_keys)
+    database.connections, wanted = 2, [-(2**63), *range(100, 1_200), *range(7_000, 10_000, 2)]
+    stored(database, KEYS, [(key,) for key in [None, -(2**63), *range(10_000)]])
+    batch = frame(database.spark, KEYS, [(key,) for key in [None, *wanted, *wanted]])
+    fetched = DatabaseSource(database).lookup("t", Needed("id", batch))
+    in_spans = [-(2**63), *range(100, 1_200), *range(7_000, 9_999)]
+    assert_rows(fetched, [(key,) for key in (wanted if listed_keys > len(wanted) else in_spans)])
+    assert fetched.select(F.spark_partition_id()).distinct().count() == 2
+    assert_rows(DatabaseSource(database).lookup("t", Needed("id", batch.limit(0))), [])
+
+
 def test_the_database_holds_and_compares_the_very_wall_clock_times(database):
     skipped, repeated = at("2024-03-10 02:30:00.123456"), at("2024-11-03 01:30:00.999999")
     rows = [(1, at("2024-03-10 01:59:59")), (2, skipped), (3, at("2024-03-10 03:00")), (4, repeated), (5, None)]
@@ -131,6 +148,26 @@ def test_a_task_that_commits_twice_does_not_double_rows(database, monkeypatch):
     assert_rows(table.read(), [(1, "a"), (1, "a")])
 
 
+def test_whole_partial_and_late_second_attempts_cost_no_refill(database, monkeypatch):
+    table, write, execute, fills = stored(database, KEYS, [(1,)]), database.write, database.execute, []
+
+    def write_with_retries(rows, name, mode):
+        fills.append((rows, name, mode))
+        for attempt in (rows.where("id = 30"), rows, rows.where("_partition = 2")):
+            write(attempt, name, mode)
+
+    def execute_after_a_late_commit(*statements):
+        if statements[-1].startswith("INSERT"):
+            write(*fills[0])
+        return execute(*statements)
+
+    monkeypatch.setattr(database, "write", write_with_retries)
+    monkeypatch.setattr(database, "execute", execute_after_a_late_commit)
+    assert table.upsert(database.spark.range(0, 100, 1, 4), "id") == (100, 1)
+    assert_rows(table.read(), [(key,) for key in range(100)])
+    assert len(fills) == 1
+
+
 def test_odd_column_names_are_safe(database):
     schema = schema_of(id=BIGINT, **{"select": TEXT, "a b.c": TIME})
     table = stored(database, schema, [(1, "'; DROP TABLE t; --", at("2020-01-01"))])

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import write_awkward_shop
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, files_of, rows_of, run_sql
 from tidemark import ParquetTable
 from tidemark.jobs.reports.sales import wide_order_line_export
 from tidemark.jobs.staging.exports import stage_by_run
@@ -61,7 +61,7 @@ def test_compaction_keeps_all_columns_and_accounts_for_every_row(spark, shop, wo
     table = stored("order_extracts")
     assert table.schema.names == schemas.ORDER_EXTRACTS.names
     assert table.read().count() == len(kept)
-    assert table.read(version=1).count() == len(kept) + sum(row.removed_rows for row in kept)
+    assert table.changes(1)[0].count() == len(kept) + sum(row.removed_rows for row in kept)
 
 
 def test_removed_users_are_recorded_and_the_others_stay(spark, shop, work, stored):
@@ -75,14 +75,16 @@ def test_recovered_lines_are_appended_below_the_mark(spark, shop, work, stored):
     recovered = rows_of(backfill_lost_lines(spark, shop, work))
     facts = stored("order_details")
     assert recovered
-    assert_rows(facts.read(), rows_of(facts.read(version=1)) + recovered)
-    assert facts.high_water_mark("order_detail_id").last_id == rows_of(facts.read(version=1))[-1][0]
+    first_load = rows_of(facts.changes(1)[0])
+    assert_rows(facts.read(), first_load + recovered)
+    assert facts.high_water_mark("order_detail_id").last_id == first_load[-1][0]
 
 
-def test_untouched_months_keep_their_files(spark, small_data, work, stored):
+def test_untouched_months_keep_their_files(spark, small_data, work, stored, monkeypatch):
+    monkeypatch.setattr(ParquetTable, "retire_replaced_files", lambda table: [])
     months = upsert_touched_months(spark, small_data, work).collect()
-    before, after = (set(stored("orders_by_month").version(number).files) for number in (1, 2))
-    changed = {name.split("/")[0] for name in before ^ after}
+    before, after = files_of(stored("orders_by_month").changes(1)[0]), files_of(stored("orders_by_month").read())
+    changed = {file.parents[2].name for file in before ^ after}
     assert changed == {f"order_month={m.order_month or '__HIVE_DEFAULT_PARTITION__'}" for m in months if m.rewritten}
     assert before & after
 

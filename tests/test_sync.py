@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tests.support import assert_rows, at, frame, rows_of, write_shop
+from tests.support import assert_rows, at, files_of, frame, rows_of, write_shop
 from tidemark import (
     DatabaseSource,
     DatabaseTable,
@@ -203,7 +203,7 @@ def test_the_restart_drill_really_stops_a_load(spark, small_data, tmp_path):
     orders = ParquetTable.open(spark, f"{tmp_path}/work/warehouse/orders")
     assert len(StagingArea(spark, f"{tmp_path}/work/staging").finished_runs("orders")) == 3
     assert orders.version().number == 2
-    published = {name.split("/")[0] for number in (1, 2) for name in orders.version(number).files}
+    published = {file.parents[1].name for rows in (orders.changes(1)[0], orders.read()) for file in files_of(rows)}
     assert published < {folder.name for folder in (tmp_path / "work/warehouse/orders/data").iterdir()}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +10,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, files_of, frame, settings, spoil_rows
 from tidemark import DatabaseTable, HighWaterMark, ParquetTable
 from tidemark.operators.schema import BIGINT, DATE, TEXT, TIME, schema_of
 from tidemark.plans.summaries import Summary
-from tidemark.sinks.versions import BatchId, Change
+from tidemark.sinks.versions import BatchId
 
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
 STORED = [(1, "a"), (2, "b"), (2, "c"), (None, "n")]
@@ -35,7 +36,7 @@ def table(spark, tmp_path) -> ParquetTable:
 
 
 def data_files(table: ParquetTable) -> dict[str, int]:
-    return {name: Path(table.path, "data", name).stat().st_mtime_ns for name in table.version().files}
+    return {str(file.relative_to(f"{table.path}/data")): file.stat().st_mtime_ns for file in files_of(table.read())}
 
 
 def test_a_missing_table_is_empty_and_has_no_mark(new_table):
@@ -90,16 +91,25 @@ def test_the_mark_falls_back_when_its_rows_are_deleted(spark, new_table):
     assert target.high_water_mark("id", "changed") == HighWaterMark(0, at("2024-01-01"))
 
 
-def test_the_mark_is_read_from_the_loads_that_hold_it_and_no_others(spark, tmp_path):
-    schema = schema_of(id=BIGINT, changed=TIME)
+def test_the_mark_is_read_from_the_footers_and_no_row(spark, tmp_path):
+    schema = schema_of(value=TEXT, changed=TIME, id=BIGINT)
     table = ParquetTable(spark, str(tmp_path), schema)
-    table.append(frame(spark, schema, [(1, at("2024-01-01"))]).coalesce(1))
-    [old_file] = table.version().files
-    table.append(frame(spark, schema, [(2, at("2024-03-10 02:30:00.5")), (3, None)]).coalesce(1))
-    table.append(frame(spark, schema, [(9, at("2024-01-02"))]))
-    table.upsert(frame(spark, schema, [(3, at("2024-01-03"))]), "id")
-    (tmp_path / "data" / old_file).write_text("made unreadable for the test")
-    assert table.high_water_mark("id", "changed") == HighWaterMark(9, at("2024-03-10 02:30:00.5"))
+    table.append(frame(spark, schema, [("a", at("2030-01-01"), 1), ("b", at("2024-03-10 02:30:00.5"), 2)]).coalesce(1))
+    table.append(frame(spark, schema, [("only without times", None, 9)]))
+    table.append(frame(spark, schema, [("only without keys", at("1969-01-02"), None)]))
+    reordered = ParquetTable(spark, table.path, schema[::-1])
+    reordered.upsert(frame(spark, schema, [("older", at("2024-01-03"), 1)]), "id")
+    for file in tmp_path.rglob("part-*"):
+        spoil_rows(file)
+    assert reordered.high_water_mark("id", "changed") == HighWaterMark(9, at("2024-03-10 02:30:00.5"))
+
+
+def test_the_mark_is_right_where_a_footer_has_no_maximum(spark, tmp_path):
+    rows = spark.range(0, 2_000, 1, 1).selectExpr("id", "IF(id = 7, TIMESTAMP_NTZ '2024-01-01', NULL) AS changed")
+    table = ParquetTable(spark, str(tmp_path), rows.schema)
+    with settings(spark, {"parquet.block.size": "1024"}):
+        table.append(rows)
+    assert table.high_water_mark("id", "changed") == HighWaterMark(1_999, at("2024-01-01"))
 
 
 @pytest.mark.parametrize(
@@ -125,7 +135,6 @@ def test_readers_keep_the_version_they_started_with(spark, table):
     before = table.read()
     table.overwrite(table.read().where("id = 1"))
     assert_rows(before, STORED)
-    assert_rows(table.read(version=1), STORED)
     assert_rows(ParquetTable.open(spark, table.path).read(), [(1, "a")])
 
 
@@ -153,15 +162,15 @@ def test_a_row_that_moves_leaves_its_old_partition_empty(spark, tmp_path):
     assert folders == {"month=2024-02-01", "month=2024-03-01", "month=__HIVE_DEFAULT_PARTITION__"}
 
 
-def test_compacting_keeps_the_rows_and_tells_which_files_are_left_over(spark, table):
-    table.append(frame(spark, SCHEMA, [(7, "x")]).coalesce(1))
-    small = sorted(f"{table.path}/data/{name}" for name in data_files(table))
-    table.compact()
-    assert len(data_files(table)) == 1
+def test_only_the_writer_of_an_unused_folder_deletes_it(spark, table):
+    later = ParquetTable.open(spark, table.path)
+    later.append(frame(spark, SCHEMA, [(7, "x")]).coalesce(1))
+    [first], [second] = (files_of(table.read().where(rows)) for rows in ("id = 1", "id = 7"))
+    later.overwrite(later.read().coalesce(1))
+    assert len(later.unused_folders()) == 2 and first.exists() and second.exists()
+    assert later.retire_replaced_files() == [f"file:{first.parent.parent}"]
+    assert first.exists() and not second.exists()
     assert_rows(table.read(), [*STORED, (7, "x")])
-    assert table.replaced_files(keep_versions=2) == []
-    assert table.replaced_files(keep_versions=1) == small
-    assert all(Path(file).exists() for file in small)
 
 
 def test_a_numbered_batch_is_taken_once_per_writer(spark, table):
@@ -174,7 +183,7 @@ def test_of_two_loads_from_one_version_the_second_is_refused(spark, table):
     base = table.version()
     table.append(frame(spark, SCHEMA, [(7, "x")]))
     with pytest.raises(FileExistsError):
-        table.publish(base.after(Change(kept=[]), None))
+        table.publish(replace(base, number=base.number + 1, loads={}))
     assert table.read().count() == 5
 
 

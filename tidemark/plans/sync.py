@@ -156,6 +156,7 @@ class Sync:
 
     def load(self, spec: TableSpec, run_id: str) -> LoadCounts:
         """Load the files that a run staged. Loading them again is harmless unless `append` is set."""
+        self.written_layout(spec)
         return self._load(spec, run_id, self.options.append)
 
     def _run_table(self, spec: TableSpec, run_id: str) -> SyncResult:
