@@ -8,7 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tidemark.session import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from tidemark.session import (
+    SHARED_FOLDER_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    _shuffles_released,
+    new_folder,
+    session_with,
+    shared_folder,
+)
 
 
 @dataclass
@@ -41,3 +48,25 @@ def test_a_single_machine_is_given_one_temporary_folder(monkeypatch, tmp_path):
     monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
     local = session("local[2]")
     assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
+
+
+def test_another_session_has_the_same_settings_but_for_its_own(spark):
+    first = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    second = session_with(first, {"spark.sql.ansi.enabled": "false"})
+    assert [own.conf.get("spark.sql.shuffle.partitions") for own in (spark, first, second)] == ["8", "3", "3"]
+    assert [own.conf.get("spark.sql.ansi.enabled") for own in (first, second)] == ["true", "false"]
+
+
+def test_overlapping_writes_leave_the_cleanup_setting_as_it_was(spark):
+    other = session_with(spark, {SHUFFLE_CLEANUP_SETTING: "false"})
+    with _shuffles_released(other):
+        assert other.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+    other.conf.unset(SHUFFLE_CLEANUP_SETTING)
+    writes, seen = [_shuffles_released(other) for _ in range(2)], []
+    for write in writes:
+        write.__enter__()
+    for write in writes:
+        write.__exit__(None, None, None)
+        seen.append(other.conf.get(SHUFFLE_CLEANUP_SETTING, None))
+    assert seen == ["true", None]

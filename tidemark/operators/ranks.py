@@ -15,16 +15,23 @@ TOP_K_ROWS = 10_000
 
 
 def nth_smallest(rows: DataFrame, column: str, n: int) -> Any:
-    """The n-th smallest non-null value, counting repeats; the greatest if there are fewer.
+    """The n-th smallest non-null value, counting repeats; the greatest if there are fewer."""
+    return nth_smallest_if_any(rows, column, n)[0]
+
+
+def nth_smallest_if_any(rows: DataFrame, column: str, n: int) -> tuple[Any, bool]:
+    """`nth_smallest`, and whether there are as many values, from one query.
 
     A small `n` needs only each task's n smallest values. A large one takes a distributed sort.
     """
     values = rows.select(column).where(F.col(column).isNotNull())
     if n <= TOP_K_ROWS:
-        reached = values.orderBy(column).limit(n)
+        reached, count = values.orderBy(column).limit(n), F.count("*")
     else:
-        reached = ranked(values.groupBy(column).count(), [], column).where(F.col("first_rank") <= n)
-    return reached.agg(F.max(column)).first()[0]
+        ranks = ranked(values.groupBy(column).count(), [], column)
+        reached, count = ranks.where(F.col("first_rank") <= n), F.max("last_rank")
+    value, counted = reached.agg(F.max(column), count).first()
+    return value, (counted or 0) >= n
 
 
 def exact_median(counts: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

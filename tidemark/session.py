@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Has each query free its shuffle files as it ends, and not at some later garbage collection.
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_cleaning_writes: Counter[SparkSession] = Counter()
+_cleaning_lock = threading.Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """The settings that jobs run with. The master, memory and shared folder are left to `spark-submit`."""
@@ -24,6 +30,9 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config(SHUFFLE_CLEANUP_SETTING, "true")
+        # A sync runs many small queries, which can share their generated code if it is kept and not tied to a session.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Recording the Python line of every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -71,12 +80,9 @@ class Scratch:
     """The intermediate tables of one computation, which are removed when its `with` block ends.
 
     They lie in a new folder of the shared folder. A result that outlives the block goes through `materialize`.
-    The shuffles of many steps would add up, so a session that was built without a choice is set to free them.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
-        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         self._spark = spark
         self._folder = new_folder(spark, purpose)
         self._tables = 0
@@ -94,5 +100,29 @@ class Scratch:
 
 
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Keep the shuffles of many steps from adding up on disk.
+
+    A session that was built with a choice, as `session_builder` makes it, is left alone. Any other has the setting
+    only until the last of the writes that overlap has ended.
+    """
+    with _cleaning_lock:
+        is_ours = spark in _cleaning_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _cleaning_lock:
+                _cleaning_writes[spark] -= 1
+                if not _cleaning_writes[spark]:
+                    del _cleaning_writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

@@ -267,7 +267,8 @@ class ParquetTable:
 
         rows = rows.observe(seen, *(key_statistics(measured) if measured else [F.count("*").alias("count")]))
         rows = rows.withColumns(folders).sortWithinPartitions(*map(named, filter(None, [*folders, self.key])))
-        rows.write.partitionBy(*folders).mode("append").parquet(path)
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.partitionBy(*folders).mode("append").parquet(path)
         totals, pieces = seen.get, self._storage.count_matches(self._folders(load_id, "*"))
         if not pieces and not self.partition_by:
             self._storage.remove(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.narrowing import covering_spans, in_spans
-from tidemark.operators.ranks import nth_smallest
+from tidemark.operators.ranks import nth_smallest_if_any
 
 
 class Needed(NamedTuple):
@@ -43,5 +43,5 @@ class Source(Protocol):
 
     def nth_new_key(self, name: str, changes: ChangeFilter, n: int) -> int | None:
         """The `n`-th smallest key beyond the mark, found without fetching rows. None if there are fewer."""
-        new = self.table(name).where(changes.is_new).dropna(subset=[changes.key])
-        return nth_smallest(new, changes.key, n) if new.count() >= n else None
+        key, is_reached = nth_smallest_if_any(self.table(name).where(changes.is_new), changes.key, n)
+        return key if is_reached else None
