@@ -240,40 +240,38 @@ def test_suggestions_beat_the_best_sellers(spark, medium_data):
     assert sum(held_out[user] in lists[user] for user in held_out) > 2 * baseline
 
 
-def test_suggestions_are_the_best_of_the_whole_walk(spark):
-    owned = np.random.default_rng(1).random((40, 20)) < 0.3
-    owned[:, 0] = owned[0] = True
-    rows = [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)]
-    histories = frame(spark, "user bigint, items array<bigint>", rows)
+def suggested_for(spark, owned: np.ndarray, count: int) -> dict[int, list[int]]:
+    rows = [(user << 40, list(np.flatnonzero(row) << 40)) for user, row in enumerate(owned)]
+    lists = defaultdict(list)
+    for user, _, item in rows_of(recommend.suggest_items(frame(spark, "user long, items array<long>", rows), count)):
+        lists[user >> 40].append(item >> 40)
+    return lists
 
-    popularity = owned.sum(axis=0)
-    scores = (owned / popularity) @ owned.T @ (owned / owned.sum(axis=1, keepdims=True)) / np.sqrt(popularity)
-    suggested = defaultdict(list)
-    for user, _, item in rows_of(recommend.suggest_items(histories, 3)):
-        suggested[user].append(scores[user, item])
-    for user, row in enumerate(owned):
-        assert suggested[user] == pytest.approx(sorted(scores[user, ~row], reverse=True)[:3])
 
+def test_suggestions_are_the_best_of_a_model_that_learned_every_pair(spark, monkeypatch):
+    owned = np.random.default_rng(1).random((40, 120)) < np.linspace(0, 0.99, 40)[:, None]
+    owned[:, 0] = owned[0] = True
+    learned, fit = [], recommend.ALS.fit
 
-def test_long_histories_and_weak_links_count_in_full(spark):
-    owned = np.random.default_rng(2).random((30, 120)) < 0.5
-    owned[0] = True
-    rows = [(user, list(np.flatnonzero(row))) for user, row in enumerate(owned)]
-    histories = frame(spark, "user bigint, items array<bigint>", rows)
+    def recording(learner, pairs):
+        model = fit(learner, pairs)
+        learned.extend([pairs.count(), *(sorted(side.collect()) for side in (model.userFactors, model.itemFactors))])
+        return model
 
-    popularity = owned.sum(axis=0)
-    scores = (owned / popularity) @ owned.T @ (owned / owned.sum(axis=1, keepdims=True)) / np.sqrt(popularity)
-    suggested = defaultdict(list)
-    for user, _, item in rows_of(recommend.suggest_items(histories, 120)):
-        suggested[user].append(scores[user, item])
-    for user, row in enumerate(owned):
-        assert suggested[user] == pytest.approx(sorted(scores[user, ~row], reverse=True))
+    monkeypatch.setattr(recommend.ALS, "fit", recording)
+    lists = suggested_for(spark, owned, 3)
+    users, items = (np.array([row.features for row in side]) for side in learned[1:])
+    assert learned[0] == owned.sum()
+    for user, (row, scores) in enumerate(zip(owned, users @ items.T)):
+        assert list(scores[lists[user]]) == pytest.approx(sorted(scores[~row], reverse=True)[:3], abs=1e-5)
 
 
 def test_suggestions_from_a_large_catalogue_that_one_user_has_nearly_all_of(spark):
-    rows = [(user, [user, user + 1]) for user in range(5_000)] + [(-1, list(range(2, 5_001)))]
-    suggested = defaultdict(list)
-    for user, _, item in rows_of(recommend.suggest_items(frame(spark, "user bigint, items array<bigint>", rows), 3)):
-        suggested[user].append(item)
-    assert sorted(suggested[-1]) == [0, 1]
-    assert all(set(suggested[user][:2]) == {user - 1, user + 2} for user in range(30, 4_900))
+    # Each of ten groups of users shares five items, of which every member lacks one.
+    owned = np.zeros((501, 5_000), bool)
+    owned[500, 2:] = True
+    for user in range(500):
+        owned[user, [item for item in range(user % 10, 50, 10) if item != user % 50]] = True
+    lists = suggested_for(spark, owned, 3)
+    assert sorted(lists[500]) == [0, 1]
+    assert all(lists[user][0] == user % 50 for user in range(500))

@@ -11,7 +11,7 @@ from tidemark.shop.order_lines import collection_sales
 
 
 def recommend_collections(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """For every buyer, the `count` collections most bought by people who bought theirs.
+    """For every buyer, the `count` collections that best fit what people with a like history bought.
 
     The collection that a buyer of two or more came to last is held out, so that the lists can be
     measured by how often they contain it. A user's history is never longer than the list of collections.

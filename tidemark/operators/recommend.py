@@ -1,75 +1,58 @@
-"""Item suggestions from what users with the same items also have.
+"""Item suggestions from a low-rank model of who has what: implicit ALS (Hu, Koren and Volinsky, 2008).
 
-An item's score is the chance of reaching it in a random walk from one of the user's items to another
-user and on to one of theirs, damped by the square root of its popularity (RP3-beta; Paudel et al.,
-2016). A user with very many items counts no more than any other.
-
-The model is a table of weighted links, one for every two items that share a history. So the work grows with
-the square of a history's length, which the catalogue bounds. The number of passes is fixed.
+Every pair of a user and an item is learned from, and no two items of a history are ever paired, so a pass costs
+in proportion to the purchases. Scoring multiplies blocks of users with blocks of the catalogue.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import join_grouped
+from tidemark.operators.merge import union_all
 from tidemark.operators.ranks import ranked
+from tidemark.operators.schema import INT, no_rows, schema_of
 from tidemark.session import Scratch, materialize
 
-# Weights are whole multiples of one in this many, so their sums are fast and do not depend on the order of their terms.
-WEIGHT_UNITS = 1e14
-
-
-def suggest_items(histories: DataFrame, count: int) -> DataFrame:
-    """For rows of a `user` and their distinct integer `items`: the best `count` others, or all, by `list_rank`.
-
-    Every walk counts. Items that no walk reaches follow in the order of their popularity.
-    """
-    with Scratch(histories.sparkSession, "suggestion-model") as scratch:
-        histories = scratch.keep(histories.select("user", "items"))
-        owned = histories.select("user", F.explode("items").alias("item"))
-        catalog = scratch.keep(_by_popularity(owned))
-        links = scratch.keep(_links(histories, catalog))
-
-        reached = owned.join(links, "item").select("user", F.col("other").alias("item"), "weight")
-        # This many of the most popular items leave enough that the user does not have.
-        places = histories.select("user", F.explode(F.sequence(F.lit(1), F.size("items") + count)).alias("place"))
-        popular = places.join(catalog, "place").select("user", "item", "place")
-        candidates = (
-            reached.unionByName(popular, allowMissingColumns=True)
-            .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-            .groupBy("user", "item")
-            .agg(F.sum("weight").alias("score"), F.min("place").alias("place"), F.max("is_owned").alias("is_owned"))
-            .where(F.col("is_owned").isNull())
-        )
-        order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc_nulls_last("place"), "item")
-        listed = candidates.select("user", F.row_number().over(order).alias("list_rank"), "item")
-        return materialize(listed.where(F.col("list_rank") <= count), "suggestions")
-
-
-def _by_popularity(owned: DataFrame) -> DataFrame:
-    """Each `item` with its number of `owners` and its `place`, from 1."""
-    owners = owned.groupBy("item").agg((-F.count("*")).alias("fewer"))
-    places = ranked(owners.select(F.struct("fewer", "item").alias("entry"), F.lit(1).alias("count")), [], "entry")
-    return places.select("entry.item", (-F.col("entry.fewer")).alias("owners"), F.col("last_rank").alias("place"))
-
-
-def _links(histories: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The `weight` with which an `item` leads to an `other`."""
-    shares = histories.select("user", "items", _exact(F.try_divide(F.lit(1), F.size("items"))).alias("share"))
-    # Dealing out the starts spreads the pairs of a long history over many tasks.
-    tasks = histories.sparkSession.sparkContext.defaultParallelism
-    starts = shares.withColumn("item", F.explode("items")).repartition(tasks, "user", "item")
-    steps = starts.select("item", "share", F.explode("items").alias("other"))
-    walks = steps.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.sum("share").alias("share"))
-    others = catalog.select(F.col("item").alias("other"), F.sqrt("owners").alias("damping"))
-    weight = F.col("share").cast("double") / F.col("owners") / F.col("damping")
-    return join_grouped(join_grouped(walks, others, "other"), catalog, "item").select(
-        "item", "other", F.ceil(weight * WEIGHT_UNITS).alias("weight")
-    )
-
-
-def _exact(share: Column) -> Column:
-    """A share as a decimal, whose sums do not depend on the order of their terms."""
-    return share.cast("decimal(18, 17)")
+# The model is seeded per block, so their number is fixed by the data and not by the cluster.
+_PAIRS_PER_BLOCK = 2_000_000
+_MIN_BLOCKS = 4
+_SETTINGS = {"implicitPrefs": True, "alpha": 5.0, "regParam": 1.0, "maxIter": 8, "seed": 7}
+
+
+def suggest_items(histories: DataFrame, count: int, rank: int = 32) -> DataFrame:
+    """For rows of a `user` and their distinct `items`: the best `count` others, or all there are, by `list_rank`."""
+    spark, types = histories.sparkSession, histories.schema
+    with Scratch(spark, "suggestion-model") as scratch:
+        pairs = scratch.keep(histories.select("user", F.explode("items").alias("item")))
+        if not (total := pairs.count()):
+            item = types["items"].dataType.elementType
+            return no_rows(spark, schema_of(user=types["user"].dataType, list_rank=INT, item=item))
+        users, items = (scratch.keep(_numbered(pairs, name)) for name in ("user", "item"))
+        owned = scratch.keep(pairs.join(users, "user").join(items, "item").drop("item"))
+
+        blocks = max(_MIN_BLOCKS, math.ceil(total / _PAIRS_PER_BLOCK))
+        learner = ALS(rank=rank, userCol="user_no", itemCol="item_no", ratingCol="owned", **_SETTINGS)
+        model = learner.setNumBlocks(blocks).fit(owned.withColumn("owned", F.lit(1)))
+        owners = scratch.keep(owned.groupBy("user", "user_no").agg(F.collect_list("item_no").alias("own")))
+        listed = _best_others(model, owners, count).join(items, "item_no")
+        return materialize(listed.select("user", "list_rank", "item"), "suggestions")
+
+
+def _numbered(pairs: DataFrame, name: str) -> DataFrame:
+    """The distinct values of a column, each with the 32-bit number by which the model knows it."""
+    places = ranked(pairs.select(name, F.lit(1).alias("count")).distinct(), [], name)
+    return places.select(name, F.col("last_rank").cast(INT).alias(f"{name}_no"))
+
+
+def _best_others(model: ALSModel, owners: DataFrame, count: int) -> DataFrame:
+    """Each user asks for enough items to make up for their `own`, rounded up so that there are only a few lengths."""
+    asking = owners.withColumn("length", F.pow(F.lit(4), F.floor(F.log(4.0, F.size("own") + count)) + 1).cast(INT))
+    lengths = [length for (length,) in asking.select("length").distinct().collect()]
+    best = union_all(model.recommendForUserSubset(asking.where(F.col("length") == own), own) for own in lengths)
+    others = F.slice(F.array_except("recommendations.item_no", "own"), 1, count)
+    listed = owners.join(best, "user_no").select("user", F.posexplode(others).alias("place", "item_no"))
+    return listed.withColumn("list_rank", F.col("place") + 1)
