@@ -9,6 +9,7 @@ from tidemark.jobs.workspace import Workspace
 from tidemark.operators.compare import differing_rows
 from tidemark.operators.salting import find_hot_keys
 from tidemark.plans.repair import backfill, propagate_deletes, reload_ranges
+from tidemark.plans.spec import TableSpec
 from tidemark.session import materialize
 from tidemark.shop.data import current_shop, prior_shop
 from tidemark.shop.order_lines import ORDER_TERMS, line_amounts
@@ -30,14 +31,14 @@ def propagate_user_deletes(spark: SparkSession, data_dir: str, work_dir: str | N
 def backfill_lost_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recover, append and give the order lines that the mark passed before their order was visible."""
     work = Workspace(spark, work_dir)
-    work.store(ORDER_DETAILS.target, ORDER_DETAILS.target_rows(prior_shop(spark, data_dir)))
+    _prior_table(work, data_dir, ORDER_DETAILS)
     return backfill(work.sync(current_shop(spark, data_dir)), ORDER_DETAILS)
 
 
 def refresh_lines_of_changed_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Restate the loaded lines whose order has since changed its total, discount, VAT rate or date."""
     prior = prior_shop(spark, data_dir)
-    facts = Workspace(spark, work_dir).store(ORDER_DETAILS.target, ORDER_DETAILS.target_rows(prior))
+    facts = _prior_table(Workspace(spark, work_dir), data_dir, ORDER_DETAILS)
     restated = restate_lines(facts, prior.table("orders"), current_shop(spark, data_dir).table("orders"))
     return restated.select(
         "order_detail_id", "order_id", "old_discount", "discount", "old_vat_value", "vat_value", "created"
@@ -53,7 +54,7 @@ def reload_out_of_step_ranges(
     ends up equal to the source.
     """
     work = Workspace(spark, work_dir)
-    work.store(ORDERS.target, ORDERS.target_rows(prior_shop(spark, data_dir)), ORDERS.target_key)
+    _prior_table(work, data_dir, ORDERS)
     sync = work.sync(current_shop(spark, data_dir))
     sync.run(ORDERS)
     reload_ranges(sync, ORDERS, width)
@@ -77,3 +78,7 @@ def restate_lines(facts: Target, loaded_orders: DataFrame, orders: DataFrame) ->
     restated = materialize(restated.select(*facts.schema.names, "old_discount", "old_vat_value"), "restated-lines")
     facts.upsert(restated, "order_id")
     return restated
+
+
+def _prior_table(work: Workspace, data_dir: str, spec: TableSpec) -> Target:
+    return work.store(spec.target, spec.target_rows(prior_shop(work.spark, data_dir)), spec.target_key)
