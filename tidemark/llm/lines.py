@@ -32,7 +32,7 @@ RUN_BASE = 0x9E3779B97F4A7C15
 RUN_BASE_INVERSE = pow(RUN_BASE, -1, 2**64)
 
 # A host is sent once for guests with this many lines between them, or with as many as it has itself.
-GUEST_LINES = 20_000
+GUEST_LINES = 1_000
 
 
 def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, near_copy: float | None = None) -> DataFrame:
