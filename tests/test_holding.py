@@ -11,6 +11,7 @@ from tests.support import assert_rows
 from tests.test_sync import ITEMS, Items, day
 from tidemark import DatabaseWarehouse, HighWaterMark, ParquetTable, SpecError, Sync, SyncOptions
 from tidemark.jobs.workspace import Workspace
+from tidemark.plans.evolve import evolve
 from tidemark.plans.limits import max_bytes, required, within
 
 LIMITED = replace(ITEMS, limits=(max_bytes("name", 4), required("name"), within("id", 0, 99)))
@@ -44,6 +45,11 @@ def test_held_rows_are_tried_again_although_the_mark_has_passed_them(request, sy
     assert_rows(sync.target(LIMITED).read(), LOADED)
     assert_rows(sync.held(LIMITED).read().drop("changed"), [(*row, since) for row, since in zip(HELD, "aba")])
 
+    wider = LIMITED.stamped("added", 7)
+    assert evolve(sync, wider)
+    sync.run(wider)
+    assert_rows(sync.held(wider).read().select("id", "added", "held_since"), [(2, 7, "a"), (4, 7, "b"), (100, 7, "a")])
+
 
 @pytest.mark.parametrize("writes", [1, 2])
 def test_a_stop_after_any_write_loses_no_row(sync, monkeypatch, writes):

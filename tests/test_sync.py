@@ -170,6 +170,7 @@ def test_nothing_is_written_if_any_declaration_does_not_fit(sync, tmp_path, chan
         {"target_changed": "name"},
         {"target_changed": None},
         {"lookups": {"other": Lookup("id", "unknown", "id")}},
+        {"lookups": {"other": Lookup("id", "items", "id", columns=("name",))}},
         {"schema": schema_of(id=BIGINT, changed=TIME, tags=ArrayType(TEXT))},
     ],
 )

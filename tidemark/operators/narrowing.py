@@ -24,8 +24,8 @@ LEAST_GAP = 1_000
 # Keys are counted in bands that are this fraction of their magnitude wide, so 64-bit keys make under 18,000 bands.
 _BAND_WIDTH = 0.005
 
-# The filter has 2 ** 21 words of 64 bits. With ten million keys it lets about one other row in a hundred pass.
-BLOOM_WORD_BITS = 21
+# The filter has 2 ** 20 words of 64 bits. With five million keys it lets about one other row in a hundred pass.
+BLOOM_WORD_BITS = 20
 _BITS_PER_KEY = 5
 
 

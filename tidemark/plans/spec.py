@@ -111,11 +111,7 @@ class TableSpec:
                 raise SpecError(f"{self.target}: column {column.name!r} has a type that CSV cannot hold")
         if unknown := [limit.column for limit in self.limits if limit.column not in self.schema.names]:
             raise SpecError(f"{self.target}: the limits name the unknown columns {unknown}")
-        reachable = [self.source]
-        for name, lookup in self.lookups.items():
-            if any(match.table not in reachable for match in lookup.matches):
-                raise SpecError(f"{self.target}: lookup {name!r} must be reached from one of {reachable}")
-            reachable.append(name)
+        self._check_lookups()
         self._check_mark_columns("the target", self.schema, self.target_key, self.target_changed)
 
     @property
@@ -204,6 +200,17 @@ class TableSpec:
         instants = names_of_type(rows.schema, TimestampType) if self.zone else []
         return rows.withColumns({name: clock_time(named(name), self.zone) for name in instants}) if instants else rows
 
+    def _check_lookups(self) -> None:
+        taken = {self.source: self.source_columns}
+        for name, lookup in self.lookups.items():
+            for match in lookup.matches:
+                if match.table not in taken:
+                    raise SpecError(f"{self.target}: lookup {name!r} must be reached from one of {list(taken)}")
+                for column, columns in ((match.key, lookup.columns), (match.column, taken[match.table])):
+                    if columns and column not in columns:
+                        raise SpecError(f"{self.target}: lookup {name!r} needs {column!r} among {columns}")
+            taken[name] = lookup.columns
+
     def _check_mark_columns(self, side: str, schema: StructType, key: str, changed: str | None) -> None:
         types = {column.name: column.dataType for column in schema}
         # JDBC reports unsigned 64-bit keys as decimals without a fraction.

@@ -8,6 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,14 +85,19 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = new_folder(spark, purpose)
+        self._purpose = purpose
         self._tables = 0
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        Storage(self._spark, self._folder).remove(self._folder)
+        if self._tables:
+            Storage(self._spark, self._folder).remove(self._folder)
+
+    @cached_property
+    def _folder(self) -> str:
+        return new_folder(self._spark, self._purpose)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, for a table that is only read within the block."""
