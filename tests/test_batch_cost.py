@@ -8,18 +8,16 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, settings, write_shop
-from tidemark import DatabaseSource, DatabaseTable, SyncOptions
+from tidemark import DatabaseSource, DatabaseTable, SyncOptions, session
 from tidemark.jobs.upkeep.upserts import upsert_touched_months
 from tidemark.jobs.workspace import Workspace
 from tidemark.operators.salting import find_hot_keys
 from tidemark.operators.schema import BIGINT, schema_of
 from tidemark.plans.repair import reload_ranges
-from tidemark.session import shared_folder
 from tidemark.shop import schemas
 from tidemark.shop.data import current_shop
 from tidemark.shop.order_lines import costed_stock
 from tidemark.shop.tables import ORDER_DETAILS, RAW_ORDERS
-from tidemark.storage import Storage
 
 
 @dataclass(frozen=True)
@@ -60,15 +58,15 @@ def test_a_capped_run_fetches_in_proportion_to_its_cap(spark, database):
     assert source.fetched[1:] == [25, 50, 100]
 
 
-def test_capped_runs_build_the_fact_from_a_database_and_leave_no_scratch_tables(spark, database, small_data, tmp_path):
-    shop, scratch = current_shop(spark, small_data), f"{shared_folder(spark)}/tidemark/*"
+def test_capped_runs_build_the_fact_and_leave_no_scratch_tables(spark, database, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "shared_folder", lambda _: f"{tmp_path}/shared")
+    shop = current_shop(spark, small_data)
     for name in [ORDER_DETAILS.source, *ORDER_DETAILS.lookups]:
         DatabaseTable(database, name, schemas.DATABASE[name], schemas.DATABASE[name].names[0]).append(shop.table(name))
-    before = Storage(spark, scratch).glob(scratch)
     sync = Workspace(spark, f"{tmp_path}/work").sync(DatabaseSource(database), SyncOptions(max_new_rows=1_200))
     assert len(sync.drain(ORDER_DETAILS)) == 3
     assert_rows(sync.target(ORDER_DETAILS).read(), rows_of(ORDER_DETAILS.target_rows(shop)))
-    assert Storage(spark, scratch).glob(scratch) == before
+    assert not list((tmp_path / "shared/tidemark").iterdir())
 
 
 def test_a_reload_fetches_only_the_stale_ranges_again(spark, database):

@@ -53,6 +53,12 @@ def test_rows_that_come_in_ranges_are_written_once_and_not_shuffled(spark, table
     assert keys_per_file(table) == [list(range(low, low + 250)) for low in range(0, 2_000, 250)]
 
 
+def test_one_task_with_keys_from_both_ends_is_no_reason_to_shuffle(spark, table, monkeypatch):
+    monkeypatch.delattr(type(spark.range(0)), "repartitionByRange")
+    rows = spark.range(0, 2_000, 1, 8).union(spark.range(-1, 2_001, 2_001, 1))
+    assert table.append(rows.withColumn("value", F.lit("old"))).added == 2_002
+
+
 def test_a_small_load_from_many_tasks_becomes_one_file(spark, table):
     table.append(spark.range(0, 100, 1, 20).withColumn("value", F.lit("old")))
     assert keys_per_file(table) == [list(range(100))]

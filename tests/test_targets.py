@@ -90,13 +90,14 @@ def test_the_mark_falls_back_when_its_rows_are_deleted(spark, new_table):
     assert target.high_water_mark("id", "changed") == HighWaterMark(0, at("2024-01-01"))
 
 
-def test_the_mark_is_read_from_the_footers_and_no_row(spark, tmp_path):
+@pytest.mark.parametrize("partition_by", [None, "value"])
+def test_the_mark_is_read_from_the_footers_and_no_row(spark, tmp_path, partition_by):
     schema = schema_of(value=TEXT, changed=TIME, id=BIGINT)
-    table = ParquetTable(spark, str(tmp_path), schema)
+    table = ParquetTable(spark, str(tmp_path), schema, partition_by)
     table.append(frame(spark, schema, [("a", at("2030-01-01"), 1), ("b", at("2024-03-10 02:30:00.5"), 2)]).coalesce(1))
     table.append(frame(spark, schema, [("only without times", None, 9)]))
     table.append(frame(spark, schema, [("only without keys", at("1969-01-02"), None)]))
-    reordered = ParquetTable(spark, table.path, schema[::-1])
+    reordered = ParquetTable(spark, table.path, schema[::-1], partition_by)
     reordered.upsert(frame(spark, schema, [("older", at("2024-01-03"), 1)]), "id")
     for file in tmp_path.rglob("part-*"):
         spoil_rows(file)

@@ -137,7 +137,8 @@ class ParquetTable:
         if not version.loads:
             return HighWaterMark()
         scan, columns = partial(self._scan, version), [key, changed] if changed else [key]
-        mark = HighWaterMark(*greatest_values(self.spark, self._file_schema, scan, [_LOAD, _PIECE], columns))
+        folders = [name for name in (self.partition_by, _LOAD, _PIECE) if name]
+        mark = HighWaterMark(*greatest_values(self.spark, self._file_schema, scan, folders, columns))
         return mark.or_clock(self.spark) if clock_fallback else mark
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> LoadCounts:
@@ -248,10 +249,14 @@ class ParquetTable:
         return load
 
     def _is_in_ranges(self, load: _Load) -> bool:
-        """Whether no piece reaches into the keys of another or is far too large."""
+        """Whether no piece is far too large, and no key lies within the bounds of more than a few pieces.
+
+        A few are allowed because Spark packs small files into one task, wherever their keys lie.
+        """
+        few = max(1, int(math.log2(load.pieces)))
         pieces = self._scan(Version(loads=load.folder)).groupBy(_PIECE).agg(*key_statistics(self.key))
         lows, highs = (F.sort_array(F.collect_list(bound)) for bound in ("low", "high"))
-        overlaps = F.zip_with(F.slice(lows, 2, load.pieces), highs, lambda following, high: following < high)
+        overlaps = F.zip_with(F.slice(lows, few + 1, load.pieces), highs, lambda later, high: later < high)
         apart = F.size(F.filter(overlaps, lambda overlap: overlap)) == 0
         return pieces.agg(apart & (F.max("count") <= 2 * self.rows_per_range)).first()[0]
 

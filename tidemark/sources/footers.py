@@ -37,7 +37,7 @@ def greatest_values(
 ) -> list:
     """The greatest value of each of `columns`, or None if it has only nulls.
 
-    `scan` reads the files with a given session and schema, and may only filter by `folders`, their partition
+    `scan` reads the files with a given session and schema, and may only filter by `folders`, all their partition
     columns. `schema` must list all columns of the files, in their order, as statistics are found by position.
     """
     times = names_of_type(schema, TimestampNTZType)
@@ -57,8 +57,8 @@ def greatest_values(
 
 def _from_footers(files: DataFrame, folders: Sequence[str], columns: Sequence[str]) -> list:
     """A footer has no maximum for a column of nulls, so its counts first tell which folders to leave out."""
-    folder, counts = F.concat_ws("/", *folders), F.array(*(F.count(named(name)) for name in columns))
-    per_folder = files.groupBy(*folders).agg(counts.alias("counts"))
+    folder, counts = F.concat_ws("/", *map(named, folders)), F.array(*(F.count(named(name)) for name in columns))
+    per_folder = files.groupBy(*map(named, folders)).agg(counts.alias("counts"))
     blank = per_folder.where(F.array_min("counts") == 0).select(folder, "counts").collect()
     if not blank:
         return _maxima(files, columns)
