@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidemark import Database
 from tidemark.shop import schemas
 
 TIME_ZONE = "America/New_York"
@@ -110,6 +111,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def table_names(database: Database) -> list[str]:
+    return [row[0] for row in database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()]
+
+
 def files_of(rows: DataFrame) -> set[Path]:
     """The files that `rows` come from."""
     return {Path(unquote(urlparse(url).path)) for (url,) in rows.select(F.input_file_name()).distinct().collect()}

@@ -12,8 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.awkward_shop import AMOUNTS, TEXTS, TIMES
-from tests.support import assert_rows, frame, ordered, rows_of
-from tests.test_database import table_names
+from tests.support import assert_rows, frame, ordered, rows_of, table_names
 from tidemark import DatabaseTable, DatabaseWarehouse, SpecError, StagingArea, Sync, SyncOptions
 from tidemark.jobs.workspace import Workspace
 from tidemark.shop.data import current_shop, prior_shop

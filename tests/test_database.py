@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import assert_rows, at, frame, physical_plan, table_names
 from tidemark import Database, DatabaseSource, DatabaseTable, HighWaterMark
 from tidemark.jobs.sync.drills import TableFailingToInsert
 from tidemark.operators.marks import ChangeFilter
@@ -26,10 +26,6 @@ def stored(database: Database, schema, rows) -> DatabaseTable:
     return table
 
 
-def table_names(database: Database) -> list[str]:
-    return [row[0] for row in database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'").collect()]
-
-
 @pytest.mark.parametrize("connections", [1, 3, 10])
 @pytest.mark.parametrize(
     "keys",

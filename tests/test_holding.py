@@ -7,8 +7,8 @@ from itertools import count
 
 import pytest
 
+from tests.items import ITEMS, Items, day
 from tests.support import assert_rows
-from tests.test_sync import ITEMS, Items, day
 from tidemark import DatabaseWarehouse, HighWaterMark, ParquetTable, SpecError, Sync, SyncOptions
 from tidemark.jobs.workspace import Workspace
 from tidemark.plans.evolve import evolve

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 from pathlib import Path
 
@@ -82,6 +83,21 @@ def test_an_upsert_reads_and_rewrites_only_the_files_of_its_keys(spark, table, m
     assert_rows(table.read(), ({number << 22: "old" for number in range(-25, 1_975)} | dict(batch)).items())
 
 
+def test_any_history_of_loads_gives_the_rows_and_the_mark_of_a_list(spark, tmp_path):
+    draw, expected = random.Random(1), []
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, key="id", rows_per_range=10)
+    for step, kind in enumerate(["append", "upsert", "delete", "upsert", "append", "delete", "upsert", "delete"]):
+        near = [None, *range(low := draw.randrange(-40, 40), low + 30)]
+        batch = [(draw.choice(near), str(step)) for _ in range(draw.choice([4, 45]))]
+        keys = set() if kind == "append" else {key for key, _ in batch} - {None}
+        expected = [row for row in expected if row[0] not in keys] + ([] if kind == "delete" else batch)
+        getattr(table, kind)(frame(spark, SCHEMA, batch), *([] if kind == "append" else ["id"]))
+        assert table.retire_replaced_files() == []
+        assert_rows(table.read(), expected)
+        assert table.high_water_mark("id").last_id == max(key for key, _ in expected if key is not None)
+    assert set(tmp_path.rglob("part-*")) == files_of(table.read())
+
+
 def test_a_version_names_no_files(spark, table):
     table.append(shuffled(spark))
     table.upsert(frame(spark, SCHEMA, [(1_999, "new")]), "id")

@@ -1,17 +1,17 @@
 from __future__ import annotations
 
 import random
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tests.support import assert_rows, at, files_of, frame, rows_of, write_shop
+from tests.items import ITEMS, Items, day
+from tests.support import assert_rows, files_of, rows_of, write_shop
 from tidemark import (
     DatabaseSource,
     DatabaseTable,
@@ -23,7 +23,6 @@ from tidemark import (
     StagingArea,
     Sync,
     SyncOptions,
-    TableSpec,
     schema_of,
 )
 from tidemark.jobs.sync.drills import sync_restart_after_stop
@@ -33,35 +32,6 @@ from tidemark.plans.repair import backfill, propagate_deletes, reload_ranges, se
 from tidemark.shop import schemas
 from tidemark.shop.data import current_shop, prior_shop
 from tidemark.shop.tables import ORDER_DETAILS, warehouse_tables
-from tidemark.sources.base import Source
-
-ITEMS = TableSpec(
-    source="items",
-    source_key="id",
-    source_changed="changed",
-    target="items",
-    target_key="id",
-    target_changed="changed",
-    schema=schema_of(id=BIGINT, name=TEXT, changed=TIME),
-)
-
-
-def day(number: int):
-    return at("2024-01-01") + timedelta(days=number)
-
-
-@dataclass
-class Items(Source):
-    """A source with one table whose rows a test can change."""
-
-    spark: SparkSession
-    rows: list[tuple]
-
-    def table(self, name: str) -> DataFrame:
-        return frame(self.spark, ITEMS.schema, self.rows).coalesce(1)
-
-    def extract(self, name: str, changes) -> DataFrame:
-        return self.table(name).where(changes.takes)
 
 
 @pytest.fixture
