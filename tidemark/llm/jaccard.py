@@ -75,22 +75,21 @@ def similar_pairs(
     scratch: Scratch, texts: DataFrame, pairs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Those of the given `pairs` of keys whose `texts`, rows with a `key` and a `text`, are linked."""
-    one, other = pairs.columns
-    ratio, either = Fraction(str(threshold)), F.explode(F.array(one, other)).alias("key")
-    sets = might_match(texts, pairs.select(either)).select("key", _shingles(shingle_words))
-    sets = scratch.keep(sets.withColumn("size", F.size("shingles")))
+    (one, other), ratio = pairs.columns, Fraction(str(threshold))
 
-    def with_both(some: DataFrame, values: DataFrame) -> DataFrame:
-        once = values.dropDuplicates(["key"])
-        return join_grouped(join_grouped(some, once.toDF(one, "a"), one), once.toDF(other, "b"), other)
+    def with_both(some: DataFrame, value: Column) -> DataFrame:
+        """The pairs with the `value` of their two texts as `a` and `b`."""
+        some = scratch.keep(some.select(one, other))
+        wanted = might_match(texts, some.select(F.explode(F.array(one, other)).alias("key")))
+        values = scratch.keep(wanted.select("key", value.alias("value")).dropDuplicates(["key"]))
+        return some.join(values.toDF(one, "a"), one).join(values.toDF(other, "b"), other)
 
     # Only sets of about one size can be similar, so a long text is never sent along to its many short partners.
-    sized = with_both(pairs, sets.select("key", "size"))
-    close = scratch.keep(sized.where(_reaches(ratio, F.least("a", "b"), F.col("a") + F.col("b"))).select(one, other))
-    wanted = might_match(sets.drop("size"), close.select(either))
+    sized = with_both(pairs, _set_size(shingle_words))
+    close = sized.where(_reaches(ratio, F.least("a", "b"), F.col("a") + F.col("b")))
     common = F.size(F.array_intersect("a", "b"))
-    is_linked = (common > 0) & _reaches(ratio, common, F.size("a") + F.size("b"))
-    return with_both(close, wanted).where(is_linked).select(one, other)
+    is_linked = (F.size("a") > 0) & _reaches(ratio, common, F.size("a") + F.size("b"))
+    return with_both(close, _shingles(shingle_words)).where(is_linked).select(one, other)
 
 
 def _text_key() -> Column:
@@ -102,16 +101,12 @@ def _grouped_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
 
-    @F.arrow_udf("long")
-    def size(texts: pa.Array) -> pa.Array:
-        return pa.array(map(len, _shingle_sets(texts, width)), pa.int64())
-
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         distinct = docs.groupBy(_text_key().alias("key")).agg(
             F.min("doc_id").alias("doc_id"), F.first(text_or_empty()).alias("text")
         )
         numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "row": row_key()})
-        texts = scratch.keep(numbered.withColumn("size", size("text")))
+        texts = scratch.keep(numbered.withColumn("size", _set_size(width)))
         components = _Join(scratch, texts, width, Fraction(str(threshold))).components()
 
         rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
@@ -261,6 +256,14 @@ def _reaches(threshold: Fraction, common: Column, sizes: Column) -> Column:
     return common.cast("long") * (above + below) >= sizes.cast("long") * above
 
 
+def _set_size(width: int) -> Column:
+    @F.arrow_udf("long")
+    def size(texts: pa.Array) -> pa.Array:
+        return pa.array(map(len, _shingle_sets(texts, width)), pa.int64())
+
+    return size("text")
+
+
 def _shingles(width: int) -> Column:
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:

@@ -59,9 +59,10 @@ def remove_common_blocks(docs: DataFrame, min_block_chars: int = 40, near_copy:
         pairs = scratch.keep(_overlapping_pairs(outlines, min_block_chars))
         blocks = _aligned(pairs, outlines, min_block_chars)
         if near_copy is not None:
-            blocks, texts = scratch.keep(blocks), docs.select(_document_key().alias("key"), "text")
-            copies = similar_pairs(scratch, texts, blocks.select("key", "earlier"), threshold=near_copy)
-            blocks = blocks.union(copies.join(outlines, "key").select("key", "earlier", positions(F.size("hashes"))))
+            blocks, sizes = scratch.keep(blocks), outlines.select("key", F.size("hashes").alias("size"))
+            partly = blocks.join(sizes, "key").where(F.size("lines") < F.col("size")).select("key", "earlier")
+            copies = similar_pairs(scratch, docs.select(_document_key().alias("key"), "text"), partly, 5, near_copy)
+            blocks = blocks.union(copies.join(sizes, "key").select("key", "earlier", positions(F.col("size"))))
         removed = blocks.withColumn("line", F.explode("lines"))
         deletions = removed.groupBy("key").agg(
             F.sort_array(F.collect_set("line")).alias("lines"),
