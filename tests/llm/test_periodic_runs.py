@@ -85,9 +85,9 @@ def test_a_loop_is_cut_to_one_period_and_the_layout_stays(spark):
 def test_the_matches_visited_in_a_long_loop_follow_its_length(monkeypatch):
     visited, advance = [], periodic_runs._Diagonals.advance
 
-    def counting(diagonals, at, *others):
-        reached = advance(diagonals, at, *others)
-        visited.append(np.count_nonzero(diagonals._reached == at))
+    def counting(diagonals, *word):
+        reached = advance(diagonals, *word)
+        visited.append(len(diagonals._active))
         return reached
 
     monkeypatch.setattr(periodic_runs._Diagonals, "advance", counting)

@@ -71,13 +71,13 @@ def find_runs(words: np.ndarray, min_length: int) -> Iterator[Run]:
 
 
 class _Diagonals:
-    """For each lag, the length of its latest streak of matches and the word that this has reached."""
+    """The active lags, at which the last word matched, and the length of the streak of matches at each."""
 
     def __init__(self, words: np.ndarray, min_length: int):
         lags = np.arange(len(words))
         self._words = words
         self._needed = np.maximum(lags, min_length - lags)
-        self._streak, self._reached = np.zeros_like(lags), np.zeros_like(lags)
+        self._active, self._streak = lags[:0], np.zeros_like(lags)
         self._inside: tuple[int, int] | None = None
 
     def advance(self, at: int, earlier: np.ndarray, inside: tuple[int, int] | None) -> list[tuple[int, int]]:
@@ -91,10 +91,11 @@ class _Diagonals:
             low, high = earlier.searchsorted((start + period, at - period))
             earlier = np.concatenate((earlier[:low], earlier[high:]))
         lags = at - earlier
-        streaks = self._streak[lags] * (self._reached[lags] == at - 1) + 1
+        streaks = self._streak[lags] + 1
         if self._inside and self._inside != inside:
             self._count_back(at, lags, streaks)
-        self._streak[lags], self._reached[lags], self._inside = streaks, at, inside
+        self._streak[self._active] = 0
+        self._streak[lags], self._active, self._inside = streaks, lags, inside
         long_enough = lags[streaks == self._needed[lags]].tolist()
         return [(at + 1 - int(self._needed[lag]) - lag, lag) for lag in reversed(long_enough)]
 
