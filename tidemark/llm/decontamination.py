@@ -18,8 +18,11 @@ from tidemark.session import Scratch, materialize
 _SYLLABIC = r"\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF"
 
-# A word, such a letter, a number with its separators, or a sign that is a unit. Other punctuation is ignored.
-TOKEN = rf"[[\p{{L}}\p{{M}}]&&[^{_SYLLABIC}{_UNSPACED}]]+|\p{{N}}(?:[.,]?\p{{N}}){{0,30}}|[\p{{L}}\p{{M}}%$€£¥°]"
+# The letters of all other scripts. Naming basic Latin first spares most of them the other tests.
+_SPACED = rf"[a-zA-Z[[\p{{L}}\p{{M}}]&&[^{_SYLLABIC}{_UNSPACED}]]]"
+
+# A word, a single letter, a number with its separators, or a sign that is a unit. Other punctuation is ignored.
+TOKEN = rf"{_SPACED}+|\p{{N}}(?:[.,]?\p{{N}}){{0,30}}|[\p{{L}}\p{{M}}%$€£¥°]"
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English number words, and units of length, mass, volume, time and money. A unit may also end in "s".
