@@ -58,7 +58,7 @@ def entries(manifest) -> Counter:
 
 @pytest.mark.parametrize(("arity", "band_levels"), [(3, 6), (3, 2), (2, 3)])
 def test_equals_brute_force_for_trees_of_every_shape(spark, arity, band_levels):
-    sizes = {None: 4, "": 1, "B": 2, "a": 3, "b": 9, "c": 10, "d": 27, "e": 28, "￿": 81, "😀": 82, "hot": 400}
+    sizes = {None: 4, "": 1, "B": 2, "a": 3, "b": 9, "c": 10, "d": 27, "e": 28, "\uffff": 81, "😀": 82, "hot": 400}
     draw = random.Random(arity)
     sources = [source for source, size in sizes.items() for _ in range(size)]
     ids = draw.sample(range(-(2**40), 2**40), len(sources))

@@ -63,7 +63,7 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, monkeypatch):
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a b"), (1, None, "a b"), (None, None, None), (2, "", "w\x0b" * 300_000), (3, "blank", " \n")]
-    rows.append((4, "unweighed", "a b"))
+    rows.append((4, "unweighed", "a\u00a0b"))
     clashing = [name for name in [*CLASHING, "weight", "rate"] if name != "size"]
     docs = spark.createDataFrame(rows, COLUMNS).withColumns({name: F.lit("mine") for name in [*clashing, "copies"]})
     weights = spark.createDataFrame([(None, 1.0), (None, 1.0), ("", 1.0), ("blank", 1.0), ("unweighed", None)], WEIGHTS)

@@ -63,7 +63,7 @@ def test_equals_brute_force_on_a_tiny_vocabulary(spark, min_length):
     draw = random.Random(min_length)
 
     def loop() -> list[str]:
-        return (draw.choices(["a", "A", "é", "a a"], k=draw.randint(1, 9)) * 9)[: draw.randrange(40)]
+        return (draw.choices(["a", "A", "é", "a\u00a0a"], k=draw.randint(1, 9)) * 9)[: draw.randrange(40)]
 
     sequences = [[word for _ in range(draw.randrange(5)) for word in loop()] * draw.randint(1, 2) for _ in range(300)]
     texts = ["".join(word + draw.choice([" ", "\n", "\t\x0b "]) for word in words) for words in sequences]
