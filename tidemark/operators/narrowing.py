@@ -24,6 +24,10 @@ LEAST_GAP = 1_000
 # Keys are counted in bands that are this fraction of their magnitude wide, so 64-bit keys make under 18,000 bands.
 _BAND_WIDTH = 0.005
 
+# A band that spans more than this many keys for each of its rows may hide a gap, and is looked at more closely.
+_DENSE_KEYS = 4
+_FINE_BANDS = 4_096
+
 # The filter has 2 ** 20 words of 64 bits. With five million keys it lets about one other row in a hundred pass.
 BLOOM_WORD_BITS = 20
 _BITS_PER_KEY = 5
@@ -38,12 +42,25 @@ def is_large(rows: DataFrame) -> bool:
 def covering_spans(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """At most `MAX_SPANS` rising pairs of a least and a greatest key that cover the integers in `key`.
 
-    They leave out the widest gaps, so a few stray keys do not stretch a span over the whole table.
+    They leave out the widest gaps, so a few stray keys do not stretch a span over the whole table. That takes one
+    aggregate, unless the keys are close together for their magnitude, as time-based or prefixed ids are. Then the
+    spans found so far are cut into equal bands and measured again, which is repeated only if they shrink manifold.
     """
-    size = named(key).cast("double")
+    keys, value = rows.select(named(key).alias("key")).dropna(), F.col("key")
+    size = value.cast("double")
     band = F.floor(F.signum(size) * F.log1p(F.abs(size)) / _BAND_WIDTH)
-    bounds = rows.where(named(key).isNotNull()).groupBy(band).agg(F.min(named(key)), F.max(named(key)))
-    bands = sorted((int(low), int(high)) for _, low, high in bounds.collect())
+    while True:
+        measured = keys.groupBy(band).agg(F.min(value), F.max(value), F.count("*"))
+        bands = {(int(low), int(high)): count for _, low, high, count in measured.collect()}
+        spans = _without_widest_gaps(sorted(bands))
+        covered = sum(high - low for low, high in spans)
+        thin = (high - low for (low, high), count in bands.items() if high - low > LEAST_GAP + _DENSE_KEYS * count)
+        if max(thin, default=0) * MAX_SPANS <= covered:
+            return spans
+        band = value - value % (covered // _FINE_BANDS + 1)
+
+
+def _without_widest_gaps(bands: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     gaps = [(high, low) for (_, high), (low, _) in pairwise(bands) if low - high > LEAST_GAP]
     inner = sorted(edge for gap in nlargest(MAX_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]) for edge in gap)
     edges = [bands[0][0], *inner, bands[-1][1]] if bands else []

@@ -60,9 +60,9 @@ class ParquetTable:
     """A table at `path`, stored in one folder per value of `partition_by` if that is given.
 
     With a `key`, files are sorted by it, and a load of more than `rows_per_range` rows is stored in key ranges of
-    about that many, however dense or sparse the keys are. An upsert rewrites only the pieces that hold one of its
-    keys. A table keeps the first key that it was loaded with. A load that is given a `BatchId` does nothing if the
-    table has had that batch.
+    about that many, however dense or sparse the keys are. Each partition has ranges of its own. An upsert rewrites
+    only the pieces that hold one of its keys. A table keeps the first key that it was loaded with. A load that is
+    given a `BatchId` does nothing if the table has had that batch.
     """
 
     def __init__(
@@ -231,34 +231,39 @@ class ParquetTable:
         return base.changed(moved.folder, hits), sum(hits.values())
 
     def _write(self, rows: DataFrame, measured: str | None = None, in_ranges: bool = False) -> _Load:
-        """Write `rows` as they come, without a shuffle, and sort them into ranges only if that leaves them scattered.
+        """Write `rows` as they come, or gathered by partition, and sort them into ranges only if they are scattered.
 
         Extracts come in key ranges already. For other rows the first copy takes the place of the second
         evaluation that a range partitioning needs for its sample, and gives their exact number.
         """
+        if self.partition_by and not in_ranges:
+            rows = conform(rows, self._file_schema).hint("rebalance", self.partition_by)
         draft = self._write_pieces(rows, measured)
-        if not self.key or self.partition_by:
+        if not self.key:
             return draft
         ranges = math.ceil(draft.rows / self.rows_per_range)
-        if draft.pieces <= ranges * SPARE_PIECES and (ranges <= 1 or in_ranges or self._is_in_ranges(draft)):
+        is_gathered = self.partition_by or draft.pieces <= ranges * SPARE_PIECES
+        if is_gathered and (ranges <= 1 or in_ranges or self._is_in_ranges(draft)):
             return draft
         # The rows of a hot key are told apart by their place in their file, so that they can fill several ranges.
-        order = named(self.key), F.col("_metadata.row_index")
+        order = *map(named, filter(None, [self.partition_by, self.key])), F.col("_metadata.row_index")
         load = self._write_pieces(self._scan(Version(loads=draft.folder)).repartitionByRange(ranges, *order), measured)
         self._storage.remove(self._folders(draft.id))
         return load
 
     def _is_in_ranges(self, load: _Load) -> bool:
-        """Whether no piece is far too large, and no key lies within the bounds of more than a few pieces.
+        """Whether no piece is far too large, and no key lies within the bounds of more than a few of a partition.
 
         A few are allowed because Spark packs small files into one task, wherever their keys lie.
         """
         few = max(1, int(math.log2(load.pieces)))
-        pieces = self._scan(Version(loads=load.folder)).groupBy(_PIECE).agg(*key_statistics(self.key))
+        partition = (named(self.partition_by) if self.partition_by else F.lit("")).alias("partition")
+        pieces = self._scan(Version(loads=load.folder)).groupBy(partition, _PIECE).agg(*key_statistics(self.key))
         lows, highs = (F.sort_array(F.collect_list(bound)) for bound in ("low", "high"))
         overlaps = F.zip_with(F.slice(lows, few + 1, load.pieces), highs, lambda later, high: later < high)
         apart = F.size(F.filter(overlaps, lambda overlap: overlap)) == 0
-        return pieces.agg(apart & (F.max("count") <= 2 * self.rows_per_range)).first()[0]
+        in_ranges = (apart & (F.max("count") <= 2 * self.rows_per_range)).alias("in_ranges")
+        return pieces.groupBy("partition").agg(in_ranges).where(~F.col("in_ranges")).isEmpty()
 
     def _write_pieces(self, rows: DataFrame, measured: str | None) -> _Load:
         load_id, seen = uuid.uuid4().hex, Observation()
@@ -266,7 +271,7 @@ class ParquetTable:
         rows, piece = conform(rows, self._file_schema), F.spark_partition_id()
         folders, path = {_PIECE: piece}, self._folders(load_id)
         if self.partition_by:
-            rows, value = rows.hint("rebalance", self.partition_by), named(self.partition_by)
+            value = named(self.partition_by)
             piece = F.concat_ws("-", piece, F.hex(F.xxhash64(value)))
             folders, path = {self.partition_by: value, _LOAD: F.lit(load_id), _PIECE: piece}, self._data
 
