@@ -83,6 +83,30 @@ def test_an_upsert_reads_and_rewrites_only_the_files_of_its_keys(spark, table, m
     assert_rows(table.read(), ({number << 22: "old" for number in range(-25, 1_975)} | dict(batch)).items())
 
 
+@pytest.mark.parametrize("broadcast_keys", [joins.BROADCAST_KEYS, 0])
+def test_an_upsert_rewrites_one_range_of_a_large_partition(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, "value", "id", rows_per_range=200)
+    rows = {number: [None, "small", "large", "large", "large"][number % 5] for number in range(2_000)}
+    table.append(frame(spark, SCHEMA, rows.items()).repartition(5))
+    before = files_of(table.read())
+    assert len(before) <= 12 and max(map(len, keys_per_file(table))) <= 300
+    assert table.unused_folders() == []
+
+    batch = {1_002: "small", 2_000: "large"}
+    assert table.upsert(frame(spark, SCHEMA, batch.items()), "id") == (2, 1)
+    assert len(before - files_of(table.read())) == 1
+    assert_rows(table.read(), (rows | batch).items())
+    assert table.high_water_mark("id").last_id == 2_000
+
+
+def test_small_partitions_whose_keys_overlap_are_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(type(spark.range(0)), "repartitionByRange")
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, "value", "id", rows_per_range=200)
+    table.append(spark.range(2_000).selectExpr("id", "string(id % 10) AS value"))
+    assert keys_per_file(table) == [list(range(first, 2_000, 10)) for first in range(10)]
+
+
 def test_any_history_of_loads_gives_the_rows_and_the_mark_of_a_list(spark, tmp_path):
     draw, expected = random.Random(1), []
     table = ParquetTable(spark, str(tmp_path), SCHEMA, key="id", rows_per_range=10)

@@ -70,6 +70,8 @@ def new_facts(shop) -> list[tuple]:
         ([None], []),
         ([0, 5, None, 900], [(0, 900)]),
         ([-1, *range(10**9, 10**9 + 50), 2**62], [(-1, -1), (10**9, 10**9 + 49), (2**62, 2**62)]),
+        ([10**15, *range(10**15 + 10**9, 10**15 + 10**9 + 50)], [(10**15,) * 2, (10**15 + 10**9, 10**15 + 10**9 + 49)]),
+        ([-(2**63) + (1 << bits) for bits in (0, 14, 32, 50)], [(-(2**63) + (1 << b),) * 2 for b in (0, 14, 32, 50)]),
         ([-(2**63), 2**63 - 1], [(-(2**63), -(2**63)), (2**63 - 1, 2**63 - 1)]),
     ],
 )
@@ -143,3 +145,12 @@ def test_the_extract_of_a_micro_batch_gives_its_facts(spark, shop, new_lines, ne
     assert {name: extract.table(name).count() for name in NEEDED} == NEEDED
     assert all(extract.table(name).columns == shop.table(name).columns for name in NEEDED)
     assert_rows(ORDER_DETAILS.target_rows(extract), new_facts)
+
+
+@pytest.mark.parametrize("key", ["id + 1000000000000", "shiftleft(id + 400000000000, 22)"], ids=["prefixed", "timed"])
+def test_one_old_key_among_large_ids_does_not_have_the_whole_table_read(spark, tmp_path, key):
+    spark.range(0, 40_000, 1, 20).selectExpr(f"{key} AS id").write.parquet(f"{tmp_path}/orders")
+    batch = spark.range(40_000).where("id = 3 OR id >= 39950").selectExpr(f"{key} AS id")
+    near = spark.read.parquet(f"{tmp_path}/orders").where(narrowing.in_spans("id", covering_spans(batch, "id")))
+    assert_rows(near, rows_of(batch))
+    assert metric_total(near.select("id"), "Scan", "numOutputRows") == 4_000

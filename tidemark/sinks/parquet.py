@@ -248,7 +248,8 @@ class ParquetTable:
         # The rows of a hot key are told apart by their place in their file, so that they can fill several ranges.
         order = *map(named, filter(None, [self.partition_by, self.key])), F.col("_metadata.row_index")
         load = self._write_pieces(self._scan(Version(loads=draft.folder)).repartitionByRange(ranges, *order), measured)
-        self._storage.remove(self._folders(draft.id))
+        for path in self._storage.glob(self._folders(draft.id)):
+            self._storage.remove(path)
         return load
 
     def _is_in_ranges(self, load: _Load) -> bool:
