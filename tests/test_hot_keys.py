@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import SHOP_FILES, assert_rows, assert_same_table, frame, physical_plan, rows_of, run_sql, settings
 from tidemark.jobs import all_jobs, expected_sql
 from tidemark.operators import joins, salting, sequences
+from tidemark.operators.baskets import frequent_pairs
 from tidemark.operators.joins import without_key_in
 from tidemark.shop.data import current_shop
 from tidemark.shop.tables import ORDER_DETAILS
@@ -127,6 +128,14 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, tmp_path, how):
     assert_rows(by_key.join(rows, lookup, how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_an_item_that_is_in_every_basket_is_salted(spark):
+    contents = spark.range(3_000).selectExpr("id AS basket", "explode(array(1001, id % 1000 * 2)) AS item")
+    pairs = frequent_pairs(contents, 3)
+    before = [(item, 1_001, 3, 3, 3_000, 1.0) for item in range(0, 1_001, 2)]
+    assert_rows(pairs, before + [(1_001, item, 3, 3_000, 3, 1.0) for item in range(1_002, 2_000, 2)])
+    assert salted_joins(pairs) == {"item_a", "item_b"}
+
+
 def test_removing_a_hot_key_is_split_although_the_keys_were_just_made_distinct(spark, hot_shop):
     lines = spark.read.parquet(f"{hot_shop}/shop_order_details.parquet")
     kept = without_key_in(lines, lines.where("order_id > 1"), "order_id")

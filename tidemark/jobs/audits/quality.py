@@ -53,7 +53,8 @@ def lookup_loss_and_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("matches") == 0, "no_cost")
         .otherwise("multiplied")
     )
-    faulty = lines.where(fact_rows != 1).join(products, "product_id", "left")
+    [by_product] = find_hot_keys(shop.table("order_details"), ["product_id"], row_id="order_detail_id")
+    faulty = by_product.join(lines.where(fact_rows != 1), products, "left")
     return faulty.select("order_detail_id", problem.alias("problem"), fact_rows.alias("fact_rows"), "price")
 
 

@@ -8,11 +8,14 @@ from the baskets that are left, and the ones set aside are only looked up for th
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.nulls import zero_if_null
-from tidemark.operators.joins import join_grouped
+from tidemark.operators.joins import regrouped
+from tidemark.operators.salting import find_hot_keys
 from tidemark.session import materialize
 
 # Baskets up to this size are cheaper to pair than to set aside. Larger ones are paired in blocks of it.
@@ -23,18 +26,21 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs that share at least `min_baskets` baskets, from distinct rows of `basket` and `item`.
 
     Gives `item_a` below `item_b`, the baskets they are in `together`, the baskets of each
-    (`baskets_a`, `baskets_b`) and their `lift`.
+    (`baskets_a`, `baskets_b`) and their `lift`. A best seller or an enormous basket is spread over many tasks.
     """
     contents = materialize(contents, "baskets")
     items = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     items = materialize(items, "frequent-items")
-    frequent = contents.join(items, "item", "left_semi")
-    sized = join_grouped(frequent, frequent.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+    by_item, by_basket = find_hot_keys(contents, ["item"], ["basket"], row_id="basket")
+    frequent = by_item.join(contents, items, "left_semi")
+    sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
+    sized = replace(by_basket, row_id="item").join(frequent, regrouped(sizes, "basket"))
     sized = materialize(sized.where(F.col("size") > 1), "sized-baskets")
 
     pairs = _count_pairs(sized, min_baskets).where(F.col("together") >= min_baskets)
-    for side in ("a", "b"):
-        pairs = pairs.join(items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    for side, other in ("ab", "ba"):
+        by_side = replace(by_item, on=[f"item_{side}"], row_id=f"item_{other}")
+        pairs = by_side.join(pairs, items.toDF(f"item_{side}", f"baskets_{side}"))
     all_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()
     lift = F.col("together") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select("item_a", "item_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))

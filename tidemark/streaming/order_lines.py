@@ -9,6 +9,7 @@ from tidemark.functions.nulls import zero_if_null
 from tidemark.operators.joins import KeySet
 from tidemark.operators.merge import union_all
 from tidemark.operators.narrowing import covering_spans, in_spans, is_large, might_match
+from tidemark.operators.salting import find_hot_keys
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
 from tidemark.shop import schemas
 from tidemark.shop.order_lines import STOCK_KEY, line_amounts, priced_lines
@@ -68,8 +69,9 @@ class LinesAwaitOrdersSink:
         earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
         affected = arrived.unionByName(KeySet.of(rows, "order_id").matching(earlier))
         amounts = {**line_amounts(), "price": zero_if_null("price")}
-        priced = affected.join(terms, "order_id").dropDuplicates(["order_detail_id"]).withColumns(amounts)
+        [by_order] = find_hot_keys(affected, ["order_id"], row_id="order_detail_id")
+        priced = by_order.join(affected, terms).dropDuplicates(["order_detail_id"]).withColumns(amounts)
         self.lines.upsert(priced, "order_id", batch)
 
         self.waiting.delete(records, "order_id")
-        self.waiting.append(arrived.join(terms, "order_id", "left_anti"), batch)
+        self.waiting.append(by_order.join(arrived, terms, "left_anti"), batch)
