@@ -7,9 +7,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -212,15 +210,10 @@ class DatabaseTable:
         tagged with their partition and attempt, and of each partition one whole attempt counts. The condition also
         keeps out an attempt that commits later still.
         """
-
-        @F.arrow_udf(BIGINT)
-        def attempt_of(partitions: pa.Array) -> pa.Array:
-            return pa.repeat(TaskContext.get().taskAttemptId(), len(partitions))
-
         times = names_of_type(rows.schema, TimestampNTZType)
         as_text = rows.withColumns({column: empty_if_null(named(column).cast("string")) for column in times})
         tasks = as_text.coalesce(self.database.connections).withColumn(_PARTITION, F.spark_partition_id())
-        self.database.write(tasks.withColumn(_ATTEMPT, attempt_of.asNondeterministic()(_PARTITION)), name, "append")
+        self.database.write(tasks.withColumn(_ATTEMPT, _task_attempt()), name, "append")
 
         table, partition, attempt = map(self._dialect.quote, (name, _PARTITION, _ATTEMPT))
         counts = f"SELECT COUNT(*) AS n, {attempt}, {partition} FROM {table} GROUP BY {partition}, {attempt}"
@@ -242,6 +235,15 @@ class DatabaseTable:
         return f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]
 
 
+def _task_attempt() -> Column:
+    """64 bits that all rows of one attempt of a task share, made in the JVM so that no row passes through Python.
+
+    Each attempt has a context of its own, and runs in a thread that is named after it.
+    """
+    context = F.java_method(F.lit("org.apache.spark.TaskContext"), F.lit("get"))
+    return F.xxhash64(context, F.java_method(F.lit("java.lang.Thread"), F.lit("currentThread")))
+
+
 def _index_name(table: str) -> str:
     return f"key_of_{table}"[:_NAME_LENGTH]
 
