@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, physical_plan, table_names
+from tests.support import assert_rows, at, frame, physical_plan, rows_of, table_names
 from tidemark import Database, DatabaseSource, DatabaseTable, HighWaterMark
 from tidemark.jobs.sync.drills import TableFailingToInsert
 from tidemark.operators.marks import ChangeFilter
@@ -71,7 +71,7 @@ def test_only_the_lookup_rows_that_a_batch_needs_leave_the_database(database, mo
         "orders": [{"order_id": 10}, {"order_id": 20}],
         "products": [(1, 100), (2, 200)],
         "product_options": [(1, 1, "A"), (1, 2, "B")],
-        "product_collection": [(100, "A", 1.0), (200, "B", 2.0)],
+        "product_collection": [(100, "A", 1.0), (200, "B", 2.0), (200, "C", 3.0)],
     }
     for name, rows in tables.items():
         schema = schemas.DATABASE[name]
@@ -106,6 +106,25 @@ def test_a_lookup_is_sent_its_keys_or_else_their_spans(database, monkeypatch, li
     assert_rows(DatabaseSource(database).lookup("t", Needed("id", batch.limit(0))), [])
 
 
+def test_a_lookup_is_sent_its_codes_and_gets_no_row_twice(database):
+    # Derby ignores trailing spaces, so a padded code and its plain form each fetch the rows of both.
+    codes = [f"sku-{number}{padding}" for number in range(1_500) for padding in ("", " ")] + ["", "é'); --", "{fn x}?"]
+    wanted = [(7, code) for code in [*codes, codes[0]]]
+    stored(database, SCHEMA, [*wanted, (7, None), (7, "long" * 10_000), (7, "other"), (8, codes[0])])
+    database.connections, batch = 2, frame(database.spark, SCHEMA, [*wanted, (9, None)])
+    assert_rows(DatabaseSource(database).lookup("t", Needed("id", batch, also=[batch])), wanted)
+    assert_rows(DatabaseSource(database).lookup("t", Needed("id", batch, also=[batch.limit(0)])), [])
+
+
+@pytest.mark.parametrize("codes", [["back\\slash"], ["line\nbreak"], ["long" * 60], ["a", "b", "c"]])
+def test_codes_that_cannot_be_sent_leave_the_lookup_to_its_keys(database, monkeypatch, codes):
+    monkeypatch.setattr(database_source, "LISTED_CODES", 2)
+    of_key = [(7, code) for code in [*codes, "other"]]
+    stored(database, SCHEMA, [*of_key, (8, "other")])
+    batch = frame(database.spark, SCHEMA, of_key[:-1])
+    assert_rows(DatabaseSource(database).lookup("t", Needed("id", batch, also=[batch])), of_key)
+
+
 def test_the_database_holds_and_compares_the_very_wall_clock_times(database):
     skipped, repeated = at("2024-03-10 02:30:00.123456"), at("2024-11-03 01:30:00.999999")
     rows = [(1, at("2024-03-10 01:59:59")), (2, skipped), (3, at("2024-03-10 03:00")), (4, repeated), (5, None)]
@@ -164,6 +183,16 @@ def test_whole_partial_and_late_second_attempts_cost_no_refill(database, monkeyp
     assert len(fills) == 1
 
 
+def test_each_attempt_has_one_tag_of_its_own_and_needs_no_python(database, monkeypatch):
+    table, write, fills = stored(database, KEYS, []), database.write, []
+    monkeypatch.setattr(database, "write", lambda rows, *place: fills.append(rows) or write(rows, *place))
+    database.connections = 3
+    assert table.append(database.spark.range(0, 30_000, 1, 12)).added == 30_000
+    tags = [set(rows_of(fills[0].select("_partition", "_attempt"))) for _ in range(2)]
+    assert list(map(len, tags)) == [3, 3] and len({attempt for _, attempt in tags[0] | tags[1]}) == 6
+    assert "Python" not in physical_plan(fills[0])
+
+
 def test_odd_column_names_are_safe(database):
     schema = schema_of(id=BIGINT, **{"select": TEXT, "a b.c": TIME})
     table = stored(database, schema, [(1, "'; DROP TABLE t; --", at("2020-01-01"))])

@@ -191,7 +191,7 @@ class TableSpec:
                 tables[name] = fixed(taken(source.extract(name, every_row), lookup.columns))
                 continue
             wanted = lookup.keys_in(tables)
-            near = taken(source.lookup(name, Needed(lookup.key, wanted[0], lookup.scattered)), lookup.columns)
+            near = taken(source.lookup(name, Needed(lookup.key, wanted[0], lookup.scattered, wanted)), lookup.columns)
             # What is left of a large table is stored, so that it is scanned once and joined by its true size.
             tables[name] = keep(reduce(might_match, wanted, near)) if is_large(near) else fixed(near)
         return conform(self.mapping(rows, **{name: tables[name] for name in self.lookups}), self.schema)

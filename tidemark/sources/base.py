@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from tidemark.operators.ranks import nth_smallest_if_any
 class Needed(NamedTuple):
     """The rows of a table whose integer `key` is among the values that `batch` has in a column of that name.
 
-    `scattered` says that these lie all over the table, so that spans of keys would leave nothing out.
+    `scattered` says that these lie all over the table, so that spans of keys would leave nothing out. For each
+    column of the tables in `also`, the rows have one of its values too, again in their column of that name.
     """
 
     key: str
     batch: DataFrame
     scattered: bool = False
+    also: Sequence[DataFrame] = ()
 
 
 class Source(Protocol):

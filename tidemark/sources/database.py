@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, nullcontext
 from itertools import batched, pairwise
@@ -11,6 +12,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tidemark.functions.times import utc_instant
@@ -19,7 +21,7 @@ from tidemark.sources.dialects import Dialect, dialect_of
 from tidemark.sources.key_ranges import balanced_upper_keys
 
 DEFAULT_CONNECTIONS = 10
-EVERY_ROW = "1 = 1"
+EVERY_ROW, NO_ROW = "1 = 1", "1 = 0"
 
 # The longest list of constants that all common databases accept.
 KEYS_PER_STATEMENT = 1_000
@@ -87,14 +89,26 @@ class Database:
     def read_keys(self, table: str, key: str, values: Sequence[int]) -> DataFrame:
         """The rows of `table` whose `key` is one of the distinct, sorted `values`, in lists that connections share."""
         key, size = self.dialect.quote(key), min(KEYS_PER_STATEMENT, math.ceil(len(values) / self.connections))
+        slices = [_listed(key, some) for some in batched(values, size)] if values else [NO_ROW]
+        return self.query(f"SELECT * FROM {self.dialect.quote(table)}", slices).coalesce(self.connections)
 
-        def listed(some: Sequence[int]) -> str:
-            if some[-1] - some[0] == len(some) - 1:
-                return f"{key} BETWEEN {some[0]:d} AND {some[-1]:d}"
-            return f"{key} IN ({', '.join(f'{value:d}' for value in some)})"
+    def read_codes(self, table: str, key: str, values: Sequence[int], column: str, codes: Sequence[str]) -> DataFrame:
+        """At least the rows of `read_keys` whose text `column` is one of `codes`, and no row twice.
 
-        slices = list(map(listed, batched(values, size))) if values else ["1 = 0"]
-        return self.query(f"SELECT * FROM {self.dialect.quote(table)}", slices).coalesce(self.connections)
+        The codes are dealt out to the statements by a hash. A database that ignores case, accents or padding may
+        answer several of them with the same row, which then counts only for the statement that its own code hashes to.
+        """
+        key, text = self.dialect.quote(key), self.dialect.comparable_text.format(self.dialect.quote(column))
+        shares: list[list[str]] = [[] for _ in range(len(codes) // KEYS_PER_STATEMENT + 1)]
+        for code in codes:
+            shares[zlib.crc32(code.encode()) % len(shares)].append(self.dialect.text(code))
+        slices = [
+            " OR ".join(f"{text} IN ({', '.join(some)})" for some in batched(share, KEYS_PER_STATEMENT)) or NO_ROW
+            for share in shares
+        ]
+        rows = self.query(f"SELECT * FROM {self.dialect.quote(table)} WHERE {_listed(key, values)}", slices)
+        is_own = F.crc32(named(column).cast("binary")) % len(shares) == F.spark_partition_id()
+        return rows.where(is_own).coalesce(self.connections)
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Insert `rows` with Spark's JDBC writer, which commits partition by partition."""
@@ -182,6 +196,15 @@ class Database:
         return loader.loadClass(self._options["driver"]).newInstance().connect(self._url, properties)
 
 
+def _listed(key: str, values: Sequence[int]) -> str:
+    """A condition that the distinct, sorted `values` meet. It is their range if they fill that or overflow a list."""
+    if not values:
+        return NO_ROW
+    if values[-1] - values[0] == len(values) - 1 or len(values) > KEYS_PER_STATEMENT:
+        return f"{key} BETWEEN {values[0]:d} AND {values[-1]:d}"
+    return f"{key} IN ({', '.join(f'{value:d}' for value in values)})"
+
+
 def _records(result: Any, *columns: str) -> list[tuple[str, ...]]:
     """Some text columns of a JDBC result set."""
     with closing(result):

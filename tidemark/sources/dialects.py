@@ -26,6 +26,7 @@ class Dialect:
     time_to_text: str = f"CAST({{0}} AS CHAR({TIME_TEXT_LENGTH}))"
     text_to_time: str = "CAST(NULLIF({0}, '') AS TIMESTAMP)"
     text_column: str = f"CAST({{0}} AS VARCHAR({TIME_TEXT_LENGTH}))"
+    comparable_text: str = "{0}"
     instant_to_utc: str = "({0} AT TIME ZONE 'UTC')"
     utc_to_instant: str = "({0} AT TIME ZONE 'UTC')"
     time_type: str = "TIMESTAMP(6)"
@@ -88,6 +89,8 @@ _DIALECTS = {
     "derby": Dialect(
         time_to_text=_derby_time_to_text(),
         text_to_time="TIMESTAMP(NULLIF({0}, ''))",
+        # Texts may be stored as CLOB, which Derby does not compare.
+        comparable_text="CAST({0} AS VARCHAR(32672))",
         # Derby has no zoned type, so a column that is read as instants holds UTC.
         instant_to_utc="{0}",
         utc_to_instant="{0}",
