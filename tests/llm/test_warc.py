@@ -50,6 +50,16 @@ def test_two_crawls_are_merged(spark, tmp_path):
     assert {row[3] for row in rows} == {TRICKY.encode() + b"\xff"}
 
 
+@pytest.mark.parametrize("length", ["50", "20000", "IF(id < 300, 20000, 50)"], ids=["small", "large", "bunched"])
+def test_archives_are_closed_by_size(spark, tmp_path, length):
+    pages = spark.range(3_000).selectExpr("id AS page_id", "'u' AS url", f"rpad(string(id), {length}, 'x') AS html")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_archives(pages, str(tmp_path / "w"), archive_bytes=1_000_000)
+    sizes = sorted(len(gzip.decompress(file.read_bytes())) for file in (tmp_path / "w").glob("part-*"))
+    assert len(sizes) > 1 and all(400_000 < size < 2_000_000 for size in sizes[1:])
+    assert read_archives(spark, str(tmp_path / "w"), payloads=False).select("page_id").distinct().count() == 3_000
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGES), str(tmp_path / "w"))
     assert resolved(spark, tmp_path / "w") == []

@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_grouped
 from tidemark.operators.schema import no_rows
-from tidemark.session import session_with
+from tidemark.session import Scratch, session_with
 
 CRLF = "\r\n"
 PAGE_ID_FIELD = "Tidemark-Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# One task reads an archive, so it is closed after this many records.
-ARCHIVE_RECORDS = 20_000
+# One task reads an archive, so it is closed at about this size before compression.
+ARCHIVE_BYTES = 128 << 20
+
+# What the headers of a response take, apart from its URL.
+_HEADER_BYTES = 400
 
 # A record can only be found from the one before it, so no file is split, however large.
 _WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
@@ -56,13 +59,22 @@ _RECORD = pa.schema(
 )
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, captured_at: datetime | None = None) -> None:
+def write_archives(
+    pages: DataFrame,
+    path: str,
+    min_bytes: int = 100,
+    captured_at: datetime | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
+) -> None:
     """Write a record for each row with `page_id`, `url` and `html` to gzipped archives in the new folder `path`.
 
     Of the pages with one payload of at least `min_bytes`, that with the smallest id is a `response`, and the
     others are `revisit` records that refer to it. Smaller payloads are always stored. `html` may be text, which
     is stored as UTF-8, or binary. All records get fresh headers and the time `captured_at`, by default now.
 
+    An archive takes as many records as make `archive_bytes` at their mean size. Records are stored in the order of
+    a hash, so large pages are spread evenly. A page that is far larger than the mean adds its own size.
+
     A null payload is empty, and a null URL is `about:blank`. White space and control characters in a URL are
     percent-encoded. A page without an id comes after all others, and a tie goes by record id. Repeated rows
     are one record. Other columns are ignored.
@@ -75,19 +87,15 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, captured_a
     ).withColumn("digest", F.sha2("payload", 256))
     captures = hashed.withColumn("record_id", _record_id(F.concat_ws(" ", date, "page_id", "url", "digest")))
 
-    headers = captures.where(F.length("payload") >= min_bytes).drop("payload")
-    capture = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "record_id", "url")
-    originals = headers.groupBy("digest").agg(F.min(capture).alias("original"), F.count("*").alias("captures"))
-    revisits = (
-        join_grouped(headers, originals.where(F.col("captures") > 1), "digest")
-        .where(F.col("record_id") != F.col("original.record_id"))
-        .select("record_id", "original")
-        .distinct()
-    )
-    # Dropping repeated rows and the join share one shuffle of the payloads, by a key that no two records have.
-    records = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
-    options = {"lineSep": CRLF * 2, "compression": "gzip", "maxRecordsPerFile": ARCHIVE_RECORDS}
-    records.select(_record(date).cast("string")).write.options(**options).format("text").save(path)
+    with Scratch(pages.sparkSession, "capture-headers") as scratch:
+        headers = scratch.keep(captures.withColumn("bytes", F.length("payload")).drop("payload"))
+        mean_bytes = _HEADER_BYTES + (headers.agg(F.avg("bytes") + F.avg(F.octet_length("url"))).first()[0] or 0)
+        revisits = _revisits(headers.where(F.col("bytes") >= min_bytes))
+        # Dropping repeated rows and the join share one shuffle of the payloads, by a key that no two records have.
+        records = captures.dropDuplicates(["record_id"]).join(revisits, "record_id", "left")
+        per_archive = max(1, int(archive_bytes / mean_bytes))
+        options = {"lineSep": CRLF * 2, "compression": "gzip", "maxRecordsPerFile": per_archive}
+        records.select(_record(date).cast("string")).write.options(**options).format("text").save(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -153,6 +161,18 @@ def deduplicate_archives(spark: SparkSession, source: str, destination: str, min
     write_archives(pages.select("page_id", "url", F.coalesce("payload", lost).alias("html")), destination, min_bytes)
 
 
+def _revisits(headers: DataFrame) -> DataFrame:
+    """The `record_id` of each capture that is not the earliest of its digest, and that `original`."""
+    capture = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "record_id", "url")
+    originals = headers.groupBy("digest").agg(F.min(capture).alias("original"), F.count("*").alias("captures"))
+    return (
+        join_grouped(headers, originals.where(F.col("captures") > 1), "digest")
+        .where(F.col("record_id") != F.col("original.record_id"))
+        .select("record_id", "original")
+        .distinct()
+    )
+
+
 def _safe_url(url: Column) -> Column:
     def escaped(char: Column) -> Column:
         return F.when(F.ascii(char) <= 0x20, F.format_string("%%%02X", F.ascii(char))).otherwise(char)
