@@ -61,6 +61,16 @@ def test_copies_follow_the_rate_and_reruns_agree(spark, monkeypatch):
     assert sorted(mix_sources(docs, plan, seed=1).select("doc_id", "copy").collect()) != copies
 
 
+def test_a_hot_source_is_spread_when_the_plan_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, string(id)) AS source", "'a' AS text")
+    plan = docs.groupBy("source").count().selectExpr("source", "count AS source_size", "count AS target", "1d AS rate")
+    plain_shuffle = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, {**plain_shuffle, "spark.sql.shuffle.partitions": "32"}):
+        sizes = [row["count"] for row in mix_sources(docs, plan).groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (32, 30_000) and max(sizes) < 2_500
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, "a b"), (1, None, "a b"), (None, None, None), (2, "", "w\x0b" * 300_000), (3, "blank", " \n")]
     rows.append((4, "unweighed", "a\u00a0b"))

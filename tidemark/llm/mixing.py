@@ -12,10 +12,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.columns import WORD, text_or_empty, with_findings
+from tidemark.llm.columns import WORD, positions, text_or_empty, with_findings
+from tidemark.operators.salting import SALTS, find_hot_keys
 from tidemark.session import Scratch, materialize
 
 # A plan of up to this many sources, each a row of fixed width, is broadcast, and the documents are not shuffled.
+# A larger one is joined by a shuffle in which hot sources are salted.
 BROADCAST_SOURCES = 200_000
 
 
@@ -67,8 +69,7 @@ def mix_sources(
     lacks is left out.
     """
     rates = plan.select(_source_key().alias("key"), "source_size", "target", "rate")
-    if rates.count() <= BROADCAST_SOURCES:
-        rates = F.broadcast(rates)
+    key, rates = (_source_key(), F.broadcast(rates)) if rates.count() <= BROADCAST_SOURCES else _salted(docs, rates)
     # The draw is made before the join, so that a reader who does not need the texts never shuffles them.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(2**53)
     drawn = docs.withColumns({"size": _size(size), "copies": draw})
@@ -78,7 +79,7 @@ def mix_sources(
         copies = F.floor(rate) + (F.col("copies") < rate - F.floor(rate)).cast("long")
         return {"source_size": own["source_size"], "target": own["target"], "copies": copies}
 
-    counted = with_findings(drawn, _source_key(), rates, repetitions)
+    counted = with_findings(drawn, key, rates, repetitions)
     unused = F.lit([0] if keep_left_out else None).cast("array<long>")
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies")).otherwise(unused)
     return counted.withColumn("copy", F.explode(numbers))
@@ -93,6 +94,21 @@ def _source_key() -> Column:
     return F.coalesce(F.unhex(F.md5(F.col("source").cast("string"))), F.lit(b""))
 
 
+def _salted(docs: DataFrame, rates: DataFrame) -> tuple[Column, DataFrame]:
+    """A key that deals the documents of a hot source out to many tasks, and `rates` with a row for each such key."""
+    [hot] = find_hot_keys(docs.select(_source_key().alias("key")), ["key"], row_id=None)
+
+    def salts(source: Column) -> Column:
+        return F.when(F.xxhash64(source).isin(list(hot.hashes)), SALTS).otherwise(1)
+
+    def salted(source: Column, salt: Column) -> Column:
+        return F.struct(source.alias("source"), salt.alias("salt"))
+
+    own = salted(_source_key(), F.pmod(F.hash("doc_id", "text"), salts(_source_key())))
+    copied = rates.withColumn("salt", F.explode(positions(salts(F.col("key")))))
+    return own, copied.withColumn("key", salted(F.col("key"), F.col("salt"))).drop("salt")
+
+
 def _share_per_weight(sources: DataFrame, limit: Column, budget: float) -> float:
     """The size that a unit of weight gets once the sources that would exceed their `limit` are held at it.
 
