@@ -70,7 +70,7 @@ def new_facts(shop) -> list[tuple]:
         ([None], []),
         ([0, 5, None, 900], [(0, 900)]),
         ([-1, *range(10**9, 10**9 + 50), 2**62], [(-1, -1), (10**9, 10**9 + 49), (2**62, 2**62)]),
-        ([10**15, *range(10**15 + 10**9, 10**15 + 10**9 + 50)], [(10**15,) * 2, (10**15 + 10**9, 10**15 + 10**9 + 49)]),
+        ([10**15 - 10**9, *range(10**15, 10**15 + 50)], [(10**15 - 10**9,) * 2, (10**15, 10**15 + 49)]),
         ([-(2**63) + (1 << bits) for bits in (0, 14, 32, 50)], [(-(2**63) + (1 << b),) * 2 for b in (0, 14, 32, 50)]),
         ([-(2**63), 2**63 - 1], [(-(2**63), -(2**63)), (2**63 - 1, 2**63 - 1)]),
     ],
