@@ -82,14 +82,38 @@ def test_a_loop_is_cut_to_one_period_and_the_layout_stays(spark):
     assert [list(map(tuple, row.runs)) for row in rows] == [[(1, 17, 3)], [(0, 1400, 700)], []]
 
 
-def test_the_matches_visited_in_a_long_loop_follow_its_length(monkeypatch):
-    visited, advance = [], periodic_runs._Diagonals.advance
+@pytest.fixture
+def visited(monkeypatch) -> list[int]:
+    """The number of matches that were counted at each word."""
+    counts, advance = [], periodic_runs._Diagonals.advance
 
     def counting(diagonals, *word):
         reached = advance(diagonals, *word)
-        visited.append(len(diagonals._active))
+        counts.append(len(diagonals._active))
         return reached
 
     monkeypatch.setattr(periodic_runs._Diagonals, "advance", counting)
+    return counts
+
+
+def test_the_matches_visited_in_a_long_loop_follow_its_length(visited):
     assert list(find_runs(np.tile([1, 2, 1, 3], 5_000), 12)) == [(0, 20_000, 4)]
     assert sum(visited) < 4 * 20_000
+
+
+def test_the_matches_visited_in_a_table_of_two_words_follow_its_length(visited):
+    words = np.random.default_rng(0).integers(0, 2, 30_000)
+    found = list(find_runs(words, 12))
+    assert sum(visited) < 5 * len(words)
+    whole, early = (
+        sorted(run for run in runs if run[0] + run[1] < 1_000)
+        for runs in (found, runs_by_brute_force(words[:1_000].tolist()))
+    )
+    assert whole == early != []
+
+
+@pytest.mark.parametrize("period", [6, 7, 8, 15, 16, 17, 127, 128, 1_023])
+def test_a_bare_square_is_found_whatever_its_period(period):
+    words = np.concatenate([[period], np.tile(np.arange(period), 2), [period + 1]])
+    assert list(find_runs(words, 12)) == [(1, 2 * period, period)]
+    assert list(find_runs(words[:-2], 12)) == []

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tidemark.llm.columns import with_fields
 from tidemark.llm.spans import merged_spans, without_words
-from tidemark.llm.word_hashes import run_hashes
+from tidemark.llm.word_hashes import GOLDEN, mix, run_hashes
 
 
 class Run(NamedTuple):
@@ -40,8 +40,9 @@ def collapse_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     takes the white space after it along.
 
     Null and empty texts have no runs and stay as they are. Each row is treated on its own, whatever its id. Memory is
-    linear in a text's length. Time follows the pairs of equal words within its repeated passages, except that the
-    repeats of one run cost no more than their length.
+    linear in a text's length. A word looks back only about twice as far as the passage around it is repeated, so
+    a long table of few distinct words takes about linear time, as do the many repeats of one run. What remains is
+    a step for each pair of equal words within a few periods of a run.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
@@ -49,8 +50,11 @@ def collapse_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_COLLAPSED))
     def collapsed(texts: pa.Array) -> pa.Array:
-        repeated = (_in_repeated_passages(hashes, shortest_streak) for _, hashes in run_hashes(texts, shortest_streak))
-        return pa.array((_collapse(text.as_py(), own, min_length) for text, own in zip(texts, repeated)), _COLLAPSED)
+        results = (
+            _collapse(text.as_py(), min_length) if _has_repeats(passages) else (text.as_py(), [], 0)
+            for text, (_, passages) in zip(texts, run_hashes(texts, shortest_streak))
+        )
+        return pa.array(results, _COLLAPSED)
 
     # Spark cannot call Python on an expression with lambdas, so a computed text is kept from being inlined.
     return with_fields(docs.withColumn("text", F.explode(F.array("text"))), collapsed("text"))
@@ -59,7 +63,7 @@ def collapse_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
 def find_runs(words: np.ndarray, min_length: int) -> Iterator[Run]:
     """The runs of a sequence of integers, each as soon as it ends."""
     diagonals, open_runs = _Diagonals(words, min_length), {}
-    for at, earlier in _earlier_occurrences(words):
+    for at, earlier in _earlier_occurrences(words, _reach(words, min_length)):
         for start, period in list(open_runs.items()):
             if words[at] != words[at - period]:
                 yield Run(start, at - start, open_runs.pop(start))
@@ -108,31 +112,43 @@ class _Diagonals:
             back -= 1
 
 
-def _earlier_occurrences(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The place and the earlier places of each word that has any, or that follows one which has."""
-    by_word = np.argsort(words, kind="stable")
-    own, first = np.argsort(by_word), np.searchsorted(words[by_word], words)
+def _earlier_occurrences(words: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The place and the earlier places within its reach of each word that has any, or that follows one which has."""
+    by_word, places = np.argsort(words, kind="stable"), np.arange(len(words))
+    entries = np.searchsorted(words[by_word], words) * len(words) + places
+    first, own = np.searchsorted(entries[by_word], (entries - np.minimum(reach, places), entries))
     visited = own > first
     visited[1:] |= visited[:-1].copy()
-    places = np.flatnonzero(visited)
-    for at, low, high in zip(places.tolist(), first[places].tolist(), own[places].tolist()):
+    for at, low, high in zip(places[visited].tolist(), first[visited].tolist(), own[visited].tolist()):
         yield at, by_word[low:high]
 
 
-def _in_repeated_passages(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The words that lie in a passage of `width` words whose hash occurs twice. No other word can be in a run."""
+def _reach(words: np.ndarray, min_length: int) -> np.ndarray:
+    """For each word, a bound on the period of any run in which it is a repeat. Longer lags need no visit.
+
+    The streak of a run is as long as its period and half as long as `min_length`. So each of its words lies in a
+    passage, of a width that is a power of two, which also occurs less than twice that width earlier. Passages are
+    compared by their hashes, and a collision only loosens the bound.
+    """
+    reach, passages, width = np.zeros(len(words), np.int64), mix(words.astype(np.uint64)), 1
+    while _has_repeats(passages):
+        if 4 * width > min_length:
+            order = np.argsort(passages, kind="stable")
+            starts = order[1:][(np.diff(passages[order]) == 0) & (np.diff(order) < 2 * width)]
+            begun, ended = (np.bincount(edges, minlength=len(words) + 1) for edges in (starts, starts + width))
+            reach[np.cumsum(begun - ended)[:-1] > 0] = 2 * width - 1
+        passages, width = mix(passages[:-width] * GOLDEN + passages[width:]), 2 * width
+    return reach
+
+
+def _has_repeats(hashes: np.ndarray) -> bool:
     ordered = np.sort(hashes)
-    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
-    return np.flatnonzero(np.convolve(np.isin(hashes, repeats), np.ones(width))) if len(repeats) else repeats
+    return bool((ordered[1:] == ordered[:-1]).any())
 
 
-def _collapse(text: str | None, repeated: np.ndarray, min_length: int) -> tuple[str | None, list[Run], int]:
-    if not len(repeated):
-        return text, [], 0
-    words, numbers = text.encode().split(), {}
-    # The other words get numbers of their own, so that they match nothing.
-    numbered = np.arange(len(words))
-    numbered[repeated] = [numbers.setdefault(words[at], at) for at in repeated.tolist()]
+def _collapse(text: str, min_length: int) -> tuple[str, list[Run], int]:
+    numbers: dict[bytes, int] = {}
+    numbered = np.array([numbers.setdefault(word, len(numbers)) for word in text.encode().split()])
     runs = sorted(find_runs(numbered, min_length), key=lambda run: (run.start, run.period))
     dropped = merged_spans(sorted((run.start + run.period, run.start + run.length) for run in runs))
     return without_words(text, dropped), runs, sum(end - start for start, end in dropped)
