@@ -96,6 +96,26 @@ def test_changed_missing_and_added_rows_are_not_verified(spark):
     assert [n for n in range(9) if checked[n].folded_root is None] == [2, 8]
 
 
+def test_no_row_can_hide_behind_another_with_its_id(spark):
+    def copy_of(texts: dict):
+        rows = [(doc_id, "s", "en", 1, text) for doc_id, own in texts.items() for text in own]
+        return spark.createDataFrame(rows, COLUMNS)
+
+    # Each letter is the text of one row. Only the ids 5 and 6 keep their rows.
+    listed = {0: "a", 1: "a", 2: "aa", 3: "aa", 4: "ab", None: "a", 5: "aab", 6: "a"}
+    later = {0: "ab", 1: "aa", 2: "a", 3: "ab", 4: "aa", None: "ab", 5: "aba", 6: "a"}
+    checked = verify_rows(copy_of(later), build_manifest(copy_of(listed))).collect()
+    assert Counter(row.doc_id for row in checked if not row.verified) == {0: 1, 1: 1, 2: 2, 3: 2, 4: 1, None: 1}
+
+
+def test_a_rebuilt_manifest_does_not_lead_to_the_published_root(spark):
+    original, forged = (1, "s", "en", 1, "original"), (1, "s", "en", 1, "forged")
+    docs = spark.createDataFrame([forged], COLUMNS)
+    manifest = build_manifest(docs)
+    verdicts = [verify_rows(docs, manifest, root=leaf_of(row)).first().verified for row in (original, forged)]
+    assert verdicts == [False, True]
+
+
 def test_one_source_with_all_rows_is_spread_over_the_tasks(spark):
     docs = spark.range(6_000).selectExpr("id AS doc_id", "'hot' AS source")
     with settings(spark, MANY_TASKS):

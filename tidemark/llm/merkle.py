@@ -61,25 +61,33 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int =
         return materialize(leaves.select(*_ROW, *digests, "proof"), "manifest")
 
 
-def verify_rows(docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+def verify_rows(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[str] = FIELDS, root: str | None = None
+) -> DataFrame:
     """The manifest with the `folded_root` that each entry's row of `docs` leads to, and whether it is `verified`.
 
-    An entry's row is the one with its id, null included. Of several, it is one that is unchanged, or else that with
-    the smallest digest. An entry without a row is not verified, and an id without an entry adds such an entry.
+    An entry's row is the unchanged one, if that comes as often as it is listed. Otherwise it is another with its id,
+    null included, and without one the entry is not verified. An id with more rows than entries adds an entry that
+    is not verified. So all entries are verified only if `docs` has just the listed rows, each as often as listed.
+    Given the published `root`, proofs must lead to that and not to the manifest's own, which exposes a rebuilt one.
     """
-    key = F.struct(F.col("doc_id").cast(BIGINT).alias("doc_id")).alias("key")
+    key, leaf = F.struct(F.col("doc_id").cast(BIGINT).alias("doc_id")).alias("key"), F.col("leaf")
+    rows, listed = F.count("*").alias("rows"), F.count("*").alias("listed")
     presented = materialize(docs.select(key, leaf_digest(fields).alias("leaf")), "presented-leaves")
-    unchanged = presented.select("leaf", F.col("leaf").alias("same")).distinct()
-    by_id = presented.groupBy("key").agg(F.min("leaf").alias("other"))
+    by_leaf = presented.groupBy(leaf).agg(rows)
+    by_id = presented.groupBy("key").agg(F.array(F.min(leaf), F.max(leaf)).alias("bounds"), rows)
+
     # Entries find their rows without their proofs, which are then shuffled only once.
-    entries = manifest.select(key, "leaf").distinct().join(unchanged, "leaf", "left")
-    digests = join_grouped(entries, by_id, "key", "left").select("leaf", F.coalesce("same", "other").alias("presented"))
+    entries = manifest.groupBy(key, leaf).agg(listed).join(by_leaf, "leaf", "left")
+    digest = F.when(F.col("rows") >= F.col("listed"), leaf).otherwise(F.get(F.array_remove("bounds", leaf), 0))
+    digests = join_grouped(entries, by_id.drop("rows"), "key", "left").select(leaf, digest.alias("presented"))
     folded = join_grouped(manifest, digests.hint("shuffle_hash"), "leaf").select(
         *manifest.columns, fold_proof(F.col("presented"), F.col("proof")).alias("folded_root")
     )
-    unlisted = by_id.join(manifest.select(key).distinct(), "key", "left_anti").select("key.doc_id")
-    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
-    return folded.unionByName(unlisted, allowMissingColumns=True).withColumn("verified", verified)
+    counted = by_id.join(manifest.groupBy(key).agg(listed), "key", "left")
+    surplus = counted.where(F.col("rows") > F.zeroifnull("listed")).select("key.doc_id")
+    verified = F.coalesce(F.col("folded_root") == (F.col("root") if root is None else F.lit(root)), F.lit(False))
+    return folded.unionByName(surplus, allowMissingColumns=True).withColumn("verified", verified)
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
