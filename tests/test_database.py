@@ -151,6 +151,32 @@ def test_a_failed_upsert_is_rolled_back_and_its_staging_table_dropped(database):
     assert table_names(database) == ["t"]
 
 
+def test_a_run_is_loaded_again_although_a_killed_process_left_its_staging_table(database, monkeypatch):
+    stored(database, SCHEMA, [(1, "a")])
+    batch, execute = frame(database.spark, SCHEMA, [(1, "b")]), database.execute
+
+    def until_killed(*statements):
+        if statements[0].startswith(("DELETE", "DROP")):
+            raise SystemExit
+        return execute(*statements)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(database, "execute", until_killed)
+        DatabaseTable(database, "t", SCHEMA, "id", "night").upsert(batch, "id")
+    [left_behind] = set(table_names(database)) - {"t"}
+
+    again = DatabaseTable(database, "t", SCHEMA, "id", "night")
+    assert again.upsert(batch, "id") == (1, 1) and left_behind.startswith("staging_night_t")
+    assert_rows(again.read(), [(1, "b")])
+
+
+def test_long_names_that_begin_alike_keep_indexes_of_their_own(database):
+    for name in ("x" * 58, "x" * 58 + "_held"):
+        table = DatabaseTable(database, name, KEYS, "id")
+        table.append(database.spark.range(1))
+        assert table.written_layout().key == "id"
+
+
 def test_a_task_that_commits_twice_does_not_double_rows(database, monkeypatch):
     table, write, repeats = stored(database, SCHEMA, []), database.write, [2, 1]
 

@@ -67,6 +67,17 @@ def test_an_upsert_in_standard_sql_keeps_times_and_nulls():
     assert [(key, time and at(time)) for key, time in rows] == [(1, at("2024-03-10 02:30:00.123456")), (2, None)]
 
 
+def test_a_column_is_widened_and_renamed_in_standard_sql():
+    dialect = dialect_of("jdbc:standard:")
+    with duckdb.connect() as connection:
+        connection.execute("CREATE TABLE t AS SELECT 1::INT AS id")
+        for step in dialect.widen_column:
+            connection.execute(step.format(table="t", column="id", type="BIGINT"))
+        connection.execute(dialect.rename_column.format(table="t", old="id", new="wide"))
+        connection.execute("INSERT INTO t VALUES (?)", [2**40])
+        assert connection.sql("SELECT wide FROM t ORDER BY wide").fetchall() == [(1,), (2**40,)]
+
+
 def test_dialects_quote_their_own_way():
     assert dialect_of("jdbc:postgresql://host/shop").quote('a"b') == '"a""b"'
     assert dialect_of("jdbc:mariadb://host/shop").quote("a`b") == "`a``b`"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
@@ -19,8 +21,11 @@ from tidemark.sinks.staging import LoaderFiles, new_run_id
 from tidemark.sources.database import Database
 from tidemark.sources.dialects import TIME_TEXT_LENGTH
 
+# Lists the key of each table that has no index or primary key to tell it by.
+KEYS_TABLE = "tidemark_keys"
+
 # The shortest limit on the length of a name among the common databases.
-_NAME_LENGTH = 63
+_NAME_BYTES = 63
 
 _PARTITION, _ATTEMPT = "_partition", "_attempt"
 
@@ -51,6 +56,8 @@ class DatabaseTable:
         self.run_id = run_id or new_run_id()
         self._dialect = database.dialect
         self._quoted = database.dialect.quote(name)
+        # A process that was killed leaves its staging table, which must not keep the same run from being loaded again.
+        self._staging_name = _shortened(f"staging_{self.run_id}_{name}_{uuid.uuid4().hex[:8]}")
 
     @classmethod
     def new(cls, database: Database, name: str, schema: StructType, key: str) -> DatabaseTable:
@@ -69,11 +76,11 @@ class DatabaseTable:
         return conform(self.database.read_table(self.name, self.key), self.schema)
 
     def written_layout(self) -> Layout | None:
-        """The key is the column of the index that the table was made with, or else its primary key."""
+        """The key is the column of the index that the table was made with, its primary key, or its listed one."""
         if not self.database.has_table(self.name):
             return None
         schema = StructType([column for column in self._columns() if not column.name.startswith(_UNFILLED)])
-        return Layout(schema, self.database.key_of(self.name, _index_name(self.name)))
+        return Layout(schema, self._written_key())
 
     def has_repeats(self, column: str) -> bool:
         column = self._dialect.quote(column)
@@ -101,6 +108,9 @@ class DatabaseTable:
         with self._staged(rows, self.schema, key) as staged:
             statements = self.delete_statement(staged.table, key), self.insert_statement(staged.rows)
             removed, added = self.database.execute(*statements)
+        # From now on another key is refused, and no run needs to search the table for repeats of this one.
+        if self._written_key() is None:
+            self.database.execute(*self._listing(key))
         return LoadCounts(added, removed)
 
     def delete(self, keys: DataFrame, key: str) -> LoadCounts:
@@ -126,8 +136,8 @@ class DatabaseTable:
         with nullcontext() if added is None else self._staged_with_own_types(added) as staged:
             self.database.execute(*statements, *(self._adding(added, staged, stored, defaults) if staged else []))
         # A database that widens a column by replacing it drops the column's index.
-        if self.written_layout().key is None and self.schema[self.key] in widened:
-            self._index(self.name, self.key)
+        if self.schema[self.key] in widened and self._written_key() is None:
+            self.database.execute(*self._indexing(self.name, self.key))
 
     def delete_statement(self, staging: str, key: str) -> str:
         key = self._dialect.quote(key)
@@ -141,6 +151,24 @@ class DatabaseTable:
     def _columns(self) -> StructType:
         return self.database.query(f"SELECT * FROM {self._quoted}").schema
 
+    def _written_key(self) -> str | None:
+        key = self.database.key_of(self.name, _index_name(self.name))
+        if key or not self.database.has_table(KEYS_TABLE):
+            return key
+        keys, name = self._dialect.quote(KEYS_TABLE), self._dialect.text(self.name)
+        listed = self.database.query(f"SELECT key_column FROM {keys} WHERE table_name = {name}").first()
+        return listed[0] if listed else None
+
+    def _listing(self, key: str) -> list[str]:
+        """The statements that list `key` as the table's, in the place of that of any earlier table of its name."""
+        keys, name = self._dialect.quote(KEYS_TABLE), self._dialect.text(self.name)
+        create = f"CREATE TABLE {keys} (table_name VARCHAR(255), key_column VARCHAR(255))"
+        return [
+            *([] if self.database.has_table(KEYS_TABLE) else [create]),
+            f"DELETE FROM {keys} WHERE table_name = {name}",
+            f"INSERT INTO {keys} VALUES ({name}, {self._dialect.text(key)})",
+        ]
+
     def _adding(self, added: DataFrame, staged: _Staged, stored: StructType, defaults: Mapping[str, str]) -> list[str]:
         """The statements that add the columns of `added` under other names, fill them, and give them their own."""
         quote, table = self._dialect.quote, self._quoted
@@ -172,8 +200,8 @@ class DatabaseTable:
     def _staged(self, rows: DataFrame | LoaderFiles, schema: StructType, key: str | None = None) -> Iterator[_Staged]:
         """A table holding `rows`, which has the target's types but times as text."""
         if not self.database.has_table(self.name):
-            self.database.execute(self.database.create_statement(self.name, self.schema))
-            self._index(self.name, self.key)
+            keyed = self._indexing(self.name, self.key) or self._listing(self.key)
+            self.database.execute(self.database.create_statement(self.name, self.schema), *keyed)
         columns = [self.database.select_list(schema, self._dialect.text_column)]
         if isinstance(rows, DataFrame):
             rows = conform(rows, schema)
@@ -197,8 +225,8 @@ class DatabaseTable:
             else:
                 self.database.execute(*self._dialect.load_statements(name, rows.prefix, rows.paths))
                 once = table
-            if key:
-                self._index(name, key)
+            if key and (indexing := self._indexing(name, key)):
+                self.database.execute(*indexing)
             yield _Staged(table, once)
         finally:
             self.database.execute(f"DROP TABLE {table}")
@@ -225,14 +253,10 @@ class DatabaseTable:
             self.database.execute(f"DELETE FROM {table} WHERE NOT ({condition})")
         return condition
 
-    def _index(self, table: str, key: str) -> None:
-        if self._dialect.needs_indexes:
-            index, table, key = map(self._dialect.quote, (_index_name(table), table, key))
-            self.database.execute(f"CREATE INDEX {index} ON {table} ({key})")
-
-    @property
-    def _staging_name(self) -> str:
-        return f"staging_{self.run_id}_{self.name}"[:_NAME_LENGTH]
+    def _indexing(self, table: str, key: str) -> list[str]:
+        """The statement that indexes `key`, or none where the database does without indexes."""
+        index, table, key = map(self._dialect.quote, (_index_name(table), table, key))
+        return [f"CREATE INDEX {index} ON {table} ({key})"] if self._dialect.needs_indexes else []
 
 
 def _task_attempt() -> Column:
@@ -245,7 +269,14 @@ def _task_attempt() -> Column:
 
 
 def _index_name(table: str) -> str:
-    return f"key_of_{table}"[:_NAME_LENGTH]
+    return _shortened(f"key_of_{table}")
+
+
+def _shortened(name: str) -> str:
+    """A name that is too long ends in a checksum, so that it still differs from others that begin alike."""
+    whole = name.encode()
+    end = f"_{zlib.crc32(whole):08x}"
+    return name if len(whole) <= _NAME_BYTES else whole[: _NAME_BYTES - len(end)].decode(errors="ignore") + end
 
 
 @dataclass(frozen=True)
