@@ -14,6 +14,7 @@ from tidemark import DatabaseTable, HighWaterMark, ParquetTable
 from tidemark.operators.schema import BIGINT, DATE, TEXT, TIME, schema_of
 from tidemark.plans.summaries import Summary
 from tidemark.sinks.versions import BatchId
+from tidemark.sources import footers
 
 SCHEMA = schema_of(id=BIGINT, value=TEXT)
 STORED = [(1, "a"), (2, "b"), (2, "c"), (None, "n")]
@@ -104,6 +105,14 @@ def test_the_mark_is_read_from_the_footers_and_no_row(spark, tmp_path, partition
     assert reordered.high_water_mark("id", "changed") == HighWaterMark(9, at("2024-03-10 02:30:00.5"))
 
 
+def test_the_mark_is_right_with_more_undated_files_than_are_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "BLANK_FOLDERS", 2)
+    rows = spark.range(0, 60, 1, 6).selectExpr("id", "IF(id = 7, TIMESTAMP_NTZ '2024-01-01', NULL) AS changed")
+    table = ParquetTable(spark, str(tmp_path), rows.schema)
+    table.append(rows)
+    assert table.high_water_mark("id", "changed") == HighWaterMark(59, at("2024-01-01"))
+
+
 def test_the_mark_is_right_where_a_footer_has_no_maximum(spark, tmp_path):
     rows = spark.range(0, 2_000, 1, 1).selectExpr("id", "IF(id = 7, TIMESTAMP_NTZ '2024-01-01', NULL) AS changed")
     table = ParquetTable(spark, str(tmp_path), rows.schema)

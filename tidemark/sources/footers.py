@@ -19,6 +19,9 @@ from tidemark.session import session_with
 
 _EPOCH = datetime(1970, 1, 1)
 
+# Up to this many folders in which a column has only nulls are left out by name. With more, the columns are read.
+BLANK_FOLDERS = 1_000
+
 # Only the newer file source pushes aggregates down. It gives one row for each file, which a single task adds up.
 _PUSHDOWN = {
     "spark.sql.sources.useV1SourceList": "",
@@ -48,6 +51,8 @@ def greatest_values(
         # One row group holds only nulls, beside others that have values.
         if "No min/max found" not in str(error):
             raise
+        values = None
+    if values is None:
         values = _maxima(scan(spark, as_stored), columns)
     return [
         _EPOCH + timedelta(microseconds=value) if name in times and value is not None else value
@@ -55,11 +60,13 @@ def greatest_values(
     ]
 
 
-def _from_footers(files: DataFrame, folders: Sequence[str], columns: Sequence[str]) -> list:
+def _from_footers(files: DataFrame, folders: Sequence[str], columns: Sequence[str]) -> list | None:
     """A footer has no maximum for a column of nulls, so its counts first tell which folders to leave out."""
     folder, counts = F.concat_ws("/", *map(named, folders)), F.array(*(F.count(named(name)) for name in columns))
     per_folder = files.groupBy(*map(named, folders)).agg(counts.alias("counts"))
-    blank = per_folder.where(F.array_min("counts") == 0).select(folder, "counts").collect()
+    blank = per_folder.where(F.array_min("counts") == 0).select(folder, "counts").take(BLANK_FOLDERS + 1)
+    if len(blank) > BLANK_FOLDERS:
+        return None
     if not blank:
         return _maxima(files, columns)
     return [
