@@ -56,7 +56,7 @@ def load_config(spark: SparkSession, path: str) -> Config:
 def _source(spark: SparkSession, section: Mapping[str, Any]) -> Source:
     if "url" in section:
         return DatabaseSource(_database(spark, "[source]", section))
-    _check_names("[source]", section, ["path"], ["file_names", "change_dates"])
+    _check_names("[source]", section, ["path"], ["file_names", "change_dates", "skip_by_time"])
     return ParquetSource(spark, section["path"], **_besides_path(section))
 
 

@@ -18,13 +18,13 @@ _WITH_PRIOR_STATE = ("users", "orders", "collections")
 
 def current_shop(spark: SparkSession, data_dir: str) -> ParquetSource:
     file_names = {table: f"shop_{table}" for table in schemas.DATABASE}
-    return ParquetSource(spark, data_dir, file_names, schemas.DATABASE)
+    return ParquetSource(spark, data_dir, file_names, schemas.DATABASE, skip_by_time=True)
 
 
 def prior_shop(spark: SparkSession, data_dir: str) -> ParquetSource:
     """The database at the earlier run. Tables whose earlier state was not kept are the current ones."""
     file_names = {table: f"{'prior' if table in _WITH_PRIOR_STATE else 'shop'}_{table}" for table in schemas.DATABASE}
-    return ParquetSource(spark, data_dir, file_names, schemas.DATABASE)
+    return ParquetSource(spark, data_dir, file_names, schemas.DATABASE, skip_by_time=True)
 
 
 def order_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """A source whose tables are Parquet files, such as a dump of a database.
 
 Spark skips row groups by their keys but not by wall-clock times, so "new or changed" alone would read every row.
-The extract therefore first finds out, cheaply, where such rows can lie.
+The extract therefore has the files' reader skip by time, or else first finds out, cheaply, where such rows can lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.times import date_of
@@ -18,6 +19,7 @@ from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.narrowing import covering_spans, in_spans, is_large
 from tidemark.operators.schema import DATE, extended, named
 from tidemark.sources.base import Source
+from tidemark.sources.time_pushdown import options_skipping_before
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,9 @@ class ParquetSource(Source):
     A table listed in `schemas` is read with that schema, and any other with the one in its files. For a table that
     has a folder for each date of its change time, as `write_by_change_date` makes them, `change_dates` names the
     partition column. A run then reads only the folders that hold rows beyond its mark.
+
+    With `skip_by_time`, any other large table is read only in the row groups and pages whose statistics show a new
+    key or a later change. All its files must then spell the name of the change column alike, in the same case.
     """
 
     spark: SparkSession
@@ -34,13 +39,10 @@ class ParquetSource(Source):
     file_names: Mapping[str, str] = field(default_factory=dict)
     schemas: Mapping[str, StructType] = field(default_factory=dict)
     change_dates: Mapping[str, str] = field(default_factory=dict)
+    skip_by_time: bool = False
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in self.schemas:
-            folders = {self.change_dates.get(name)} - {None, *self.schemas[name].names}
-            reader = reader.schema(extended(self.schemas[name], **dict.fromkeys(folders, DATE)))
-        return reader.parquet(f"{self.folder}/{self.file_names.get(name, name)}.parquet")
+        return self._read(name, {})
 
     def extract(self, name: str, changes: ChangeFilter) -> DataFrame:
         rows = self.table(name)
@@ -51,9 +53,31 @@ class ParquetSource(Source):
             return taken.where(_in_folders_beyond_mark(rows, named(self.change_dates[name]).cast(DATE), changes))
         if not is_large(rows):
             return taken
+        if self.skip_by_time and (recent := self._changed_since_mark(name, changes)) is not None:
+            # Within `coalesce` the conditions on the key stay out of the reader, where they would displace the time.
+            only_changed = F.coalesce(changes.takes & ~F.coalesce(changes.is_new, F.lit(False)), F.lit(False))
+            return recent.where(only_changed).unionByName(taken.where(changes.is_new))
         # A pass over the key and the change time spares all other columns the stretches in which nothing changed.
         return taken.where(in_spans(changes.key, covering_spans(taken, changes.key)) | named(changes.key).isNull())
 
+    def _changed_since_mark(self, name: str, changes: ChangeFilter) -> DataFrame | None:
+        """At least the changed rows, if the others can be skipped."""
+        if (since := changes.mark.last_updated) is None:
+            return None
+        first = since if changes.inclusive or since == datetime.max else since + timedelta(microseconds=1)
+        options = options_skipping_before(self.spark, self._path(name), changes.changed, first)
+        return self._read(name, options) if options else None
+
+    def _read(self, name: str, options: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.options(**options)
+        if name in self.schemas:
+            folders = {self.change_dates.get(name)} - {None, *self.schemas[name].names}
+            reader = reader.schema(extended(self.schemas[name], **dict.fromkeys(folders, DATE)))
+        return reader.parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{self.file_names.get(name, name)}.parquet"
+
 
 def write_by_change_date(rows: DataFrame, path: str, changed: str, column: str = "change_date") -> None:
     """Dump `rows` into the new folder `path`, with a folder for each date of the time `changed` and one for null."""
