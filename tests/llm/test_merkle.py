@@ -108,6 +108,17 @@ def test_no_row_can_hide_behind_another_with_its_id(spark):
     assert Counter(row.doc_id for row in checked if not row.verified) == {0: 1, 1: 1, 2: 2, 3: 2, 4: 1, None: 1}
 
 
+def test_rows_that_share_a_leaf_are_verified_each_under_its_own_id(spark):
+    def copy_of(texts: str):
+        return spark.createDataFrame([(n, "s", "en", 1, text) for n, text in enumerate(texts)], COLUMNS)
+
+    # Each letter is the text of one row. The leaves leave out the ids, so equal texts have one digest.
+    manifest = build_manifest(copy_of("aaab"), fields=["text"])
+    for later, verdicts in {"aaab": [True] * 4, "abaa": [True, False, True, False]}.items():
+        checked = verify_rows(copy_of(later), manifest, fields=["text"])
+        assert sorted(checked.select("doc_id", "verified").collect()) == list(enumerate(verdicts))
+
+
 def test_a_rebuilt_manifest_does_not_lead_to_the_published_root(spark):
     original, forged = (1, "s", "en", 1, "original"), (1, "s", "en", 1, "forged")
     docs = spark.createDataFrame([forged], COLUMNS)

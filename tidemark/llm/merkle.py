@@ -74,17 +74,19 @@ def verify_rows(
     key, leaf = F.struct(F.col("doc_id").cast(BIGINT).alias("doc_id")).alias("key"), F.col("leaf")
     rows, listed = F.count("*").alias("rows"), F.count("*").alias("listed")
     presented = materialize(docs.select(key, leaf_digest(fields).alias("leaf")), "presented-leaves")
-    by_leaf = presented.groupBy(leaf).agg(rows)
+    by_leaf = presented.groupBy(leaf, "key").agg(rows)
     by_id = presented.groupBy("key").agg(F.array(F.min(leaf), F.max(leaf)).alias("bounds"), rows)
 
-    # Entries find their rows without their proofs, which are then shuffled only once.
-    entries = manifest.groupBy(key, leaf).agg(listed).join(by_leaf, "leaf", "left")
+    # Entries find their rows without their proofs, which are then shuffled only once. Where `fields` leave out the
+    # id, a leaf can belong to many ids, so it takes both to name an entry.
+    entry, keyed = ["leaf", "key"], manifest.select("*", key)
+    entries = keyed.groupBy(*entry).agg(listed).join(by_leaf, entry, "left")
     digest = F.when(F.col("rows") >= F.col("listed"), leaf).otherwise(F.get(F.array_remove("bounds", leaf), 0))
-    digests = join_grouped(entries, by_id.drop("rows"), "key", "left").select(leaf, digest.alias("presented"))
-    folded = join_grouped(manifest, digests.hint("shuffle_hash"), "leaf").select(
+    digests = join_grouped(entries, by_id.drop("rows"), "key", "left").select(*entry, digest.alias("presented"))
+    folded = join_grouped(keyed, digests.hint("shuffle_hash"), entry).select(
         *manifest.columns, fold_proof(F.col("presented"), F.col("proof")).alias("folded_root")
     )
-    counted = by_id.join(manifest.groupBy(key).agg(listed), "key", "left")
+    counted = by_id.join(keyed.groupBy("key").agg(listed), "key", "left")
     surplus = counted.where(F.col("rows") > F.zeroifnull("listed")).select("key.doc_id")
     verified = F.coalesce(F.col("folded_root") == (F.col("root") if root is None else F.lit(root)), F.lit(False))
     return folded.unionByName(surplus, allowMissingColumns=True).withColumn("verified", verified)
