@@ -82,6 +82,12 @@ def test_dated_sources_and_loader_statements_are_settings(spark, tmp_path):
     assert statements == ["""COPY "t" FROM 's3://it''s/part-' CSV"""]
 
 
+def test_key_tables_are_a_setting_of_a_database_source(spark, write_config):
+    url = 'url = "jdbc:other://host/shop"'
+    assert not load_config(spark, write_config(source=url)).sync.source.key_tables
+    assert load_config(spark, write_config(source=f"{url}\nkey_tables = true")).sync.source.key_tables
+
+
 def test_jobs_can_be_listed_and_run(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert "sync_all_tables\n    Bring all four" in capsys.readouterr().out

@@ -55,7 +55,8 @@ def load_config(spark: SparkSession, path: str) -> Config:
 
 def _source(spark: SparkSession, section: Mapping[str, Any]) -> Source:
     if "url" in section:
-        return DatabaseSource(_database(spark, "[source]", section))
+        database = _database(spark, "[source]", section, "key_tables")
+        return DatabaseSource(database, key_tables=section.get("key_tables", False))
     _check_names("[source]", section, ["path"], ["file_names", "change_dates", "skip_by_time"])
     return ParquetSource(spark, section["path"], **_besides_path(section))
 
@@ -71,8 +72,8 @@ def _besides_path(section: Mapping[str, Any]) -> dict[str, Any]:
     return {name: value for name, value in section.items() if name != "path"}
 
 
-def _database(spark: SparkSession, place: str, section: Mapping[str, Any]) -> Database:
-    _check_names(place, section, ["url"], ["connections", "options", "options_from_environment", "load_files"])
+def _database(spark: SparkSession, place: str, section: Mapping[str, Any], *own: str) -> Database:
+    _check_names(place, section, ["url"], ["connections", "options", "options_from_environment", "load_files", *own])
     options = {name: str(value) for name, value in section.get("options", {}).items()}
     for name, variable in section.get("options_from_environment", {}).items():
         if variable not in os.environ:

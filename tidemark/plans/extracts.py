@@ -32,8 +32,9 @@ def write_extract(spec: TableSpec, source: Source, batch: DataFrame, folder: str
     write(spec.source, batch)
     for name, lookup in spec.lookups.items():
         keys = _referred_keys(spec, name, tables)
-        near = might_match(source.lookup(name, Needed(lookup.key, keys, lookup.scattered, [keys])), keys)
-        write(name, in_order(join_grouped(near, keys.distinct(), keys.columns, "left_semi"), near.columns))
+        with source.looking_up(name, Needed(lookup.key, keys, lookup.scattered, [keys])) as found:
+            near = might_match(found, keys)
+            write(name, in_order(join_grouped(near, keys.distinct(), keys.columns, "left_semi"), near.columns))
     return ParquetSource(spark, folder, schemas={name: rows.schema for name, rows in tables.items()})
 
 

@@ -38,7 +38,7 @@ class Holding:
     def __init__(self, spec: TableSpec, held: Target, source: Source, keep: Keep):
         self._spec, self._held, self._keep, self._key = spec, held, keep, spec.target_key
         self._waiting = keep(held.read().select(named(self._key), HELD_SINCE))
-        self._retried = keep(spec.rows_with_keys(source, self._waiting, keep))
+        self._retried = spec.rows_with_keys(source, self._waiting, keep)
 
     def count_beyond(self, mark: HighWaterMark) -> int:
         """The held rows that the mark takes as new again."""

@@ -171,10 +171,10 @@ class TableSpec:
         return self._mapped(source, source.extract(self.source, changes), keep, is_whole)
 
     def rows_with_keys(self, source: Source, keys: DataFrame, keep: Keep = keep_for_good) -> DataFrame:
-        """The rows, in the shape of the target, whose target key `keys` has, wherever the mark stands."""
+        """The rows whose target key `keys` has, wherever the mark stands, stored in the shape of the target."""
         keys = keys.select(named(self.target_key).alias(self.source_key))
-        near = might_match(source.lookup(self.source, Needed(self.source_key, keys)), keys)
-        return self._mapped(source, with_key_in(near, keys, self.source_key), keep)
+        with source.looking_up(self.source, Needed(self.source_key, keys)) as found:
+            return keep(self._mapped(source, with_key_in(might_match(found, keys), keys, self.source_key), keep))
 
     def _mapped(self, source: Source, rows: DataFrame, keep: Keep, is_whole: bool = False) -> DataFrame:
         """`rows` of the source table in the shape of the target. All its rows need about all rows of the lookups."""
@@ -191,9 +191,10 @@ class TableSpec:
                 tables[name] = fixed(taken(source.extract(name, every_row), lookup.columns))
                 continue
             wanted = lookup.keys_in(tables)
-            near = taken(source.lookup(name, Needed(lookup.key, wanted[0], lookup.scattered, wanted)), lookup.columns)
-            # What is left of a large table is stored, so that it is scanned once and joined by its true size.
-            tables[name] = keep(reduce(might_match, wanted, near)) if is_large(near) else fixed(near)
+            with source.looking_up(name, Needed(lookup.key, wanted[0], lookup.scattered, wanted)) as found:
+                near = taken(found, lookup.columns)
+                # What is left of a large table is stored, so that it is scanned once and joined by its true size.
+                tables[name] = keep(reduce(might_match, wanted, near)) if is_large(near) else fixed(near)
         return conform(self.mapping(rows, **{name: tables[name] for name in self.lookups}), self.schema)
 
     def _localized(self, rows: DataFrame) -> DataFrame:

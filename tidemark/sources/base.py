@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame
 from tidemark.operators.marks import ChangeFilter
 from tidemark.operators.narrowing import covering_spans, in_spans
 from tidemark.operators.ranks import nth_smallest_if_any
+from tidemark.operators.schema import in_order
 
 
 class Needed(NamedTuple):
     """The rows of a table whose integer `key` is among the values that `batch` has in a column of that name.
 
-    `scattered` says that these lie all over the table, so that spans of keys would leave nothing out. For each
-    column of the tables in `also`, the rows have one of its values too, again in their column of that name.
+    `scattered` says that these lie all over the table, so that spans of keys would leave nothing out. The rows
+    also equal a row of each table in `also`, again in their columns of the same names.
     """
 
     key: str
@@ -24,6 +26,12 @@ class Needed(NamedTuple):
     scattered: bool = False
     also: Sequence[DataFrame] = ()
 
+    @property
+    def tables(self) -> list[DataFrame]:
+        """The tables of which each needed row equals a row. The first has `key`."""
+        others = [rows for rows in self.also if rows is not self.batch]
+        return [self.batch if len(others) < len(self.also) else in_order(self.batch, [self.key]), *others]
+
 
 class Source(Protocol):
     """A source of files can inherit all but `table` and `extract`.
@@ -44,6 +52,10 @@ class Source(Protocol):
         rows = self.table(name)
         return rows if needed.scattered else rows.where(in_spans(needed.key, covering_spans(needed.batch, needed.key)))
 
+    def looking_up(self, name: str, needed: Needed) -> AbstractContextManager[DataFrame]:
+        """A `lookup` whose rows, unless the source stands still, can be read only within the block."""
+        return nullcontext(self.lookup(name, needed))
+
     def nth_new_key(self, name: str, changes: ChangeFilter, n: int) -> int | None:
         """The `n`-th smallest key beyond the mark, found without fetching rows. None if there are fewer."""
         key, is_reached = nth_smallest_if_any(self.table(name).where(changes.is_new), changes.key, n)

@@ -74,15 +74,17 @@ class Database:
         as_text = self.select_list(result.schema, self.dialect.time_to_text, self.dialect.instant_to_utc)
         return self._read(f"SELECT {as_text} FROM ({sql}) typed", slices).withColumns(times | instants)
 
-    def read_table(self, table: str, key: str, condition: str = EVERY_ROW) -> DataFrame:
+    def read_table(self, table: str, key: str, condition: str = EVERY_ROW, ranges_of: str | None = None) -> DataFrame:
         """The rows of `table` that meet `condition`, each fetched once by one of the connections.
 
         The integer column `key` is cut into ranges of about equal row count. They end at the greatest
-        key at the time of this call, so rows that are added later wait for the next read.
+        key at the time of this call, so rows that are added later wait for the next read. If `ranges_of` names a
+        table that has all their keys, that is cut instead, and `condition` is evaluated only to fetch the rows.
         """
         key = self.dialect.quote(key)
         rows = f"SELECT * FROM {self.dialect.quote(table)} WHERE {condition}"
-        upper_keys = balanced_upper_keys(lambda sql: self.query(sql).collect(), rows, key, self.connections)
+        counted = f"SELECT {key} FROM {self.dialect.quote(ranges_of)}" if ranges_of else rows
+        upper_keys = balanced_upper_keys(lambda sql: self.query(sql).collect(), counted, key, self.connections)
         first = " OR ".join([*(f"{key} <= {high}" for high in upper_keys[:1]), f"{key} IS NULL"])
         return self.query(rows, [first, *(f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(upper_keys))])
 
