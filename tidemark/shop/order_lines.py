@@ -6,6 +6,7 @@ twice, and a null matches nothing.
 The lookups grow with the shop, so none is forced into a broadcast. The three that describe stock are
 joined among themselves first, which has the lines shuffled twice instead of four times. The lines of a
 best-selling product or an enormous order, and the costs of a much-repeated code, are spread over many tasks.
+Millions of fact rows are made in ranges of their key, as they are stored, which has the lines shuffled only once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql.types import DataType
 from tidemark.functions.money import included_vat, prorated_discount
 from tidemark.functions.nulls import zero_if_null
 from tidemark.functions.times import time_literal
+from tidemark.operators.narrowing import is_large
+from tidemark.operators.range_joins import find_key_ranges
 from tidemark.operators.salting import find_hot_keys
 from tidemark.operators.schema import DOUBLE
 from tidemark.sources.base import Source
@@ -46,9 +49,16 @@ def stock_of(shop: Source) -> DataFrame:
     return costed_stock(shop.table("products"), shop.table("product_options"), shop.table("product_collection"))
 
 
-def match_lines(lines: DataFrame, orders: DataFrame, stock: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with all columns of their order and of their stock, which is given per option or per product."""
+def match_lines(
+    lines: DataFrame, orders: DataFrame, stock: DataFrame, how: str = "inner", in_ranges: bool = False
+) -> DataFrame:
+    """Lines with all columns of their order and of their stock, which is given per option or per product.
+
+    With `in_ranges`, very many lines are not scattered by the joins, but come in ranges of their key.
+    """
     stock_key = [name for name in STOCK_KEY if name in stock.columns]
+    if in_ranges and (is_large(orders) or is_large(stock)) and (ranges := find_key_ranges(lines, "order_detail_id")):
+        return ranges.join(lines, (orders, ["order_id"]), (stock, stock_key), how=how)
     by_order, by_stock = find_hot_keys(lines, ["order_id"], stock_key, row_id="order_detail_id")
     return by_stock.join(by_order.join(lines, orders, how), stock, how)
 
@@ -100,7 +110,7 @@ def order_line_facts(
 def priced_lines(lines: DataFrame, orders: DataFrame, stock: DataFrame, money: DataType = DOUBLE) -> DataFrame:
     """`order_line_facts` for stock that is costed already."""
     lines = lines.select(*LINE_COLUMNS)
-    return fact_rows(match_lines(lines, orders.select("order_id", *ORDER_TERMS), stock), money)
+    return fact_rows(match_lines(lines, orders.select("order_id", *ORDER_TERMS), stock, in_ranges=True), money)
 
 
 def _collections_of(products: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.nulls import zero_if_null
-from tidemark.operators.joins import KeySet
+from tidemark.operators.joins import KeySet, left_out_of
 from tidemark.operators.merge import union_all
 from tidemark.operators.narrowing import covering_spans, in_spans, is_large, might_match
 from tidemark.operators.salting import find_hot_keys
@@ -44,7 +44,7 @@ class OrderLineFactSink:
         )
         self.facts.append(priced_lines(lines, orders, stock), batch)
         loaded = stored_for(self.facts, lines, "order_detail_id")
-        self.unmatched.append(lines.join(loaded, "order_detail_id", "left_anti"), batch)
+        self.unmatched.append(left_out_of(lines, loaded, "order_detail_id"), batch)
 
 
 class LinesAwaitOrdersSink:
