@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -8,8 +9,11 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, prose
+from tests.support import assert_rows, metric_total, settings
 from tidemark.llm import jaccard
 from tidemark.llm.partenum import PartEnum
+from tidemark.operators import narrowing
+from tidemark.session import Scratch
 
 
 def components_by_brute_force(texts: list[str], width: int, threshold: Fraction) -> dict[int, int]:
@@ -64,3 +68,39 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(5, text), (3, f"{text} more"), (None, text), (7, other), (7, other), (8, None), (9, ""), (None, "alone")]
     kept = jaccard.drop_near_duplicates(documents(spark, rows)).collect()
     assert sorted(map(tuple, kept), key=str) == [(3, f"{text} more"), (7, other), (8, None), (9, ""), (None, "alone")]
+
+
+def test_signatures_are_shuffled_once_and_texts_without_a_partner_never(spark, monkeypatch):
+    # Made-up texts, whose long words make them far larger than their signatures.
+    draw, shuffled, keep = random.Random(0), Counter(), Scratch.keep
+    texts = [" ".join(draw.randbytes(30).hex() for _ in range(304)) for _ in range(200)]
+    signatures = sum(len(own) for _, own in PartEnum(Fraction("0.8")).signatures(np.arange(300, dtype=np.uint64)))
+
+    def measured(scratch, rows):
+        # A plan's metrics add up over its runs, so each is taken from a new one.
+        shuffled["bytes"] += metric_total(rows.select("*"), "Exchange", "shuffleBytesWritten")
+        shuffled["rows"] += metric_total(rows.select("*"), "Exchange", "shuffleRecordsWritten")
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", measured)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = jaccard.near_duplicate_groups(documents(spark, [*texts, texts[0], f"{texts[1]} more"]))
+    assert by_id(groups, "component_id") == {number: number % 200 for number in range(202)}
+    assert shuffled["rows"] < 1.5 * signatures * len(texts)
+    assert shuffled["bytes"] < sum(map(len, texts)) / 2
+
+
+def test_only_two_rows_of_a_frequent_signature_meet_for_each_batch():
+    salts = jaccard._salts(np.array([7, 1, 7, 2, 7, 2, 7, 7]), np.arange(8))
+    assert salts.to_pylist() == [None, None, None, None, 4, None, 6, 7]
+    assert jaccard._salts(np.array([7]), np.arange(1)).to_pylist() == [None]
+
+
+def test_odd_rows_keep_their_groups_when_the_bloom_filters_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(narrowing, "BLOOM_WORD_BITS", 1)
+    text, other = prose(1, 100), prose(2, 100)
+    odd = [(5, text, 3), (None, text, 3), (3, f"{text} more", 3), (5, other, 5), (5, other, 5), (None, "alone", None)]
+    blank = [(8, None, 8), (9, "", 9), (10, " ", 10), (None, None, None)]
+    rows = [*odd, *blank, *((100 + number, prose(100 + number % 80, 20), 100 + number % 80) for number in range(130))]
+    groups = jaccard.near_duplicate_groups(documents(spark, [row[:2] for row in rows]))
+    assert_rows(groups.select("doc_id", "text", "component_id"), rows)

Jaccard join: shuffle signatures once and few texts

Symptom: The Jaccard join (near_duplicates) shuffled seven times the size of its input.
Evidence: On 0.51 GB it wrote 3,624 MB of shuffle and read 3,719. All signatures were shuffled twice (1,457 MB), all texts twice (1,080 MB) and all candidates' shingle sets five times (477 MB), though most rows have no partner.
Fix: Rows without a partner are dropped sooner. One window, salted for frequent signatures, finds the shared ones, and texts and sets pass a Bloom filter of bounded size before they are shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1139 -> 932 s, shuffle 2.69 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 4.42 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 8023 -> 5249 s, shuffle 45.61 -> 23.20 GB, spill 11.45 -> 1.42 GB, read 36.32 -> 44.25 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 1107 -> 744 MB; with hot keys, at 0.6 GB of input CPU 710 -> 673 s, shuffle 0.99 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.40 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -5,6 +5,9 @@ candidates from buckets are verified on their shingle sets. A bucket is never ex
 Each text is compared with one pivot, which connects even a huge family of near copies. After that only
 pairs from different components can change the result. Interchangeable texts are collapsed once more, an
 overlap bound rules out most of the pairs that are left, and the rest are verified.
+
+Signatures are shuffled once. Texts and shingle sets pass a Bloom filter of bounded size before any shuffle, so that
+those without a copy or a candidate stay where they are read.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from tidemark.llm.partenum import PartEnum
 from tidemark.llm.word_hashes import run_hashes
 from tidemark.operators.components import connected_components
 from tidemark.operators.joins import join_grouped, with_key_in
-from tidemark.operators.narrowing import might_match
+from tidemark.operators.narrowing import cannot_match, might_match
 from tidemark.session import Scratch, materialize
 
 # How many of its preceding signatures a text carries into a bucket, to recognise partners that it has met.
@@ -102,9 +105,7 @@ def _grouped_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         raise ValueError("threshold must lie in (0, 1] and shingle_words must be positive")
 
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        distinct = docs.groupBy(_text_key().alias("key")).agg(
-            F.min("doc_id").alias("doc_id"), F.first(text_or_empty()).alias("text")
-        )
+        distinct = _distinct_texts(scratch, docs)
         numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "row": row_key()})
         texts = scratch.keep(numbered.withColumn("size", _set_size(width)))
         components = _Join(scratch, texts, width, Fraction(str(threshold))).components()
@@ -121,6 +122,16 @@ def _grouped_texts(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         return materialize(grouped, "near-duplicates")
 
 
+def _distinct_texts(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """Each `text` once, with its `key` and its smallest `doc_id`. A text whose hash comes only once has no copy."""
+    texts = docs.select(_text_key().alias("key"), "doc_id", text_or_empty().alias("text"))
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    repeated = scratch.keep(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    copies = might_match(hashed, repeated).groupBy("key")
+    collapsed = copies.agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+    return cannot_match(hashed, repeated).drop("hash").unionByName(collapsed)
+
+
 class _Join:
     """The search for links among distinct `texts`, which have a `node` number and a `text`."""
 
@@ -154,13 +165,15 @@ class _Join:
                 for some in batched(signed, BATCH_TEXTS):
                     nodes, needed, signatures = zip(*some)
                     counts = [len(own) for own in signatures]
-                    columns = [np.repeat(nodes, counts), np.repeat(needed, counts), np.concatenate(signatures)]
-                    yield pa.record_batch(columns, ["node", "needed", "signature"])
+                    nodes, signatures = np.repeat(nodes, counts), np.concatenate(signatures)
+                    columns = [nodes, np.repeat(needed, counts), signatures, _salts(signatures, nodes)]
+                    yield pa.record_batch(columns, ["node", "needed", "signature", "salt"])
 
-        signed = self.texts.mapInArrow(sign, "node long, needed long, signature long")
-        shared = self.keep(signed.groupBy("signature").count().where(F.col("count") > 1))
+        signed = self.texts.mapInArrow(sign, "node long, needed long, signature long, salt long")
+        is_shared = F.col("salt").isNotNull() | (F.count("*").over(Window.partitionBy("signature", "salt")) > 1)
+        shared = self.keep(signed.withColumn("shared", is_shared).where("shared").drop("salt", "shared"))
         band = Window.partitionBy("node", "needed")
-        ranked = signed.join(shared, "signature").withColumns(
+        ranked = join_grouped(shared, shared.groupBy("signature").count(), "signature").withColumns(
             {
                 "rank": F.row_number().over(band.orderBy(F.desc("count"), "signature")),
                 "hits": F.count("*").over(band),
@@ -169,13 +182,16 @@ class _Join:
         return ranked.where(F.col("rank") >= F.col("needed")).select("signature", "node", "hits")
 
     def _sets(self, buckets: DataFrame) -> DataFrame:
-        return with_key_in(self.texts, buckets, "node").select("node", _shingles(self.width))
+        return _of_nodes(self.texts, buckets).select("node", _shingles(self.width))
 
     def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs of nodes that are similar enough."""
         one, other = pairs.columns
         distinct = pairs.select(F.least(one, other).alias("node"), F.greatest(one, other).alias("other")).distinct()
-        both = distinct.join(sets, "node").join(sets.toDF("other", "others"), "other")
+        distinct = self.keep(distinct)
+        ones = might_match(sets, distinct.select("node"))
+        others = might_match(sets.toDF("other", "others"), distinct.select("other"))
+        both = distinct.join(ones, "node").join(others, "other")
         common = F.size(F.array_intersect("shingles", "others"))
         return both.where(self._reaches(common, F.size("shingles") + F.size("others"))).select("node", "other")
 
@@ -196,7 +212,7 @@ class _Join:
         A text is `close` if it shares enough to match one of its own size; of a similar pair, at least one is.
         Texts that only have a passage in common are not.
         """
-        features = with_key_in(sets, members, "node").select(
+        features = _of_nodes(sets, members).select(
             "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
         repeated = features.groupBy("shingle").count().where(F.col("count") > 1)
@@ -272,6 +288,17 @@ def _shingles(width: int) -> Column:
     return shingles("text").alias("shingles")
 
 
+def _salts(signatures: np.ndarray, nodes: np.ndarray) -> pa.Array:
+    """Null for up to two rows of each signature in a batch, and the node for its further rows.
+
+    Two rows show that a signature is shared, so the other rows of a frequent one need not meet them in one task.
+    """
+    order = np.argsort(signatures, kind="stable")
+    is_further = np.zeros(len(order), bool)
+    is_further[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
+    return pa.array(nodes, mask=~is_further)
+
+
 def _bitmap() -> Column:
     """An aggregate in which each `shingle` flips one bit. Two sets differ in at least as many members as bits.
 
@@ -281,6 +308,11 @@ def _bitmap() -> Column:
     return F.array(*(F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(BITMAP_WORDS)))
 
 
+def _of_nodes(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose `node` is in `wanted`. Hardly any others are shuffled."""
+    return with_key_in(might_match(rows, wanted.select("node")), wanted, "node")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 

@@ -83,6 +83,15 @@ def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
     Each key sets some bits of one word. The words are a table whose size is bounded however many keys there are,
     so it is broadcast, and the other rows are dropped where they are read. Too many keys only let more rows pass.
     """
+    return _bloom_join(rows, keys, "left_semi")
+
+
+def cannot_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `might_match` drops, none of which equals a row of `keys`."""
+    return _bloom_join(rows, keys, "left_anti")
+
+
+def _bloom_join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # Equal values hash alike only if their types are the same.
     hashed = F.xxhash64(*(named(name).try_cast(rows.schema[name].dataType.simpleString()) for name in keys.columns))
     word = F.shiftrightunsigned(hashed, 64 - BLOOM_WORD_BITS)
@@ -92,4 +101,4 @@ def might_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
