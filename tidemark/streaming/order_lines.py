@@ -11,12 +11,13 @@ from tidemark.operators.merge import union_all
 from tidemark.operators.narrowing import covering_spans, in_spans, is_large, might_match
 from tidemark.operators.salting import find_hot_keys
 from tidemark.operators.schema import BIGINT, DOUBLE, TIME, conform, extended, schema_of
+from tidemark.session import Scratch
 from tidemark.shop import schemas
 from tidemark.shop.order_lines import STOCK_KEY, line_amounts, priced_lines
 from tidemark.shop.tables import ORDER_DETAILS
 from tidemark.sinks.parquet import ParquetWarehouse
 from tidemark.sinks.versions import BatchId
-from tidemark.streaming.sinks import stored_for, upsert_newest
+from tidemark.streaming.sinks import read_once, stored_for, upsert_newest
 
 _LINE = schema_of(order_detail_id=BIGINT, order_id=BIGINT, price=DOUBLE)
 _PRICED_LINE = extended(_LINE, extract_id=BIGINT, discount=DOUBLE, vat_value=DOUBLE)
@@ -27,7 +28,7 @@ class OrderLineFactSink:
     """Appends each line's fact rows to `facts`, or the line itself to `unmatched` if it has none.
 
     `orders` and the costed `stock` stand still, and of each only about the rows that a micro-batch refers to are
-    joined to it. No mark applies, so a late line is loaded too.
+    joined to it. No mark applies, so a late line is loaded too. A large batch needs the session's shared folder.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, orders: DataFrame, stock: DataFrame):
@@ -37,6 +38,10 @@ class OrderLineFactSink:
         self.unmatched = warehouse.table("unmatched_lines", schemas.ORDER_DETAILS)
 
     def __call__(self, lines: DataFrame, batch: BatchId) -> None:
+        with read_once(lines) as kept:
+            self._load(kept, batch)
+
+    def _load(self, lines: DataFrame, batch: BatchId) -> None:
         orders = self.orders.where(in_spans("order_id", covering_spans(lines, "order_id")))
         orders, stock = (
             might_match(table, lines.select(*key)) if is_large(table) else table
@@ -44,7 +49,8 @@ class OrderLineFactSink:
         )
         self.facts.append(priced_lines(lines, orders, stock), batch)
         loaded = stored_for(self.facts, lines, "order_detail_id")
-        self.unmatched.append(left_out_of(lines, loaded, "order_detail_id"), batch)
+        with Scratch(lines.sparkSession, "unmatched-lines") as scratch:
+            self.unmatched.append(left_out_of(lines, loaded, "order_detail_id", scratch), batch)
 
 
 class LinesAwaitOrdersSink:

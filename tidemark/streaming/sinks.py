@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ from tidemark.sinks.parquet import ParquetTable
 from tidemark.sinks.versions import BatchId
 
 
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, kept on the executors' disks until the block ends. A cache that the caller made is left alone.
+
+    Otherwise Spark reads a micro-batch's files again, in all their columns, for every step that uses it.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def stored_for(table: ParquetTable, rows: DataFrame, key: str, near: str | None = None) -> DataFrame:
     """At least the table's rows that share a key with `rows`. Joins start from these and not from the whole table.
 
