@@ -66,18 +66,24 @@ class LinesAwaitOrdersSink:
         self.lines = warehouse.table("priced_lines", _PRICED_LINE, "order_id")
 
     def __call__(self, rows: DataFrame, batch: BatchId) -> None:
+        with read_once(rows.select("order_detail_id", "price", *_TERMS.names)) as kept:
+            self._load(kept, batch)
+
+    def _load(self, rows: DataFrame, batch: BatchId) -> None:
         records = conform(rows.where(F.col("extract_id").isNotNull()), _TERMS)
         arrived = conform(rows.where(F.col("order_detail_id").isNotNull()), _LINE)
         upsert_newest(self.terms, records, "order_id", schemas.EXTRACT_ORDER, batch)
-        terms = stored_for(self.terms, rows, "order_id")
+        orders = KeySet.of(rows, "order_id")
+        terms = stored_for(self.terms, rows, "order_id", keys=orders)
 
         # Orders are restated whole, so that both tables are only read in the key ranges of the batch.
         earlier = union_all(conform(table.read(), _LINE) for table in (self.waiting, self.lines))
-        affected = arrived.unionByName(KeySet.of(rows, "order_id").matching(earlier))
         amounts = {**line_amounts(), "price": zero_if_null("price")}
-        [by_order] = find_hot_keys(affected, ["order_id"], row_id="order_detail_id")
-        priced = by_order.join(affected, terms).dropDuplicates(["order_detail_id"]).withColumns(amounts)
-        self.lines.upsert(priced, "order_id", batch)
+        with read_once(orders.matching(earlier)) as restated:
+            affected = arrived.unionByName(restated)
+            [by_order] = find_hot_keys(affected, ["order_id"], row_id="order_detail_id")
+            priced = by_order.join(affected, terms).dropDuplicates(["order_detail_id"]).withColumns(amounts)
+            self.lines.upsert(priced, "order_id", batch)
 
         self.waiting.delete(records, "order_id")
         self.waiting.append(by_order.join(arrived, terms, "left_anti"), batch)

@@ -30,15 +30,20 @@ def read_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def stored_for(table: ParquetTable, rows: DataFrame, key: str, near: str | None = None) -> DataFrame:
+def stored_for(
+    table: ParquetTable, rows: DataFrame, key: str, near: str | None = None, keys: KeySet | None = None
+) -> DataFrame:
     """At least the table's rows that share a key with `rows`. Joins start from these and not from the whole table.
 
     If the table is stored in ranges of another column, in which rows with one key agree, `near` names it.
+    A caller that has measured the `keys` of `rows` already passes them, which saves a pass.
     """
     stored = table.read()
-    for column in filter(None, [near, key]) if table.version().loads else ():
-        stored = KeySet.of(rows, column).candidates(stored)
-    return stored
+    if not table.version().loads:
+        return stored
+    if near:
+        stored = KeySet.of(rows, near).candidates(stored)
+    return (keys or KeySet.of(rows, key)).candidates(stored)
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame, key: str, batch: BatchId, near: str | None = None) -> None:
